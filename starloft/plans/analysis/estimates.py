@@ -85,11 +85,11 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0
     rows = read_input(spark, data_dir, "sales_flat").withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
     sketches = [F.expr(f"approx_top_k_accumulate({key}, {_FREQUENT_ITEM_COUNTERS}) AS {key}") for key in JOIN_KEYS]
     groups = rows.groupBy("merge_group").agg(F.count("*").alias("total_rows"), *sketches)
-    merged = groups.selectExpr(
-        "sum(total_rows) AS total_rows",
-        *[f"approx_top_k_combine({key}, {_FREQUENT_ITEM_COUNTERS}) AS {key}" for key in JOIN_KEYS],
+    columns = groups.unpivot("total_rows", JOIN_KEYS, "column_name", "sketch").groupBy("column_name")
+    merged = columns.agg(
+        F.sum("total_rows").alias("total_rows"),
+        F.expr(f"approx_top_k_combine(sketch, {_FREQUENT_ITEM_COUNTERS}) AS sketch"),
     )
-    columns = merged.unpivot("total_rows", JOIN_KEYS, "column_name", "sketch")
-    tops = columns.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {_FREQUENT_ITEM_COUNTERS}))")
+    tops = merged.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {_FREQUENT_ITEM_COUNTERS}))")
     heavy = tops.where(F.isnotnull("item") & (F.col("count") >= F.col("total_rows") * min_share))
     return heavy.selectExpr("column_name", "item AS key_value", "total_rows", "count AS row_estimate")

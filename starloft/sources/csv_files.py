@@ -1,4 +1,8 @@
-"""Reading delivered CSV files under a declared schema, keeping the place and text of every bad record."""
+"""Reading delivered CSV files under a declared schema, keeping the place and text of every bad record.
+
+Spark's CSV reader can't do this job: it has no line numbers, guesses its way through broken quoting and rounds
+decimals that are too long. So files are scanned as text and parsed with Spark's own string functions.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,6 +63,18 @@ def number_lines(text: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_name", "source", "position + shift AS line_no", "raw_line")
 
 
+def _split(line: str) -> Column:
+    """The line's fields, still quoted; null if its quoting is unsound. Most lines have no quotes and need no pattern."""
+    sound = if_matches(F.concat(line, F.lit(",")), f"(?:{_FIELD},)++")
+    return F.when(F.col(line).contains('"'), F.regexp_extract_all(sound, F.lit(f"({_FIELD}),"))).otherwise(F.split(line, ","))
+
+
+def _value(field: str) -> str:
+    """SQL for a field without its quotes and outer spaces; null if nothing is left."""
+    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""nullif(trim(if(startswith({field}, '"'), {unquoted}, {field})), '')"""
+
+
 def _typed(text: Column, declared: T.DataType) -> Column:
     """The value in its declared type, or null if it would take rounding or guessing to get there."""
     if isinstance(declared, T.StringType):
@@ -78,23 +94,20 @@ def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
     Adds the schema's fields, typed; `text`, a struct of their unquoted and stripped values; and `reason`,
     which is null for a well-formed record. It is 'shape' for a wrong number of fields or unsound quoting,
-    which Spark's CSV parser alone would let through, and 'value' if `bad_fields` names fields that are
-    invalid, or empty though not nullable.
+    and 'value' if `bad_fields` names fields that are invalid, or empty though not nullable.
     """
-    shaped = if_matches("raw_line", f"{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}")
-    as_text = ", ".join(f"{name} string" for name in schema.names)
     records = lines.where("line_no > 1 AND trim(raw_line) != ''")
-    records = with_columns_once(records, {"fields": F.from_csv(shaped, as_text, {"escape": '"'})})
-    stripped = F.struct(*[blank_to_null(f"fields.{name}").alias(name) for name in schema.names])
-    records = with_columns_once(records, {"text": stripped})
+    records = with_columns_once(records, {"fields": _split("raw_line")})
+    values = ", ".join(f"{_value(f'fields[{position}]')} AS {name}" for position, name in enumerate(schema.names))
+    records = with_columns_once(records, {"text": F.expr(f"if(size(fields) = {len(schema)}, struct({values}), NULL)")})
     records = with_columns_once(records, {f.name: _typed(F.col(f"text.{f.name}"), f.dataType) for f in schema})
 
     is_bad = {
         f.name: F.expr(f"{f.name} IS NULL AND text.{f.name} IS NOT NULL" if f.nullable else f"{f.name} IS NULL")
         for f in schema
     }
-    bad_fields = F.when(F.isnotnull("fields"), F.nullif(F.array_join(names_where(is_bad), ","), F.lit("")))
-    reason = F.expr("CASE WHEN fields IS NULL THEN 'shape' WHEN bad_fields IS NOT NULL THEN 'value' END")
+    bad_fields = F.when(F.isnotnull("text"), F.nullif(F.array_join(names_where(is_bad), ","), F.lit("")))
+    reason = F.expr("CASE WHEN text IS NULL THEN 'shape' WHEN bad_fields IS NOT NULL THEN 'value' END")
     return with_columns_once(records, {"bad_fields": bad_fields}).withColumn("reason", reason).drop("fields")
 
 
