@@ -5,21 +5,23 @@ from pyspark.sql import functions as F
 
 from starloft.functions import ColumnOrName, as_column
 
-UNKNOWN_KEY = "0" * 64
+# With 128 bits, a trillion members collide with a chance of about 1e-15, and every fact row carries several keys.
+KEY_DIGITS = 32
+UNKNOWN_KEY = "0" * KEY_DIGITS
 
 # Stored tables are laid out by these two numbers, so changing them means reloading those tables.
 BUCKET_COUNT = 1024
 ID_BITS_PER_BUCKET = 26
 
 
-def surrogate_key(entity: str, *values: ColumnOrName) -> Column:
-    """A SHA-256 key of the entity's name and natural key, the same in every load and on every executor.
+def surrogate_key(entity: str, *values: ColumnOrName, digits: int = KEY_DIGITS) -> Column:
+    """Hex digits of the SHA-256 of the entity's name and natural key, the same in every load and on every executor.
 
     Each value is preceded by its length, so nulls, empty texts and the borders between values all count.
     """
     texts = [as_column(value).cast("string") for value in values]
     parts = [F.concat_ws(":", F.length(text), text) for text in texts]
-    return F.sha2(F.concat_ws("|", F.lit(entity), *parts), 256)
+    return F.sha2(F.concat_ws("|", F.lit(entity), *parts), 256).substr(1, digits)
 
 
 def id_bucket(identifier: ColumnOrName) -> Column:

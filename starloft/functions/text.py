@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloft.functions import ColumnOrName
+from starloft.functions import ColumnOrName, as_column
 
 MIN_PHONE_DIGITS = 10
 
@@ -20,7 +20,8 @@ def squeeze_spaces(text: ColumnOrName) -> Column:
 
 def if_matches(text: ColumnOrName, pattern: str) -> Column:
     """The text if all of it matches the regular expression, otherwise null."""
-    return F.regexp_substr(text, F.lit(rf"\A(?:{pattern})\z"))
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
 
 
 def phone_digits(text: ColumnOrName) -> Column:

@@ -1,7 +1,10 @@
 """Looking up the state that held at a given time.
 
 A join on the key with a condition on the time compares each of a key's rows with each of its states, which is
-quadratic for an account that both buys and changes all the time. Neither lookup here does.
+quadratic for an account that both buys and changes all the time. So a long history is cut into blocks of
+consecutive states, those into blocks of blocks, and so on. A row finds its way down with one equi-join per
+level, meeting one block's worth of entries in each. The rows, which far outnumber the states, are never sorted
+by time, and every join is against a stored table that Spark can broadcast if it is small or split if it is skewed.
 """
 
 from collections.abc import Sequence
@@ -9,91 +12,97 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloft.operators.ordered import last_filled, ordered_groups, sum_before
+from starloft.operators.ordered import next_row, ordered_groups, sum_before
 from starloft.sources.scratch import materialize, materialize_with
 
-STATES_PER_BLOCK = 512
+STATES_PER_BLOCK = 64
+# If no history is longer than this, searching each one whole is cheaper than another level of joins.
+SHORT_HISTORY = 512
 
 
-def as_of_join(rows: DataFrame, states: DataFrame, key: str, at: str, order: Sequence[str], row_id: str) -> DataFrame:
-    """Add to each row the columns of its key's last state at or before the row's time; nulls if there is none.
+class History:
+    """The stored states of all keys, ready for lookups in time.
 
-    `order` is the time from which a state holds, followed by whatever it takes to break ties. Rows and states
-    are sorted into one timeline per key, along which the latest state is carried forward.
-    """
-    state_columns = [name for name in states.columns if name != key]
-    marks = states.where(F.isnotnull(key) & F.isnotnull(order[0])).select(
-        key,
-        F.col(order[0]).alias("_at"),
-        F.struct(*order).alias("_tie"),
-        F.xxhash64(key, *order).alias("_id"),
-        F.struct(*state_columns).alias("_state"),
-    )
-    asks = rows.withColumns({"_at": F.col(at), "_id": F.xxhash64(row_id)})
-    # States have no row id, which sorts them ahead of the rows of the same instant.
-    timeline = asks.unionByName(marks, allowMissingColumns=True)
-    carried = ordered_groups(timeline, [key], ["_at", row_id, "_tie"], ["_id"]).scan(_held=last_filled("_state"))
-    return carried.rows.where("_state IS NULL").selectExpr(*rows.columns, "_held.*")
-
-
-def as_known_join(
-    rows: DataFrame,
-    states: DataFrame,
-    key: str,
-    at: str,
-    order: Sequence[str],
-    row_id: str,
-    known_by: str,
-    known_since: str,
-    block_size: int = STATES_PER_BLOCK,
-) -> DataFrame:
-    """`as_of_join` among only those states whose `known_since` is at or before the row's `known_by`.
-
-    Most rows already knew the state that `as_of_join` gives them. The others search backwards from it.
-    """
-    numbered = ordered_groups(states, [key], order).scan(_position=sum_before(F.lit(1))).rows
-    numbered, last_position = materialize_with(numbered, F.max("_position"))
-    entries = numbered.selectExpr(key, "_position", f"{known_since} AS _known")
-    sort_key = [f"_order_{number}" for number in range(len(order))]
-    marks = numbered.select(key, "_position", known_since, *order).toDF(key, "_position", "_known", *sort_key)
-    placed = materialize(as_of_join(rows, marks, key, at, sort_key, row_id).drop(*sort_key))
-
-    unaware = F.expr(f"_known > {known_by}").eqNullSafe(True)
-    search = _BackwardSearch(key, known_by, block_size)
-    moved = search.last_known(placed.where(unaware).drop("_known"), entries, last_position or 0)
-    settled = placed.where(~unaware).drop("_known").unionByName(moved)
-    found = settled.join(numbered, [key, "_position"], "left")
-    return found.select(*rows.columns, *[name for name in states.columns if name != key])
-
-
-class _BackwardSearch:
-    """Moves each row's `_position` back to the nearest entry that it knew of, or to null.
-
-    Entries are packed into blocks of bounded size. A row that finds nothing in its own block runs the same
-    search over the earlier blocks, each standing in with its earliest time, and then looks into the block
-    that this gives. The depth is the logarithm of the longest history, to the base of the block size.
+    `states` has the columns `valid_from`, `valid_to` (exclusive; null while open) and `position`, which numbers
+    a key's states from 0 in time order. They don't overlap but may leave gaps. All its other columns, apart
+    from the key, are what a lookup adds to a row.
     """
 
-    def __init__(self, key: str, known_by: str, block_size: int):
-        self.key, self.known_by, self.block_size = key, known_by, block_size
-        self.block = F.expr(f"_position DIV {block_size}")
-
-    def last_known(self, rows: DataFrame, entries: DataFrame, last_position: int) -> DataFrame:
-        packed = entries.groupBy(self.key, self.block.alias("_block"))
+    def __init__(self, states: DataFrame, key: str, block_size: int | None = None):
+        self._key = key
+        self._columns = [name for name in states.columns if name not in (key, "valid_from", "valid_to", "position")]
+        internal = {"valid_from": "_from", "valid_to": "_to", "position": "_position"}
+        self._states, last_position = materialize_with(states.withColumnsRenamed(internal), F.max("_position"))
+        self._longest = (last_position or 0) + 1
+        self._block_size = block_size or (SHORT_HISTORY if self._longest <= SHORT_HISTORY else STATES_PER_BLOCK)
+
+    @classmethod
+    def of_changes(cls, changes: DataFrame, key: str, order: Sequence[str], block_size: int | None = None) -> "History":
+        """Each distinct change holds until the key's next. `order` is its time, then whatever breaks ties."""
+        distinct = changes.dropna(subset=[key, order[0]]).distinct()
+        in_order = ordered_groups(distinct, [key], order).scan(position=sum_before(F.lit(1)), next=next_row(order[0]))
+        validity = f"{order[0]} AS valid_from", f"next.{order[0]} AS valid_to"
+        return cls(in_order.rows.selectExpr(*changes.columns, "position", *validity), key, block_size)
+
+    def as_of(self, rows: DataFrame, at: str) -> DataFrame:
+        """Add to each row the state of its key at the time in `at`; nulls if there was none."""
+        return self._locate(rows, at).select(*rows.columns, *self._columns)
+
+    def as_known(self, rows: DataFrame, at: str, known_by: str, known_since: str) -> DataFrame:
+        """`as_of` among only those changes whose `known_since` is at or before the row's `known_by`.
+
+        Most rows already knew the change that was in force. The others search backwards from it.
+        """
+        located = materialize(self._locate(rows, at))
+        unaware = F.expr(f"{known_since} > {known_by}").eqNullSafe(True)
+        entries = self._states.selectExpr(self._key, "_position", f"{known_since} AS _known")
+        moved = self._last_known(located.where(unaware).drop(*self._columns), known_by, entries, self._longest)
+        found = moved.join(self._states, [self._key, "_position"], "left")
+        columns = [*rows.columns, *self._columns]
+        return located.where(~unaware).select(columns).union(found.select(columns))
+
+    def _locate(self, rows: DataFrame, at: str) -> DataFrame:
+        levels, span = [self._states], self._block_size
+        while span < self._longest:
+            # A key's first block gets no entry, as a row that matches none looks there. Short histories cost nothing.
+            later = levels[-1].where(F.col("_position") >= self._block_size)
+            blocks = later.groupBy(self._key, F.expr(f"_position DIV {self._block_size} AS _block"))
+            spans = blocks.agg(F.min("_from").alias("_from"), F.max_by("_to", "_position").alias("_to"))
+            levels.append(materialize(spans.withColumnRenamed("_block", "_position")))
+            span *= self._block_size
+
+        holds = F.expr(
+            f"{self._key} = _key AND _block = _position DIV {self._block_size} "
+            f"AND _from <= {at} AND (_to IS NULL OR {at} < _to)"
+        )
+        rows = rows.withColumn("_position", F.lit(0))
+        for level in reversed(levels):
+            in_block = rows.withColumn("_block", F.zeroifnull("_position")).drop("_position")
+            rows = in_block.join(level.withColumnRenamed(self._key, "_key"), holds, "left")
+            rows = rows.drop("_key", "_block", "_from", "_to")
+        return rows
+
+    def _last_known(self, rows: DataFrame, known_by: str, entries: DataFrame, longest: int) -> DataFrame:
+        """Move each row's `_position` back to the nearest entry that it knew of, or to null.
+
+        A row that finds nothing in its own block runs the same search over the earlier blocks, each standing
+        in with its earliest time, and then looks into the block that this gives.
+        """
+        block = F.expr(f"_position DIV {self._block_size}")
+        packed = entries.groupBy(self._key, block.alias("_block"))
         blocks = materialize(packed.agg(F.expr("collect_list(struct(_known, _position)) AS _entries")))
-        searched = self._within_block(rows, blocks)
-        if last_position < self.block_size:
-            return searched.drop("_block")
 
-        searched = materialize(searched)
-        goes_on = F.expr("_position IS NULL AND _block > 0").eqNullSafe(True)
+        def search_own_block(seekers: DataFrame) -> DataFrame:
+            known = f"filter(_entries, e -> e._position <= _position AND e._known <= {known_by})"
+            with_entries = seekers.withColumn("_block", block).join(blocks, [self._key, "_block"], "left")
+            return with_entries.withColumn("_position", F.expr(f"array_max({known}._position)")).drop("_entries")
+
+        if longest <= self._block_size:
+            return search_own_block(rows).drop("_block")
+        searched = materialize(search_own_block(rows))
+        goes_on = F.expr("_position IS NULL AND _block > 0")
         starts = searched.where(goes_on).withColumn("_position", F.col("_block") - 1).drop("_block")
-        block_entries = blocks.selectExpr(self.key, "_block AS _position", "array_min(_entries._known) AS _known")
-        in_block = self.last_known(starts, block_entries, last_position // self.block_size)
-        from_end = in_block.withColumn("_position", (F.col("_position") + 1) * self.block_size - 1)
-        return searched.where(~goes_on).unionByName(self._within_block(from_end, blocks)).drop("_block")
-
-    def _within_block(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
-        known = f"filter(_entries, e -> e._position <= _position AND e._known <= {self.known_by})"
-        with_block = rows.withColumn("_block", self.block).join(blocks, [self.key, "_block"], "left")
-        return with_block.withColumn("_position", F.expr(f"array_max({known}._position)")).drop("_entries")
+        block_entries = blocks.selectExpr(self._key, "_block AS _position", "array_min(_entries._known) AS _known")
+        in_block = self._last_known(starts, known_by, block_entries, -(-longest // self._block_size))
+        from_end = in_block.withColumn("_position", (F.col("_position") + 1) * self._block_size - 1)
+        return searched.where(~goes_on).unionByName(search_own_block(from_end)).drop("_block")

@@ -1,14 +1,15 @@
 """Dimensions and facts of a star schema."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloft.functions import ColumnOrName
-from starloft.functions.keys import UNKNOWN_KEY, surrogate_key
-from starloft.operators.as_of import as_of_join
+from starloft.functions.keys import KEY_DIGITS, UNKNOWN_KEY, surrogate_key
+from starloft.operators.as_of import History
 from starloft.operators.cleaning import deduplicate
 from starloft.operators.ordered import next_row, ordered_groups, previous_row, running_sum
 
@@ -16,7 +17,11 @@ UNKNOWN = "Unknown"
 
 
 def build_dimension(
-    entity: DataFrame, name: str, natural_key: Sequence[str], parents: Mapping[str, DataFrame] | None = None
+    entity: DataFrame,
+    name: str,
+    natural_key: Sequence[str],
+    parents: Mapping[str, DataFrame] | None = None,
+    key_digits: int = KEY_DIGITS,
 ) -> DataFrame:
     """Flatten an entity into a dimension with the surrogate key `<name>_key` and one unknown member.
 
@@ -26,7 +31,7 @@ def build_dimension(
     for link, parent in (parents or {}).items():
         entity = entity.join(parent, link, "left")
     key = f"{name}_key"
-    members = entity.select(surrogate_key(name, *natural_key).alias(key), "*")
+    members = entity.select(surrogate_key(name, *natural_key, digits=key_digits).alias(key), "*")
     texts = [f"'{UNKNOWN}' AS {column}" for column, kind in entity.dtypes if kind == "string"]
     unknown = entity.sparkSession.sql(f"SELECT '{UNKNOWN_KEY}' AS {key}").selectExpr(key, *texts)
     return members.unionByName(unknown, allowMissingColumns=True)
@@ -60,25 +65,18 @@ class Lookup(NamedTuple):
     at: str | None = None
 
 
-def lookup_keys(rows: DataFrame, lookup: Lookup, row_id: str | None = None) -> DataFrame:
-    """Add the dimension's surrogate key; the unknown member's where nothing matches. Never adds or drops rows.
+def lookup_keys(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """Add the dimension's surrogate key; the unknown member's where nothing matches. Never adds or drops rows."""
+    dimension, key, natural_key, at = lookup
+    members = dimension.where(F.isnotnull(natural_key))
+    if at is None:
+        found = rows.join(members.select(natural_key, key), natural_key, "left")
+    else:
+        versions = members.selectExpr(natural_key, key, "valid_from", "valid_to", "version_no - 1 AS position")
+        found = History(versions, natural_key).as_of(rows, at)
+    return found.fillna({key: UNKNOWN_KEY})
 
-    A lookup in time needs `row_id`, a column that identifies the rows.
-    """
-    members = lookup.dimension.where(F.isnotnull(lookup.natural_key))
-    if lookup.at is None:
-        found = rows.join(members.select(lookup.natural_key, lookup.key), lookup.natural_key, "left")
-        return found.fillna({lookup.key: UNKNOWN_KEY})
-    versions = members.selectExpr(lookup.natural_key, lookup.key, "valid_from AS _from", "valid_to AS _to")
-    found = as_of_join(rows, versions, lookup.natural_key, lookup.at, ["_from"], row_id)
-    key = F.expr(f"if(_from IS NULL OR {lookup.at} >= _to, '{UNKNOWN_KEY}', {lookup.key})")
-    return found.withColumn(lookup.key, key).drop("_from", "_to")
-
-
-def build_fact(
-    source: DataFrame, lookups: Sequence[Lookup], columns: Sequence[ColumnOrName], row_id: str | None = None
-) -> DataFrame:
+
+def build_fact(source: DataFrame, lookups: Sequence[Lookup], columns: Sequence[ColumnOrName]) -> DataFrame:
     """One fact row per source row: the given columns and the key of each dimension looked up."""
-    for lookup in lookups:
-        source = lookup_keys(source, lookup, row_id)
-    return source.select(*columns, *[lookup.key for lookup in lookups])
+    return reduce(lookup_keys, lookups, source).select(*columns, *[lookup.key for lookup in lookups])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloft.functions.dates import date_key
 from starloft.functions.money import net_amount
 from starloft.operators.cleaning import deduplicate
-from starloft.operators.dimensions import Lookup, build_fact
+from starloft.operators.dimensions import Lookup, build_dimension, build_fact
 from starloft.operators.metrics import build_mart
 from starloft.operators.normalization import Entity, extract_entity
 from starloft.operators.quality import quarantine, require_same_totals
@@ -22,7 +22,7 @@ from starloft.plans.quality.rules import REJECTION_RULES, check_split
 from starloft.plans.sales import control_totals, metrics, with_derived_columns
 from starloft.plans.staging.deliveries import RECORD_PRECEDENCE, STAGED_RECORDS, delivered_lines, stage_files
 from starloft.plans.star.dimensions import DIM_DATE, extend_calendar
-from starloft.plans.star.sales_star import DIMENSIONS, check_fact, publish_dimension
+from starloft.plans.star.sales_star import DIMENSIONS, check_fact
 from starloft.session import run_together
 from starloft.sources.inputs import read_input
 from starloft.sources.warehouse import Warehouse
@@ -84,7 +84,7 @@ def _build_star(warehouse: Warehouse, _: str) -> str:
     lines, orders = warehouse.read(LINES), warehouse.read(ORDERS)
     cities, calendar = run_together(
         warehouse.spark,
-        lambda: publish_dimension(warehouse, "city", warehouse.read(CITIES), ("city_id",), CITIES),
+        lambda: warehouse.publish(DIM_CITY, build_dimension(warehouse.read(CITIES), "city", ["city_id"]), [CITIES]),
         lambda: extend_calendar(warehouse, orders, ["ordered_at"], [ORDERS]),
     )
     dated = with_derived_columns(lines.join(orders, "order_id")).withColumn("date_key", date_key("ordered_at"))

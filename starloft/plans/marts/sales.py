@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloft.functions.dates import days_between, period_start
 from starloft.functions.money import money_sum, ratio
-from starloft.operators.as_of import as_of_join
+from starloft.operators.as_of import History
 from starloft.operators.metrics import compute_metrics, rank_all
 from starloft.operators.quality import require_same_totals
 from starloft.plans.sales import (
@@ -108,9 +108,9 @@ def gross_margin_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
     Lines without such a cost are counted apart and stay out of the margin.
     """
-    snapshots = read_input(spark, data_dir, "product_snapshots")
-    costs = snapshots.select("product_id", "snapshot_date", "unit_cost").dropna().distinct()
-    lines = as_of_join(current_lines(spark, data_dir), costs, "product_id", "order_date", ["snapshot_date"], "line_id")
+    snapshots = read_input(spark, data_dir, "product_snapshots").select("product_id", "snapshot_date", "unit_cost")
+    costs = History.of_changes(snapshots.dropna(), "product_id", ["snapshot_date"])
+    lines = costs.as_of(current_lines(spark, data_dir), "order_date")
     margins = lines.groupBy("order_month", "category_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.isnull("unit_cost")).alias("uncosted_lines"),

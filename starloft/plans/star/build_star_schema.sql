@@ -4,10 +4,10 @@ WITH lines AS {{current_lines}}, last_changes AS (
     QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY changed_at DESC, change_id DESC) = 1
 )
 SELECT l.line_id, coalesce(strftime(ordered_at, '%Y%m%d')::INT, -1) AS date_key,
-    coalesce(customer_key, repeat('0', 64)) AS customer_key,
-    coalesce(sha256('product|' || length(p.product_id::VARCHAR) || ':' || p.product_id), repeat('0', 64)) AS product_key,
-    coalesce(sha256('supplier|' || length(s.supplier_id::VARCHAR) || ':' || s.supplier_id), repeat('0', 64)) AS supplier_key,
-    coalesce(sha256('city|' || length(c.city_id::VARCHAR) || ':' || c.city_id), repeat('0', 64)) AS city_key,
+    coalesce(customer_key, repeat('0', 32)) AS customer_key,
+    coalesce(sha256('product|' || length(p.product_id::VARCHAR) || ':' || p.product_id)[:32], repeat('0', 32)) AS product_key,
+    coalesce(sha256('supplier|' || length(s.supplier_id::VARCHAR) || ':' || s.supplier_id)[:32], repeat('0', 32)) AS supplier_key,
+    coalesce(sha256('city|' || length(c.city_id::VARCHAR) || ':' || c.city_id)[:32], repeat('0', 32)) AS city_key,
     status_key,
     if(NOT is_deleted, last_changes.tier, 'Unknown') AS tier,
     if(p.product_id IS NULL, 'Unknown', p.product_name) AS product_name,

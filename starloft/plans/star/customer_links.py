@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloft.operators.as_of import as_known_join, as_of_join
+from starloft.operators.as_of import History
 from starloft.plans.sales import customer_lines
 from starloft.sources.inputs import read_input
 from starloft.sources.scratch import materialize_with
@@ -18,34 +18,27 @@ CHANGE_ORDER = ("changed_at", "change_id")
 _LINE = ("line_id", "customer_id", "ordered_at", "order_month")
 
 
-def _states(changes: DataFrame) -> DataFrame:
-    return changes.selectExpr("customer_id", *CHANGE_ORDER, "tier", "received_at AS known_since").distinct()
+def change_history(changes: DataFrame) -> History:
+    """All changes of the customer feed, deletions included, with their tier and when they became known."""
+    states = changes.selectExpr("customer_id", *CHANGE_ORDER, "tier", "received_at AS known_since")
+    return History.of_changes(states, "customer_id", CHANGE_ORDER)
 
 
-def link_as_first_loaded(warehouse: Warehouse, lines: DataFrame, changes: DataFrame) -> None:
+def link_as_first_loaded(warehouse: Warehouse, lines: DataFrame, changes: History) -> None:
     """Store each line's link to the change in force at its order time, among those received by the time it was."""
-    linked = as_known_join(
-        lines.select(*_LINE, "received_at"),
-        _states(changes),
-        key="customer_id",
-        at="ordered_at",
-        order=CHANGE_ORDER,
-        row_id="line_id",
-        known_by="received_at",
-        known_since="known_since",
-    )
+    linked = changes.as_known(lines.select(*_LINE, "received_at"), "ordered_at", "received_at", "known_since")
     links = linked.select(*_LINE, "change_id", "tier")
     warehouse.publish(CUSTOMER_LINKS, links, ["sales_flat", "customer_changes"], partition_by="order_month")
 
 
-def repair_links(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+def repair_links(warehouse: Warehouse, changes: History) -> DataFrame:
     """Relink the stored lines that belong to another change by now, and return the old and new link of each.
 
     Only months with a wrong link are rewritten.
     """
     table = warehouse.table(CUSTOMER_LINKS)
     stored = table.read().withColumnsRenamed({"change_id": "old_change_id", "tier": "old_tier"})
-    due = as_of_join(stored, _states(changes).drop("known_since"), "customer_id", "ordered_at", CHANGE_ORDER, "line_id")
+    due = changes.as_of(stored, "ordered_at")
     touched = F.collect_set(partition_name("order_month"))
     wrong, months = materialize_with(due.where("NOT change_id <=> old_change_id"), touched)
 
@@ -64,7 +57,7 @@ def repair_late_customer_changes(spark: SparkSession, data_dir: str, warehouse_d
     A warehouse without stored links first gets them as they would have been loaded.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    changes = read_input(spark, data_dir, "customer_changes")
+    changes = change_history(read_input(spark, data_dir, "customer_changes"))
     if not warehouse.has(CUSTOMER_LINKS):
         link_as_first_loaded(warehouse, customer_lines(spark, data_dir), changes)
     return repair_links(warehouse, changes)

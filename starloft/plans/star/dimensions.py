@@ -17,6 +17,8 @@ DIM_DATE = "dds.dim_date"
 
 # The line's flags, which share one dimension instead of having a tiny one each.
 STATUS_FLAGS = ("status", "channel", "payment", "returned")
+# Their few combinations are stored once per Parquet page, so this key can afford the whole hash.
+STATUS_KEY_DIGITS = 64
 CUSTOMER_VERSION = ("customer_id", "valid_from")
 
 
@@ -34,8 +36,8 @@ def extend_calendar(warehouse: Warehouse, rows: DataFrame, dates: Sequence[str],
 
 
 def status_key() -> Column:
-    """The key of a line's combination of flags."""
-    return surrogate_key("status", *STATUS_FLAGS).alias("status_key")
+    """The key of a line's combination of flags, as the status dimension has it."""
+    return surrogate_key("status", *STATUS_FLAGS, digits=STATUS_KEY_DIGITS).alias("status_key")
 
 
 def status_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 SELECT p.product_id,
-    coalesce(sha256('product|' || length(product_id::VARCHAR) || ':' || product_id), repeat('0', 64)) AS product_key,
+    coalesce(sha256('product|' || length(product_id::VARCHAR) || ':' || product_id)[:32], repeat('0', 32)) AS product_key,
     coalesce(product_name, 'Unknown') AS product_name, coalesce(brand, 'Unknown') AS brand, list_price,
     coalesce(own.category_name, 'Unknown') AS category_name,
     coalesce(parent.category_name, 'Unknown') AS parent_category_name,

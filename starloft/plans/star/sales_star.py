@@ -1,5 +1,6 @@
 """The sales star: six dimensions around a fact with one row per order line."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from starloft.plans.star.dimensions import (
     CUSTOMER_VERSION,
     DIM_DATE,
     STATUS_FLAGS,
+    STATUS_KEY_DIGITS,
     customer_versions,
     extend_calendar,
     status_key,
@@ -33,13 +35,6 @@ DIMENSIONS = {
 }
 
 
-def publish_dimension(
-    warehouse: Warehouse, name: str, members: DataFrame, natural_key: tuple[str, ...], source: str
-) -> DataFrame:
-    """Store the members, with their keys and an unknown member, as `dds.dim_<name>`."""
-    return warehouse.publish(f"dds.dim_{name}", build_dimension(members, name, natural_key), [source])
-
-
 def check_fact(fact: DataFrame, source: DataFrame, dimensions: dict[str, DataFrame]) -> None:
     """Raise unless every key of the fact resolves, and its line count and net are those of the source."""
     run_together(
@@ -51,18 +46,23 @@ def check_fact(fact: DataFrame, source: DataFrame, dimensions: dict[str, DataFra
 
 def _publish_dimensions(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
     read = partial(read_input, warehouse.spark, data_dir)
-    publish = partial(publish_dimension, warehouse)
+
+    def publish(name: str, source: str, members: DataFrame, natural_key: Sequence[str], **options: int) -> DataFrame:
+        dimension = build_dimension(members, name, natural_key, **options)
+        return warehouse.publish(DIMENSIONS[f"{name}_key"], dimension, [source])
+
     product_columns = "product_id", "product_name", "brand", "category_id", "list_price"
     products = current_products(warehouse.spark, data_dir).select(*product_columns)
     suppliers = read("supplier_register").select("supplier_id", "supplier_name")
+    flags = read("sales_flat").select(*STATUS_FLAGS).distinct()
     stored = run_together(
         warehouse.spark,
         lambda: extend_calendar(warehouse, read("sales_flat"), ["ordered_at", "ship_date"], ["sales_flat"]),
-        lambda: publish("customer", customer_versions(read("customer_changes")), CUSTOMER_VERSION, "customer_changes"),
-        lambda: publish("product", products, ("product_id",), "product_snapshots"),
-        lambda: publish("supplier", suppliers, ("supplier_id",), "supplier_register"),
-        lambda: publish("city", read("cities"), ("city_id",), "cities"),
-        lambda: publish("status", read("sales_flat").select(*STATUS_FLAGS).distinct(), STATUS_FLAGS, "sales_flat"),
+        lambda: publish("customer", "customer_changes", customer_versions(read("customer_changes")), CUSTOMER_VERSION),
+        lambda: publish("product", "product_snapshots", products, ["product_id"]),
+        lambda: publish("supplier", "supplier_register", suppliers, ["supplier_id"]),
+        lambda: publish("city", "cities", read("cities"), ["city_id"]),
+        lambda: publish("status", "sales_flat", flags, STATUS_FLAGS, key_digits=STATUS_KEY_DIGITS),
     )
     return dict(zip(DIMENSIONS, stored, strict=True))
 
@@ -81,7 +81,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     ]
     lines = current_lines(spark, data_dir)
     own_keys = date_key("ordered_at").alias("date_key"), status_key()
-    rows = build_fact(lines, lookups, ["line_id", "order_id", "order_month", "quantity", "net", *own_keys], "line_id")
+    rows = build_fact(lines, lookups, ["line_id", "order_id", "order_month", "quantity", "net", *own_keys])
     fact = warehouse.publish(
         FACT_SALES,
         rows,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloft.functions.dates import parse_timestamp
-from starloft.functions.text import blank_to_null, if_matches, names_where
+from starloft.functions.text import if_matches
 from starloft.functions.evaluation import with_columns_once
 
 # A field is wholly in quotes, with inner quotes doubled, or free of quotes and commas.
@@ -63,16 +63,15 @@ def number_lines(text: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_name", "source", "position + shift AS line_no", "raw_line")
 
 
-def _split(line: str) -> Column:
-    """The line's fields, still quoted; null if its quoting is unsound. Most lines have no quotes and need no pattern."""
-    sound = if_matches(F.concat(line, F.lit(",")), f"(?:{_FIELD},)++")
-    return F.when(F.col(line).contains('"'), F.regexp_extract_all(sound, F.lit(f"({_FIELD}),"))).otherwise(F.split(line, ","))
+def _values(line: Column) -> Column:
+    """The line's fields without their quotes; null if its quoting is unsound. Most lines have none to remove."""
+    fields = F.regexp_extract_all(if_matches(F.concat(line, F.lit(",")), f"(?:{_FIELD},)++"), F.lit(f"({_FIELD}),"))
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def _value(field: str) -> str:
-    """SQL for a field without its quotes and outer spaces; null if nothing is left."""
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(trim(if(startswith({field}, '"'), {unquoted}, {field})), '')"""
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
 def _typed(text: Column, declared: T.DataType) -> Column:
@@ -96,19 +95,21 @@ def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     which is null for a well-formed record. It is 'shape' for a wrong number of fields or unsound quoting,
     and 'value' if `bad_fields` names fields that are invalid, or empty though not nullable.
     """
-    records = lines.where("line_no > 1 AND trim(raw_line) != ''")
-    records = with_columns_once(records, {"fields": _split("raw_line")})
-    values = ", ".join(f"{_value(f'fields[{position}]')} AS {name}" for position, name in enumerate(schema.names))
-    records = with_columns_once(records, {"text": F.expr(f"if(size(fields) = {len(schema)}, struct({values}), NULL)")})
-    records = with_columns_once(records, {f.name: _typed(F.col(f"text.{f.name}"), f.dataType) for f in schema})
-
-    is_bad = {
-        f.name: F.expr(f"{f.name} IS NULL AND text.{f.name} IS NOT NULL" if f.nullable else f"{f.name} IS NULL")
-        for f in schema
-    }
-    bad_fields = F.when(F.isnotnull("text"), F.nullif(F.array_join(names_where(is_bad), ","), F.lit("")))
-    reason = F.expr("CASE WHEN text IS NULL THEN 'shape' WHEN bad_fields IS NOT NULL THEN 'value' END")
-    return with_columns_once(records, {"bad_fields": bad_fields}).withColumn("reason", reason).drop("fields")
+    stripped = ", ".join(f"nullif(trim(fields[{position}]), '') AS {name}" for position, name in enumerate(schema.names))
+    records = (
+        lines.where("line_no > 1 AND trim(raw_line) != ''")
+        .withColumn("fields", _values(F.col("raw_line")))
+        .transform(with_columns_once, {"text": F.expr(f"if(size(fields) = {len(schema)}, struct({stripped}), NULL)")})
+        .drop("fields")
+        .withColumns({field.name: _typed(F.col(f"text.{field.name}"), field.dataType) for field in schema})
+    )
+    offences = ", ".join(
+        f"if({field.name} IS NULL AND ({not field.nullable} OR text.{field.name} IS NOT NULL), '{field.name}', NULL)"
+        for field in schema
+    )
+    judged = with_columns_once(records, {"bad_fields": F.expr(f"if(text IS NULL, NULL, concat_ws(',', {offences}))")})
+    reason = F.expr("CASE WHEN bad_fields IS NULL THEN 'shape' WHEN bad_fields != '' THEN 'value' END")
+    return judged.withColumns({"reason": reason, "bad_fields": F.expr("nullif(bad_fields, '')")})
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

@@ -9,6 +9,7 @@ from starloft.sources.scratch import materialize_with
 from starloft.sources.tables import Table, Version, partition_name
 
 _BUCKET = "bucket"
+_FEW_BUCKETS = 8
 
 # Reduces any rows of a table to the ones to keep. It must give the same result however rows are batched.
 Merge = Callable[[DataFrame], DataFrame]
@@ -25,13 +26,20 @@ class KeyedTable:
     def read(self, version: Version | None = None) -> DataFrame:
         return self.storage.read(version).drop(_BUCKET)
 
-    def bucketed(self, rows: DataFrame) -> DataFrame:
-        return self.storage.clustered(rows.withColumn(_BUCKET, self.bucket))
+    def touched_buckets(self) -> Column:
+        """Aggregate: the names of the buckets that the rows fall into."""
+        return F.collect_set(partition_name(self.bucket))
+
+    def bucketed(self, rows: DataFrame, buckets: Sequence[str]) -> DataFrame:
+        """The rows with their bucket. If there are many, rows are grouped by it, or every task would write to each."""
+        rows = rows.withColumn(_BUCKET, self.bucket)
+        return self.storage.clustered(rows) if len(buckets) > _FEW_BUCKETS else rows
 
     def upsert(self, batch: DataFrame, merge: Merge, load_id: str | None = None) -> Version:
         """Merge the batch in and commit. Keys that it lacks stay as they are, and doing it twice changes nothing."""
         if self.storage.current() is None:
-            return self.storage.commit(self.storage.stage(self.bucketed(merge(batch))), load_id)
+            rows = self.bucketed(merge(batch), batch.agg(self.touched_buckets()).first()[0])
+            return self.storage.commit(self.storage.stage(rows), load_id)
         update = Update(self, merge(batch))
         return update.commit(update.merged(merge), load_id)
 
@@ -45,7 +53,7 @@ class Update:
 
     def __init__(self, table: KeyedTable, batch: DataFrame):
         self._table = table
-        self.batch, self._buckets = materialize_with(batch, F.collect_set(partition_name(table.bucket)))
+        self.batch, self._buckets = materialize_with(batch, table.touched_buckets())
 
     def _split(self, table: KeyedTable, how: str) -> DataFrame | None:
         version = table.storage.current()
@@ -75,7 +83,7 @@ class Update:
         `table` may be another table with the same keys and buckets, such as one derived from the first.
         """
         table = table or self._table
-        rows = table.bucketed(rows)
+        rows = table.bucketed(rows, self._buckets)
         others = self._split(table, "left_anti")
         return table.storage.stage(rows if others is None else rows.unionByName(others), self._buckets)
 
