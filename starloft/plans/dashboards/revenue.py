@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloft.functions.dates import period_start
-from starloft.functions.money import money, ratio
-from starloft.operators.calendar import each_month, fill_gaps
+from starloft.functions.money import money, money_sum, ratio
+from starloft.operators.calendar import each_month, fill_gaps, overall
 from starloft.operators.metrics import compute_metrics, metric_crosstab, metric_rollup, metric_trend
 from starloft.plans.sales import CHANNELS, SALES_METRICS, current_lines, located_lines, metrics
+from starloft.sources.scratch import materialize
 
 
 def dashboard_headline_metrics(
@@ -74,3 +75,33 @@ def revenue_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = located_lines(spark, data_dir)
     table = metric_crosstab(lines, rows, "channel", CHANNELS, "other_channels", SALES_METRICS["revenue"])
     return table.withColumn("total_revenue", money(sum(F.zeroifnull(cell) for cell in table.columns[len(rows) :])))
+
+
+def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each category's change in quarterly revenue against the year before into what caused it.
+
+    For a product sold in both quarters, `volume_effect` is the change in units at the old average price and
+    `price_effect` is the rest. Other products count as new or dropped. The four add up to the change exactly.
+    Only lines with a positive quantity take part, since the others have no price per unit.
+    """
+    lines = current_lines(spark, data_dir).where("ordered_at IS NOT NULL AND quantity > 0")
+    grain = ["category_id", "product_id", period_start("ordered_at", "quarter").alias("order_quarter")]
+    sold = materialize(compute_metrics(lines, metrics("units", "revenue"), grain))
+    span = overall(sold, F.expr("struct(add_months(min(order_quarter), 12) AS first, max(order_quarter) AS last)"))
+    roles = """stack(2, order_quarter, units, revenue, NULL, NULL, add_months(order_quarter, 12), NULL, NULL, units, revenue)
+        AS (order_quarter, units, revenue, prior_units, prior_revenue)"""
+    products = (
+        sold.selectExpr("category_id", "product_id", roles)
+        .where(F.col("order_quarter").between(span["first"], span["last"]))
+        .groupBy("category_id", "order_quarter", "product_id")
+        .agg(*[F.max(name).alias(name) for name in ("units", "revenue", "prior_units", "prior_revenue")])
+        .withColumn("volume", F.expr("(prior_revenue * 100 * (units - prior_units)) DIV prior_units * 0.01"))
+    )
+    return products.groupBy("category_id", "order_quarter").agg(
+        money_sum("prior_revenue").alias("prior_revenue"),
+        money_sum("volume").alias("volume_effect"),
+        money_sum(F.expr("revenue - prior_revenue - volume")).alias("price_effect"),
+        money_sum(F.expr("if(prior_units IS NULL, revenue, NULL)")).alias("new_products"),
+        money_sum(F.expr("if(units IS NULL, -prior_revenue, NULL)")).alias("dropped_products"),
+        money_sum("revenue").alias("revenue"),
+    )

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from starloft.functions.keys import id_bucket
 from starloft.operators.merging import newest_wins
+from starloft.plans.sales import CHANGE_ORDER
 from starloft.sources.inputs import read_input
 from starloft.sources.warehouse import Warehouse
 
 CUSTOMER_MASTER = "nds.customer_master"
 
 MASTER_COLUMNS = ("customer_id", "change_id", "changed_at", "full_name", "email", "phone", "city_id", "tier")
-_merge = newest_wins(["customer_id"], ["changed_at", "change_id"], earliest=["first_changed_at"])
+_merge = newest_wins(["customer_id"], CHANGE_ORDER, earliest=["first_changed_at"])
 
 
 def apply_customer_changes(warehouse: Warehouse, changes: DataFrame) -> None:

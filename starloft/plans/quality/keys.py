@@ -5,11 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloft.operators.cleaning import deduplicate
 from starloft.operators.quality import Parent, check_references, check_unique
 from starloft.operators.similarity import similar_pairs
+from starloft.plans.sales import current_customers
 from starloft.plans.staging.feeds import real_birth_date
-from starloft.plans.star.customer_links import CHANGE_ORDER
 from starloft.sources.inputs import read_input
 
 # Per table: the id and time of its intended key, and the column that tells rows of one key apart. The feeds
@@ -64,8 +63,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present customers with the same city and birth date whose names, case and spaces aside, are two edits apart."""
-    latest = deduplicate(read_input(spark, data_dir, "customer_changes"), ["customer_id"], CHANGE_ORDER)
-    people = latest.where("NOT is_deleted").select(
+    people = current_customers(spark, data_dir).select(
         "customer_id",
         "city_id",
         real_birth_date(F.trim("birth_date")).alias("birth_date"),

@@ -1,4 +1,4 @@
-"""Business definitions that all jobs share: current lines, current products and the sales metrics."""
+"""Business definitions that all jobs share: current lines, products and customers, and the sales metrics."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from starloft.sources.inputs import read_input
 
 CHANNELS = ("web", "app", "shop", "phone", "dealer")
 
+# The order in which a customer's changes take effect, whenever they arrive.
+CHANGE_ORDER = ("changed_at", "change_id")
+
 SALES_METRICS = {
     "line_count": "count(1)",
     "units": "zeroifnull(sum(quantity))",
@@ -63,3 +66,9 @@ def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product that was ever in the catalogue, as its latest snapshot shows it."""
     return deduplicate(read_input(spark, data_dir, "product_snapshots"), ["product_id"], ["snapshot_date"])
+
+
+def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's last change, unless it is a deletion."""
+    changes = read_input(spark, data_dir, "customer_changes")
+    return deduplicate(changes, ["customer_id"], CHANGE_ORDER).where("NOT is_deleted")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.operators.as_of import History
-from starloft.plans.sales import customer_lines
+from starloft.plans.sales import CHANGE_ORDER, customer_lines
 from starloft.sources.inputs import read_input
 from starloft.sources.scratch import materialize_with
 from starloft.sources.tables import partition_name
@@ -13,8 +13,6 @@ from starloft.sources.warehouse import Warehouse
 CUSTOMER_LINKS = "dds.fact_customer_links"
 LINK_REPAIRS = "quality.customer_link_repairs"
 
-CHANGE_ORDER = ("changed_at", "change_id")
-
 _LINE = ("line_id", "customer_id", "ordered_at", "order_month")
 
 

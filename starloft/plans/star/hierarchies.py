@@ -1,11 +1,10 @@
-"""Attributes that take a walk through a hierarchy or network: category roots, ultimate owners, master customers."""
+"""Hierarchies of uneven depth, flattened for the dimensions: the category tree and supplier ownership."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.functions.money import money_sum
-from starloft.functions.text import phone_digits
-from starloft.operators.graphs import connected_components, find_roots, shortest_paths
+from starloft.operators.graphs import find_roots, shortest_paths
 from starloft.operators.metrics import compute_metrics
 from starloft.operators.skew import salted_join
 from starloft.plans.sales import current_lines, metrics
@@ -13,9 +12,6 @@ from starloft.session import run_together
 from starloft.sources.inputs import read_input
 from starloft.sources.scratch import materialize
 
-# A contact that more customers share is a placeholder, such as a shop's own number, and identifies nobody.
-MAX_CUSTOMERS_PER_CONTACT = 20
-
 
 def category_tree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's root and depth, with its own revenue and that of everything below it.
@@ -50,21 +46,3 @@ def supplier_ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
         "depth",
         "group_size",
     )
-
-
-def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give all customer ids that are linked by shared emails or phones, past or present, one master id."""
-    changes = read_input(spark, data_dir, "customer_changes")
-    email = F.when(F.col("email").contains("@"), F.lower(F.trim("email")))
-    listed = changes.select("customer_id", F.explode(F.array(email, phone_digits("phone"))).alias("contact"))
-    contacts = materialize(listed.dropna().distinct())
-    holders = contacts.groupBy("contact").agg(F.count("*").alias("holders"), F.min("customer_id").alias("first_holder"))
-    shared = holders.where(F.col("holders").between(2, MAX_CUSTOMERS_PER_CONTACT))
-    # Linking each holder to the first connects the same customers as linking all pairs of them.
-    links = salted_join(contacts, shared, ["contact"], ["contact", "customer_id"])
-    people = connected_components(links.selectExpr("customer_id AS a", "first_holder AS b"))
-    sized = salted_join(people, people.groupBy("component").count(), ["component"], ["node"])
-    customers = changes.selectExpr("customer_id AS node").distinct()
-    return customers.join(sized, "node", "left").selectExpr(
-        "node AS customer_id", "coalesce(component, node) AS master_id", "coalesce(count, 1) AS member_count"
-    )

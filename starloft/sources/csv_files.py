@@ -12,6 +12,9 @@ from starloft.functions.dates import parse_timestamp
 from starloft.functions.text import if_matches
 from starloft.functions.evaluation import with_columns_once
 
+# Every line but the header and blank ones.
+IS_RECORD = "line_no > 1 AND trim(raw_line) != ''"
+
 # A field is wholly in quotes, with inner quotes doubled, or free of quotes and commas.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
@@ -97,7 +100,7 @@ def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """
     stripped = ", ".join(f"nullif(trim(fields[{position}]), '') AS {name}" for position, name in enumerate(schema.names))
     records = (
-        lines.where("line_no > 1 AND trim(raw_line) != ''")
+        lines.where(IS_RECORD)
         .withColumn("fields", _values(F.col("raw_line")))
         .transform(with_columns_once, {"text": F.expr(f"if(size(fields) = {len(schema)}, struct({stripped}), NULL)")})
         .drop("fields")

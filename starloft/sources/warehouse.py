@@ -31,6 +31,9 @@ class Warehouse:
     def keyed_table(self, name: str, keys: Sequence[str], bucket: Column) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), keys, bucket)
 
+    def extract(self, name: str) -> Extract:
+        return Extract(self.spark, self.path(name))
+
     def has(self, name: str) -> bool:
         return self.table(name).current() is not None
 
@@ -70,7 +73,7 @@ class Warehouse:
 
     def export(self, name: str, rows: DataFrame, inputs: Sequence[str]) -> Extract:
         """Replace an extract for the dashboard tool, as one logged load."""
-        extract = Extract(self.spark, self.path(name))
+        extract = self.extract(name)
         with self.log.record(self.load_id, name, inputs) as outcome:
             outcome.row_count = extract.export(rows)
         return extract

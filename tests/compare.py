@@ -52,3 +52,12 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types, strict=True))
     assert_rows(actual, expected.fetchall())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; once the rows have been collected, the one that really ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def files_in(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
