@@ -4,7 +4,7 @@ A join on the key with a condition on the time compares each of a key's rows wit
 quadratic for an account that both buys and changes all the time. So a long history is cut into blocks of
 consecutive states, those into blocks of blocks, and so on. A row finds its way down with one equi-join per
 level, meeting one block's worth of entries in each. The rows, which far outnumber the states, are never sorted
-by time, and every join is against a stored table that Spark can broadcast if it is small or split if it is skewed.
+by time.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloft.operators.ordered import next_row, ordered_groups, sum_before
+from starloft.operators.skew import lookup_join
 from starloft.sources.scratch import materialize, materialize_with
 
 STATES_PER_BLOCK = 64
@@ -35,6 +36,7 @@ class History:
         self._states, last_position = materialize_with(states.withColumnsRenamed(internal), F.max("_position"))
         self._longest = (last_position or 0) + 1
         self._block_size = block_size or (SHORT_HISTORY if self._longest <= SHORT_HISTORY else STATES_PER_BLOCK)
+        self._block = F.expr(f"_position DIV {self._block_size}")
 
     @classmethod
     def of_changes(cls, changes: DataFrame, key: str, order: Sequence[str], block_size: int | None = None) -> "History":
@@ -44,57 +46,55 @@ class History:
         validity = f"{order[0]} AS valid_from", f"next.{order[0]} AS valid_to"
         return cls(in_order.rows.selectExpr(*changes.columns, "position", *validity), key, block_size)
 
-    def as_of(self, rows: DataFrame, at: str) -> DataFrame:
+    def as_of(self, rows: DataFrame, row_id: str, at: str) -> DataFrame:
         """Add to each row the state of its key at the time in `at`; nulls if there was none."""
-        return self._locate(rows, at).select(*rows.columns, *self._columns)
+        return self._locate(rows, row_id, at).select(*rows.columns, *self._columns)
 
-    def as_known(self, rows: DataFrame, at: str, known_by: str, known_since: str) -> DataFrame:
+    def as_known(self, rows: DataFrame, row_id: str, at: str, known_by: str, known_since: str) -> DataFrame:
         """`as_of` among only those changes whose `known_since` is at or before the row's `known_by`.
 
         Most rows already knew the change that was in force. The others search backwards from it.
         """
-        located = materialize(self._locate(rows, at))
+        located = materialize(self._locate(rows, row_id, at))
         unaware = F.expr(f"{known_since} > {known_by}").eqNullSafe(True)
         entries = self._states.selectExpr(self._key, "_position", f"{known_since} AS _known")
-        moved = self._last_known(located.where(unaware).drop(*self._columns), known_by, entries, self._longest)
-        found = moved.join(self._states, [self._key, "_position"], "left")
+        moved = self._last_known(located.where(unaware).drop(*self._columns), row_id, known_by, entries, self._longest)
+        found = lookup_join(moved, self._states, [self._key, "_position"], [row_id], "left")
         columns = [*rows.columns, *self._columns]
         return located.where(~unaware).select(columns).union(found.select(columns))
 
-    def _locate(self, rows: DataFrame, at: str) -> DataFrame:
+    def _locate(self, rows: DataFrame, row_id: str, at: str) -> DataFrame:
         levels, span = [self._states], self._block_size
         while span < self._longest:
             # A key's first block gets no entry, as a row that matches none looks there. Short histories cost nothing.
             later = levels[-1].where(F.col("_position") >= self._block_size)
-            blocks = later.groupBy(self._key, F.expr(f"_position DIV {self._block_size} AS _block"))
+            blocks = later.groupBy(self._key, self._block.alias("_block"))
             spans = blocks.agg(F.min("_from").alias("_from"), F.max_by("_to", "_position").alias("_to"))
             levels.append(materialize(spans.withColumnRenamed("_block", "_position")))
             span *= self._block_size
 
-        holds = F.expr(
-            f"{self._key} = _key AND _block = _position DIV {self._block_size} "
-            f"AND _from <= {at} AND (_to IS NULL OR {at} < _to)"
-        )
+        holds = F.expr(f"_from <= {at} AND (_to IS NULL OR {at} < _to)")
         rows = rows.withColumn("_position", F.lit(0))
         for level in reversed(levels):
             in_block = rows.withColumn("_block", F.zeroifnull("_position")).drop("_position")
-            rows = in_block.join(level.withColumnRenamed(self._key, "_key"), holds, "left")
-            rows = rows.drop("_key", "_block", "_from", "_to")
+            entries = level.withColumn("_block", self._block)
+            rows = lookup_join(in_block, entries, [self._key, "_block"], [row_id], "left", where=holds)
+            rows = rows.drop("_block", "_from", "_to")
         return rows
 
-    def _last_known(self, rows: DataFrame, known_by: str, entries: DataFrame, longest: int) -> DataFrame:
+    def _last_known(self, rows: DataFrame, row_id: str, known_by: str, entries: DataFrame, longest: int) -> DataFrame:
         """Move each row's `_position` back to the nearest entry that it knew of, or to null.
 
         A row that finds nothing in its own block runs the same search over the earlier blocks, each standing
         in with its earliest time, and then looks into the block that this gives.
         """
-        block = F.expr(f"_position DIV {self._block_size}")
-        packed = entries.groupBy(self._key, block.alias("_block"))
+        packed = entries.groupBy(self._key, self._block.alias("_block"))
         blocks = materialize(packed.agg(F.expr("collect_list(struct(_known, _position)) AS _entries")))
 
         def search_own_block(seekers: DataFrame) -> DataFrame:
             known = f"filter(_entries, e -> e._position <= _position AND e._known <= {known_by})"
-            with_entries = seekers.withColumn("_block", block).join(blocks, [self._key, "_block"], "left")
+            seekers = seekers.withColumn("_block", self._block)
+            with_entries = lookup_join(seekers, blocks, [self._key, "_block"], [row_id], "left")
             return with_entries.withColumn("_position", F.expr(f"array_max({known}._position)")).drop("_entries")
 
         if longest <= self._block_size:
@@ -103,6 +103,6 @@ class History:
         goes_on = F.expr("_position IS NULL AND _block > 0")
         starts = searched.where(goes_on).withColumn("_position", F.col("_block") - 1).drop("_block")
         block_entries = blocks.selectExpr(self._key, "_block AS _position", "array_min(_entries._known) AS _known")
-        in_block = self._last_known(starts, known_by, block_entries, -(-longest // self._block_size))
+        in_block = self._last_known(starts, row_id, known_by, block_entries, -(-longest // self._block_size))
         from_end = in_block.withColumn("_position", (F.col("_position") + 1) * self._block_size - 1)
         return searched.where(~goes_on).unionByName(search_own_block(from_end)).drop("_block")

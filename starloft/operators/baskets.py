@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloft.operators.skew import salted_join
+from starloft.operators.skew import lookup_join
 from starloft.session import shuffle_partitions
 from starloft.sources.scratch import materialize, materialize_with
 
@@ -22,7 +22,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, chunk_items: int = CHUNK_
     support = materialize(items.groupBy("item").count().where(F.col("count") >= min_baskets))
     frequent = items.join(support, "item", "left_semi")
     sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
-    sized, largest = materialize_with(salted_join(frequent, sizes, ["basket"], ["basket", "item"]), F.max("size"))
+    sized, largest = materialize_with(lookup_join(frequent, sizes, ["basket"], ["basket", "item"]), F.max("size"))
 
     if (largest or 0) <= chunk_items:
         pairs = _count_pairs(sized, chunk_items)

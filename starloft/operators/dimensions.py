@@ -1,7 +1,6 @@
 """Dimensions and facts of a star schema."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from starloft.functions.keys import KEY_DIGITS, UNKNOWN_KEY, surrogate_key
 from starloft.operators.as_of import History
 from starloft.operators.cleaning import deduplicate
 from starloft.operators.ordered import next_row, ordered_groups, previous_row, running_sum
+from starloft.operators.skew import lookup_join
 
 UNKNOWN = "Unknown"
 
@@ -29,7 +29,7 @@ def build_dimension(
     unmatched link leaves the parent's attributes null. The unknown member's text reads 'Unknown'.
     """
     for link, parent in (parents or {}).items():
-        entity = entity.join(parent, link, "left")
+        entity = lookup_join(entity, parent, [link], natural_key, "left")
     key = f"{name}_key"
     members = entity.select(surrogate_key(name, *natural_key, digits=key_digits).alias(key), "*")
     texts = [f"'{UNKNOWN}' AS {column}" for column, kind in entity.dtypes if kind == "string"]
@@ -65,18 +65,20 @@ class Lookup(NamedTuple):
     at: str | None = None
 
 
-def lookup_keys(rows: DataFrame, lookup: Lookup) -> DataFrame:
+def lookup_keys(rows: DataFrame, row_id: str, lookup: Lookup) -> DataFrame:
     """Add the dimension's surrogate key; the unknown member's where nothing matches. Never adds or drops rows."""
     dimension, key, natural_key, at = lookup
     members = dimension.where(F.isnotnull(natural_key))
     if at is None:
-        found = rows.join(members.select(natural_key, key), natural_key, "left")
+        found = lookup_join(rows, members.select(natural_key, key), [natural_key], [row_id], "left")
     else:
         versions = members.selectExpr(natural_key, key, "valid_from", "valid_to", "version_no - 1 AS position")
-        found = History(versions, natural_key).as_of(rows, at)
+        found = History(versions, natural_key).as_of(rows, row_id, at)
     return found.fillna({key: UNKNOWN_KEY})
 
 
-def build_fact(source: DataFrame, lookups: Sequence[Lookup], columns: Sequence[ColumnOrName]) -> DataFrame:
-    """One fact row per source row: the given columns and the key of each dimension looked up."""
-    return reduce(lookup_keys, lookups, source).select(*columns, *[lookup.key for lookup in lookups])
+def build_fact(source: DataFrame, row_id: str, lookups: Sequence[Lookup], columns: Sequence[ColumnOrName]) -> DataFrame:
+    """One fact row per source row, which `row_id` identifies: the given columns and the key of each dimension."""
+    for lookup in lookups:
+        source = lookup_keys(source, row_id, lookup)
+    return source.select(*columns, *[lookup.key for lookup in lookups])

@@ -7,6 +7,7 @@ shared folder, so plans stay short and a lost executor costs at most one pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloft.operators.skew import lookup_join
 from starloft.sources.scratch import materialize, materialize_with
 
 
@@ -25,7 +26,7 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     # Depths have no gaps, so once a pass closes no chain, only cycles are left.
     while open_now not in (0, open_before):
         onward = chains.selectExpr("node AS next", "struct(reached, depth, next, dangling) AS onward")
-        extended = chains.where("next IS NOT NULL").join(onward, "next", "left")
+        extended = lookup_join(chains.where("next IS NOT NULL"), onward, ["next"], ["node"], "left")
         extended = extended.selectExpr(
             "node",
             "coalesce(onward.reached, reached) AS reached",
@@ -79,7 +80,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return smallest.drop("unsettled")
 
         lows = smallest.selectExpr("node AS low", "component")
-        large_star = edges.join(lows, "low").selectExpr("high", "component AS low")
+        large_star = lookup_join(edges, lows, ["low"], ["high"]).selectExpr("high", "low AS via", "component AS low")
         lowest = materialize(large_star.groupBy("high").agg(F.min("low").alias("lowest")))
-        small_star = large_star.join(lowest, "high").selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
-        edges = materialize(small_star.distinct())
+        small_star = lookup_join(large_star, lowest, ["high"], ["via"])
+        edges = materialize(small_star.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct())

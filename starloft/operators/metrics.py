@@ -13,6 +13,7 @@ from starloft.functions import ColumnOrName
 from starloft.functions.money import ratio
 from starloft.operators.calendar import fill_gaps
 from starloft.operators.ordered import last_filled, ordered_groups, previous_row, row_number
+from starloft.operators.skew import lookup_join
 from starloft.sources.scratch import materialize
 
 Metrics = Mapping[str, str]
@@ -30,6 +31,7 @@ def compute_metrics(rows: DataFrame, metrics: Metrics, by: Sequence[ColumnOrName
 
 def build_mart(
     fact: DataFrame,
+    row_id: str,
     dimensions: Mapping[str, DataFrame],
     grain: Sequence[ColumnOrName],
     metrics: Metrics,
@@ -37,7 +39,7 @@ def build_mart(
 ) -> DataFrame:
     """Aggregate a star. `dimensions` maps the fact's key columns to the dimensions that grain and filter need."""
     for key, dimension in dimensions.items():
-        fact = fact.join(dimension, key)
+        fact = lookup_join(fact, dimension, [key], [row_id])
     return compute_metrics(fact.where(where), metrics, grain)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloft.functions import ColumnOrName, as_column
-from starloft.operators.skew import find_hot_keys
+from starloft.operators.skew import tasks_per_key
 from starloft.session import shuffle_partitions
 from starloft.sources.scratch import materialize
 
@@ -142,11 +142,14 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Group the rows by `keys`, or all together without keys, and sort them ascending by `order`, nulls first.
 
-    No two rows of a group may tie in `order`. `row_id` is for `find_hot_keys` and defaults to keys and order.
+    No two rows of a group may tie in `order`. `row_id` is for `tasks_per_key` and defaults to keys and order.
     """
-    is_hot = find_hot_keys(rows, keys, row_id or [*keys, *order]) if keys else F.lit(True)
-    if is_hot is None:
-        return OrderedGroups(rows, keys, order, False)
+    is_hot = F.lit(True)
+    if keys:
+        tasks = tasks_per_key(rows, keys, row_id or [*keys, *order])
+        if tasks is None:
+            return OrderedGroups(rows, keys, order, False)
+        is_hot = tasks > 1
     ranges = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     sliced = ranges.withColumn("_slice", F.spark_partition_id())
     # Range borders are sampled anew in every run of a plan, so the slices have to be stored to stay put.

@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloft.operators.skew import salted_join
+from starloft.operators.skew import lookup_join
 from starloft.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -48,7 +48,7 @@ def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str]) ->
     """
     rows = materialize(rows.select(*block, F.col(key).alias("key"), F.col(text).alias("text")).dropna())
     shared_blocks = rows.groupBy(*block).count().where("count > 1").drop("count")
-    texts = materialize(salted_join(rows, shared_blocks, block, ["key"]).select(*block, "text").distinct())
+    texts = materialize(lookup_join(rows, shared_blocks, block, ["key"]).select(*block, "text").distinct())
 
     own = _signatures(texts, block, [(0, 0)]).withColumnRenamed("text", "text_a")
     sought = _signatures(texts, block, _ALIGNMENTS).withColumnRenamed("text", "text_b")

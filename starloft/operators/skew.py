@@ -1,6 +1,8 @@
 """Finding the keys that hold too many rows for one task, and joining past them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,32 +17,58 @@ _SAMPLED_ROWS_OF_A_HOT_KEY = 250
 _MOST_HOT_KEYS = 1000
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys with more than about `spark.starloft.hotKeyRows` rows; None without any.
+def tasks_per_key(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> Column | None:
+    """An expression for the number of tasks that a key's rows need; None if one will do for every key.
 
-    Sizes are estimated from the rows picked by a hash of `row_id`, a filter that Spark usually pushes down to
-    the scan. The estimate only steers how work is divided, never a result.
+    A task is meant to take `spark.starloft.hotKeyRows` rows of one key. Sizes are estimated from the rows picked
+    by a hash of `row_id`, a filter that Spark usually pushes down to the scan. The estimate only steers how
+    work is divided, never a result.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     stride = max(1, limit // _SAMPLED_ROWS_OF_A_HOT_KEY)
-    fingerprint = F.xxhash64(*keys)
-    sizes = rows.where(F.xxhash64(*row_id) % stride == 0).groupBy(fingerprint.alias("fingerprint")).count()
-    hot = sizes.where(F.col("count") > limit // stride).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()
-    return fingerprint.isin([key.fingerprint for key in hot]) if hot else None
+    # The casts make a key hash alike in another table that has it in a wider or narrower type.
+    fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    sizes = rows.where(F.xxhash64(*row_id) % stride == 0).groupBy(fingerprint).count()
+    hot = sizes.where(F.col("count") * stride > limit).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()
+    if not hot:
+        return None
+    tasks = ", ".join(f"{key}L, {count * stride // limit + 1}" for key, count in hot)
+    needed = F.least(F.expr(f"map({tasks})")[fingerprint], F.lit(shuffle_partitions(spark)))
+    return F.when(fingerprint.isin([key for key, _ in hot]), needed).otherwise(1)
 
 
-def salted_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "inner"
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size, as Spark works it out from the files behind it, is within the broadcast threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
 ) -> DataFrame:
-    """Join rows ('inner' or 'left') to a table with one row per key, spreading each hot key over all tasks.
+    """Join rows ('inner' or 'left') to a table with few rows per key, however many of the rows share a key.
+
+    A small table is broadcast. Otherwise each hot key's rows are dealt to several tasks by `row_id`, and each
+    of those gets a copy of that key's part of the table. Spark's own handling of skewed joins isn't enough, as
+    it stands back when the table is an aggregate or the result is grouped by the key.
 
-    Spark splits a skewed join itself when it shuffles both sides for it, but not when one side is an aggregate
-    by the join key. This is for that case.
+    `where` is a further condition for a match.
     """
-    is_hot = find_hot_keys(rows, keys, row_id)
-    if is_hot is None:
-        return rows.join(per_key, list(keys), how)
-    pieces = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), pieces))
-    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    on = list(keys)
+    if fits_broadcast(table):
+        table = F.broadcast(table)
+    elif (tasks := tasks_per_key(rows, keys, row_id)) is not None:
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*row_id), tasks))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+        on.append("_salt")
+    if where is None:
+        return rows.join(table, on, how).drop("_salt")
+    theirs = {key: f"_their_{key}" for key in on}
+    matches = reduce(and_, [F.col(key) == F.col(theirs[key]) for key in on], where)
+    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop("_salt", *theirs.values())

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloft.operators.ordered import Scan, ordered_groups, over_group, sum_before
+from starloft.operators.skew import lookup_join
 from starloft.sources.literals import literal_rows
 from starloft.sources.scratch import materialize
 
@@ -83,7 +84,8 @@ def correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
     for side in "ab":
         columns = f"value AS {side}", f"deviation AS deviation_{side}", f"rank_deviation AS rank_{side}"
-        joint = joint.join(centred.where(F.col("side") == side).selectExpr(*pair, *columns), [*pair, side])
+        of_side = centred.where(F.col("side") == side).selectExpr(*pair, *columns)
+        joint = lookup_join(joint, of_side, [*pair, side], [*pair, "a", "b"])
     measured = joint.groupBy(*pair).agg(
         F.sum("rows").alias("row_count"),
         _correlation("deviation_a", "deviation_b").alias("pearson"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.operators.ordered import ordered_groups, over_group, row_number
+from starloft.operators.skew import lookup_join
 from starloft.plans.sales import current_lines, located_lines
 from starloft.sources.inputs import read_input
 from starloft.sources.scratch import materialize
@@ -37,6 +38,6 @@ def sample_orders_for_extract(
     drawn = shuffled.scan(draw=row_number(), orders=over_group(F.sum, F.lit(1))).rows
     quota = f"((orders + {one_in - 1}) DIV {one_in})"
     chosen = drawn.where(f"draw <= {quota}").selectExpr("order_id", "order_month", f"orders / {quota} AS sample_weight")
-    sample = lines.drop("order_month").join(materialize(chosen), "order_id")
+    sample = lookup_join(lines.drop("order_month"), materialize(chosen), ["order_id"], ["line_id"])
     rows = sample.select("line_id", "order_id", "order_month", "net", "sample_weight")
     return Warehouse(spark, warehouse_dir).export(SAMPLE_EXTRACT, rows, ["sales_flat"]).read_parquet()

@@ -32,7 +32,7 @@ def star_view(
     asked = {*by, *shown}
     dimensions = {key: warehouse.read(DIMENSIONS[key]) for key, names in _NEEDS_DIMENSION.items() if asked & set(names)}
     in_range = F.col("order_month").between(*[month_start(F.lit(day)) for day in months]) if months else F.lit(True)
-    return build_mart(warehouse.read(FACT_SALES), dimensions, by, metrics(*shown), in_range)
+    return build_mart(warehouse.read(FACT_SALES), "line_id", dimensions, by, metrics(*shown), in_range)
 
 
 def slice_sales_star(

@@ -16,6 +16,7 @@ from starloft.operators.dimensions import Lookup, build_dimension, build_fact
 from starloft.operators.metrics import build_mart
 from starloft.operators.normalization import Entity, extract_entity
 from starloft.operators.quality import quarantine, require_same_totals
+from starloft.operators.skew import lookup_join
 from starloft.plans.marts.sales import check_mart
 from starloft.plans.nds.sales import CODE_LISTS, LINE_COLUMNS
 from starloft.plans.quality.rules import REJECTION_RULES, check_split
@@ -87,12 +88,13 @@ def _build_star(warehouse: Warehouse, _: str) -> str:
         lambda: warehouse.publish(DIM_CITY, build_dimension(warehouse.read(CITIES), "city", ["city_id"]), [CITIES]),
         lambda: extend_calendar(warehouse, orders, ["ordered_at"], [ORDERS]),
     )
-    dated = with_derived_columns(lines.join(orders, "order_id")).withColumn("date_key", date_key("ordered_at"))
+    ordered = lookup_join(lines, orders, ["order_id"], ["line_id"])
+    dated = with_derived_columns(ordered).withColumn("date_key", date_key("ordered_at"))
     columns = "line_id", "order_id", "customer_id", "product_id", "order_month", "quantity", "net", "date_key"
     source = lines.withColumn("net", net_amount())
     warehouse.publish(
         FACT,
-        build_fact(dated, [Lookup(cities, "city_key", "city_id")], columns),
+        build_fact(dated, "line_id", [Lookup(cities, "city_key", "city_id")], columns),
         [LINES, ORDERS, DIM_CITY, DIM_DATE],
         partition_by="order_month",
         check=partial(check_fact, source=source, dimensions={"city_key": cities, "date_key": calendar}),
@@ -105,7 +107,7 @@ def _build_mart(warehouse: Warehouse, _: str) -> str:
     measures = metrics("line_count", "order_count", "units", "revenue", "avg_order_value")
     # The dashboard shows unknown cities together with those whose region is missing.
     cities = warehouse.read(DIM_CITY).withColumn("region", F.expr("nvl2(city_id, region, NULL)"))
-    mart = build_mart(fact, {"city_key": cities}, ["order_month", "region"], measures)
+    mart = build_mart(fact, "line_id", {"city_key": cities}, ["order_month", "region"], measures)
     warehouse.publish(MART, mart, [FACT, DIM_CITY], check=partial(check_mart, lines=fact))
     return MART
 

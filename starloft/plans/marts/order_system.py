@@ -9,6 +9,7 @@ from starloft.functions.dates import date_key, month_start
 from starloft.functions.money import MONEY, money
 from starloft.operators.dimensions import UNKNOWN, Lookup, build_dimension, build_fact
 from starloft.operators.metrics import build_mart
+from starloft.operators.skew import lookup_join
 from starloft.plans.sales import SALES_METRICS, metrics
 from starloft.plans.star.dimensions import DIM_DATE, extend_calendar
 from starloft.plans.star.sales_star import check_fact
@@ -41,7 +42,9 @@ def _priced(items: DataFrame) -> DataFrame:
     """The source keeps money in doubles; they are fixed as decimals before any arithmetic."""
     price = F.zeroifnull(F.col("l_extendedprice").try_cast(MONEY))
     discount = F.zeroifnull(F.col("l_discount").try_cast("decimal(18,4)"))
-    return items.select(F.col("l_orderkey").alias("order_id"), money(price * (1 - discount)).alias("net"))
+    # Line items have no key, so their place in the source tells them apart.
+    source_row = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("source_row")
+    return items.select(source_row, F.col("l_orderkey").alias("order_id"), money(price * (1 - discount)).alias("net"))
 
 
 def normalized_tables_to_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -60,16 +63,17 @@ def normalized_tables_to_mart(spark: SparkSession, data_dir: str, warehouse_dir:
 
     items = _priced(read("lineitem"))
     orders = read("orders").selectExpr("o_orderkey AS order_id", "o_custkey AS account_id", "o_orderdate")
+    ordered = lookup_join(items, orders, ["order_id"], ["source_row"], "left")
     dates = date_key("o_orderdate").alias("date_key"), month_start("o_orderdate").alias("order_month")
     lookups = [Lookup(accounts, "account_key", "account_id")]
     fact = warehouse.publish(
         FACT_ORDER_ITEMS,
-        build_fact(items.join(orders, "order_id", "left"), lookups, ["order_id", "net", *dates]),
+        build_fact(ordered, "source_row", lookups, ["source_row", "order_id", "net", *dates]),
         ["lineitem", "orders", DIM_ACCOUNT, DIM_DATE],
         partition_by="order_month",
         check=partial(check_fact, source=items, dimensions={"account_key": accounts, "date_key": calendar}),
     )
 
     measures = metrics("line_count", "order_count", net_revenue=SALES_METRICS["revenue"])
-    mart = build_mart(fact, {"account_key": accounts}, ["order_month", "region_name"], measures)
+    mart = build_mart(fact, "source_row", {"account_key": accounts}, ["order_month", "region_name"], measures)
     return warehouse.publish(REGIONAL_REVENUE, mart, [FACT_ORDER_ITEMS, DIM_ACCOUNT])

@@ -110,7 +110,7 @@ def gross_margin_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """
     snapshots = read_input(spark, data_dir, "product_snapshots").select("product_id", "snapshot_date", "unit_cost")
     costs = History.of_changes(snapshots.dropna(), "product_id", ["snapshot_date"])
-    lines = costs.as_of(current_lines(spark, data_dir), "order_date")
+    lines = costs.as_of(current_lines(spark, data_dir), "line_id", "order_date")
     margins = lines.groupBy("order_month", "category_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.isnull("unit_cost")).alias("uncosted_lines"),

@@ -11,6 +11,7 @@ from starloft.functions.money import ratio
 from starloft.operators.calendar import overall
 from starloft.operators.graphs import shortest_paths
 from starloft.operators.ordered import next_row, ordered_groups, sum_before
+from starloft.operators.skew import lookup_join
 from starloft.operators.statistics import quantile, rank_values
 from starloft.sources.inputs import read_input
 from starloft.sources.scratch import materialize
@@ -92,7 +93,7 @@ def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"max({success}) FILTER (WHERE status = 'succeeded') AS success"),
         )
     )
-    failures = log.where("status = 'failed'").join(tables, "table_name")
+    failures = lookup_join(log.where("status = 'failed'"), tables, ["table_name"], ["entry_id"])
     recent = failures.where(f"success IS NULL OR {_POSITION} > success.position").groupBy("table_name")
     age = whole_seconds_between("success.position.logged_at", overall(tables, F.max("last_logged_at")))
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloft.operators.normalization import Entity, extract_entity
 from starloft.operators.quality import Parent, require_resolved, require_unique
+from starloft.operators.skew import lookup_join
 from starloft.plans.sales import current_lines
 from starloft.session import run_together
 from starloft.sources.inputs import read_input
@@ -56,14 +57,11 @@ def normalize_sales_to_nds(spark: SparkSession, data_dir: str, warehouse_dir: st
         lambda: warehouse.publish(SETTLED_CONFLICTS, _settled_conflicts(stored), list(stored)),
         lambda: require_resolved(orders, {"customer_id": Parent(customers, "customer_id")}),
     )
-    whole_orders = orders.join(customers, "customer_id", "left")
-    return (
-        lines.join(whole_orders, "order_id")
-        .join(products, "product_id", "left")
-        .select(
-            *("line_id", "order_id", "ordered_at", "customer_id", "segment", "city_id", "channel"),
-            *("product_id", "product_name", "brand", "category_id", "quantity", "unit_price", "discount"),
-        )
+    whole_orders = lookup_join(orders, customers, ["customer_id"], ["order_id"], "left")
+    ordered = lookup_join(lines, whole_orders, ["order_id"], ["line_id"])
+    return lookup_join(ordered, products, ["product_id"], ["line_id"], "left").select(
+        *("line_id", "order_id", "ordered_at", "customer_id", "segment", "city_id", "channel"),
+        *("product_id", "product_name", "brand", "category_id", "quantity", "unit_price", "discount"),
     )
 
 

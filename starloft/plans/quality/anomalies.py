@@ -7,6 +7,7 @@ from pyspark.sql.types import VariantType
 from starloft.operators.calendar import fill_gaps
 from starloft.operators.json_paths import count_paths
 from starloft.operators.metrics import compute_metrics
+from starloft.operators.skew import lookup_join
 from starloft.operators.statistics import quantile, rank_values
 from starloft.plans.sales import current_lines, metrics
 from starloft.sources.inputs import read_input_spread
@@ -28,7 +29,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     price, median = F.col("unit_price"), F.col("median")
     direction = F.when(price > median * PRICE_OUTLIER_FACTOR, "high").when(price * PRICE_OUTLIER_FACTOR < median, "low")
     return (
-        lines.join(judged, "product_id")
+        lookup_join(lines, judged, ["product_id"], ["line_id"])
         .select(*lines.columns, median.cast("double").alias("median_price"), "priced_lines", direction.alias("direction"))
         .dropna(subset="direction")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.functions.dates import days_between, month_start
-from starloft.operators.skew import salted_join
+from starloft.operators.skew import lookup_join
 from starloft.plans.staging.deliveries import delivered_lines
 from starloft.sources.csv_files import IS_RECORD
 from starloft.sources.inputs import read_input
@@ -21,7 +21,7 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = materialize(records.groupBy("file_name").agg(F.count("*").alias("record_count"), F.array(*sums).alias("sums")))
     content = ["record_count", "sums"]
     originals = files.groupBy(content).agg(F.min("file_name").alias("original_file"))
-    copies = salted_join(files, originals, content, ["file_name"]).where("file_name != original_file")
+    copies = lookup_join(files, originals, content, ["file_name"]).where("file_name != original_file")
     return copies.select("file_name", "original_file", "record_count")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloft.functions.dates import month_start
 from starloft.operators.quality import check_rules, quarantine, require_same_totals
+from starloft.operators.skew import lookup_join
 from starloft.plans.sales import current_lines
 from starloft.session import run_together
 from starloft.sources.inputs import read_input
@@ -75,7 +76,7 @@ def quarantine_sales_lines(spark: SparkSession, data_dir: str, warehouse_dir: st
     """
     warehouse = Warehouse(spark, warehouse_dir)
     products = read_input(spark, data_dir, "product_snapshots").selectExpr("product_id", "true AS listed").distinct()
-    lines = current_lines(spark, data_dir).join(materialize(products), "product_id", "left")
+    lines = lookup_join(current_lines(spark, data_dir), products, ["product_id"], ["line_id"], "left")
     lines = materialize(lines.select(*SALES_FLAT.names, "listed"))
     good, bad = quarantine(lines, REJECTION_RULES | {"unknown_product": "listed"})
     inputs = ["sales_flat", "product_snapshots"]

@@ -24,7 +24,7 @@ def change_history(changes: DataFrame) -> History:
 
 def link_as_first_loaded(warehouse: Warehouse, lines: DataFrame, changes: History) -> None:
     """Store each line's link to the change in force at its order time, among those received by the time it was."""
-    linked = changes.as_known(lines.select(*_LINE, "received_at"), "ordered_at", "received_at", "known_since")
+    linked = changes.as_known(lines.select(*_LINE, "received_at"), "line_id", "ordered_at", "received_at", "known_since")
     links = linked.select(*_LINE, "change_id", "tier")
     warehouse.publish(CUSTOMER_LINKS, links, ["sales_flat", "customer_changes"], partition_by="order_month")
 
@@ -36,7 +36,7 @@ def repair_links(warehouse: Warehouse, changes: History) -> DataFrame:
     """
     table = warehouse.table(CUSTOMER_LINKS)
     stored = table.read().withColumnsRenamed({"change_id": "old_change_id", "tier": "old_tier"})
-    due = changes.as_of(stored, "ordered_at")
+    due = changes.as_of(stored, "line_id", "ordered_at")
     touched = F.collect_set(partition_name("order_month"))
     wrong, months = materialize_with(due.where("NOT change_id <=> old_change_id"), touched)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloft.functions.keys import surrogate_key
 from starloft.operators.calendar import build_date_dimension, overall
 from starloft.operators.dimensions import UNKNOWN, build_dimension, dimension_history
-from starloft.operators.skew import salted_join
+from starloft.operators.skew import lookup_join
 from starloft.plans.sales import current_products
 from starloft.sources.inputs import read_input
 from starloft.sources.warehouse import Warehouse
@@ -64,7 +64,7 @@ def inferred_customer_members(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_input(spark, data_dir, "customer_changes")
     resolutions = changes.groupBy("customer_id").agg(F.min("received_at").alias("resolved_at"))
     sales = read_input(spark, data_dir, "sales_flat").dropna(subset="customer_id")
-    matched = salted_join(sales, resolutions, ["customer_id"], ["line_id"], "left")
+    matched = lookup_join(sales, resolutions, ["customer_id"], ["line_id"], "left")
     early = matched.where("resolved_at IS NULL OR received_at < resolved_at")
     return early.groupBy("customer_id").agg(
         F.expr("min(received_at) AS inferred_at"),

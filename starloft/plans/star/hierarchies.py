@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloft.functions.money import money_sum
 from starloft.operators.graphs import find_roots, shortest_paths
 from starloft.operators.metrics import compute_metrics
-from starloft.operators.skew import salted_join
+from starloft.operators.skew import lookup_join
 from starloft.plans.sales import current_lines, metrics
 from starloft.session import run_together
 from starloft.sources.inputs import read_input
@@ -39,7 +39,7 @@ def supplier_ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's top owner and the size of that owner's group, or why its ownership chain is broken."""
     chains = find_roots(read_input(spark, data_dir, "supplier_register"), "supplier_id", "parent_id")
     groups = chains.groupBy("root").agg(F.count("*").alias("group_size"))
-    return salted_join(chains, groups, ["root"], ["supplier_id"], "left").selectExpr(
+    return lookup_join(chains, groups, ["root"], ["supplier_id"], "left").selectExpr(
         "supplier_id",
         "CASE WHEN root IS NULL THEN 'cycle' WHEN dangling THEN 'missing_owner' ELSE 'complete' END AS chain_status",
         "root AS owner_id",

@@ -7,7 +7,7 @@ from starloft.functions.text import phone_digits
 from starloft.operators.cleaning import Cleaning, clean_columns
 from starloft.operators.graphs import connected_components
 from starloft.operators.normalization import Entity, extract_entity
-from starloft.operators.skew import salted_join
+from starloft.operators.skew import lookup_join
 from starloft.plans.sales import CHANGE_ORDER, current_customers
 from starloft.plans.staging.feeds import CUSTOMER_CLEANING
 from starloft.sources.inputs import read_input
@@ -28,9 +28,9 @@ def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame
     holders = contacts.groupBy("contact").agg(F.count("*").alias("holders"), F.min("customer_id").alias("first_holder"))
     shared = holders.where(F.col("holders").between(2, MAX_CUSTOMERS_PER_CONTACT))
     # Linking each holder to the first connects the same customers as linking all pairs of them.
-    links = salted_join(contacts, shared, ["contact"], ["contact", "customer_id"])
+    links = lookup_join(contacts, shared, ["contact"], ["contact", "customer_id"])
     people = connected_components(links.selectExpr("customer_id AS a", "first_holder AS b"))
-    sized = salted_join(people, people.groupBy("component").count(), ["component"], ["node"])
+    sized = lookup_join(people, people.groupBy("component").count(), ["component"], ["node"])
     customers = changes.selectExpr("customer_id AS node").distinct()
     return customers.join(sized, "node", "left").selectExpr(
         "node AS customer_id", "coalesce(component, node) AS master_id", "coalesce(count, 1) AS member_count"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloft.functions.dates import date_key
 from starloft.operators.dimensions import Lookup, build_dimension, build_fact
 from starloft.operators.quality import Parent, require_resolved, require_same_totals
+from starloft.operators.skew import lookup_join
 from starloft.plans.sales import control_totals, current_lines, current_products
 from starloft.plans.star.dimensions import (
     CUSTOMER_VERSION,
@@ -81,7 +82,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     ]
     lines = current_lines(spark, data_dir)
     own_keys = date_key("ordered_at").alias("date_key"), status_key()
-    rows = build_fact(lines, lookups, ["line_id", "order_id", "order_month", "quantity", "net", *own_keys])
+    rows = build_fact(lines, "line_id", lookups, ["line_id", "order_id", "order_month", "quantity", "net", *own_keys])
     fact = warehouse.publish(
         FACT_SALES,
         rows,
@@ -98,5 +99,5 @@ def build_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | N
         "status_key": "status",
     }
     for key, attribute in shown.items():
-        fact = fact.join(dimensions[key].select(key, attribute), key, "left")
+        fact = lookup_join(fact, dimensions[key].select(key, attribute), [key], ["line_id"], "left")
     return fact.select("line_id", *DIMENSIONS, *shown.values(), "quantity", "net")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloft.functions.dates import whole_seconds_between
 from starloft.functions.keys import id_bucket
+from starloft.operators.skew import lookup_join
 from starloft.plans.nds.tracking import order_parcel_events
 from starloft.session import run_together
 from starloft.sources.keyed_tables import Update
@@ -39,7 +40,7 @@ def match_delivery_batch(warehouse: Warehouse, milestones: DataFrame) -> None:
     orders = known.where("parcel IS NULL").selectExpr("order_id", "reached_at AS ordered_at")
     parcels = known.where("parcel IS NOT NULL").withColumnRenamed("reached_at", "delivered_at")
     matches = (
-        parcels.join(orders, "order_id")
+        lookup_join(parcels, orders, ["order_id"], ["parcel"])
         .where(f"delivered_at BETWEEN ordered_at AND ordered_at + INTERVAL {MAX_DELIVERY_DAYS} DAYS")
         .withColumn("delivery_seconds", whole_seconds_between("ordered_at", "delivered_at"))
     )

@@ -22,9 +22,10 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def skewed_spark(spark: SparkSession) -> SparkSession:
-    """A session in which a dozen rows make a key hot, in a time zone with daylight saving time."""
+    """A session in which a dozen rows make a key hot and no table counts as small, with daylight saving time."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_SETTING, "12")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     session.conf.set("spark.sql.shuffle.partitions", "4")
     return session

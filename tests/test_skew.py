@@ -18,7 +18,7 @@ from starloft.operators.ordered import (
     running_sum,
     sum_before,
 )
-from starloft.operators.skew import find_hot_keys, salted_join
+from starloft.operators.skew import fits_broadcast, lookup_join, tasks_per_key
 from starloft.sources.literals import literal_rows
 from tests.compare import assert_rows, plan_of
 
@@ -46,8 +46,9 @@ def largest_task(rows):
 
 def test_only_keys_above_the_limit_are_hot(spark, cluster):
     rows = skewed_rows(cluster)
-    assert_rows(rows.where(find_hot_keys(rows, ["key"], ["id"])).select("key").distinct(), [(0,), (None,)])
-    assert find_hot_keys(skewed_rows(spark), ["key"], ["id"]) is None
+    needs = rows.select("key", tasks_per_key(rows, ["key"], ["id"]).alias("tasks")).distinct()
+    assert_rows(needs.where("tasks > 1"), [(0, 16), (None, 11)])
+    assert tasks_per_key(skewed_rows(spark), ["key"], ["id"]) is None
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -82,14 +83,20 @@ def test_no_task_scans_a_whole_hot_group(cluster):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(cluster, how):
+def test_a_lookup_join_equals_a_plain_one_and_spreads_hot_keys(cluster, how):
     rows = skewed_rows(cluster)
-    sizes = rows.where("key < 50").groupBy("key").count()
-    joined = salted_join(rows, sizes, ["key"], ["id"], how)
+    sizes = rows.where("key < 50").groupBy(F.col("key").cast("int").alias("key")).count()
+    joined = lookup_join(rows, sizes, ["key"], ["id"], how)
     assert_rows(joined, rows.join(sizes, "key", how))
     assert largest_task(joined) < 1000
 
 
+def test_only_tables_within_the_threshold_are_broadcast(spark, cluster):
+    assert fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(10**9))
+    assert not fits_broadcast(cluster.range(1))
+
+
 def random_changes():
     draw = random.Random(5)
     changes = [(draw.choice([1, 1, 1, 2, 3]), draw.randint(0, 60), number, draw.randint(0, 99)) for number in range(150)]
@@ -108,8 +115,8 @@ def test_lookups_in_time_equal_a_search_of_all_changes(skewed_spark, block_size)
     feed = literal_rows(skewed_spark, changes * 2, "key int, since int, number int, known int")
     history = History.of_changes(feed, "key", ["since", "number"], block_size)
     rows = literal_rows(skewed_spark, asks, "id int, key int, at int, loaded int")
-    assert_rows(history.as_of(rows, "at").select("id", "number"), [(n, best(k, at, 99)) for n, k, at, _ in asks])
-    known = history.as_known(rows, "at", "loaded", "known")
+    assert_rows(history.as_of(rows, "id", "at").select("id", "number"), [(n, best(k, at, 99)) for n, k, at, _ in asks])
+    known = history.as_known(rows, "id", "at", "loaded", "known")
     assert_rows(known.select("id", "number"), [(n, best(*ask)) for n, *ask in asks])
 
 
@@ -117,16 +124,11 @@ def test_nothing_holds_in_a_gap_between_states(spark):
     spans = list(pairwise(range(0, 60, 2)))[::2]
     states = [(1, start, end, position, start) for position, (start, end) in enumerate(spans)]
     stored = literal_rows(spark, states, "key int, valid_from int, valid_to int, position int, label int")
-    found = History(stored, "key", block_size=2).as_of(spark.range(-1, 62).selectExpr("1 AS key", "id AS at"), "at")
+    found = History(stored, "key", block_size=2).as_of(spark.range(-1, 62).selectExpr("1 AS key", "id AS at"), "at", "at")
     expected = [(1, at, next((start for start, end in spans if start <= at < end), None)) for at in range(-1, 62)]
     assert_rows(found, expected)
 
 
-def test_spark_can_split_a_skewed_lookup_in_time(cluster):
-    cluster.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
-    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1KB")
+def test_no_task_looks_up_all_rows_of_a_hot_key(cluster):
     history = History.of_changes(cluster.range(300).selectExpr("id % 100 AS key", "id AS since"), "key", ["since"])
-    totals = history.as_of(skewed_rows(cluster), "id").groupBy("key").sum("since")
-    totals.collect()
-    assert "skew=true" in plan_of(totals)
+    assert largest_task(history.as_of(skewed_rows(cluster), "id", "id")) < 1000
