@@ -45,11 +45,11 @@ def backfill_lines(
         if load_id in done:
             continue
         with warehouse.log.record(load_id, BACKFILLED_LINES, ["sales_flat"]) as outcome:
-            if not table.storage.was_last_loaded_by(load_id):
+            if table.storage.note("last_batch") != load_id:
                 staged, figures = _stage_batch(table, revisions.where(F.col("batch_start") == batch_start))
                 if after_write:
                     after_write(number, len(batches))
-                table.storage.commit(staged, load_id, **figures)
+                table.storage.commit(staged, load_id, last_batch=load_id, **figures)
             outcome.row_count, outcome.details = rows_read, table.storage.current().notes
 
 

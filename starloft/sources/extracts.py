@@ -1,12 +1,11 @@
 """Flat extracts for a dashboard tool."""
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloft.sources.files import Folder
+from starloft.sources.files import Journal
 from starloft.sources.tables import write_counted
 
 # RFC 4180 quoting. Null is an empty field, and empty text a pair of quotes.
@@ -33,7 +32,7 @@ class Extract:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._exports = Folder(spark, f"{path}/_exports")
+        self._exports = Journal(spark, f"{path}/_exports")
 
     def export(self, rows: DataFrame) -> int:
         """Write the rows in both formats, put them in force, and return their number."""
@@ -42,15 +41,13 @@ class Extract:
         row_count = write_counted(rows, f"{folder}/parquet")
         stored = self.spark.read.schema(rows.schema).parquet(f"{folder}/parquet")
         stored.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(f"{folder}/csv")
-        description = {"folder": name, "schema": stored.schema.jsonValue()}
-        self._exports.create_text(f"{len(self._exports.names()) + 1:010d}.json", json.dumps(description))
+        self._exports.add(self._exports.length() + 1, {"folder": name, "schema": stored.schema.jsonValue()})
         return row_count
 
     def _current(self) -> tuple[str, StructType]:
-        names = self._exports.names()
-        if not names:
+        description = self._exports.last()
+        if description is None:
             raise FileNotFoundError(f"Nothing has been exported to {self.path} yet")
-        description = json.loads(self._exports.read_text(names[-1]))
         return f"{self.path}/{description['folder']}", StructType.fromJson(description["schema"])
 
     def folder(self) -> str:

@@ -1,6 +1,8 @@
 """Small control files on whatever file system Spark is configured for."""
 
+import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(self._location, name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without hidden ones; none if the folder is missing."""
         if not self.exists():
@@ -44,7 +49,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def make_temporary_child(self) -> str:
@@ -54,3 +59,25 @@ class Folder:
         self._fs.mkdirs(child)
         self._fs.deleteOnExit(child)
         return f"{self.path}/{name}"
+
+
+class Journal:
+    """JSON entries in files numbered from 1, of which the last is in force."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def length(self) -> int:
+        """The number of the last entry. It is searched for, since a stream adds more than should be listed."""
+        bound = 1
+        while self._folder.has(f"{bound}.json"):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=lambda n: not self._folder.has(f"{n}.json")) - 1
+
+    def last(self) -> dict | None:
+        number = self.length()
+        return json.loads(self._folder.read_text(f"{number}.json")) if number else None
+
+    def add(self, number: int, entry: dict) -> None:
+        """Add the entry under the next number. Fails if someone else has taken it."""
+        self._folder.create_text(f"{number}.json", json.dumps(entry))

@@ -5,17 +5,16 @@ writes new folders beside the old ones and then adds a small file that lists the
 follow the newest such file. Nothing is changed in place or deleted. A table has one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloft.functions import ColumnOrName, as_column
-from starloft.sources.files import Folder
+from starloft.sources.files import Folder, Journal
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -44,8 +43,8 @@ class Version:
     schema: dict
     folders: list[str]
     rows_written: int
+    notes: dict
     load_id: str | None = None
-    notes: dict = field(default_factory=dict)
 
 
 class Table:
@@ -55,17 +54,17 @@ class Table:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self._versions = Folder(spark, f"{path}/_versions")
+        self._versions = Journal(spark, f"{path}/_versions")
 
     def current(self) -> Version | None:
         """The version that readers see; None before the first load."""
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else None
+        entry = self._versions.last()
+        return Version(**entry) if entry else None
 
-    def was_last_loaded_by(self, load_id: str) -> bool:
-        """Whether that load already went through, as a restarted one has to ask."""
+    def note(self, name: str) -> object:
+        """What a load last noted under this name with its commit, such as how far it has got; None if none did."""
         version = self.current()
-        return version is not None and version.load_id == load_id
+        return version.notes.get(name) if version else None
 
     def read(self, version: Version | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a version, by default the current one; optionally only of some `partition_name`s."""
@@ -99,17 +98,17 @@ class Table:
         added = [write]
         if self.partition_by:
             added = [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names()]
-        number = base.number + 1 if base else 1
-        return Version(number, rows.schema.toNullable().jsonValue(), kept + added, row_count)
+        number, notes = (base.number + 1, base.notes) if base else (1, {})
+        return Version(number, rows.schema.toNullable().jsonValue(), kept + added, row_count, notes)
 
     def commit(self, staged: Version, load_id: str | None = None, **notes: object) -> Version:
         """Make a staged version the current one. Fails if another load was committed since it was staged."""
-        version = replace(staged, load_id=load_id, notes=notes)
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        version = replace(staged, load_id=load_id, notes=staged.notes | notes)
+        self._versions.add(version.number, asdict(version))
         return version
 
     def superseded_folders(self) -> list[str]:
-        """Writes that the current version no longer uses, for the retention policy to remove."""
+        """Writes that the current version no longer uses, for a retention policy to remove between loads."""
         version = self.current()
         live = {name.partition("/")[0] for name in version.folders} if version else set()
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in live]

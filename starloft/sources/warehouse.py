@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starloft.sources.extracts import Extract
 from starloft.sources.keyed_tables import KeyedTable
 from starloft.sources.load_log import LoadLog
-from starloft.sources.scratch import new_folder
+from starloft.sources.scratch import materialize, new_folder
 from starloft.sources.tables import Table
 
 
@@ -68,7 +68,8 @@ class Warehouse:
     def append_new(self, name: str, rows: DataFrame, inputs: Sequence[str], unit: str) -> DataFrame:
         """Append the rows whose `unit`, such as their file, the table doesn't hold yet. A rerun adds nothing."""
         if self.has(name):
-            rows = rows.join(self.read(name).select(unit).distinct(), unit, "left_anti").select(rows.columns)
+            held = materialize(self.read(name).select(unit).distinct())
+            rows = rows.join(held, unit, "left_anti").select(rows.columns)
         return self.publish(name, rows, inputs, replacing=())
 
     def export(self, name: str, rows: DataFrame, inputs: Sequence[str]) -> Extract:

@@ -36,7 +36,7 @@ def monitor_batch(warehouse: Warehouse, entries: DataFrame) -> None:
     states = warehouse.keyed_table(LOAD_STATES, LOAD, hash_bucket("load_id", _RUN_BUCKETS))
     watchlist = warehouse.table(LOAD_WATCHLIST)
     previous = watchlist.current()
-    clock_before = F.lit(previous.notes["clock"] if previous else None).cast("timestamp_ntz")
+    clock_before = F.lit(watchlist.note("clock")).cast("timestamp_ntz")
 
     started_at = F.expr("if(status = 'started', logged_at, NULL)")
     update = Update(states, _merge(entries.withColumn("started_at", started_at)))

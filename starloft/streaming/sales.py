@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloft.functions.dates import month_start
 from starloft.functions.keys import id_bucket
 from starloft.functions.money import money_sum, net_amount
 from starloft.operators.merging import newest_wins
@@ -35,8 +34,8 @@ def stage_csv_batch(warehouse: Warehouse, text: DataFrame) -> None:
 
     def append(name: str, rows: DataFrame) -> None:
         table = warehouse.table(name)
-        if not table.was_last_loaded_by(warehouse.load_id):
-            table.commit(table.stage(rows, replacing=()), warehouse.load_id)
+        if table.note("last_batch") != warehouse.load_id:
+            table.commit(table.stage(rows, replacing=()), warehouse.load_id, last_batch=warehouse.load_id)
 
     run_together(
         warehouse.spark,
@@ -94,7 +93,7 @@ def book_revenue_batch(warehouse: Warehouse, lines: DataFrame) -> None:
 
     def update_mart() -> None:
         mart = warehouse.table(LIVE_REVENUE)
-        if mart.was_last_loaded_by(warehouse.load_id):
+        if mart.note("last_batch") == warehouse.load_id:
             return
         added, withdrawn = (compute_metrics(side, _REVENUE_METRICS, _REVENUE_GRAIN) for side in (merged, update.stored()))
         parts = added.union(withdrawn.select(*_REVENUE_GRAIN, *[-F.col(name) for name in _REVENUE_METRICS]))
@@ -102,7 +101,8 @@ def book_revenue_batch(warehouse: Warehouse, lines: DataFrame) -> None:
             parts = parts.union(mart.read())
         totals = [F.sum(name).cast(added.schema[name].dataType).alias(name) for name in _REVENUE_METRICS]
         # One row per day and region: small enough to rewrite whole, however many lines there are.
-        mart.commit(mart.stage(parts.groupBy(*_REVENUE_GRAIN).agg(*totals).where("line_count > 0")), warehouse.load_id)
+        rows = parts.groupBy(*_REVENUE_GRAIN).agg(*totals).where("line_count > 0")
+        mart.commit(mart.stage(rows), warehouse.load_id, last_batch=warehouse.load_id)
 
     staged, _ = run_together(warehouse.spark, lambda: update.stage(merged), update_mart)
     booked.storage.commit(staged, warehouse.load_id)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloft.functions.keys import ID_BITS_PER_BUCKET, id_bucket
 from starloft.operators.merging import newest_wins
 from starloft.operators.quality import QualityError, require_unique
+from starloft.sources.files import Journal
 from starloft.sources.literals import literal_rows
 from starloft.sources.scratch import materialize, shared_folder
 from tests.compare import assert_rows, files_in
@@ -46,6 +47,21 @@ def test_of_two_loads_staged_at_once_the_second_cannot_commit(spark, warehouse):
     assert_rows(table.read(), [(JANUARY, 1)])
 
 
+def test_notes_outlast_the_commits_of_other_loads(spark, warehouse):
+    table = warehouse.table("marts.example")
+    table.commit(table.stage(months(spark)), last_batch="batch-7")
+    warehouse.publish("marts.example", months(spark, (JANUARY, 1)), [])
+    assert table.note("last_batch") == "batch-7"
+
+
+def test_a_journal_finds_its_last_entry_at_any_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.last() is None
+    for number in range(1, 20):
+        journal.add(journal.length() + 1, {"number": number})
+        assert journal.last() == {"number": number}
+
+
 def test_replacing_partitions_keeps_the_others_and_empties_those_without_rows(spark, warehouse):
     warehouse.publish("marts.example", months(spark, (JANUARY, 1), (FEBRUARY, 2), (None, 3)), [], partition_by="month")
     written_first = files_in(warehouse.root)
