@@ -1,4 +1,4 @@
-"""Surrogate keys and storage buckets, both computed from natural keys alone."""
+"""Surrogate keys, computed from natural keys alone so that no load has to wait for a counter."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +9,6 @@ from starloft.functions import ColumnOrName, as_column
 KEY_DIGITS = 32
 UNKNOWN_KEY = "0" * KEY_DIGITS
 
-# Stored tables are laid out by these two numbers, so changing them means reloading those tables.
-BUCKET_COUNT = 1024
-ID_BITS_PER_BUCKET = 26
-
 
 def surrogate_key(entity: str, *values: ColumnOrName, digits: int = KEY_DIGITS) -> Column:
     """Hex digits of the SHA-256 of the entity's name and natural key, the same in every load and on every executor.
@@ -22,13 +18,3 @@ def surrogate_key(entity: str, *values: ColumnOrName, digits: int = KEY_DIGITS)
     texts = [as_column(value).cast("string") for value in values]
     parts = [F.concat_ws(":", F.length(text), text) for text in texts]
     return F.sha2(F.concat_ws("|", F.lit(entity), *parts), 256).substr(1, digits)
-
-
-def id_bucket(identifier: ColumnOrName) -> Column:
-    """The bucket of a sequential id. Neighbouring ids share one, so a batch of recent ids touches few."""
-    return F.pmod(F.shiftright(identifier, ID_BITS_PER_BUCKET), F.lit(BUCKET_COUNT)).cast("int")
-
-
-def hash_bucket(value: ColumnOrName, buckets: int) -> Column:
-    """The bucket of a key that has no useful order."""
-    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")

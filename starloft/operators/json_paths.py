@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloft.functions.variants import elements, members, scalar_type
-from starloft.sources.scratch import materialize_with
+from starloft.sources.scratch import materialize, materialize_with
 
 # Levels opened in one pass, without a shuffle. Deeper documents take further passes.
 LEVELS_PER_PASS = 6
@@ -26,11 +26,16 @@ def count_paths(documents: DataFrame, column: str) -> DataFrame:
         nodes = pending.withColumn("json_type", F.lit(None).cast("string"))
         for _ in range(LEVELS_PER_PASS):
             nodes = _open_level(nodes, identity)
-        nodes, unopened = materialize_with(nodes, F.count("value"))
-        passes.append(nodes.where("value IS NULL AND json_path IS NOT NULL").select(kind))
+        counted = nodes.groupBy(kind).agg(F.count("*").alias("value_count"))
+        counted, unopened = materialize_with(counted, F.count_if(F.isnull("json_type")))
+        passes.append(counted.dropna(subset=["json_path", "json_type"]))
         if not unopened:
-            return reduce(DataFrame.union, passes).groupBy(kind).agg(F.count("*").alias("value_count"))
-        pending = nodes.where("value IS NOT NULL").drop("json_type")
+            break
+        pending = materialize(nodes.where("json_type IS NULL").drop("json_type"))
+    if len(passes) == 1:
+        return passes[0]
+    # Keys with dots can give values of different depths the same path.
+    return reduce(DataFrame.union, passes).groupBy(kind).agg(F.sum("value_count").alias("value_count"))
 
 
 def _node(path: Column, json_type: Column | None = None, value: Column | None = None) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starloft.functions import ColumnOrName, as_column
 from starloft.operators.skew import tasks_per_key
-from starloft.session import shuffle_partitions
 from starloft.sources.scratch import materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -110,7 +109,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_slice")
+        return self._rows.drop("_slice", "_all")
 
     def where(self, condition: Column | str) -> Self:
         """Drop rows; later scans see only those left."""
@@ -144,13 +143,14 @@ def ordered_groups(
 
     No two rows of a group may tie in `order`. `row_id` is for `tasks_per_key` and defaults to keys and order.
     """
-    is_hot = F.lit(True)
     if keys:
         tasks = tasks_per_key(rows, keys, row_id or [*keys, *order])
         if tasks is None:
             return OrderedGroups(rows, keys, order, False)
         is_hot = tasks > 1
-    ranges = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    else:
+        rows, keys, is_hot = rows.withColumn("_all", F.lit(0)), ["_all"], F.lit(True)
+    ranges = rows.where(is_hot).repartitionByRange(*keys, *order)
     sliced = ranges.withColumn("_slice", F.spark_partition_id())
     # Range borders are sampled anew in every run of a plan, so the slices have to be stored to stay put.
     stored = materialize(sliced.unionByName(rows.where(~is_hot), allowMissingColumns=True))

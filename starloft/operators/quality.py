@@ -101,9 +101,7 @@ def require_unique(rows: DataFrame, key: str) -> None:
 def require_resolved(child: DataFrame, parents: Mapping[str, Parent]) -> None:
     """Raise `QualityError` if a foreign key has no parent. The keys may be of different types."""
     texts = child.selectExpr(*[f"string({column}) AS {column}" for column in parents])
-    targets = {
-        column: Parent(parent.table.selectExpr(f"string({parent.key}) AS id"), "id") for column, parent in parents.items()
-    }
+    targets = {name: Parent(table.selectExpr(f"string({key}) AS id"), "id") for name, (table, key) in parents.items()}
     require_none(check_references(texts, targets), "Keys don't resolve")
 
 

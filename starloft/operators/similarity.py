@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloft.operators.skew import lookup_join
+from starloft.session import shuffle_partitions
 from starloft.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -50,9 +51,10 @@ def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str]) ->
     shared_blocks = rows.groupBy(*block).count().where("count > 1").drop("count")
     texts = materialize(lookup_join(rows, shared_blocks, block, ["key"]).select(*block, "text").distinct())
 
+    # Signatures outnumber the texts a hundred to one, which Spark overlooks when it sizes tasks and broadcasts.
+    texts = texts.repartition(shuffle_partitions(texts.sparkSession), *block, "text")
     own = _signatures(texts, block, [(0, 0)]).withColumnRenamed("text", "text_a")
     sought = _signatures(texts, block, _ALIGNMENTS).withColumnRenamed("text", "text_b")
-    # Signatures outnumber the texts a hundred to one, which Spark's size estimate for a broadcast overlooks.
     candidates = own.hint("merge").join(sought, [*block, "signature"])
     matches = (
         candidates.where("length(text_a) < length(text_b) OR text_a <= text_b")

@@ -63,10 +63,10 @@ def correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     Tied values share their mean rank. Both are null with fewer than two rows or a constant measure.
     """
-    pair = ["measure_a", "measure_b"]
+    pair, names = ["measure_a", "measure_b"], list(combinations(sorted(measures), 2))
     pairs = ", ".join(
         f"struct('{a}' AS measure_a, '{b}' AS measure_b, nvl2({b}, {a}, NULL) AS a, nvl2({a}, {b}, NULL) AS b)"
-        for a, b in combinations(sorted(measures), 2)
+        for a, b in names
     )
     combinations_seen = rows.groupBy(*measures).count().selectExpr(f"inline(array({pairs}))", "count")
     joint = materialize(combinations_seen.groupBy(*pair, "a", "b").agg(F.sum("count").alias("rows")))
@@ -91,5 +91,5 @@ def correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         _correlation("deviation_a", "deviation_b").alias("pearson"),
         _correlation("rank_a", "rank_b").alias("spearman"),
     )
-    every_pair = literal_rows(rows.sparkSession, combinations(sorted(measures), 2), "measure_a string, measure_b string")
+    every_pair = literal_rows(rows.sparkSession, names, "measure_a string, measure_b string")
     return every_pair.join(measured, pair, "left").fillna({"row_count": 0})

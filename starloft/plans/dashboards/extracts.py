@@ -16,7 +16,8 @@ SAMPLE_EXTRACT = "extracts.sales_sample"
 
 def export_dashboard_extract(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export every current line with its labels as CSV and Parquet, and return it as read back from the CSV."""
-    lines = located_lines(spark, data_dir).join(read_input(spark, data_dir, "categories"), "category_id", "left")
+    categories = read_input(spark, data_dir, "categories")
+    lines = lookup_join(located_lines(spark, data_dir), categories, ["category_id"], ["line_id"], "left")
     flat = lines.select(
         *("line_id", "order_date", "city_name", "country", "region", "category_name"),
         *("segment", "product_name", "quantity", "net", "returned", "note"),
@@ -33,8 +34,9 @@ def sample_orders_for_extract(
     Orders are drawn by a hash of their id, so the sample is the same on every run.
     """
     lines = materialize(current_lines(spark, data_dir).select("line_id", "order_id", "order_month", "net"))
-    orders = lines.groupBy("order_id").agg(F.min("order_month").alias("order_month"), F.xxhash64("order_id").alias("lot"))
-    shuffled = ordered_groups(orders, ["order_month"], ["lot", "order_id"], ["order_id"])
+    orders = lines.groupBy("order_id").agg(F.min("order_month").alias("order_month"))
+    lots = orders.withColumn("lot", F.xxhash64("order_id"))
+    shuffled = ordered_groups(lots, ["order_month"], ["lot", "order_id"], ["order_id"])
     drawn = shuffled.scan(draw=row_number(), orders=over_group(F.sum, F.lit(1))).rows
     quota = f"((orders + {one_in - 1}) DIV {one_in})"
     chosen = drawn.where(f"draw <= {quota}").selectExpr("order_id", "order_month", f"orders / {quota} AS sample_weight")

@@ -88,8 +88,10 @@ def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     grain = ["category_id", "product_id", period_start("ordered_at", "quarter").alias("order_quarter")]
     sold = materialize(compute_metrics(lines, metrics("units", "revenue"), grain))
     span = overall(sold, F.expr("struct(add_months(min(order_quarter), 12) AS first, max(order_quarter) AS last)"))
-    roles = """stack(2, order_quarter, units, revenue, NULL, NULL, add_months(order_quarter, 12), NULL, NULL, units, revenue)
-        AS (order_quarter, units, revenue, prior_units, prior_revenue)"""
+    roles = """stack(2,
+        order_quarter, units, revenue, NULL, NULL,
+        add_months(order_quarter, 12), NULL, NULL, units, revenue
+    ) AS (order_quarter, units, revenue, prior_units, prior_revenue)"""
     products = (
         sold.selectExpr("category_id", "product_id", roles)
         .where(F.col("order_quarter").between(span["first"], span["last"]))

@@ -8,22 +8,24 @@ from starloft.functions.money import MONEY, money
 from starloft.operators.calendar import each_day
 from starloft.operators.cleaning import deduplicate
 from starloft.operators.metrics import compute_metrics
+from starloft.operators.skew import lookup_join
 from starloft.plans.nds.exchange_rates import quotes, rate_responses
 from starloft.plans.sales import located_lines, metrics, with_derived_columns
 from starloft.sources.inputs import read_input
+from starloft.sources.scratch import materialize
 
 
 def local_currency_revenue(spark: SparkSession, data_dir: str, max_quote_age_days: int = 7) -> DataFrame:
     """Monthly revenue in each destination's currency at the order day's rate. An older quote converts nothing."""
     last_day = F.least(F.date_sub("next_quoted_on", 1), F.date_add("quoted_on", max_quote_age_days))
     quoted = quotes(rate_responses(spark, data_dir))
-    rates = quoted.select("currency", each_day("quoted_on", last_day).alias("order_date"), "rate")
+    rates = materialize(quoted.select("currency", each_day("quoted_on", last_day).alias("order_date"), "rate"))
     converted = metrics(
         *("line_count", "revenue"),
         unconverted_lines="count_if(rate IS NULL)",
         local_revenue=f"CAST(sum(CAST(net * rate AS {MONEY})) AS {MONEY})",
     )
-    lines = located_lines(spark, data_dir).join(rates, ["currency", "order_date"], "left")
+    lines = lookup_join(located_lines(spark, data_dir), rates, ["currency", "order_date"], ["line_id"], "left")
     return compute_metrics(lines, converted, ["order_month", "currency"])
 
 

@@ -33,7 +33,8 @@ SALES_MART_METRICS = metrics(
 
 def check_mart(mart: DataFrame, lines: DataFrame) -> None:
     """Raise unless the mart's `line_count` and `revenue` add up to those of the lines."""
-    require_same_totals(control_totals(lines), mart.agg(F.zeroifnull(F.sum("line_count")), money_sum("revenue")), "The mart")
+    totals = mart.agg(F.zeroifnull(F.sum("line_count")), money_sum("revenue"))
+    require_same_totals(control_totals(lines), totals, "The mart")
 
 
 def build_sales_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -87,8 +88,11 @@ def customer_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def supplier_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a quarterly scorecard per supplier. Lines shipped before they were ordered don't count as timed."""
     delay = days_between("ordered_at", "ship_date")
-    lines = current_lines(spark, data_dir).dropna(subset=["supplier_id", "ordered_at"])
-    lines = lines.withColumns({"order_quarter": period_start("ordered_at", "quarter"), "delay": F.when(delay >= 0, delay)})
+    lines = (
+        current_lines(spark, data_dir)
+        .dropna(subset=["supplier_id", "ordered_at"])
+        .withColumns({"order_quarter": period_start("ordered_at", "quarter"), "delay": F.when(delay >= 0, delay)})
+    )
     scores = metrics(
         *("line_count", "revenue", "return_rate"),
         timed_lines="count(delay)",

@@ -74,10 +74,11 @@ def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         values = {column: f"string({column})" for column in tables[name].columns}
         key = ", ".join(MODEL[name].key)
         values.setdefault(key, f"to_json(struct({key}))")
-        stacked = ", ".join(f"'{column}', {value}" for column, value in values.items())
-        return tables[name].selectExpr(f"'{name}' AS table_name", f"stack({len(values)}, {stacked}) AS (column_name, value)")
+        listed = ", ".join(f"'{name}', '{column}', {value}" for column, value in values.items())
+        return tables[name].selectExpr(f"stack({len(values)}, {listed}) AS (table_name, column_name, value)")
 
-    return materialize(reduce(DataFrame.union, map(cells, tables)).groupBy("table_name", "column_name", "value").count())
+    all_cells = reduce(DataFrame.union, map(cells, tables))
+    return materialize(all_cells.groupBy(all_cells.columns).count())
 
 
 def _declared_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -115,7 +116,8 @@ def document_warehouse_schema(spark: SparkSession, data_dir: str, warehouse_dir:
             F.expr("max(count) FILTER (WHERE value IS NOT NULL) AS most_rows"),
         )
     )
-    keys = measured.selectExpr("table_name", "column_name AS primary_key", "distinct_count = row_count AS key_is_unique")
+    is_unique = "distinct_count = row_count AS key_is_unique"
+    keys = measured.selectExpr("table_name", "column_name AS primary_key", is_unique)
     parents = counts.toDF("parent_table", "parent_column", "value", "parent_rows")
     links = counts.dropna(subset="value").join(declared.dropna(subset="parent_table"), column)
     unmatched = links.join(parents, ["parent_table", "parent_column", "value"], "left_anti")

@@ -58,7 +58,7 @@ _METRIC_INPUTS = {
 
 
 def _metrics(*names: str) -> dict[str, Origin]:
-    return {name: _made("sales_flat", _METRIC_INPUTS[name], f"{SALES_METRICS[name]} of current lines") for name in names}
+    return {name: _made("sales_flat", _METRIC_INPUTS[name], SALES_METRICS[name]) for name in names}
 
 
 def _entity(name: str, grain: str, references: Mapping[str, str]) -> TableModel:
@@ -186,7 +186,7 @@ _STAR = {
         "date_key",
         "one calendar day",
         _made("sales_flat", "ordered_at ship_date", "the day as yyyyMMdd; -1 for the unknown member"),
-        {name: _made("sales_flat", "ordered_at ship_date", rule) for name, rule in _CALENDAR_COLUMNS.items()},
+        {name: _made("sales_flat", "ordered_at ship_date", how) for name, how in _CALENDAR_COLUMNS.items()},
     ),
     DIMENSIONS["customer_key"]: _dimension(
         "customer_key",
@@ -194,7 +194,7 @@ _STAR = {
         _made("customer_changes", "customer_id changed_at", _SURROGATE),
         {
             **_kept("customer_changes", ["customer_id", "city_id", "tier"], "from the change that starts the version"),
-            **{name: _made("customer_changes", "changed_at is_deleted", rule) for name, rule in _VERSION_COLUMNS.items()},
+            **{name: _made("customer_changes", "changed_at is_deleted", how) for name, how in _VERSION_COLUMNS.items()},
         },
     ),
     DIMENSIONS["product_key"]: _dimension(

@@ -41,7 +41,8 @@ def load_status_summary(log: DataFrame) -> DataFrame:
         F.expr("count_if(first_start < last_start) AS retried_loads"),
         F.expr("zeroifnull(sum(last.row_count)) AS reported_rows"),
     )
-    return summary.withColumn("day_share", ratio("load_count", F.sum("load_count").over(Window.partitionBy("load_date"))))
+    day_total = F.sum("load_count").over(Window.partitionBy("load_date"))
+    return summary.withColumn("day_share", ratio("load_count", day_total))
 
 
 def load_status_dashboard(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -20,13 +20,17 @@ _RETURN_FEATURES = {
     "log_quantity": "ln(greatest(quantity, 1))",
 }
 
+# A run of letters and digits, or a single ideograph, since those are written without spaces.
+_WORD = r"\p{IsIdeographic}|[\p{L}\p{M}\p{N}&&[^\p{IsIdeographic}]]+"
+
 
 def predict_line_returns(spark: SparkSession, data_dir: str, as_of: str = "2024-10-01") -> DataFrame:
     """The probability of a return for every line ordered from `as_of` on, learned from the lines before."""
     features = [F.expr(definition).alias(name) for name, definition in _RETURN_FEATURES.items()]
     is_recent = (F.col("order_date") >= F.lit(as_of).cast("date")).alias("is_recent")
     lines = materialize(current_lines(spark, data_dir).select("line_id", "returned", is_recent, *features))
-    scored = predict_probability(lines.where("NOT is_recent"), lines.where("is_recent"), "returned", list(_RETURN_FEATURES))
+    earlier, recent = lines.where("NOT is_recent"), lines.where("is_recent")
+    scored = predict_probability(earlier, recent, "returned", list(_RETURN_FEATURES))
     return scored.selectExpr("line_id", "returned", "probability AS return_probability")
 
 
@@ -39,11 +43,11 @@ def suggest_product_categories(spark: SparkSession, data_dir: str, new_from: str
         "product_id", "snapshot_date", "snapshot_date AS first_listed", "product_name", "brand", "category_id"
     )
     latest = newest_wins(["product_id"], ["snapshot_date"], earliest=["first_listed"])(snapshots)
-    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    brand = F.concat_ws("", F.lit("brand "), F.lower(F.trim("brand")))
+    name, brand = (F.lower(F.upper(F.trim(F.coalesce(text, F.lit(""))))) for text in ("product_name", "brand"))
+    words = F.array_distinct(F.regexp_extract_all(name, F.lit(_WORD), 0))
+    tokens = F.array_append(words, F.concat(F.lit("brand "), brand)).alias("tokens")
     is_example = F.isnotnull("category_id") & (F.col("first_listed") < F.lit(new_from).cast("date"))
-    tokens = F.array_distinct(F.array_append(words, brand))
-    products = materialize(latest.select("product_id", "category_id", is_example.alias("is_example"), tokens.alias("tokens")))
+    products = materialize(latest.select("product_id", "category_id", is_example.alias("is_example"), tokens))
     unsorted = products.where("NOT is_example")
     suggestions = classify_by_tokens(products.where("is_example"), unsorted, "product_id", "category_id")
     return unsorted.join(suggestions, "product_id", "left").selectExpr(

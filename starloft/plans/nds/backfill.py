@@ -6,7 +6,6 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloft.functions.keys import id_bucket
 from starloft.functions.money import MONEY, net_amount
 from starloft.operators.merging import newest_wins
 from starloft.plans.nds.sales import LINE_COLUMNS
@@ -36,7 +35,7 @@ def backfill_lines(
     A batch becomes visible only when it is committed, together with its figures. `after_write` is called just
     before that, with the batch's number and the number of batches.
     """
-    table = warehouse.keyed_table(BACKFILLED_LINES, ["line_id"], id_bucket("line_id"))
+    table = warehouse.keyed_table(BACKFILLED_LINES, ["line_id"])
     revisions = revisions.withColumn("batch_start", F.expr(_HALF_YEAR))
     batches = sorted(revisions.groupBy("batch_start").count().collect())
     done = warehouse.log.succeeded_loads(BACKFILLED_LINES)
@@ -54,9 +53,9 @@ def backfill_lines(
 
 
 def _stage_batch(table: KeyedTable, batch: DataFrame) -> tuple[Version, dict]:
-    update = Update(table, _merge(batch.select(*LINE_COLUMNS, "revision")).withColumn("net", net_amount()))
+    update = Update(table, batch.select(*LINE_COLUMNS, "revision", net_amount().alias("net")), _merge)
     staged, changes = run_together(
-        batch.sparkSession, lambda: update.stage(update.merged(_merge)), lambda: update.count_changes(["revision"])
+        batch.sparkSession, lambda: update.stage(update.merged()), lambda: update.count_changes(["revision"])
     )
     totals = control_totals(table.read(staged)).first()
     return staged, changes | {"table_lines": totals.line_count, "table_net": str(totals.revenue)}

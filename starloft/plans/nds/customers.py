@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloft.functions.keys import id_bucket
 from starloft.operators.merging import newest_wins
 from starloft.plans.sales import CHANGE_ORDER
 from starloft.sources.inputs import read_input
@@ -17,7 +16,7 @@ _merge = newest_wins(["customer_id"], CHANGE_ORDER, earliest=["first_changed_at"
 
 def apply_customer_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge one load of changes. A deleted customer keeps a marked row, so a late, older change can't revive them."""
-    table = warehouse.keyed_table(CUSTOMER_MASTER, ["customer_id"], id_bucket("customer_id"))
+    table = warehouse.keyed_table(CUSTOMER_MASTER, ["customer_id"])
     with warehouse.log.record(warehouse.load_id, CUSTOMER_MASTER, ["customer_changes"]) as outcome:
         batch = changes.selectExpr(*MASTER_COLUMNS, "changed_at AS first_changed_at", "is_deleted")
         outcome.row_count = table.upsert(batch, _merge, warehouse.load_id).rows_written

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloft.functions.keys import id_bucket
 from starloft.operators.merging import newest_wins
 from starloft.plans.staging.deliveries import (
     MALFORMED_RECORDS,
@@ -26,7 +25,7 @@ _merge = newest_wins(["line_id"], RECORD_PRECEDENCE)
 
 
 def _line_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table(MERGED_LINES, ["line_id"], id_bucket("line_id"))
+    return warehouse.keyed_table(MERGED_LINES, ["line_id"])
 
 
 def merge_export(warehouse: Warehouse, revisions: DataFrame) -> None:
@@ -41,10 +40,10 @@ def merge_records(warehouse: Warehouse, records: DataFrame) -> None:
     """Upsert parsed CSV records, quarantine the malformed ones, and log how many lines were inserted and updated."""
     table = _line_table(warehouse)
     with warehouse.log.record(warehouse.load_id, MERGED_LINES, ["sales_csv"]) as outcome:
-        update = Update(table, _merge(well_formed(records).drop("load_id")))
+        update = Update(table, well_formed(records).drop("load_id"), _merge)
         staged, outcome.details, _ = run_together(
             warehouse.spark,
-            lambda: update.stage(update.merged(_merge)),
+            lambda: update.stage(update.merged()),
             lambda: update.count_changes(RECORD_PRECEDENCE),
             lambda: warehouse.append_new(MALFORMED_RECORDS, malformed(records), ["sales_csv"], unit="file_name"),
         )

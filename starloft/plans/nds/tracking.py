@@ -1,7 +1,6 @@
 """Parcel events from the carriers' tracking APIs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloft.functions.dates import month_start, parse_instant
 from starloft.functions.evaluation import with_columns_once

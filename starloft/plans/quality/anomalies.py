@@ -28,15 +28,13 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = materialize(products.where(f"priced_lines >= {MIN_LINES_TO_JUDGE_PRICE} AND median > 0"))
     price, median = F.col("unit_price"), F.col("median")
     direction = F.when(price > median * PRICE_OUTLIER_FACTOR, "high").when(price * PRICE_OUTLIER_FACTOR < median, "low")
-    return (
-        lookup_join(lines, judged, ["product_id"], ["line_id"])
-        .select(*lines.columns, median.cast("double").alias("median_price"), "priced_lines", direction.alias("direction"))
-        .dropna(subset="direction")
-    )
+    compared = lookup_join(lines, judged, ["product_id"], ["line_id"]).withColumn("direction", direction)
+    outliers = compared.dropna(subset="direction")
+    return outliers.selectExpr(*lines.columns, "double(median) AS median_price", "priced_lines", "direction")
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each channel's daily line count against the median of that weekday in the five weeks before.
+    """Compare each channel's daily line count with the median of that weekday in the five weeks before.
 
     Under half of it hints at a missing delivery, over twice at a doubled one.
     """

@@ -18,7 +18,8 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = delivered_lines(spark, data_dir).where(IS_RECORD)
     sums = [F.sum(F.xxhash64(F.lit(seed), "raw_line").cast("decimal(19,0)")) for seed in (1, 2)]
-    files = materialize(records.groupBy("file_name").agg(F.count("*").alias("record_count"), F.array(*sums).alias("sums")))
+    fingerprint = F.count("*").alias("record_count"), F.array(*sums).alias("sums")
+    files = materialize(records.groupBy("file_name").agg(*fingerprint))
     content = ["record_count", "sums"]
     originals = files.groupBy(content).agg(F.min("file_name").alias("original_file"))
     copies = lookup_join(files, originals, content, ["file_name"]).where("file_name != original_file")

@@ -42,7 +42,7 @@ def run_data_quality_layer(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Store each rule's pass rate per month of arrival, and which lines failed which rules. No line is removed."""
     warehouse = Warehouse(spark, warehouse_dir)
     cities = read_input(spark, data_dir, "cities").selectExpr("city_id", "true AS city_listed")
-    lines = current_lines(spark, data_dir).join(cities, "city_id", "left")
+    lines = lookup_join(current_lines(spark, data_dir), cities, ["city_id"], ["line_id"], "left")
     outcomes = [F.expr(rule).alias(name) for name, rule in REPORTED_RULES.items()]
     judged = materialize(lines.select("line_id", month_start("received_at").alias("received_month"), *outcomes))
     verdicts = {name: name for name in REPORTED_RULES}

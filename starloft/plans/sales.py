@@ -7,6 +7,7 @@ from starloft.functions.dates import month_start
 from starloft.functions.money import MONEY, net_amount
 from starloft.operators.cleaning import deduplicate
 from starloft.operators.metrics import Metrics, compute_metrics
+from starloft.operators.skew import lookup_join
 from starloft.sources.inputs import read_input
 
 CHANNELS = ("web", "app", "shop", "phone", "dealer")
@@ -55,7 +56,8 @@ def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def located_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines with their destination's name, country, region and currency; null for unlisted cities."""
-    return current_lines(spark, data_dir).join(read_input(spark, data_dir, "cities"), "city_id", "left")
+    cities = read_input(spark, data_dir, "cities")
+    return lookup_join(current_lines(spark, data_dir), cities, ["city_id"], ["line_id"], "left")
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:

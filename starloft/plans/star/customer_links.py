@@ -24,7 +24,8 @@ def change_history(changes: DataFrame) -> History:
 
 def link_as_first_loaded(warehouse: Warehouse, lines: DataFrame, changes: History) -> None:
     """Store each line's link to the change in force at its order time, among those received by the time it was."""
-    linked = changes.as_known(lines.select(*_LINE, "received_at"), "line_id", "ordered_at", "received_at", "known_since")
+    lines = lines.select(*_LINE, "received_at")
+    linked = changes.as_known(lines, "line_id", at="ordered_at", known_by="received_at", known_since="known_since")
     links = linked.select(*_LINE, "change_id", "tier")
     warehouse.publish(CUSTOMER_LINKS, links, ["sales_flat", "customer_changes"], partition_by="order_month")
 

@@ -51,7 +51,8 @@ def daily_backlog_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: st
     from it when shipped.
     """
     lines = located_lines(spark, data_dir).dropna(subset="ordered_at")
-    spans = materialize(compute_metrics(lines, metrics("line_count", "revenue"), ["country", "order_date", "ship_date"]))
+    span = ["country", "order_date", "ship_date"]
+    spans = materialize(compute_metrics(lines, metrics("line_count", "revenue"), span))
     day_after_last = overall(spans, F.date_add(F.max("order_date"), 1))
     spans = spans.withColumn("closes_on", F.least("ship_date", day_after_last)).where("closes_on > order_date")
     movements = spans.selectExpr(

@@ -44,4 +44,5 @@ def golden_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     spec = CUSTOMER_CLEANING | {"changed_at": Cleaning(), "city_id": Cleaning()}
     records = clean_columns(current_customers(spark, data_dir), spec)
-    return extract_entity(records.join(resolve_customer_identities(spark, data_dir), "customer_id"), PERSON, CHANGE_ORDER)
+    members = records.join(resolve_customer_identities(spark, data_dir), "customer_id")
+    return extract_entity(members, PERSON, CHANGE_ORDER)

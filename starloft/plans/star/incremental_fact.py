@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloft.plans.sales import latest_revisions
 from starloft.sources.inputs import read_input
-from starloft.sources.scratch import materialize_with
+from starloft.sources.scratch import materialize, materialize_with
 from starloft.sources.tables import partition_name
 from starloft.sources.warehouse import Warehouse
 
@@ -22,12 +22,14 @@ def apply_to_fact(warehouse: Warehouse, revisions: DataFrame, load_no: int) -> D
     Only revisions above the stored ones count. The months that they enter or leave are rewritten; of all other
     months, just the line ids and revisions are read.
     """
-    rows, months = latest_revisions(revisions).withColumn("load_no", F.lit(load_no)).select(*_COLUMNS), None
+    rows = latest_revisions(revisions).withColumn("load_no", F.lit(load_no)).select(*_COLUMNS)
+    months = None
     if warehouse.has(FACT_LINES):
-        table = warehouse.table(FACT_LINES)
-        held = table.read().select("line_id", F.col("revision").alias("held"), partition_name("order_month").alias("left"))
-        newer = rows.join(held, "line_id", "left").where("held IS NULL OR revision > held")
-        touched = F.array_union(F.collect_set(partition_name("order_month")), F.collect_set("left"))
+        table, offered = warehouse.table(FACT_LINES), materialize(rows)
+        held = table.read().join(offered, "line_id", "left_semi")
+        held = held.select("line_id", F.col("revision").alias("held"), partition_name("order_month").alias("old_month"))
+        newer = offered.join(held, "line_id", "left").where("held IS NULL OR revision > held")
+        touched = F.array_union(F.collect_set(partition_name("order_month")), F.collect_set("old_month"))
         winners, months = materialize_with(newer, touched)
         rows = table.read(partitions=months).join(winners, "line_id", "left_anti").union(winners.select(*_COLUMNS))
     return warehouse.publish(FACT_LINES, rows, ["sales_flat"], partition_by="order_month", replacing=months)

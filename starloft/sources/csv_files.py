@@ -1,6 +1,6 @@
 """Reading delivered CSV files under a declared schema, keeping the place and text of every bad record.
 
-Spark's CSV reader can't do this job: it has no line numbers, guesses its way through broken quoting and rounds
+Spark's CSV reader can't do this job: it has no line numbers, guesses its way through broken quoting and accepts
 decimals that are too long. So files are scanned as text and parsed with Spark's own string functions.
 """
 
@@ -98,7 +98,7 @@ def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     which is null for a well-formed record. It is 'shape' for a wrong number of fields or unsound quoting,
     and 'value' if `bad_fields` names fields that are invalid, or empty though not nullable.
     """
-    stripped = ", ".join(f"nullif(trim(fields[{position}]), '') AS {name}" for position, name in enumerate(schema.names))
+    stripped = ", ".join(f"nullif(trim(fields[{index}]), '') AS {name}" for index, name in enumerate(schema.names))
     records = (
         lines.where(IS_RECORD)
         .withColumn("fields", _values(F.col("raw_line")))

@@ -52,13 +52,18 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def make_temporary_child(self) -> str:
-        """Create a new, uniquely named folder in this one, to be removed when the application ends."""
-        name = f"starloft-work-{uuid.uuid4().hex}"
-        child = self._hadoop_path(self._location, name)
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside another. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/starloft-work-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)
 
 
 class Journal:

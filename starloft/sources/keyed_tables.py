@@ -1,6 +1,8 @@
 """Applying batches to a stored table by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,39 +11,66 @@ from starloft.sources.scratch import materialize_with
 from starloft.sources.tables import Table, Version, partition_name
 
 _BUCKET = "bucket"
-_FEW_BUCKETS = 8
+_FILES_PER_BUCKET = 8
+
+# A bucket spans 2^22 ids if ids are dense. Sparser ones get the first wider span that doesn't scatter the rows.
+_ID_BITS = (22, 32, 42, 52, 63)
+_FEW_BUCKETS = 16
+_LEAST_ROWS_PER_BUCKET = 100_000
+_MOST_BUCKETS = 1 << 18
 
 # Reduces any rows of a table to the ones to keep. It must give the same result however rows are batched.
 Merge = Callable[[DataFrame], DataFrame]
 
 
+class _Layout(NamedTuple):
+    bucket: Column
+    notes: dict
+
+
 class KeyedTable:
-    """A table stored in buckets that follow from its key, so a batch rewrites only the buckets it touches."""
+    """A table stored in buckets that follow from its key, so a batch rewrites only the buckets it touches.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket: Column):
+    `bucket` is a date or integer computed from the keys. By default it is a range of the first key, which suits
+    ids that are handed out in sequence: a batch of recent ones falls into few ranges.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket: Column | None = None):
         self.storage = Table(spark, path, partition_by=_BUCKET)
         self.keys = list(keys)
-        self.bucket = bucket
+        self._bucket = bucket
 
     def read(self, version: Version | None = None) -> DataFrame:
         return self.storage.read(version).drop(_BUCKET)
 
-    def touched_buckets(self) -> Column:
-        """Aggregate: the names of the buckets that the rows fall into."""
-        return F.collect_set(partition_name(self.bucket))
-
-    def bucketed(self, rows: DataFrame, buckets: Sequence[str]) -> DataFrame:
-        """The rows with their bucket. If there are many, rows are grouped by it, or every task would write to each."""
-        rows = rows.withColumn(_BUCKET, self.bucket)
-        return self.storage.clustered(rows) if len(buckets) > _FEW_BUCKETS else rows
-
     def upsert(self, batch: DataFrame, merge: Merge, load_id: str | None = None) -> Version:
         """Merge the batch in and commit. Keys that it lacks stay as they are, and doing it twice changes nothing."""
         if self.storage.current() is None:
-            rows = self.bucketed(merge(batch), batch.agg(self.touched_buckets()).first()[0])
-            return self.storage.commit(self.storage.stage(rows), load_id)
-        update = Update(self, merge(batch))
-        return update.commit(update.merged(merge), load_id)
+            return self.storage.commit(_stage(self, self.layout(batch), merge(batch)), load_id)
+        update = Update(self, batch, merge)
+        return update.commit(update.merged(), load_id)
+
+    def layout(self, batch: DataFrame) -> _Layout:
+        """How rows are bucketed. The width of id ranges is fitted to the first batch, and then noted for good."""
+        if self._bucket is not None:
+            return _Layout(self._bucket, {})
+        bits = self.storage.note("id_bits")
+        if bits is None:
+            spreads = [F.approx_count_distinct(F.shiftright(self.keys[0], bits), 0.2) for bits in _ID_BITS]
+            rows, *buckets = batch.agg(F.count("*"), *spreads).first()
+            allowed = max(_FEW_BUCKETS, rows // _LEAST_ROWS_PER_BUCKET)
+            bits = next(bits for bits, count in zip(_ID_BITS, buckets, strict=True) if count <= allowed)
+        return _Layout(F.pmod(F.shiftright(self.keys[0], bits), _MOST_BUCKETS).cast("int"), {"id_bits": bits})
+
+
+def _stage(
+    table: KeyedTable, layout: _Layout, rows: DataFrame, others: DataFrame | None = None, buckets: Collection[str] = ()
+) -> Version:
+    """Write the rows, and the `others` that are copied as they lie, in place of the named buckets."""
+    placed = rows.withColumns({_BUCKET: layout.bucket, "_file": F.pmod(F.hash(*table.keys), _FILES_PER_BUCKET)})
+    rows = placed.hint("rebalance", _BUCKET, "_file").drop("_file")
+    staged = table.storage.stage(rows if others is None else rows.unionByName(others), buckets)
+    return replace(staged, notes=staged.notes | layout.notes)
 
 
 class Update:
@@ -51,41 +80,40 @@ class Update:
     batch's keys are small enough for Spark to broadcast.
     """
 
-    def __init__(self, table: KeyedTable, batch: DataFrame):
-        self._table = table
-        self.batch, self._buckets = materialize_with(batch, table.touched_buckets())
+    def __init__(self, table: KeyedTable, batch: DataFrame, merge: Merge):
+        self._table, self._merge, self._layout = table, merge, table.layout(batch)
+        self._batch, self._buckets = materialize_with(merge(batch), F.collect_set(partition_name(self._layout.bucket)))
+        matched = self._split(table, "left_semi")
+        self._stored = None if matched is None else matched.drop(_BUCKET)
 
     def _split(self, table: KeyedTable, how: str) -> DataFrame | None:
         version = table.storage.current()
         if version is None:
             return None
-        return table.storage.read(version, self._buckets).join(self.batch.select(table.keys), table.keys, how)
+        return table.storage.read(version, self._buckets).join(self._batch.select(table.keys), table.keys, how)
 
     def stored(self) -> DataFrame:
-        """The table's present rows for the batch's keys."""
-        matched = self._split(self._table, "left_semi")
-        return self.batch.limit(0) if matched is None else matched.drop(_BUCKET)
+        """The rows that the batch's keys had before it."""
+        return self._batch.limit(0) if self._stored is None else self._stored
 
-    def merged(self, merge: Merge) -> DataFrame:
+    def merged(self) -> DataFrame:
         """The rows that the batch's keys have once it is merged in."""
-        return merge(self.batch.unionByName(self.stored()))
+        return self._batch if self._stored is None else self._merge(self._batch.unionByName(self._stored))
 
     def count_changes(self, order_by: Sequence[str]) -> dict[str, int]:
         """How many of the batch's keys are `inserted`, and how many `updated` by a row greater in `order_by`."""
         keys, rank = self._table.keys, F.struct(*order_by)
-        offered, held = self.batch.select(*keys, rank.alias("new")), self.stored().select(*keys, rank.alias("old"))
+        offered, held = self._batch.select(*keys, rank.alias("new")), self.stored().select(*keys, rank.alias("old"))
         counts = "count_if(old IS NULL) AS inserted", "count_if(new > old) AS updated"
         return offered.join(held, keys, "left").selectExpr(*counts).first().asDict()
 
     def stage(self, rows: DataFrame, table: KeyedTable | None = None) -> Version:
         """Stage `rows` in place of all that the batch's keys hold now.
 
-        `table` may be another table with the same keys and buckets, such as one derived from the first.
+        `table` may be another table with the same keys that is only ever updated along with the first.
         """
         table = table or self._table
-        rows = table.bucketed(rows, self._buckets)
-        others = self._split(table, "left_anti")
-        return table.storage.stage(rows if others is None else rows.unionByName(others), self._buckets)
+        return _stage(table, self._layout, rows, self._split(table, "left_anti"), self._buckets)
 
     def commit(self, rows: DataFrame, load_id: str | None = None, table: KeyedTable | None = None) -> Version:
         """`stage` the rows and make them visible."""

@@ -8,8 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """The rows under a DDL schema. Going through Arrow makes them part of the plan, with no Python worker to start."""
-    schema = StructType.fromDDL(columns)
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """The rows as a DataFrame. Going through Arrow makes them part of the plan, with no Python worker to start."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

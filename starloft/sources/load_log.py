@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloft.sources.files import Folder
+from starloft.sources.literals import literal_rows
 from starloft.sources.schemas import LOAD_LOG, TEXT
 
 ENTRY = T.StructType([*LOAD_LOG, T.StructField("details", T.MapType(TEXT, TEXT))])
@@ -42,8 +43,9 @@ class LoadLog:
         self._folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
-        paths = [self._folder.path] if self._folder.exists() else []
-        return self.spark.read.schema(ENTRY).option("timestampNTZFormat", _TIME_FORMAT).json(paths)
+        if not self._folder.exists():
+            return literal_rows(self.spark, [], ENTRY)
+        return self.spark.read.schema(ENTRY).option("timestampNTZFormat", _TIME_FORMAT).json(self._folder.path)
 
     def succeeded_loads(self, table_name: str) -> set[str]:
         """The ids of the loads of one table that have succeeded."""

@@ -3,13 +3,18 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starloft.sources.files import Folder
+from starloft.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -28,17 +33,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @functools.lru_cache(maxsize=8)
-def _work_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).make_temporary_child()
+def _session_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
+
+
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of the enclosed work when it ends, as an application that never ends must."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.remove()
 
 
 def work_path(spark: SparkSession) -> str:
-    """A new path in the shared folder whose content is removed when the application ends."""
-    return f"{_work_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """A new path in the shared folder, whose content lasts until the `work_scope` or else the application ends."""
+    folder = _scoped_folder.get() or _session_folder(spark, shared_folder(spark))
+    return f"{folder.path}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, as a Parquet table that lasts until the application ends.
+    """Compute the rows once, as a Parquet table at a `work_path`.
 
     This cuts the lineage like a checkpoint. Unlike one, later steps read only the columns they need, and
     Spark knows the real size when it decides whether a join side is small enough to broadcast.

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from starloft.functions import ColumnOrName, as_column
 from starloft.sources.files import Folder, Journal
+from starloft.sources.literals import literal_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -71,10 +72,11 @@ class Table:
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"No load of {self.path} has finished yet")
-        folders = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
+        wanted = None if partitions is None else set(partitions)
+        folders = [name for name in version.folders if wanted is None or _partition_of(name) in wanted]
         schema = StructType.fromJson(version.schema)
         if not folders:
-            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema))))
+            return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{name}" for name in folders]).selectExpr(*schema.names)
 
@@ -91,7 +93,8 @@ class Table:
         base = self.current()
         kept = []
         if base and replacing is not None:
-            kept = [name for name in base.folders if _partition_of(name) not in replacing]
+            replaced = set(replacing)
+            kept = [name for name in base.folders if _partition_of(name) not in replaced]
 
         write = f"write_id=w{uuid.uuid4().hex}"
         row_count = write_counted(rows, f"{self.path}/{write}", self.partition_by)

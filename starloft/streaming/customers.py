@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starloft.functions.keys import id_bucket
 from starloft.operators.dimensions import dimension_history
 from starloft.operators.merging import newest_wins
 from starloft.session import run_together
@@ -23,12 +22,9 @@ def apply_tier_batch(warehouse: Warehouse, changes: DataFrame) -> None:
 
     Changes that altered nothing are stored too, since a late one can make them matter.
     """
-    feed, history = (
-        warehouse.keyed_table(name, ["customer_id"], id_bucket("customer_id")) for name in (TIER_CHANGES, TIER_HISTORY)
-    )
-    merge = newest_wins(["customer_id", "changed_at"], ["change_id"])
-    update = Update(feed, merge(changes))
-    known = materialize(update.merged(merge))
+    feed, history = (warehouse.keyed_table(name, ["customer_id"]) for name in (TIER_CHANGES, TIER_HISTORY))
+    update = Update(feed, changes, newest_wins(["customer_id", "changed_at"], ["change_id"]))
+    known = materialize(update.merged())
     versions = dimension_history(known, ["customer_id"], ["tier"], "changed_at", "change_id", "is_deleted")
     run_together(
         warehouse.spark,

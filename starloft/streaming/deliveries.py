@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloft.functions.dates import whole_seconds_between
-from starloft.functions.keys import id_bucket
 from starloft.operators.skew import lookup_join
 from starloft.plans.nds.tracking import order_parcel_events
 from starloft.session import run_together
@@ -32,11 +31,9 @@ def match_delivery_batch(warehouse: Warehouse, milestones: DataFrame) -> None:
 
     A milestone is a parcel's delivery, or without a parcel, the placing of the order.
     """
-    reached, deliveries = (
-        warehouse.keyed_table(name, ["order_id"], id_bucket("order_id")) for name in (ORDER_MILESTONES, ORDER_DELIVERIES)
-    )
-    update = Update(reached, _earliest(milestones))
-    known = materialize(update.merged(_earliest))
+    reached, deliveries = (warehouse.keyed_table(name, ["order_id"]) for name in (ORDER_MILESTONES, ORDER_DELIVERIES))
+    update = Update(reached, milestones, _earliest)
+    known = materialize(update.merged())
     orders = known.where("parcel IS NULL").selectExpr("order_id", "reached_at AS ordered_at")
     parcels = known.where("parcel IS NOT NULL").withColumnRenamed("reached_at", "delivered_at")
     matches = (

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloft.sources.csv_files import stream_lines
 from starloft.sources.schemas import INPUTS
+from starloft.sources.scratch import work_scope
 from starloft.sources.warehouse import Warehouse
 
 
@@ -44,7 +45,7 @@ class Landing:
 
         def run(batch: DataFrame, batch_id: int) -> None:
             this_load = Warehouse(batch.sparkSession, warehouse.root, f"{table_name}-batch-{batch_id}")
-            with this_load.log.record(this_load.load_id, table_name, feeds) as outcome:
+            with work_scope(this_load.spark), this_load.log.record(this_load.load_id, table_name, feeds) as outcome:
                 load(this_load, batch)
                 outcome.row_count = this_load.table(table_name).current().rows_written
 

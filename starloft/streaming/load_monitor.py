@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloft.functions.keys import hash_bucket
 from starloft.operators.merging import newest_wins
 from starloft.plans.metadata.monitoring import ENTRY_ORDER, LOAD
 from starloft.session import run_together
@@ -28,19 +27,19 @@ _ALERT = f"""CASE WHEN status = 'failed' THEN 'failed'
 
 
 def monitor_batch(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Update the state of the batch's loads, and judge them anew along with the watchlist.
+    """Update the state of the batch's loads, and look at them anew along with the watchlist.
 
     The watchlist holds the loads that have an alert or are still running. Only those can be affected when the
     clock, the log's latest time, moves on, so the many loads that ended well aren't looked at again.
     """
-    states = warehouse.keyed_table(LOAD_STATES, LOAD, hash_bucket("load_id", _RUN_BUCKETS))
+    states = warehouse.keyed_table(LOAD_STATES, LOAD, F.pmod(F.hash("load_id"), _RUN_BUCKETS))
     watchlist = warehouse.table(LOAD_WATCHLIST)
     previous = watchlist.current()
     clock_before = F.lit(watchlist.note("clock")).cast("timestamp_ntz")
 
     started_at = F.expr("if(status = 'started', logged_at, NULL)")
-    update = Update(states, _merge(entries.withColumn("started_at", started_at)))
-    changed, clock = materialize_with(update.merged(_merge), F.greatest(F.max("logged_at"), clock_before).cast("string"))
+    update = Update(states, entries.withColumn("started_at", started_at), _merge)
+    changed, clock = materialize_with(update.merged(), F.greatest(F.max("logged_at"), clock_before).cast("string"))
     watched = changed
     if previous:
         watched = watched.unionByName(watchlist.read(previous).drop("alert").join(changed, list(LOAD), "left_anti"))

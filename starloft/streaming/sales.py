@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloft.functions.keys import id_bucket
 from starloft.functions.money import money_sum, net_amount
 from starloft.operators.merging import newest_wins
 from starloft.operators.metrics import compute_metrics
@@ -66,7 +65,7 @@ def upsert_line_batch(warehouse: Warehouse, revisions: DataFrame) -> None:
     """Merge revisions into the line table, keeping each line's highest revision and first time of arrival."""
     merge = newest_wins(["line_id"], ["revision"], earliest=["first_received_at"])
     rows = revisions.selectExpr(*_LINE_COLUMNS, "received_at AS first_received_at")
-    warehouse.keyed_table(LIVE_LINES, ["line_id"], id_bucket("line_id")).upsert(rows, merge, warehouse.load_id)
+    warehouse.keyed_table(LIVE_LINES, ["line_id"]).upsert(rows, merge, warehouse.load_id)
 
 
 def start_sales_upsert(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
@@ -86,28 +85,30 @@ def book_revenue_batch(warehouse: Warehouse, lines: DataFrame) -> None:
     The mart is committed before the lines it was worked out from. A replay finds either nothing done, or the
     mart marked with this load and only the lines left to store.
     """
-    merge = newest_wins(["line_id"], ["revision"])
-    booked = warehouse.keyed_table(LIVE_REVENUE_LINES, ["line_id"], id_bucket("line_id"))
-    update = Update(booked, merge(lines))
-    merged = update.merged(merge)
-
-    def update_mart() -> None:
-        mart = warehouse.table(LIVE_REVENUE)
-        if mart.note("last_batch") == warehouse.load_id:
-            return
-        added, withdrawn = (compute_metrics(side, _REVENUE_METRICS, _REVENUE_GRAIN) for side in (merged, update.stored()))
-        parts = added.union(withdrawn.select(*_REVENUE_GRAIN, *[-F.col(name) for name in _REVENUE_METRICS]))
-        if mart.current():
-            parts = parts.union(mart.read())
-        totals = [F.sum(name).cast(added.schema[name].dataType).alias(name) for name in _REVENUE_METRICS]
-        # One row per day and region: small enough to rewrite whole, however many lines there are.
-        rows = parts.groupBy(*_REVENUE_GRAIN).agg(*totals).where("line_count > 0")
-        mart.commit(mart.stage(rows), warehouse.load_id, last_batch=warehouse.load_id)
-
-    staged, _ = run_together(warehouse.spark, lambda: update.stage(merged), update_mart)
+    booked = warehouse.keyed_table(LIVE_REVENUE_LINES, ["line_id"])
+    update = Update(booked, lines, newest_wins(["line_id"], ["revision"]))
+    staged, _ = run_together(
+        warehouse.spark,
+        lambda: update.stage(update.merged()),
+        lambda: _rebook(warehouse, withdrawn=update.stored(), added=update.merged()),
+    )
     booked.storage.commit(staged, warehouse.load_id)
 
 
+def _rebook(warehouse: Warehouse, withdrawn: DataFrame, added: DataFrame) -> None:
+    """Adjust the mart. With one row per day and region it is small enough to rewrite, however many lines there are."""
+    mart = warehouse.table(LIVE_REVENUE)
+    if mart.note("last_batch") == warehouse.load_id:
+        return
+    plus, minus = (compute_metrics(lines, _REVENUE_METRICS, _REVENUE_GRAIN) for lines in (added, withdrawn))
+    parts = plus.union(minus.select(*_REVENUE_GRAIN, *[-F.col(name) for name in _REVENUE_METRICS]))
+    if mart.current():
+        parts = parts.union(mart.read())
+    totals = [F.sum(name).cast(plus.schema[name].dataType).alias(name) for name in _REVENUE_METRICS]
+    rows = parts.groupBy(*_REVENUE_GRAIN).agg(*totals).where("line_count > 0")
+    mart.commit(mart.stage(rows), warehouse.load_id, last_batch=warehouse.load_id)
+
+
 def start_daily_revenue(warehouse: Warehouse, landing: Landing, cities: DataFrame) -> StreamingQuery:
     """Keep daily revenue by region current from `sales_flat`, also when a correction moves a line elsewhere."""
     revisions = with_derived_columns(landing.rows(warehouse.spark, "sales_flat")).join(cities, "city_id", "left")

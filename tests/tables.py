@@ -63,15 +63,19 @@ def csv_file(name: str, *records: str) -> list[dict]:
 _TEXTS = [None, "", " ", "NULL", "Unknown", "plain", "Plain", " plain ", "éé", "чай", "📦", "\uff5e", 'a "b", c\\']
 _NOTES = [*_TEXTS, "a\nb", "a\r\nb", "a\rb", "\n", '"', '""', "\\N", "#x", "\ttab", "\0", "\ufeffx", "word " * 3000]
 _INTEGERS = ["", " 7 ", '"8"', "-3", "007", "+1", "1.0", "1e2", "٣", "two", "2147483648", "9223372036854775808", "\t1"]
-_DECIMALS = ["", "0", "-1.5", '"1,50"', "1.50", "1.", ".5", "1.23456", "1.234", "100", "99999999999", '" 0,25 "', "0.005"]
+_DECIMALS = ["", "0", "-1.5", '"1,50"', "1.50", "1.", ".5", "1.23456", "1.234", "100", "9" * 11, '" 0,25 "', "0.005"]
 _TIMES = [
-    *("", "05.01.2025 10:00:00", '"2025-03-30 02:30:00"', "2025-02-30 10:00:00", "2025-1-5 10:00:00", "2025-01-05"),
-    *("2025-01-05 24:00:00", "2025-01-05 10:00:60", "2025-01-05T10:00:00", "29.02.2024 23:59:59", "0000-01-05 10:00:00"),
+    *("", "05.01.2025 10:00:00", '"2025-03-30 02:30:00"', "29.02.2024 23:59:59"),
+    *("2025-02-30 10:00:00", "2025-1-5 10:00:00", "2025-01-05", "0000-01-05 10:00:00"),
+    *("2025-01-05 24:00:00", "2025-01-05 10:00:60", "2025-01-05T10:00:00"),
 ]
-_CSV_TEXTS = ["", '""', '"a,b"', '"say ""hi"""', '""""', " pad ", "чай", "📦", "\\", "#", "NULL", '"\\"', "\t", "\0", "\uffff"]
+_CSV_TEXTS = ["", '""', '"a,b"', '"say ""hi"""', '""""', " pad ", "чай", "NULL", '"\\"', *"📦\\#\t\0\uffff"]
 _BROKEN_FIELDS = ['a"b', '"open', '"a"b', ' "a"', '"a" ', "a,b"]
-_BROKEN_BODIES = [None, "", " ", "[]", "7", "null", "<html>", '{"items": [', "{} x", "{},{}", "{}]", "{'carrier': 'a'}", "{}"]
-_INSTANTS = [None, "", "soon", 7, "2024-02-30T10:00:00Z", "2024-03-01T10:00:00", "2024-03-01 10:00:00Z", "2024-03-01T10:00Z"]
+_BROKEN_BODIES = [None, "", " ", "[]", "7", "null", "<html>", '{"items": [', "{} x", "{},{}", "{}]", "{'a': 1}", "{}"]
+_INSTANTS = [
+    *(None, "", "soon", 7),
+    *("2024-02-30T10:00:00Z", "2024-03-01T10:00:00", "2024-03-01 10:00:00Z", "2024-03-01T10:00Z"),
+]
 
 
 class _OddTables(random.Random):
@@ -100,7 +104,8 @@ class _OddTables(random.Random):
         return rows
 
     def sales_flat(self) -> list[dict]:
-        revisions = [(line, r) for line in [*range(-2, 400), 1 << 40] for r in self.sample(range(5), self.pick(1, 1, 3))]
+        lines = [*range(-2, 400), 1 << 40]
+        revisions = [(line, revision) for line in lines for revision in self.sample(range(5), self.pick(1, 1, 3))]
         return self.with_copies([self._revision(line, revision) for line, revision in revisions])
 
     def _revision(self, line_id: int, revision: int) -> dict:
@@ -124,7 +129,7 @@ class _OddTables(random.Random):
             "category_id": self.ident(22),
             "supplier_id": self.ident(45),
             "quantity": self.pick(None, 0, -1, -3, 1, 1, 1, 2, 5, 100000),
-            "unit_price": self.decimal("0", "0.01", "0.05", "-2", "10", "10", "10", "30", "30.01", "3.33", "9999999.99"),
+            "unit_price": self.decimal("0", "0.01", "0.05", "-2", *["10"] * 3, "30", "30.01", "3.33", "9999999.99"),
             "discount": self.decimal("0", "0.5", "0.1", "1", "1.0001", "-0.05", "0.3333"),
             "status": self.pick(None, "open", "shipped", "closed", "Open ", ""),
             "ship_date": self.pick(None, *[ordered_at.date() + timedelta(days) for days in (-2, 0, 1, 3, 9, 200)]),
@@ -150,7 +155,8 @@ class _OddTables(random.Random):
         return ",".join(fields)
 
     def customer_changes(self) -> list[dict]:
-        dates = [None, "1990-02-03", "03.02.1990", " 1990-02-03 ", "1990-02-03\n", "1900-01-01", "1990-02-30", "1990-2-3"]
+        dates = ["1990-02-03", "03.02.1990", " 1990-02-03 ", "1990-02-03\n", "1900-01-01", "1990-02-30", "1990-2-3"]
+        emails = [None, "", "x", "a@b@c", "no@example.test"]
         return self.with_copies(
             [
                 {
@@ -160,9 +166,9 @@ class _OddTables(random.Random):
                     "received_at": self.moment(),
                     "is_deleted": self.random() < 0.15,
                     "full_name": self.pick(None, *["".join(self.choices("aAbя📦 \t\xa0", k=self.randint(0, 7)))] * 9),
-                    "email": self.pick(None, "", "x", "a@b@c", "no@example.test", f" U{self.randint(0, 90)}@Example.test"),
+                    "email": self.pick(*emails, f" U{self.randint(0, 90)}@Example.test"),
                     "phone": self.pick(None, "123", "0000000000", "٣" * 10, f"+9 (555) 010-{self.randint(0, 90):04}"),
-                    "birth_date": self.choice(dates),
+                    "birth_date": self.pick(None, *dates),
                     "city_id": self.pick(None, 1, 1, 1, 1, 2, 99),
                     "tier": self.pick(None, "basic", "basic", "gold", "Gold", " ", "Unknown"),
                 }
@@ -194,14 +200,17 @@ class _OddTables(random.Random):
         """Mostly the id before, which makes long chains; otherwise a root, a missing parent or a way into a cycle."""
         return self.choices([own_id - 1, None, 999, own_id, self.randint(0, count), 1], [60, 6, 3, 2, 10, 19])[0]
 
-    def supplier_register(self) -> list[dict]:
+    def _tree(self, kind: str, size: int) -> list[dict]:
         return [
-            {"supplier_id": n, "supplier_name": self.choice(_TEXTS), "parent_id": self._parent(n, 40), "city_id": self.ident(12)}
-            for n in range(40)
+            {f"{kind}_id": own_id, f"{kind}_name": self.choice(_TEXTS), "parent_id": self._parent(own_id, size)}
+            for own_id in range(size)
         ]
 
+    def supplier_register(self) -> list[dict]:
+        return [supplier | {"city_id": self.ident(12)} for supplier in self._tree("supplier", 40)]
+
     def categories(self) -> list[dict]:
-        return [{"category_id": n, "parent_id": self._parent(n, 20), "category_name": self.choice(_TEXTS)} for n in range(20)]
+        return self._tree("category", 20)
 
     def cities(self) -> list[dict]:
         return [
@@ -239,9 +248,11 @@ class _OddTables(random.Random):
             events = [event() for _ in range(self.randint(0, 5))]
             return self._object(parcel=f"P{self.key(30)}", order_id=self.ident(70), events=events, Parcel="other")
 
+        def body() -> object:
+            return self._object(carrier=self.choice(_TEXTS), items=[item() for _ in range(self.randint(0, 6))])
+
         deep = {"": {"a.b": [[[[[[[[{"k": [None, 1e30, False]}]]]]]]]]}}
-        bodies = [self._object(carrier=self.choice(_TEXTS), items=[item() for _ in range(self.randint(0, 6))]) for _ in range(70)]
-        return self._responses([deep, deep, *bodies])
+        return self._responses([deep, deep, *[body() for _ in range(70)]])
 
     def fx_payloads(self) -> list[dict]:
         def body() -> object:
@@ -283,7 +294,10 @@ class _OddTables(random.Random):
         ]
 
     def orders(self) -> list[dict]:
-        return [{"o_orderkey": n, "o_custkey": self.ident(12), "o_orderdate": self.pick(None, *[self.moment()] * 5)} for n in range(20)]
+        return [
+            {"o_orderkey": key, "o_custkey": self.ident(12), "o_orderdate": self.pick(None, *[self.moment()] * 5)}
+            for key in range(20)
+        ]
 
     def customer(self) -> list[dict]:
         return [{"c_custkey": key, "c_nationkey": self.pick(None, 0, 1, 2, 3)} for key in range(10)]

@@ -33,7 +33,8 @@ def test_the_dictionary_has_exact_statistics_for_every_source_column(spark, requ
         for number, field in enumerate(INPUTS[table], 1)
     ]
     dictionary = build_data_dictionary(spark, data_dir).dropna()
-    assert_rows(dictionary.drop("key_role", "description"), run_sql(data_dir, " UNION ALL ".join(statistics)).fetchall())
+    expected = run_sql(data_dir, " UNION ALL ".join(statistics)).fetchall()
+    assert_rows(dictionary.drop("key_role", "description"), expected)
     roles = dictionary.where("table_name = 'sales_flat' AND column_no <= 4").select("column_no", "key_role")
     assert_rows(roles, [(1, "key"), (2, "key"), (3, "attribute"), (4, "reference")])
 
@@ -62,7 +63,7 @@ def test_schema_documentation_measures_keys_and_relationships(spark, loaded, odd
     fact_links = schema.where("table_name = 'dds.fact_sales' AND key_role = 'foreign key'")
     assert_rows(fact_links.select("cardinality", "orphan_rows"), [("many-to-one", 0)] * 6)
     owners = schema.where("table_name = 'nds.suppliers' AND column_name = 'parent_id'")
-    expected = """SELECT max(n), sum(n) FILTER (parent_id NOT IN (SELECT supplier_id FROM supplier_register))
+    expected = """SELECT max(n), sum(if(parent_id IN (SELECT supplier_id FROM supplier_register), 0, n))
         FROM (SELECT parent_id, count(parent_id) AS n FROM supplier_register GROUP BY 1)"""
     assert_rows(owners.select("max_rows_per_parent", "orphan_rows"), run_sql(odd_dir, expected).fetchall())
 
@@ -70,8 +71,8 @@ def test_schema_documentation_measures_keys_and_relationships(spark, loaded, odd
 def test_the_warehouses_own_log_feeds_the_monitoring_views(loaded):
     log = loaded[0].log.read()
     assert_rows(load_status_summary(log).select("status").distinct(), [("succeeded",)])
-    downstream = lineage_impact(log).where("upstream_table = 'customer_changes' AND downstream_table = 'dds.fact_sales'")
-    assert_rows(downstream.select("hops"), [(2,)])
+    downstream = lineage_impact(log).where("upstream_table = 'customer_changes'")
+    assert_rows(downstream.where("downstream_table = 'dds.fact_sales'").select("hops"), [(2,)])
 
 
 def test_a_view_of_the_star_reads_only_its_months_and_dimensions(loaded, odd_dir):

@@ -22,7 +22,10 @@ def data_dir(request, sample_dirs, odd_dir, empty_dir):
 
 @pytest.mark.parametrize(
     ("job", "exact"),
-    [(estimates.approx_column_profile, "exact_column_profile"), (estimates.approx_distinct_customers, "exact_distinct_customers")],
+    [
+        (estimates.approx_column_profile, "exact_column_profile"),
+        (estimates.approx_distinct_customers, "exact_distinct_customers"),
+    ],
 )
 def test_distinct_estimates_are_within_five_percent(spark, data_dir, job, exact):
     estimated = {tuple(row[:-1]): row[-1] for row in job(spark, data_dir).collect()}

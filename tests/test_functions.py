@@ -10,14 +10,17 @@ from starloft.functions.money import net_amount
 from starloft.functions.text import email_address, phone_digits, squeeze_spaces
 from starloft.operators.cleaning import Cleaning, clean_columns
 from starloft.sources.literals import literal_rows
+from tests.compare import assert_rows
 from tests.tables import at
 
+LEAP_DAY = date(2024, 2, 29)
+
 # The contacts here are made up for the test.
 CASES = {
     squeeze_spaces: {" a \t\xa0b\r\n": "a b", "\xa0": None, "": None},
     email_address: {"A@Example.test": "a@example.test", "a@b@c": None, "@b": None, "a b@c": None},
     phone_digits: {"+9 (555) 010-0199": "95550100199", "555-0199": None, "٣" * 10: None},
-    parse_date: {"2024-02-29": date(2024, 2, 29), "29.02.2024": date(2024, 2, 29), "2023-02-29": None, "2024-2-9": None},
+    parse_date: {"2024-02-29": LEAP_DAY, "29.02.2024": LEAP_DAY, "2023-02-29": None, "2024-2-9": None},
     parse_timestamp: {"31.03.2024 02:30:00": at("2024-03-31 02:30"), "2024-03-31 24:00:00": None, "2024-03-31": None},
     parse_instant: {
         "2024-03-31T02:30:00Z": at("2024-03-31 02:30"),
@@ -43,8 +46,9 @@ def test_net_amount_takes_half_cents_away_from_zero_and_nulls_as_zero(spark):
 
 
 def test_seconds_ignore_the_sessions_daylight_saving_time(skewed_spark):
-    night = literal_rows(skewed_spark, [(at("2024-03-31 01:00"), at("2024-03-31 04:00"))], "a timestamp_ntz, b timestamp_ntz")
-    assert tuple(night.select(whole_seconds_between("a", "b"), whole_seconds_between("b", "a")).first()) == (10800, -10800)
+    times = [(at("2024-03-31 01:00"), at("2024-03-31 04:00"))]
+    night = literal_rows(skewed_spark, times, "a timestamp_ntz, b timestamp_ntz")
+    assert_rows(night.select(whole_seconds_between("a", "b"), whole_seconds_between("b", "a")), [(10800, -10800)])
 
 
 def test_surrogate_keys_tell_nulls_empty_texts_and_borders_apart(spark):

@@ -23,7 +23,8 @@ def check(job, session, data_dir):
 @pytest.fixture(scope="module")
 def outcomes(request, spark, skewed_spark, sample_dirs, odd_dir, empty_dir):
     """The selected cases, run several at a time since one small job leaves most cores idle."""
-    setups = {"sample": (spark, str(sample_dirs / "sf0.01")), "odd": (skewed_spark, odd_dir), "empty": (spark, empty_dir)}
+    sample_dir = str(sample_dirs / "sf0.01")
+    setups = {"sample": (spark, sample_dir), "odd": (skewed_spark, odd_dir), "empty": (spark, empty_dir)}
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["job"], case["tables"]): pool.submit(check, case["job"], *setups[case["tables"]]) for case in cases}

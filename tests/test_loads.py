@@ -51,10 +51,11 @@ def test_a_rerun_changes_no_table(spark, odd_dir, warehouse, job):
 
 
 def test_staging_notices_a_file_that_changed_under_its_name(spark, tmp_path, warehouse):
-    load_csv_to_staging(spark, write_inputs(tmp_path / "1", sales_csv=csv_file("a.csv", record(1), "bad")), warehouse.root)
+    original = csv_file("a.csv", record(1), "bad")
+    load_csv_to_staging(spark, write_inputs(tmp_path / "1", sales_csv=original), warehouse.root)
     assert_rows(warehouse.read(MALFORMED_RECORDS).select("line_no", "raw_line"), [(3, "bad")])
     with pytest.raises(QualityError, match="a.csv"):
-        load_csv_to_staging(spark, write_inputs(tmp_path / "2", sales_csv=csv_file("a.csv", record(1))), warehouse.root)
+        load_csv_to_staging(spark, write_inputs(tmp_path / "2", sales_csv=original[:-1]), warehouse.root)
 
 
 def test_file_loads_are_gated_logged_and_only_retried_after_a_failure(spark, odd_dir, warehouse):
@@ -111,7 +112,8 @@ def test_unusable_responses_and_incomplete_events_are_quarantined(spark, tmp_pat
         {"request_id": number, "fetched_at": at("2024-01-01"), "http_status": 200, "body": body}
         for number, body in enumerate(bodies)
     ]
-    assert tracking.load_tracking_api_to_nds(spark, write_inputs(tmp_path, api_payloads=payloads), warehouse.root).isEmpty()
+    data_dir = write_inputs(tmp_path, api_payloads=payloads)
+    assert tracking.load_tracking_api_to_nds(spark, data_dir, warehouse.root).isEmpty()
     assert_rows(warehouse.read(tracking.UNUSABLE_RESPONSES).select("body", "reason"), [(bodies[1], "invalid_json")])
     dropped = warehouse.read(tracking.DROPPED_EVENTS).select("at", "reasons")
     assert_rows(dropped, [("soon", ["no_parcel", "unreadable_time"])])
@@ -144,7 +146,8 @@ def test_a_refresh_rewrites_only_the_months_that_a_line_enters_or_leaves(spark,
     revisions = read_input(spark, write_inputs(tmp_path, sales_flat=rows), "sales_flat")
     first = incremental_fact.apply_to_fact(warehouse, revisions.where("month(received_at) = 1"), 1)
     second = incremental_fact.apply_to_fact(warehouse, revisions.where("month(received_at) = 5"), 2)
-    assert_rows(second.select("line_id", "order_month", "load_no"), [(1, date(2024, 3, 1), 2), (2, date(2024, 2, 1), 1)])
+    expected = [(1, date(2024, 3, 1), 2), (2, date(2024, 2, 1), 1)]
+    assert_rows(second.select("line_id", "order_month", "load_no"), expected)
     (untouched,) = set(first.inputFiles()) & set(second.inputFiles())
     assert "order_month=2024-02-01" in untouched
 
@@ -161,7 +164,7 @@ def test_a_repair_relinks_only_wrong_lines_and_a_second_finds_nothing(spark, tmp
 
 
 @pytest.mark.parametrize("committed", [False, True])
-def test_a_backfill_resumes_from_a_stop_on_either_side_of_the_commit(spark, tmp_path, warehouse, monkeypatch, committed):
+def test_a_backfill_resumes_from_either_side_of_the_commit(spark, tmp_path, warehouse, monkeypatch, committed):
     rows = [sale(1), sale(1, revision=2, received="2024-08-01", quantity=3), sale(2, received="2024-08-01")]
     revisions = read_input(spark, write_inputs(tmp_path, sales_flat=rows), "sales_flat")
     commit = Table.commit

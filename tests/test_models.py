@@ -11,7 +11,13 @@ from starloft.plans.models.products import predict_line_returns, suggest_product
 from tests.compare import assert_rows, library_sql, run_sql
 from tests.tables import at, odd_tables, sale, write_inputs
 
-MODELS = [forecast_daily_orders, cluster_customers, predict_customer_churn, predict_line_returns, suggest_product_categories]
+MODELS = [
+    forecast_daily_orders,
+    cluster_customers,
+    predict_customer_churn,
+    predict_line_returns,
+    suggest_product_categories,
+]
 
 
 def area_under_curve(labels, scores):
@@ -58,7 +64,8 @@ def test_clusters_are_tight_and_repeatable(spark, skewed_spark, sample_dirs, sca
 def test_five_distinct_customers_get_five_clusters_and_equal_ones_share(spark, tmp_path):
     quantities = [1000, 1001, 1002, 1003, 1, 1, 1, 1]
     rows = [sale(number, customer_id=number, quantity=quantity) for number, quantity in enumerate(quantities)]
-    groups = cluster_customers(spark, write_inputs(tmp_path, sales_flat=rows)).select("revenue", "cluster_id").distinct()
+    customers = cluster_customers(spark, write_inputs(tmp_path, sales_flat=rows))
+    groups = customers.select("revenue", "cluster_id").distinct()
     assert sorted(group.cluster_id for group in groups.collect()) == list(range(5))
 
 

@@ -57,7 +57,8 @@ def test_frequent_pairs_equal_counting_all_pairs(skewed_spark, min_baskets, chun
     shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [(a, b, count, support[a], support[b]) for (a, b), count in shared.items() if count >= min_baskets]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    assert_rows(frequent_pairs(literal_rows(skewed_spark, rows, "basket int, item int"), min_baskets, chunk_items), expected)
+    items = literal_rows(skewed_spark, rows, "basket int, item int")
+    assert_rows(frequent_pairs(items, min_baskets, chunk_items), expected)
 
 
 def test_huge_baskets_count_without_being_expanded(spark):

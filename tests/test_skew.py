@@ -20,7 +20,7 @@ from starloft.operators.ordered import (
 )
 from starloft.operators.skew import fits_broadcast, lookup_join, tasks_per_key
 from starloft.sources.literals import literal_rows
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -99,8 +99,9 @@ def test_only_tables_within_the_threshold_are_broadcast(spark, cluster):
 
 def random_changes():
     draw = random.Random(5)
-    changes = [(draw.choice([1, 1, 1, 2, 3]), draw.randint(0, 60), number, draw.randint(0, 99)) for number in range(150)]
-    asks = [(n, draw.choice([1, 1, 2, 4, None]), draw.choice([None, *range(-1, 62)]), draw.randint(0, 30)) for n in range(400)]
+    changes = [(draw.choice([1, 1, 1, 2, 3]), draw.randint(0, 60), n, draw.randint(0, 99)) for n in range(150)]
+    times = [None, *range(-1, 62)]
+    asks = [(n, draw.choice([1, 1, 2, 4, None]), draw.choice(times), draw.randint(0, 30)) for n in range(400)]
     return changes, asks
 
 
@@ -124,7 +125,8 @@ def test_nothing_holds_in_a_gap_between_states(spark):
     spans = list(pairwise(range(0, 60, 2)))[::2]
     states = [(1, start, end, position, start) for position, (start, end) in enumerate(spans)]
     stored = literal_rows(spark, states, "key int, valid_from int, valid_to int, position int, label int")
-    found = History(stored, "key", block_size=2).as_of(spark.range(-1, 62).selectExpr("1 AS key", "id AS at"), "at", "at")
+    rows = spark.range(-1, 62).selectExpr("1 AS key", "id")
+    found = History(stored, "key", block_size=2).as_of(rows, row_id="id", at="id")
     expected = [(1, at, next((start for start, end in spans if start <= at < end), None)) for at in range(-1, 62)]
     assert_rows(found, expected)
 

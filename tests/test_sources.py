@@ -43,7 +43,7 @@ def test_records_are_judged_by_shape_and_then_by_every_value(spark, tmp_path):
         record(1, product_name='" 12"" pipe, bent "', unit_price='"1,5"'): ('12" pipe, bent', None, None),
         record(2, product_name='12" pipe'): (None, "shape", None),
         record(3) + ",": (None, "shape", None),
-        record(4, order_id=" ", quantity="2147483648", unit_price="1.999"): (None, "value", "order_id,quantity,unit_price"),
+        record(4, order_id=" ", quantity=2**31, unit_price="1.999"): (None, "value", "order_id,quantity,unit_price"),
     }
     (tmp_path / "a.csv").write_text("\n".join([CSV_HEADER, "  ", *verdicts]))
     records = read_csv(spark, str(tmp_path), SALES_RECORD).select("raw_line", "product_name", "reason", "bad_fields")
@@ -60,7 +60,8 @@ def test_the_analysis_counts_values_as_text_and_skips_misshapen_records(spark, t
     lines = csv_file("a.csv", *[record(1, unit_price=price) for price in prices], "too,short")
     analysis = analyse_csv_dataset(spark, write_inputs(tmp_path, sales_csv=lines))
     assert analysis.count() == len(SALES_RECORD)
-    assert_rows(analysis.where("field_no IN (6, 11)"), [("segment", 6, 5, 5, 0, 0, 0), ("unit_price", 11, 5, 1, 1, 3, 5)])
+    expected = [("segment", 6, 5, 5, 0, 0, 0), ("unit_price", 11, 5, 1, 1, 3, 5)]
+    assert_rows(analysis.where("field_no IN (6, 11)"), expected)
 
 
 def ingest(spark, body, schema=TRACKING_BODY, http_status=200):

@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starloft.functions.keys import ID_BITS_PER_BUCKET, id_bucket
 from starloft.operators.merging import newest_wins
 from starloft.operators.quality import QualityError, require_unique
-from starloft.sources.files import Journal
+from starloft.session import run_together
+from starloft.sources.files import Folder, Journal
 from starloft.sources.literals import literal_rows
-from starloft.sources.scratch import materialize, shared_folder
+from starloft.sources.scratch import materialize, shared_folder, work_scope
 from tests.compare import assert_rows, files_in
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -65,8 +65,8 @@ def test_a_journal_finds_its_last_entry_at_any_length(spark, tmp_path):
 def test_replacing_partitions_keeps_the_others_and_empties_those_without_rows(spark, warehouse):
     warehouse.publish("marts.example", months(spark, (JANUARY, 1), (FEBRUARY, 2), (None, 3)), [], partition_by="month")
     written_first = files_in(warehouse.root)
-    replacing = [str(JANUARY), str(FEBRUARY)]
-    stored = warehouse.publish("marts.example", months(spark, (FEBRUARY, 9)), [], partition_by="month", replacing=replacing)
+    rows, replacing = months(spark, (FEBRUARY, 9)), [str(JANUARY), str(FEBRUARY)]
+    stored = warehouse.publish("marts.example", rows, [], partition_by="month", replacing=replacing)
     assert_rows(stored, [(FEBRUARY, 9), (None, 3)])
     assert written_first < files_in(warehouse.root)
 
@@ -95,11 +95,18 @@ def test_a_load_that_dies_while_writing_publishes_nothing(spark, warehouse):
     assert statuses(warehouse) == ["started", "failed"]
 
 
-@pytest.mark.parametrize("buckets", [2, 12])
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse, buckets):
-    table = warehouse.keyed_table("nds.example", ["id"], id_bucket("id"))
+def test_ids_from_all_over_their_range_dont_get_a_bucket_each(spark, warehouse):
+    table = warehouse.keyed_table("nds.example", ["id"])
+    for revision in (1, 2):
+        batch = spark.range(1000 * revision).selectExpr("xxhash64(id) AS id", f"{revision} AS revision")
+        assert len(table.upsert(batch, newest_wins(["id"], ["revision"])).folders) == 2
+    assert_rows(table.read(), batch)
+
+
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
+    table = warehouse.keyed_table("nds.example", ["id"])
     merge = newest_wins(["id"], ["revision"])
-    others = [(bucket << ID_BITS_PER_BUCKET, 1) for bucket in range(1, buckets)]
+    others = [(far_id, 1) for far_id in (-1, 10**7, 10**8, 10**12)]
     first = table.upsert(literal_rows(spark, [(1, 1), (2, 5), *others], "id bigint, revision int"), merge)
     second = table.upsert(literal_rows(spark, [(1, 2), (2, 4), (3, 1)], "id bigint, revision int"), merge)
     assert_rows(table.read(), [(1, 2), (2, 5), (3, 1), *others])
@@ -122,6 +129,14 @@ def test_intermediate_results_are_computed_once_into_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_work_scope_removes_its_own_results_and_no_others(spark):
+    earlier = materialize(spark.range(5))
+    with work_scope(spark):
+        (inside,) = run_together(spark, lambda: materialize(spark.range(5)).inputFiles())
+    assert inside and not any(Folder(spark, path).exists() for path in inside)
+    assert earlier.count() == materialize(earlier).count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

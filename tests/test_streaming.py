@@ -21,13 +21,21 @@ from tests.tables import CSV_HEADER, at, change, record, sale, write_table
 
 class Scenario(NamedTuple):
     start: Callable
-    result: Callable
+    read: Callable
+    shown: list[str]
     # What lands in each feed, and the result once it is loaded.
     waves: list[tuple[dict[str, list], list[tuple]]]
 
+    def result(self, warehouse):
+        return self.read(warehouse).selectExpr(self.shown)
 
-def entry(entry_id, load_id, status, time):
-    return {"entry_id": entry_id, "load_id": load_id, "table_name": "t", "status": status, "logged_at": at(f"2024-01-01 {time}")}
+
+def logged(*entries):
+    rows = [
+        {"entry_id": no, "load_id": load, "table_name": "t", "status": status, "logged_at": at(f"2024-01-01 {time}")}
+        for no, load, status, time in entries
+    ]
+    return {"load_log": rows}
 
 
 def delivery(order_id, day):
@@ -46,6 +54,7 @@ SCENARIOS = {
     "csv_ingest": Scenario(
         sales.start_csv_ingest,
         sales.ingested_files,
+        ["*"],
         [
             ({"sales_csv": [record(1), record(1), "", "bad"]}, [("0.csv", 2, 1, 1, Decimal(20))]),
             ({"sales_csv": [record(1), "bad"]}, [("0.csv", 2, 1, 1, Decimal(20)), ("1.csv", 1, 1, 1, Decimal(10))]),
@@ -53,7 +62,8 @@ SCENARIOS = {
     ),
     "sales_upsert": Scenario(
         sales.start_sales_upsert,
-        lambda warehouse: sales.live_lines(warehouse).selectExpr("line_id", "revision", "status", "day(first_received_at)"),
+        sales.live_lines,
+        ["line_id", "revision", "status", "day(first_received_at)"],
         [
             ({"sales_flat": [sale(1, 2, "2024-01-09"), sale(2, status="open")]}, [(1, 2, None, 9), (2, 1, "open", 2)]),
             ({"sales_flat": [sale(1, status="open"), sale(2, 2, "2024-01-09")]}, [(1, 2, None, 2), (2, 2, None, 2)]),
@@ -62,6 +72,7 @@ SCENARIOS = {
     "daily_revenue": Scenario(
         start_revenue,
         sales.live_daily_revenue,
+        ["*"],
         [
             (
                 {"sales_flat": [sale(1, city_id=1), sale(1, city_id=1), sale(2, 2)]},
@@ -75,7 +86,8 @@ SCENARIOS = {
     ),
     "tier_history": Scenario(
         customers.start_tier_history,
-        lambda warehouse: customers.tier_history(warehouse).selectExpr("change_id", "month(valid_from)", "month(valid_to)"),
+        customers.tier_history,
+        ["change_id", "month(valid_from)", "month(valid_to)"],
         [
             (
                 {
@@ -101,29 +113,37 @@ SCENARIOS = {
     ),
     "load_monitor": Scenario(
         load_monitor.start_load_monitor,
-        lambda warehouse: load_monitor.load_alerts(warehouse).select("load_id", "alert"),
+        load_monitor.load_alerts,
+        ["load_id", "alert"],
         [
             (
-                {"load_log": [entry(1, "a", "started", "10:00"), entry(2, "b", "failed", "10:30"), entry(3, "c", "succeeded", "10:30")]},
+                logged((1, "a", "started", "10:00"), (2, "b", "failed", "10:30"), (3, "c", "succeeded", "10:30")),
                 [("b", "failed")],
             ),
             (
-                {"load_log": [entry(4, "b", "succeeded", "10:31"), entry(0, "c", "started", "09:59")]},
+                logged((4, "b", "succeeded", "10:31"), (0, "c", "started", "09:59")),
                 [("a", "hanging"), ("c", "slow")],
             ),
-            ({"load_log": [entry(5, "d", "started", "09:00")]}, [("a", "hanging"), ("c", "slow"), ("d", "hanging")]),
+            (logged((5, "d", "started", "09:00")), [("a", "hanging"), ("c", "slow"), ("d", "hanging")]),
         ],
     ),
     "order_deliveries": Scenario(
         deliveries.start_order_deliveries,
-        lambda warehouse: deliveries.order_deliveries(warehouse).selectExpr("order_id", "delivery_seconds DIV 86400"),
+        deliveries.order_deliveries,
+        ["order_id", "delivery_seconds DIV 86400"],
         [
             (
-                {"sales_flat": [sale(1), sale(3)], "api_payloads": [delivery(1, "2024-01-15"), delivery(2, "2024-01-03")]},
+                {
+                    "sales_flat": [sale(1), sale(3)],
+                    "api_payloads": [delivery(1, "2024-01-15"), delivery(2, "2024-01-03")],
+                },
                 [(1, 14)],
             ),
             (
-                {"sales_flat": [sale(1, 2, ordered_at=at("2023-12-31")), sale(2)], "api_payloads": [delivery(3, "2024-01-01")]},
+                {
+                    "sales_flat": [sale(1, 2, ordered_at=at("2023-12-31")), sale(2)],
+                    "api_payloads": [delivery(3, "2024-01-01")],
+                },
                 [(2, 2), (3, 0)],
             ),
         ],
