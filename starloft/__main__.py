@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 from starloft.jobs import JOBS, LAYERS
 from starloft.plans.metadata.monitoring import load_status_summary
-from starloft.session import build_session
+from starloft.session import build_session, fit_shuffle_partitions
+from starloft.sources.files import Folder
 from starloft.sources.inputs import read_input
 from starloft.sources.warehouse import Warehouse
 from starloft.streaming.customers import start_tier_history
@@ -75,6 +76,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if "warehouse_dir" in inspect.signature(job).parameters:
         parameters["warehouse_dir"] = warehouse.root
         print(f"Warehouse: {warehouse.root}")
+    fit_shuffle_partitions(warehouse.spark, Folder(warehouse.spark, options.data).size())
     result = job(warehouse.spark, options.data, **parameters)
     if options.export:
         extract = warehouse.export(f"extracts.{options.job}", result, inputs=())

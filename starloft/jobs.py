@@ -57,6 +57,7 @@ from starloft.plans.nds.exchange_rates import load_exchange_rates
 from starloft.plans.nds.lines import upsert_csv_into_nds
 from starloft.plans.nds.sales import normalize_sales_to_nds
 from starloft.plans.nds.tracking import load_tracking_api_to_nds
+from starloft.plans.nightly import refresh_warehouse
 from starloft.plans.quality.anomalies import api_schema_drift, daily_volume_anomalies, price_outliers
 from starloft.plans.quality.deliveries import arrival_delays, resent_files
 from starloft.plans.quality.keys import duplicate_keys, orphan_references, similar_customer_pairs
@@ -83,6 +84,7 @@ from starloft.plans.star.sales_star import build_star_schema
 LAYERS = {
     "all layers": (
         run_warehouse_end_to_end,
+        refresh_warehouse,
     ),
     "staging": (
         load_csv_to_staging,

@@ -20,7 +20,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, chunk_items: int = CHUNK_
     its largest large baskets. For the pairs found in the rest, those baskets are then looked up one by one.
     """
     support = materialize(items.groupBy("item").count().where(F.col("count") >= min_baskets))
-    frequent = items.join(support, "item", "left_semi")
+    frequent = lookup_join(items, support, ["item"], ["basket"], "left_semi")
     sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
     sized, largest = materialize_with(lookup_join(frequent, sizes, ["basket"], ["basket", "item"]), F.max("size"))
 

@@ -90,7 +90,7 @@ def check_references(child: DataFrame, parents: Mapping[str, Parent]) -> DataFra
         parent.table.selectExpr(f"'{column}' AS column_name", f"{parent.key} AS missing_id")
         for column, parent in parents.items()
     ]
-    return counted.join(reduce(DataFrame.union, offered), ["column_name", "missing_id"], "left_anti")
+    return counted.join(reduce(DataFrame.union, offered).distinct(), ["column_name", "missing_id"], "left_anti")
 
 
 def require_unique(rows: DataFrame, key: str) -> None:

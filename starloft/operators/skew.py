@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloft.session import shuffle_partitions
+from starloft.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
 HOT_KEY_SETTING = "spark.starloft.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
@@ -39,9 +39,8 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as Spark works it out from the files behind it, is within the broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the table is small enough to give every executor a copy."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def lookup_join(
@@ -52,13 +51,13 @@ def lookup_join(
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """Join rows ('inner' or 'left') to a table with few rows per key, however many of the rows share a key.
+    """Join rows to a table with few rows per key, however many of the rows share a key.
 
     A small table is broadcast. Otherwise each hot key's rows are dealt to several tasks by `row_id`, and each
     of those gets a copy of that key's part of the table. Spark's own handling of skewed joins isn't enough, as
     it stands back when the table is an aggregate or the result is grouped by the key.
 
-    `where` is a further condition for a match.
+    `how` may be any kind of inner or left join. `where` is a further condition for a match.
     """
     on = list(keys)
     if fits_broadcast(table):

@@ -1,6 +1,6 @@
 """The whole way from delivered CSV files to the dashboard's extract, as one job for a scheduler to call.
 
-Each stage reads only what the stages before it stored, and checks its totals against them before it publishes.
+Each stage builds on what the stages before it stored, and counts as done only once its totals agree with theirs.
 That is what lets a stopped run continue at the stage it didn't finish.
 """
 

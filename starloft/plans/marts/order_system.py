@@ -14,7 +14,7 @@ from starloft.plans.sales import SALES_METRICS, metrics
 from starloft.plans.star.dimensions import DIM_DATE, extend_calendar
 from starloft.plans.star.sales_star import check_fact
 from starloft.session import run_together
-from starloft.sources.inputs import read_input
+from starloft.sources.inputs import read_input, source_row
 from starloft.sources.warehouse import Warehouse
 
 DIM_ACCOUNT = "dds.dim_account"
@@ -42,9 +42,8 @@ def _priced(items: DataFrame) -> DataFrame:
     """The source keeps money in doubles; they are fixed as decimals before any arithmetic."""
     price = F.zeroifnull(F.col("l_extendedprice").try_cast(MONEY))
     discount = F.zeroifnull(F.col("l_discount").try_cast("decimal(18,4)"))
-    # Line items have no key, so their place in the source tells them apart.
-    source_row = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("source_row")
-    return items.select(source_row, F.col("l_orderkey").alias("order_id"), money(price * (1 - discount)).alias("net"))
+    net = money(price * (1 - discount)).alias("net")
+    return items.select(source_row(), F.col("l_orderkey").alias("order_id"), net)
 
 
 def normalized_tables_to_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

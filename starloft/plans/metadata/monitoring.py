@@ -1,6 +1,6 @@
-"""Dashboards over a load log: statuses, durations, freshness, incidents and lineage.
+"""Dashboards over the scheduler's load log: statuses, durations, freshness, incidents and lineage.
 
-Each view is a function of a log with the scheduler's columns, so it serves the warehouse's own log as well.
+`load_status_summary` and `lineage_impact` take any log with those columns, such as the warehouse's own.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -94,11 +94,12 @@ def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"max({success}) FILTER (WHERE status = 'succeeded') AS success"),
         )
     )
-    failures = lookup_join(log.where("status = 'failed'"), tables, ["table_name"], ["entry_id"])
+    failed = log.where("status = 'failed'").select("table_name", *ENTRY_ORDER).distinct()
+    failures = lookup_join(failed, tables, ["table_name"], ["entry_id"])
     recent = failures.where(f"success IS NULL OR {_POSITION} > success.position").groupBy("table_name")
     age = whole_seconds_between("success.position.logged_at", overall(tables, F.max("last_logged_at")))
     return (
-        tables.join(recent.agg(F.count_distinct("entry_id").alias("failures")), "table_name", "left")
+        tables.join(recent.agg(F.count("*").alias("failures")), "table_name", "left")
         .withColumn("age_seconds", age)
         .selectExpr(
             "table_name",

@@ -9,7 +9,9 @@ from starloft.operators.cleaning import deduplicate
 from starloft.operators.metrics import Metrics, compute_metrics
 from starloft.operators.skew import lookup_join
 from starloft.sources.inputs import read_input
+from starloft.sources.warehouse import Warehouse
 
+SALES_EXPORT = "sales_flat"
 CHANNELS = ("web", "app", "shop", "phone", "dealer")
 
 # The order in which a customer's changes take effect, whenever they arrive.
@@ -51,13 +53,24 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines of the sales export as they stand today."""
-    return latest_revisions(read_input(spark, data_dir, "sales_flat"))
+    return latest_revisions(read_input(spark, data_dir, SALES_EXPORT))
+
+
+def source_lines(warehouse: Warehouse, data_dir: str, lines_from: str) -> DataFrame:
+    """Current lines for a job with a `lines_from` parameter: from the export, or from a table that stores them."""
+    if lines_from == SALES_EXPORT:
+        return current_lines(warehouse.spark, data_dir)
+    return with_derived_columns(warehouse.read(lines_from))
+
+
+def with_cities(lines: DataFrame, data_dir: str) -> DataFrame:
+    """Add the name, country, region and currency of each line's destination; null for unlisted cities."""
+    return lookup_join(lines, read_input(lines.sparkSession, data_dir, "cities"), ["city_id"], ["line_id"], "left")
 
 
 def located_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current lines with their destination's name, country, region and currency; null for unlisted cities."""
-    cities = read_input(spark, data_dir, "cities")
-    return lookup_join(current_lines(spark, data_dir), cities, ["city_id"], ["line_id"], "left")
+    """Current lines `with_cities`."""
+    return with_cities(current_lines(spark, data_dir), data_dir)
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:

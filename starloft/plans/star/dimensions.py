@@ -10,7 +10,7 @@ from starloft.operators.calendar import build_date_dimension, overall
 from starloft.operators.dimensions import UNKNOWN, build_dimension, dimension_history
 from starloft.operators.skew import lookup_join
 from starloft.plans.sales import current_products
-from starloft.sources.inputs import read_input
+from starloft.sources.inputs import read_input, source_row
 from starloft.sources.warehouse import Warehouse
 
 DIM_DATE = "dds.dim_date"
@@ -63,8 +63,8 @@ def inferred_customer_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder members for customers whose sales arrived before their master record, and when that came."""
     changes = read_input(spark, data_dir, "customer_changes")
     resolutions = changes.groupBy("customer_id").agg(F.min("received_at").alias("resolved_at"))
-    sales = read_input(spark, data_dir, "sales_flat").dropna(subset="customer_id")
-    matched = lookup_join(sales, resolutions, ["customer_id"], ["line_id"], "left")
+    sales = read_input(spark, data_dir, "sales_flat").select("*", source_row()).dropna(subset="customer_id")
+    matched = lookup_join(sales, resolutions, ["customer_id"], ["source_row"], "left")
     early = matched.where("resolved_at IS NULL OR received_at < resolved_at")
     return early.groupBy("customer_id").agg(
         F.expr("min(received_at) AS inferred_at"),

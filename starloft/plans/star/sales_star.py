@@ -9,7 +9,7 @@ from starloft.functions.dates import date_key
 from starloft.operators.dimensions import Lookup, build_dimension, build_fact
 from starloft.operators.quality import Parent, require_resolved, require_same_totals
 from starloft.operators.skew import lookup_join
-from starloft.plans.sales import control_totals, current_lines, current_products
+from starloft.plans.sales import SALES_EXPORT, control_totals, current_products, source_lines
 from starloft.plans.star.dimensions import (
     CUSTOMER_VERSION,
     DIM_DATE,
@@ -45,7 +45,7 @@ def check_fact(fact: DataFrame, source: DataFrame, dimensions: dict[str, DataFra
     )
 
 
-def _publish_dimensions(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
+def _publish_dimensions(warehouse: Warehouse, data_dir: str, lines_from: str) -> dict[str, DataFrame]:
     read = partial(read_input, warehouse.spark, data_dir)
 
     def publish(name: str, source: str, members: DataFrame, natural_key: Sequence[str], **options: int) -> DataFrame:
@@ -55,38 +55,42 @@ def _publish_dimensions(warehouse: Warehouse, data_dir: str) -> dict[str, DataFr
     product_columns = "product_id", "product_name", "brand", "category_id", "list_price"
     products = current_products(warehouse.spark, data_dir).select(*product_columns)
     suppliers = read("supplier_register").select("supplier_id", "supplier_name")
-    flags = read("sales_flat").select(*STATUS_FLAGS).distinct()
+    # Old revisions only add members that nothing points to, so the export needn't be deduplicated for this.
+    sales = read(SALES_EXPORT) if lines_from == SALES_EXPORT else warehouse.read(lines_from)
+    flags = sales.select(*STATUS_FLAGS).distinct()
     stored = run_together(
         warehouse.spark,
-        lambda: extend_calendar(warehouse, read("sales_flat"), ["ordered_at", "ship_date"], ["sales_flat"]),
+        lambda: extend_calendar(warehouse, sales, ["ordered_at", "ship_date"], [lines_from]),
         lambda: publish("customer", "customer_changes", customer_versions(read("customer_changes")), CUSTOMER_VERSION),
         lambda: publish("product", "product_snapshots", products, ["product_id"]),
         lambda: publish("supplier", "supplier_register", suppliers, ["supplier_id"]),
         lambda: publish("city", "cities", read("cities"), ["city_id"]),
-        lambda: publish("status", "sales_flat", flags, STATUS_FLAGS, key_digits=STATUS_KEY_DIGITS),
+        lambda: publish("status", lines_from, flags, STATUS_FLAGS, key_digits=STATUS_KEY_DIGITS),
     )
     return dict(zip(DIMENSIONS, stored, strict=True))
 
 
-def build_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def build_star_schema(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, lines_from: str = SALES_EXPORT
+) -> DataFrame:
     """Store the dimensions and the fact, by order month, and return the fact with a few attributes looked up.
 
     A line points to its customer as they were when it was ordered. Null and unmatched ids point to the
     unknown member, so inner joins to the dimensions never lose a line.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    dimensions = _publish_dimensions(warehouse, data_dir)
+    dimensions = _publish_dimensions(warehouse, data_dir, lines_from)
     lookups = [
         Lookup(dimensions["customer_key"], "customer_key", "customer_id", at="ordered_at"),
         *[Lookup(dimensions[f"{name}_key"], f"{name}_key", f"{name}_id") for name in ("product", "supplier", "city")],
     ]
-    lines = current_lines(spark, data_dir)
+    lines = source_lines(warehouse, data_dir, lines_from)
     own_keys = date_key("ordered_at").alias("date_key"), status_key()
     rows = build_fact(lines, "line_id", lookups, ["line_id", "order_id", "order_month", "quantity", "net", *own_keys])
     fact = warehouse.publish(
         FACT_SALES,
         rows,
-        ["sales_flat", *DIMENSIONS.values()],
+        [lines_from, *DIMENSIONS.values()],
         partition_by="order_month",
         check=partial(check_fact, source=lines, dimensions=dimensions),
     )

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results don't depend on any of these; they are what the jobs run best with.
 RECOMMENDED_SETTINGS = {
@@ -18,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Compressed input per shuffle task. Rows take several times as much in memory.
+_INPUT_BYTES_PER_TASK = 256 * 1024 * 1024
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without `master`, spark-submit decides where it runs."""
@@ -30,6 +33,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fit_shuffle_partitions(spark: SparkSession, input_bytes: int) -> None:
+    """Scale the number of shuffle tasks to the input, unless it is configured. Spark merges those that end up small."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        tasks = max(input_bytes // _INPUT_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner works out for the rows from the files behind them. No job runs for this."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at once, so that small ones don't leave the cluster idle.
 

@@ -1,8 +1,9 @@
 """The delivered tables: one Parquet file or folder each, named `<table>.parquet`, in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloft.sources.files import Folder
+from starloft.session import estimated_bytes
 from starloft.sources.schemas import INPUTS
 
 # An input below Spark's default split size may be one row group, which only one task can scan.
@@ -25,11 +26,16 @@ def read_input_spread(spark: SparkSession, data_dir: str, name: str) -> DataFram
     An input too small to be split is dealt out over the cores. A larger one is never shuffled for this.
     """
     rows = read_input(spark, data_dir, name)
-    size = Folder(spark, input_path(data_dir, name)).size()
+    size = estimated_bytes(rows)
     tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks) if size < _ONE_SPLIT_BYTES and tasks > 1 else rows
 
 
+def source_row() -> Column:
+    """A hash of the file and position that a row was read from, which tells even exact copies apart."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("source_row")
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A delivered table with the columns that it really has, for jobs that document it."""
     return spark.read.parquet(input_path(data_dir, name))

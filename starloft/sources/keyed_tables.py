@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloft.operators.skew import lookup_join
 from starloft.sources.scratch import materialize_with
 from starloft.sources.tables import Table, Version, partition_name
 
@@ -33,22 +34,34 @@ class KeyedTable:
 
     `bucket` is a date or integer computed from the keys. By default it is a range of the first key, which suits
     ids that are handed out in sequence: a batch of recent ones falls into few ranges.
+
+    If a key can have many rows, `row_id` names the columns that tell them apart.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        bucket: Column | None = None,
+        row_id: Sequence[str] = (),
+    ):
         self.storage = Table(spark, path, partition_by=_BUCKET)
         self.keys = list(keys)
+        self.row_id = row_id
         self._bucket = bucket
 
     def read(self, version: Version | None = None) -> DataFrame:
         return self.storage.read(version).drop(_BUCKET)
 
-    def upsert(self, batch: DataFrame, merge: Merge, load_id: str | None = None) -> Version:
+    def upsert(self, batch: DataFrame, merge: Merge, load_id: str | None = None, **notes: object) -> Version:
         """Merge the batch in and commit. Keys that it lacks stay as they are, and doing it twice changes nothing."""
         if self.storage.current() is None:
-            return self.storage.commit(_stage(self, self.layout(batch), merge(batch)), load_id)
-        update = Update(self, batch, merge)
-        return update.commit(update.merged(), load_id)
+            staged = _stage(self, self.layout(batch), merge(batch))
+        else:
+            update = Update(self, batch, merge)
+            staged = update.stage(update.merged())
+        return self.storage.commit(staged, load_id, **notes)
 
     def layout(self, batch: DataFrame) -> _Layout:
         """How rows are bucketed. The width of id ranges is fitted to the first batch, and then noted for good."""
@@ -67,7 +80,8 @@ def _stage(
     table: KeyedTable, layout: _Layout, rows: DataFrame, others: DataFrame | None = None, buckets: Collection[str] = ()
 ) -> Version:
     """Write the rows, and the `others` that are copied as they lie, in place of the named buckets."""
-    placed = rows.withColumns({_BUCKET: layout.bucket, "_file": F.pmod(F.hash(*table.keys), _FILES_PER_BUCKET)})
+    file_no = F.pmod(F.hash(*table.keys, *table.row_id), _FILES_PER_BUCKET)
+    placed = rows.withColumns({_BUCKET: layout.bucket, "_file": file_no})
     rows = placed.hint("rebalance", _BUCKET, "_file").drop("_file")
     staged = table.storage.stage(rows if others is None else rows.unionByName(others), buckets)
     return replace(staged, notes=staged.notes | layout.notes)
@@ -90,7 +104,10 @@ class Update:
         version = table.storage.current()
         if version is None:
             return None
-        return table.storage.read(version, self._buckets).join(self._batch.select(table.keys), table.keys, how)
+        rows, batch_keys = table.storage.read(version, self._buckets), self._batch.select(table.keys)
+        if table.row_id:
+            return lookup_join(rows, batch_keys.distinct(), table.keys, [*table.keys, *table.row_id], how)
+        return rows.join(batch_keys, table.keys, how)
 
     def stored(self) -> DataFrame:
         """The rows that the batch's keys had before it."""

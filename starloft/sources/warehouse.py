@@ -28,8 +28,10 @@ class Warehouse:
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(name), partition_by)
 
-    def keyed_table(self, name: str, keys: Sequence[str], bucket: Column | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), keys, bucket)
+    def keyed_table(
+        self, name: str, keys: Sequence[str], bucket: Column | None = None, row_id: Sequence[str] = ()
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), keys, bucket, row_id)
 
     def extract(self, name: str) -> Extract:
         return Extract(self.spark, self.path(name))

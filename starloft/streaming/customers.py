@@ -22,7 +22,9 @@ def apply_tier_batch(warehouse: Warehouse, changes: DataFrame) -> None:
 
     Changes that altered nothing are stored too, since a late one can make them matter.
     """
-    feed, history = (warehouse.keyed_table(name, ["customer_id"]) for name in (TIER_CHANGES, TIER_HISTORY))
+    feed, history = (
+        warehouse.keyed_table(name, ["customer_id"], row_id=["change_id"]) for name in (TIER_CHANGES, TIER_HISTORY)
+    )
     update = Update(feed, changes, newest_wins(["customer_id", "changed_at"], ["change_id"]))
     known = materialize(update.merged())
     versions = dimension_history(known, ["customer_id"], ["tier"], "changed_at", "change_id", "is_deleted")

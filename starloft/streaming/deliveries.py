@@ -31,7 +31,9 @@ def match_delivery_batch(warehouse: Warehouse, milestones: DataFrame) -> None:
 
     A milestone is a parcel's delivery, or without a parcel, the placing of the order.
     """
-    reached, deliveries = (warehouse.keyed_table(name, ["order_id"]) for name in (ORDER_MILESTONES, ORDER_DELIVERIES))
+    reached, deliveries = (
+        warehouse.keyed_table(name, ["order_id"], row_id=["parcel"]) for name in (ORDER_MILESTONES, ORDER_DELIVERIES)
+    )
     update = Update(reached, milestones, _earliest)
     known = materialize(update.merged())
     orders = known.where("parcel IS NULL").selectExpr("order_id", "reached_at AS ordered_at")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloft.jobs import JOBS
 from starloft.operators.quality import QualityError
-from starloft.plans import end_to_end
+from starloft.plans import end_to_end, nightly
 from starloft.plans.marts.sales import check_mart
 from starloft.plans.nds import backfill, customers, lines, sales, tracking
 from starloft.plans.quality.rules import FAILING_LINES, run_data_quality_layer
@@ -19,7 +19,7 @@ from starloft.plans.star import customer_links, incremental_fact, sales_star
 from starloft.sources.inputs import read_input
 from starloft.sources.tables import Table
 from tests.compare import assert_matches_sql, assert_rows, library_sql
-from tests.tables import CSV_HEADER, at, change, csv_file, record, sale, write_inputs
+from tests.tables import CSV_HEADER, at, change, csv_file, odd_tables, record, sale, write_inputs
 
 
 def stored_tables(warehouse):
@@ -210,3 +210,24 @@ def test_the_whole_run_continues_at_the_failed_stage_and_later_takes_new_files(s
     mart = end_to_end.run_warehouse_end_to_end(spark, str(tmp_path), warehouse.root)
     assert_rows(mart.select("region", "line_count"), [("North", 2), (None, 1)])
     assert_rows(warehouse.extract(end_to_end.EXTRACT).read_csv(), mart)
+
+
+def test_a_nightly_run_reads_only_new_revisions_and_ends_like_a_full_build(spark, odd_dir, tmp_path, warehouse):
+    tables = odd_tables(seed=1)
+    earlier = [row for row in tables["sales_flat"] if row["received_at"] < at("2024-06-01")]
+    later = [row for row in tables["sales_flat"] if row["received_at"] >= at("2024-06-01")]
+    not_read_again = sale(9999, received="2024-01-01")
+    for night, rows in enumerate([earlier, [*later, not_read_again]]):
+        data_dir = write_inputs(tmp_path / str(night), **tables | {"sales_flat": rows})
+        totals = nightly.refresh_warehouse(spark, data_dir, warehouse.root)
+    assert_matches_sql(totals, odd_dir, library_sql("refresh_warehouse"))
+    built = {
+        "marts.sales": "build_sales_mart",
+        "marts.products": "product_mart",
+        "marts.customers": "customer_mart",
+        "marts.suppliers": "supplier_mart",
+        "marts.gross_margin": "gross_margin_mart",
+        "quality.rule_results": "run_data_quality_layer",
+    }
+    for name, job in built.items():
+        assert_matches_sql(warehouse.read(name), odd_dir, library_sql(job))

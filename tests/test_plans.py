@@ -7,6 +7,7 @@ import pytest
 from starloft.plans.dashboards.products import top_products
 from starloft.plans.sales import current_lines
 from starloft.plans.staging.deliveries import quarantine_csv_records
+from starloft.session import fit_shuffle_partitions, shuffle_partitions
 from tests.compare import plan_of
 
 
@@ -34,3 +35,12 @@ def test_rankings_cut_to_the_top_before_the_shuffle(spark, odd_dir):
 
 def test_a_filter_on_parsed_records_doesnt_parse_them_again(verbose_spark, odd_dir):
     assert plan_of(quarantine_csv_records(verbose_spark, odd_dir)).count("regexp_extract_all") == 1
+
+
+def test_shuffles_are_sized_to_the_input_unless_configured(spark):
+    session = spark.newSession()
+    fit_shuffle_partitions(session, 2**40)
+    assert shuffle_partitions(session) == shuffle_partitions(spark)
+    session.conf.unset("spark.sql.shuffle.partitions")
+    fit_shuffle_partitions(session, 2**40)
+    assert shuffle_partitions(session) == 4096
