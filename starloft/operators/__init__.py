@@ -1 +1,4 @@
-"""Building blocks from DataFrames to DataFrames. They know nothing of the warehouse's own tables."""
+"""Building blocks from DataFrames to DataFrames. They know nothing of the warehouse's own tables.
+
+Column names must be plain identifiers. Those that begin with an underscore are the operators' own.
+"""

@@ -19,6 +19,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
+    def ensure(self) -> None:
+        """Create the folder if it is missing."""
+        self._fs.mkdirs(self._location)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self._location, name))
 
@@ -58,7 +62,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/starloft-work-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._location)
+        self.ensure()
         self._fs.deleteOnExit(self._location)
 
     def remove(self) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloft.sources.csv_files import stream_lines
+from starloft.sources.files import Folder
 from starloft.sources.schemas import INPUTS
 from starloft.sources.scratch import work_scope
 from starloft.sources.warehouse import Warehouse
@@ -24,14 +25,20 @@ class Landing:
         # By default Spark ignores a file whose modification time is a week behind the newest it has seen.
         return {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
 
+    def _feed_folder(self, spark: SparkSession, feed: str) -> str:
+        """Spark refuses to watch a missing folder, but a stream must be able to start before its first file."""
+        folder = Folder(spark, f"{self.folder}/{feed}")
+        folder.ensure()
+        return folder.path
+
     def rows(self, spark: SparkSession, feed: str) -> DataFrame:
         """A feed of Parquet files, under its declared schema."""
         reader = spark.readStream.schema(INPUTS[feed]).options(recursiveFileLookup=True, **self._options())
-        return reader.parquet(f"{self.folder}/{feed}")
+        return reader.parquet(self._feed_folder(spark, feed))
 
     def lines(self, spark: SparkSession, feed: str) -> DataFrame:
         """A feed of text files."""
-        return stream_lines(spark, f"{self.folder}/{feed}", **self._options())
+        return stream_lines(spark, self._feed_folder(spark, feed), **self._options())
 
     def start(
         self,

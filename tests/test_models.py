@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from starloft.operators.learning import cluster
 from starloft.plans.models.customers import cluster_customers, predict_customer_churn
 from starloft.plans.models.forecast import forecast_daily_orders
 from starloft.plans.models.products import predict_line_returns, suggest_product_categories
@@ -69,6 +70,12 @@ def test_five_distinct_customers_get_five_clusters_and_equal_ones_share(spark, t
     assert sorted(group.cluster_id for group in groups.collect()) == list(range(5))
 
 
+def test_very_many_points_are_clustered_by_way_of_the_grid(spark):
+    blobs = spark.range(250_000).selectExpr("id % 5 AS blob", "id % 5 * 100 + id / 50000 AS x", "id % 5 % 2 AS y")
+    groups = cluster(blobs, ["x", "y"], 5).select("blob", "cluster_id").distinct()
+    assert sorted(group.cluster_id for group in groups.collect()) == list(range(5))
+
+
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.62), ("sf0.1", 0.68)])
 def test_return_probabilities_rank_and_are_calibrated(spark, sample_dirs, scale, least_area):
     scored = predict_line_returns(spark, str(sample_dirs / scale)).dropna().toPandas()

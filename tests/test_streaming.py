@@ -199,3 +199,17 @@ def test_a_batch_replayed_after_a_crash_counts_once(tmp_path, warehouse, monkeyp
                 scenario.start(warehouse, landing).awaitTermination()
         scenario.start(warehouse, landing).awaitTermination()
         assert_rows(scenario.result(warehouse), expected)
+
+
+def test_a_running_stream_waits_for_feeds_that_begin_later(tmp_path, warehouse):
+    landing = Landing(str(tmp_path / "landing"), interval="1 second")
+    query = deliveries.start_order_deliveries(warehouse, landing)
+    try:
+        for feed, row, matches in [("api_payloads", delivery(1, "2024-01-02"), 0), ("sales_flat", sale(1), 1)]:
+            write_table(tmp_path / f"{feed}.parquet", feed, [row])
+            # A link makes the file appear whole, as it must in a folder that is being watched.
+            Path(landing.folder, feed, "first.parquet").hardlink_to(tmp_path / f"{feed}.parquet")
+            query.processAllAvailable()
+            assert deliveries.order_deliveries(warehouse).count() == matches
+    finally:
+        query.stop()
