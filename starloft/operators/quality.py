@@ -81,16 +81,14 @@ class Parent(NamedTuple):
 def check_references(child: DataFrame, parents: Mapping[str, Parent]) -> DataFrame:
     """Per `column_name`, each non-null `missing_id` that its parent lacks, with the child's `row_count` for it.
 
-    The child is scanned once for all its foreign keys, which must share a type, and is reduced to distinct
-    values before it meets the parents.
+    The child is scanned once for all its foreign keys, which must share a type. Its ids and the parents' are
+    counted together rather than joined, so a frequent id is down to one row per task before the shuffle.
     """
-    used = child.unpivot([], list(parents), "column_name", "missing_id").where(F.isnotnull("missing_id"))
-    counted = used.groupBy("column_name", "missing_id").agg(F.count("*").alias("row_count"))
-    offered = [
-        parent.table.selectExpr(f"'{column}' AS column_name", f"{parent.key} AS missing_id")
-        for column, parent in parents.items()
-    ]
-    return counted.join(reduce(DataFrame.union, offered).distinct(), ["column_name", "missing_id"], "left_anti")
+    used = child.unpivot([], list(parents), "column_name", "missing_id").dropna().withColumn("is_parent", F.lit(False))
+    offered = [table.selectExpr(f"'{column}'", key, "true") for column, (table, key) in parents.items()]
+    ids = reduce(DataFrame.union, offered, used).groupBy("column_name", "missing_id")
+    counted = ids.agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("has_parent"))
+    return counted.where("NOT has_parent").drop("has_parent")
 
 
 def require_unique(rows: DataFrame, key: str) -> None:

@@ -1,12 +1,15 @@
 """Delivered CSV files: a first analysis, staging and quarantine."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.operators.profiling import list_columns
 from starloft.operators.quality import require_none
+from starloft.operators.skew import lookup_join
 from starloft.session import run_together
-from starloft.sources.csv_files import parse_records, read_lines
+from starloft.sources.csv_files import IS_RECORD, parse_records, read_lines
 from starloft.sources.files import Folder
 from starloft.sources.inputs import input_path, read_input_spread
 from starloft.sources.schemas import SALES_RECORD
@@ -48,18 +51,30 @@ def malformed(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL").select(*columns)
 
 
+def _unaccounted_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """The files of which staging and quarantine together don't hold as many records as were read."""
+    tables = [warehouse.read(name) for name in (STAGED_RECORDS, MALFORMED_RECORDS) if warehouse.has(name)]
+    stored = [table.selectExpr("file_name", "false") for table in tables]
+    files = reduce(DataFrame.union, stored, records.selectExpr("file_name", "true AS is_read")).groupBy("file_name")
+    counts = files.agg(F.expr("count_if(is_read) AS read"), F.expr("count_if(NOT is_read) AS stored"))
+    return counts.where("read > 0 AND read != stored")
+
+
 def stage_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Add the files that are new to staging and quarantine, check that no record got lost, and return staging."""
+    """Add the files that are new to staging and quarantine, check that no record got lost, and return staging.
+
+    The lines of files that are there already are only counted, not parsed again.
+    """
+    if warehouse.has(STAGED_RECORDS):
+        pending = materialize(_unaccounted_files(warehouse, lines.where(IS_RECORD)))
+        lines = lookup_join(lines, pending, ["file_name"], ["source", "line_no"], "left_semi")
     records = parse_once(lines, warehouse.load_id)
-    staged, quarantined = run_together(
+    staged, _ = run_together(
         warehouse.spark,
         lambda: warehouse.append_new(STAGED_RECORDS, well_formed(records), ["sales_csv"], unit="file_name"),
         lambda: warehouse.append_new(MALFORMED_RECORDS, malformed(records), ["sales_csv"], unit="file_name"),
     )
-    stored = staged.select("file_name").union(quarantined.select("file_name")).withColumn("is_read", F.lit(False))
-    files = stored.union(records.selectExpr("file_name", "true")).groupBy("file_name")
-    counts = files.agg(F.expr("count_if(is_read) AS read"), F.expr("count_if(NOT is_read) AS stored"))
-    require_none(counts.where("read > 0 AND read != stored"), "Files differ from what is stored under their names")
+    require_none(_unaccounted_files(warehouse, records), "Files differ from what is stored under their names")
     return staged
 
 

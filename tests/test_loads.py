@@ -58,6 +58,23 @@ def test_staging_notices_a_file_that_changed_under_its_name(spark, tmp_path, war
         load_csv_to_staging(spark, write_inputs(tmp_path / "2", sales_csv=original[:-1]), warehouse.root)
 
 
+@pytest.mark.parametrize("lost", [STAGED_RECORDS, MALFORMED_RECORDS])
+def test_staging_completes_a_file_that_reached_only_one_table(spark, tmp_path, warehouse, monkeypatch, lost):
+    data_dir = write_inputs(tmp_path, sales_csv=csv_file("a.csv", record(1), "bad"))
+    commit = Table.commit
+
+    def failing_commit(table, *arguments):
+        if table.path == warehouse.path(lost):
+            raise OSError("storage is gone")
+        return commit(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "commit", failing_commit)
+        load_csv_to_staging(spark, data_dir, warehouse.root)
+    assert load_csv_to_staging(spark, data_dir, warehouse.root).count() == 1
+    assert warehouse.read(MALFORMED_RECORDS).count() == 1
+
+
 def test_file_loads_are_gated_logged_and_only_retried_after_a_failure(spark, odd_dir, warehouse):
     first = record_file_loads(spark, odd_dir, warehouse.root)
     assert_matches_sql(first.select(first.columns[:5]), odd_dir, library_sql("file_load_outcomes"))
