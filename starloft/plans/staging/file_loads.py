@@ -1,11 +1,10 @@
 """Loading each delivered file as a load of its own, behind a quality gate."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.operators.cleaning import deduplicate
+from starloft.operators.skew import lookup_join
 from starloft.plans.staging.deliveries import (
     MALFORMED_RECORDS,
     STAGED_RECORDS,
@@ -18,14 +17,13 @@ from starloft.session import run_together
 from starloft.sources.scratch import materialize
 from starloft.sources.warehouse import Warehouse
 
-MAX_MALFORMED_SHARE = Fraction(1, 5)
+
+def _except_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return lookup_join(lines, files.select("file_name"), ["file_name"], ["source", "line_no"], "left_anti")
 
 
 def record_file_loads(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    max_malformed_share: Fraction = MAX_MALFORMED_SHARE,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_malformed_percent: int = 20
 ) -> DataFrame:
     """Stage every file that isn't loaded yet, unless too many of its records are malformed; return `file_loads`.
 
@@ -34,7 +32,7 @@ def record_file_loads(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     loaded = file_loads(warehouse).where("status = 'succeeded'")
-    lines = delivered_lines(spark, data_dir).join(loaded, "file_name", "left_anti")
+    lines = _except_files(delivered_lines(spark, data_dir), loaded)
     load_id = F.concat(F.lit(f"{warehouse.load_id}/"), "file_name")
     loads = materialize(lines.select("file_name").distinct())
     loads = loads.withColumns({"load_id": load_id, "table_name": F.lit(STAGED_RECORDS)})
@@ -43,9 +41,9 @@ def record_file_loads(
 
     records = parse_once(lines, warehouse.load_id).withColumn("load_id", load_id)
     counts = records.groupBy("file_name").agg(F.count("*").alias("records"), F.count("reason").alias("malformed"))
-    passed = F.col("malformed") * max_malformed_share.denominator <= F.col("records") * max_malformed_share.numerator
+    passed = F.col("malformed") * 100 <= F.col("records") * max_malformed_percent
     verdicts = materialize(loads.join(counts, "file_name", "left").fillna(0).withColumn("passed", passed))
-    accepted = well_formed(records.join(verdicts.where("NOT passed"), "file_name", "left_anti"))
+    accepted = well_formed(_except_files(records, verdicts.where("NOT passed")))
     run_together(
         spark,
         lambda: warehouse.append_new(STAGED_RECORDS, accepted, ["sales_csv"], unit="file_name"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloft.functions.dates import parse_timestamp
-from starloft.functions.text import if_matches
 from starloft.functions.evaluation import with_columns_once
+from starloft.functions.text import if_matches
 
 # Every line but the header and blank ones.
 IS_RECORD = "line_no > 1 AND trim(raw_line) != ''"
@@ -19,6 +19,7 @@ IS_RECORD = "line_no > 1 AND trim(raw_line) != ''"
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true"}
+_SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def _unescaped(path_part: Column) -> Column:
@@ -31,6 +32,9 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files below a folder, as `number_lines` gives them."""
+    # Both passes must split the files alike. By default that follows the number of executors, which can change.
+    if spark.conf.get(_SPLIT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
     return number_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder)))
 
 
