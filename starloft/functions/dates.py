@@ -15,6 +15,17 @@ _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _ZONE = "(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
 
+def timestamp(text: str | None) -> Column:
+    """The constant time that the text spells, such as '2024-12-01'."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def within_months(moment: ColumnOrName, first_day: str, months: int) -> Column:
+    """Whether the moment lies in so many months from a day. Being a plain range, the test reaches the scan."""
+    end = F.add_months(F.lit(first_day), months).cast("timestamp_ntz")
+    return (as_column(moment) >= timestamp(first_day)) & (as_column(moment) < end)
+
+
 def period_start(moment: ColumnOrName, period: str) -> Column:
     """The first day of the 'week' (from Monday), 'month', 'quarter' or 'year' that holds the moment."""
     return F.trunc(F.to_date(moment), period)

@@ -1,7 +1,7 @@
 """Hierarchies and networks of any depth.
 
-Every algorithm here needs a number of passes that is logarithmic in the depth, and stores each pass in the
-shared folder, so plans stay short and a lost executor costs at most one pass.
+Every algorithm here needs a number of passes that grows with the logarithm of the depth, and stores each pass in
+the shared folder, so plans stay short and a lost executor costs at most one pass.
 """
 
 from pyspark.sql import DataFrame

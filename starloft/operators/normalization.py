@@ -1,6 +1,7 @@
 """Functional dependencies, and splitting a flat table along them."""
 
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -36,19 +37,33 @@ def dependent_values(rows: DataFrame, dependencies: Sequence[tuple[str, str]], c
     A null dependent is a value of its own with `count_null`; otherwise its rows are ignored, like null keys.
     All pairs are measured in one scan, and the determinants must share a type.
     """
-    slots = ValueSlots(rows.select(*dict.fromkeys(dependent for _, dependent in dependencies)).schema)
-    pairs = ", ".join(f"struct({key} AS key_value, {slots.holding(value)})" for key, value in dependencies)
-    variants = (
-        rows.selectExpr(f"posexplode(array({pairs})) AS (pair_no, pair)")
-        .select("pair_no", "pair.*")
-        .where(F.isnotnull("key_value") & (F.lit(count_null) | slots.is_filled()))
-        .groupBy("pair_no", "key_value", *slots.names)
-        .agg(F.count("*").alias("rows"))
-    )
-    keys = variants.groupBy("pair_no", "key_value").agg(
-        F.count("*").alias("variant_count"),
-        F.sum("rows").alias("row_count"),
-        F.max("rows").alias("majority_rows"),
+    keys = _value_counts(rows, dependencies, count_null).groupBy("pair_no", "key_value")
+    spreads = keys.agg(
+        F.count("*").alias("variant_count"), F.sum("count").alias("row_count"), F.max("count").alias("majority_rows")
     )
     names = ", ".join(f"struct('{key}' AS determinant, '{value}' AS dependent)" for key, value in dependencies)
-    return keys.withColumn("pair", F.expr(f"array({names})[pair_no]")).select("pair.*", *keys.columns[1:])
+    return spreads.withColumn("pair", F.expr(f"array({names})[pair_no]")).select("pair.*", *spreads.columns[1:])
+
+
+def _value_counts(rows: DataFrame, pairs: Sequence[tuple[str, str]], count_null: bool) -> DataFrame:
+    """One `count` per pair of columns, given by its position, `key_value` and dependent value.
+
+    A pair and its reverse have the same counts, so only one of them is counted and then read both ways.
+    """
+    numbers = {pair: number for number, pair in enumerate(pairs)}
+    reverses = [numbers.get((value, key), -1) for key, value in pairs]
+    slots = ValueSlots(rows.select(*dict.fromkeys(chain(*pairs))).schema)
+    cells = ", ".join(
+        f"struct({number} AS pair_no, {key} AS key_value, {slots.holding(value)})"
+        for (key, value), number in numbers.items()
+        if number > reverses[number]
+    )
+    counts = (
+        rows.selectExpr(f"inline(array({cells}))")
+        .where(F.lit(count_null) | (F.isnotnull("key_value") & slots.is_filled()))
+        .groupBy("pair_no", "key_value", *slots.names)
+        .count()
+    )
+    reverse = F.lit(reverses)[F.col("pair_no")], slots.slot_of(pairs[0][0])
+    both_ways = F.stack(F.lit(2), "pair_no", "key_value", *reverse).alias("pair_no", "key_value")
+    return counts.select(both_ways, "count").where("pair_no >= 0 AND key_value IS NOT NULL")

@@ -21,6 +21,9 @@ class ValueSlots:
         self._kinds = {f"slot_{number}": kind for number, kind in enumerate(kinds)}
         self.names = list(self._kinds)
 
+    def slot_of(self, column: str) -> str:
+        return next(slot for slot, kind in self._kinds.items() if kind == self._schema[column].dataType)
+
     def holding(self, column: str) -> str:
         """SQL for all slots, with the column in the slot of its type."""
         own = self._schema[column].dataType

@@ -6,6 +6,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloft.functions.dates import within_months
 from starloft.functions.money import MONEY, net_amount
 from starloft.operators.merging import newest_wins
 from starloft.plans.nds.sales import LINE_COLUMNS
@@ -36,8 +37,7 @@ def backfill_lines(
     before that, with the batch's number and the number of batches.
     """
     table = warehouse.keyed_table(BACKFILLED_LINES, ["line_id"])
-    revisions = revisions.withColumn("batch_start", F.expr(_HALF_YEAR))
-    batches = sorted(revisions.groupBy("batch_start").count().collect())
+    batches = sorted(revisions.groupBy(F.expr(_HALF_YEAR)).count().collect())
     done = warehouse.log.succeeded_loads(BACKFILLED_LINES)
     for number, (batch_start, rows_read) in enumerate(batches, 1):
         load_id = _LOAD_PREFIX + batch_start
@@ -45,7 +45,7 @@ def backfill_lines(
             continue
         with warehouse.log.record(load_id, BACKFILLED_LINES, ["sales_flat"]) as outcome:
             if table.storage.note("last_batch") != load_id:
-                staged, figures = _stage_batch(table, revisions.where(F.col("batch_start") == batch_start))
+                staged, figures = _stage_batch(table, revisions.where(within_months("received_at", batch_start, 6)))
                 if after_write:
                     after_write(number, len(batches))
                 table.storage.commit(staged, load_id, last_batch=load_id, **figures)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloft.functions.dates import period_start, within_months
 from starloft.operators.merging import newest_wins
 from starloft.plans.sales import CHANGE_ORDER
 from starloft.sources.inputs import read_input
@@ -31,8 +32,8 @@ def load_customers_to_nds(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Apply the whole feed, one load per year of arrival, and return the present customers."""
     warehouse = Warehouse(spark, warehouse_dir)
     changes = read_input(spark, data_dir, "customer_changes")
-    load_year = F.year("received_at")
-    years = sorted(changes.agg(F.collect_set(load_year)).first()[0])
-    for load in [changes.where(load_year == year) for year in years] or [changes]:
+    years = sorted(changes.agg(F.collect_set(period_start("received_at", "year").cast("string"))).first()[0])
+    # An empty feed is still one load, which creates the table.
+    for load in [changes.where(within_months("received_at", year, 12)) for year in years] or [changes]:
         apply_customer_changes(warehouse, load)
     return present_customers(warehouse)

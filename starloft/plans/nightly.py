@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloft.functions.dates import timestamp
 from starloft.operators.merging import newest_wins
 from starloft.plans.marts import sales as marts
 from starloft.plans.quality.rules import run_data_quality_layer
@@ -36,7 +37,7 @@ def take_in_new_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
     table = warehouse.keyed_table(CURRENT_LINES, ["line_id"])
     read_through = table.storage.note("read_through")
     if read_through:
-        revisions = revisions.where(F.col("received_at") >= F.lit(read_through).cast("timestamp_ntz"))
+        revisions = revisions.where(F.col("received_at") >= timestamp(read_through))
     with warehouse.log.record(warehouse.load_id, CURRENT_LINES, [SALES_EXPORT]) as outcome:
         # A time in the future is a mistake, and mustn't make later runs skip everything before it.
         plausible = revisions.where("received_at <= convert_timezone('UTC', localtimestamp())")

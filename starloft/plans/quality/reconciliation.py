@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloft.functions.dates import timestamp
 from starloft.functions.money import MONEY
 from starloft.operators.metrics import compute_metrics
 from starloft.operators.quality import reconcile
@@ -28,7 +29,7 @@ def reconcile_fact(source_lines: DataFrame, fact: DataFrame) -> DataFrame:
 def reconcile_layers(spark: SparkSession, data_dir: str, loaded_before: str = "2024-12-01") -> DataFrame:
     """`reconcile_fact` for a fact that lags: one that holds only what was received before the given time."""
     revisions = read_input(spark, data_dir, "sales_flat")
-    loaded = revisions.where(F.col("received_at") < F.lit(loaded_before).cast("timestamp_ntz"))
+    loaded = revisions.where(F.col("received_at") < timestamp(loaded_before))
     return reconcile_fact(latest_revisions(revisions), latest_revisions(loaded))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloft.functions.dates import timestamp
 from starloft.plans.sales import latest_revisions
 from starloft.sources.inputs import read_input
 from starloft.sources.scratch import materialize, materialize_with
@@ -48,7 +49,7 @@ def refresh_fact_incrementally(
     warehouse = Warehouse(spark, warehouse_dir)
     remaining = read_input(spark, data_dir, "sales_flat")
     for load_no, next_start in enumerate(load_starts, 1):
-        in_load = F.col("received_at") < F.lit(next_start).cast("timestamp_ntz")
+        in_load = F.col("received_at") < timestamp(next_start)
         apply_to_fact(warehouse, remaining.where(in_load), load_no)
         remaining = remaining.where(~in_load)
     return apply_to_fact(warehouse, remaining, len(load_starts) + 1)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloft.functions.dates import timestamp
 from starloft.operators.merging import newest_wins
 from starloft.plans.metadata.monitoring import ENTRY_ORDER, LOAD
 from starloft.session import run_together
@@ -35,7 +36,7 @@ def monitor_batch(warehouse: Warehouse, entries: DataFrame) -> None:
     states = warehouse.keyed_table(LOAD_STATES, LOAD, F.pmod(F.hash("load_id"), _RUN_BUCKETS))
     watchlist = warehouse.table(LOAD_WATCHLIST)
     previous = watchlist.current()
-    clock_before = F.lit(watchlist.note("clock")).cast("timestamp_ntz")
+    clock_before = timestamp(watchlist.note("clock"))
 
     started_at = F.expr("if(status = 'started', logged_at, NULL)")
     update = Update(states, entries.withColumn("started_at", started_at), _merge)
@@ -43,7 +44,7 @@ def monitor_batch(warehouse: Warehouse, entries: DataFrame) -> None:
     watched = changed
     if previous:
         watched = watched.unionByName(watchlist.read(previous).drop("alert").join(changed, list(LOAD), "left_anti"))
-    judged = watched.withColumn("clock", F.lit(clock).cast("timestamp_ntz")).withColumn("alert", F.expr(_ALERT))
+    judged = watched.withColumn("clock", timestamp(clock)).withColumn("alert", F.expr(_ALERT))
     still_watched = judged.drop("clock").where("alert IS NOT NULL OR status = 'started'")
     run_together(
         warehouse.spark,

@@ -9,6 +9,7 @@ from starloft.operators.calendar import build_date_dimension
 from starloft.operators.dimensions import Lookup, build_dimension, build_fact, dimension_history
 from starloft.operators.merging import detect_changes
 from starloft.operators.metrics import metric_crosstab, metric_ranking, metric_rollup, metric_trend, rank_all
+from starloft.operators.normalization import dependent_values
 from starloft.operators.profiling import histogram, profile_columns
 from starloft.operators.quality import check_rules, check_unique, quarantine, reconcile
 from starloft.operators.statistics import correlations, describe_numeric
@@ -114,3 +115,9 @@ def test_quartiles_interpolate_and_correlations_need_variation(spark):
     assert_rows(describe_numeric(rows, ["a"]), [("a", 4, 2.0, 2**0.5, 1.0, 1.0, 1.5, 2.5, 4.0)])
     ranks = correlations(rows, rows.columns).select("measure_a", "measure_b", "spearman")
     assert_rows(ranks, [("a", "b", 1.0), ("a", "c", None), ("b", "c", None)])
+
+
+def test_a_dependency_and_its_reverse_are_measured_apart(spark):
+    rows = literal_rows(spark, [(1, 5), (1, 5), (1, None), (2, 5), (None, 6)], "a int, b int")
+    spreads = dependent_values(rows, [("a", "b"), ("b", "a")], count_null=True).drop("dependent")
+    assert_rows(spreads, [("a", 1, 2, 3, 2), ("a", 2, 1, 1, 1), ("b", 5, 2, 3, 2), ("b", 6, 1, 1, 1)])
