@@ -24,11 +24,13 @@ _ALIGNMENTS = [(0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1)]
 
 
 def _signatures(texts: DataFrame, block: Sequence[str], alignments: Sequence[tuple[int, int]]) -> DataFrame:
-    choices = ", ".join(
-        f"({first} AS first, {second} AS second, {growth} AS growth, {shift} AS shift)"
+    # Between neighbouring segments there is nothing to shift.
+    ways = dict.fromkeys(
+        (first, second, growth, shift if second > first + 1 else 0)
         for first, second in combinations(range(_SEGMENTS), 2)
         for growth, shift in alignments
     )
+    choices = ", ".join("({} AS first, {} AS second, {} AS growth, {} AS shift)".format(*way) for way in ways)
 
     def border(segment: str) -> str:
         return f"int(size * ({segment}) DIV {_SEGMENTS})"
@@ -55,7 +57,7 @@ def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str]) ->
     texts = texts.repartition(shuffle_partitions(texts.sparkSession), *block, "text")
     own = _signatures(texts, block, [(0, 0)]).withColumnRenamed("text", "text_a")
     sought = _signatures(texts, block, _ALIGNMENTS).withColumnRenamed("text", "text_b")
-    candidates = own.hint("merge").join(sought, [*block, "signature"])
+    candidates = own.hint("merge").join(sought, ["signature", *block])
     matches = (
         candidates.where("length(text_a) < length(text_b) OR text_a <= text_b")
         .selectExpr(*block, "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance")
