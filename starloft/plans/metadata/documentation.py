@@ -15,7 +15,7 @@ from starloft.session import run_together
 from starloft.sources.inputs import read_as_stored, read_input
 from starloft.sources.literals import literal_rows
 from starloft.sources.schemas import INPUTS
-from starloft.sources.scratch import materialize
+from starloft.sources.scratch import materialize, materialize_with
 from starloft.sources.warehouse import Warehouse
 
 DATA_DICTIONARY = "metadata.data_dictionary"
@@ -141,6 +141,23 @@ def document_warehouse_schema(spark: SparkSession, data_dir: str, warehouse_dir:
     return warehouse.publish(WAREHOUSE_SCHEMA, described, list(tables))
 
 
+def _rows_moved(warehouse: Warehouse, data_dir: str, loaded: list[str]) -> DataFrame:
+    def rows_of(name: str) -> DataFrame:
+        if name == "sales_csv":
+            return delivered_lines(warehouse.spark, data_dir)
+        return read_input(warehouse.spark, data_dir, name) if name in INPUTS else warehouse.read(name)
+
+    log = warehouse.log.read().where(F.col("table_name").isin(loaded))
+    reads = log.select("table_name", F.explode("inputs").alias("name")).distinct()
+    reads, inputs = materialize_with(reads, F.collect_set("name"))
+    named_rows = [rows_of(name).select(F.lit(name).alias("name")) for name in {*loaded, *inputs}]
+    sizes = materialize(reduce(DataFrame.union, named_rows).groupBy("name").count())
+    sized_reads = reads.join(sizes, "name", "left").groupBy("table_name")
+    read = sized_reads.agg(F.expr("sort_array(collect_list(name)) AS input_tables"), F.sum("count").alias("input_rows"))
+    written = log.groupBy("table_name").agg(F.sum("row_count").alias("rows_written"))
+    return read.join(written, "table_name").join(sizes.toDF("table_name", "rows_stored"), "table_name", "left")
+
+
 def document_etl_mappings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each warehouse column's sources, transformation and place in the load order, running missing loads.
 
@@ -159,19 +176,6 @@ def document_etl_mappings(spark: SparkSession, data_dir: str, warehouse_dir: str
         "load_order int, job string, table_name string, column_name string, data_type string, "
         "source_columns array<string>, transformation string",
     )
-    origins = [origin for model in MODEL.values() for origin in model.columns.values()]
-    feeds = INPUTS.keys() & {source.rpartition(".")[0] for origin in origins for source in origin.sources}
-    sized = tables | {name: read_input(spark, data_dir, name) for name in feeds - {"sales_csv"}}
-    sized["sales_csv"] = delivered_lines(spark, data_dir)
-    names = [table.selectExpr(f"'{name}' AS name") for name, table in sized.items()]
-    sizes = materialize(reduce(DataFrame.union, names).groupBy("name").count())
-
-    log = warehouse.log.read()
-    reads = log.select("table_name", F.explode("inputs").alias("name")).distinct().join(sizes, "name", "left")
-    read = reads.groupBy("table_name").agg(
-        F.sort_array(F.collect_list("name")).alias("input_tables"), F.sum("count").alias("input_rows")
-    )
-    written = log.groupBy("table_name").agg(F.sum("row_count").alias("rows_written"))
-    moved = read.join(written, "table_name").join(sizes.toDF("table_name", "rows_stored"), "table_name", "left")
+    moved = _rows_moved(warehouse, data_dir, list(tables))
     described = mappings.join(moved, "table_name", "left").fillna(0).select(*mappings.columns, *moved.columns[1:])
     return warehouse.publish(ETL_MAPPINGS, described, list(tables))
