@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloft.functions import ColumnOrName, as_column
 from starloft.operators.skew import tasks_per_key
+from starloft.session import shuffle_partitions
 from starloft.sources.scratch import materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -143,15 +144,18 @@ def ordered_groups(
 
     No two rows of a group may tie in `order`. `row_id` is for `tasks_per_key` and defaults to keys and order.
     """
-    if keys:
-        tasks = tasks_per_key(rows, keys, row_id or [*keys, *order])
-        if tasks is None:
-            return OrderedGroups(rows, keys, order, False)
-        is_hot = tasks > 1
-    else:
-        rows, keys, is_hot = rows.withColumn("_all", F.lit(0)), ["_all"], F.lit(True)
-    ranges = rows.where(is_hot).repartitionByRange(*keys, *order)
-    sliced = ranges.withColumn("_slice", F.spark_partition_id())
-    # Range borders are sampled anew in every run of a plan, so the slices have to be stored to stay put.
-    stored = materialize(sliced.unionByName(rows.where(~is_hot), allowMissingColumns=True))
-    return OrderedGroups(stored, keys, order, True)
+    if not keys:
+        ranges = rows.withColumn("_all", F.lit(0)).repartitionByRange(*order)
+        return OrderedGroups(materialize(_as_slices(ranges)), ["_all"], order, True)
+    tasks = tasks_per_key(rows, keys, row_id or [*keys, *order])
+    if tasks is None:
+        return OrderedGroups(rows, keys, order, False)
+    # With a stated number of ranges, Spark doesn't merge a hot group of narrow rows back into a few.
+    ranges = rows.where(tasks > 1).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    all_rows = _as_slices(ranges).unionByName(rows.where(tasks == 1), allowMissingColumns=True)
+    return OrderedGroups(materialize(all_rows), keys, order, True)
+
+
+def _as_slices(ranges: DataFrame) -> DataFrame:
+    """Number the ranges. Their borders are sampled anew in every run of a plan, so the result has to be stored."""
+    return ranges.withColumn("_slice", F.spark_partition_id())

@@ -82,6 +82,12 @@ def test_no_task_scans_a_whole_hot_group(cluster):
     assert largest_task(ordered_groups(skewed_rows(cluster), ["key"], ["id"]).scan(number=row_number()).rows) < 1000
 
 
+def test_slices_stay_apart_when_spark_merges_small_tasks(cluster):
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    one_group = cluster.range(4000).selectExpr("0 AS key", "id")
+    assert len(ordered_groups(one_group, ["key"], ["id"]).rows.inputFiles()) >= 16
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_join_equals_a_plain_one_and_spreads_hot_keys(cluster, how):
     rows = skewed_rows(cluster)
