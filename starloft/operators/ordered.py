@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloft.functions import ColumnOrName, as_column
-from starloft.operators.skew import tasks_per_key
+from starloft.operators.skew import find_hot_keys
 from starloft.session import shuffle_partitions
 from starloft.sources.scratch import materialize
 
@@ -121,8 +121,8 @@ class OrderedGroups:
         window = Window.partitionBy(*self._keys, *["_slice"] * self._sliced).orderBy(*self._order)
         rows = self._rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
         if self._sliced:
-            # The summaries number at most the shuffle partitions plus the hot keys, whatever the data's size.
-            carried = F.broadcast(self._carried_into_slices(scans))
+            # Once the summaries are stored, Spark knows whether they are small enough to broadcast.
+            carried = materialize(self._carried_into_slices(scans))
             rows = rows.withColumn("_place", F.struct(*self._keys, "_slice")).join(carried, "_place", "left")
             whole = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
             rows = rows.withColumns(whole).drop("_place", "_carried")
@@ -142,18 +142,19 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Group the rows by `keys`, or all together without keys, and sort them ascending by `order`, nulls first.
 
-    No two rows of a group may tie in `order`. `row_id` is for `tasks_per_key` and defaults to keys and order.
+    No two rows of a group may tie in `order`. `row_id` is for `find_hot_keys` and defaults to keys and order.
     """
     if not keys:
         ranges = rows.withColumn("_all", F.lit(0)).repartitionByRange(*order)
         return OrderedGroups(materialize(_as_slices(ranges)), ["_all"], order, True)
-    tasks = tasks_per_key(rows, keys, row_id or [*keys, *order])
-    if tasks is None:
+    [hot] = find_hot_keys(rows, [keys], row_id or [*keys, *order])
+    if hot.slots is None:
         return OrderedGroups(rows, keys, order, False)
+    rows = hot.with_tasks(rows)
     # With a stated number of ranges, Spark doesn't merge a hot group of narrow rows back into a few.
-    ranges = rows.where(tasks > 1).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    all_rows = _as_slices(ranges).unionByName(rows.where(tasks == 1), allowMissingColumns=True)
-    return OrderedGroups(materialize(all_rows), keys, order, True)
+    ranges = rows.where("_tasks > 1").repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    all_rows = _as_slices(ranges).unionByName(rows.where("_tasks = 1"), allowMissingColumns=True)
+    return OrderedGroups(materialize(all_rows.drop("_tasks")), keys, order, True)
 
 
 def _as_slices(ranges: DataFrame) -> DataFrame:

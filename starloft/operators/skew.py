@@ -2,40 +2,63 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from math import isqrt
 from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.session import broadcast_limit, estimated_bytes, shuffle_partitions
+from starloft.sources.scratch import materialize_with
 
 HOT_KEY_SETTING = "spark.starloft.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 250
-# Whatever comes after this many heavier keys has under a thousandth of the rows and takes the ordinary way.
-_MOST_HOT_KEYS = 1000
+# Hot keys are listed by a hash with this many values, which bounds their table however many there are.
+# An ordinary key that shares a hot key's slot is split with it, which does no harm.
+_SLOTS = 1 << 20
 
 
-def tasks_per_key(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> Column | None:
-    """An expression for the number of tasks that a key's rows need; None if one will do for every key.
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key a task should take: the setting `spark.starloft.hotKeyRows`."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
-    A task is meant to take `spark.starloft.hotKeyRows` rows of one key. Sizes are estimated from the rows picked
-    by a hash of `row_id`, a filter that Spark usually pushes down to the scan. The estimate only steers how
-    work is divided, never a result.
+
+class HotKeys(NamedTuple):
+    """The keys whose rows need several tasks. `slots` is None if there are none."""
+
+    slot: Column
+    slots: DataFrame | None
+
+    def with_tasks(self, rows: DataFrame) -> DataFrame:
+        """Add `_tasks`, the number of tasks that the row's key needs."""
+        found = rows.withColumn("_slot", self.slot).join(F.broadcast(self.slots), "_slot", "left")
+        return found.drop("_slot").fillna({"_tasks": 1})
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]], row_id: Sequence[str]) -> list[HotKeys]:
+    """Measure several keys, each of one or more columns, in one pass over the rows.
+
+    Sizes are estimated from the rows picked by a hash of `row_id`. The estimate only steers how work is divided,
+    never a result.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = rows_per_task(spark)
     stride = max(1, limit // _SAMPLED_ROWS_OF_A_HOT_KEY)
     # The casts make a key hash alike in another table that has it in a wider or narrower type.
-    fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    sizes = rows.where(F.xxhash64(*row_id) % stride == 0).groupBy(fingerprint).count()
-    hot = sizes.where(F.col("count") * stride > limit).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()
-    if not hot:
-        return None
-    tasks = ", ".join(f"{key}L, {count * stride // limit + 1}" for key, count in hot)
-    needed = F.least(F.expr(f"map({tasks})")[fingerprint], F.lit(shuffle_partitions(spark)))
-    return F.when(fingerprint.isin([key for key, _ in hot]), needed).otherwise(1)
+    hashes = [F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key]) for key in keys]
+    sampled = rows.where(F.xxhash64(*row_id) % stride == 0).select(F.posexplode(F.array(*hashes)).alias("key", "hash"))
+    hot = sampled.groupBy("key", "hash").count().where(F.col("count") * stride > limit)
+    tasks = F.expr(f"int(least(max(count) * {stride} DIV {limit} + 1, {shuffle_partitions(spark)})) AS _tasks")
+    found = hot.groupBy("key", F.pmod("hash", F.lit(_SLOTS)).alias("_slot")).agg(tasks).toArrow()
+    tables = [found.filter(pc.field("key") == number).drop_columns("key") for number in range(len(keys))]
+    return [
+        HotKeys(F.pmod(key_hash, F.lit(_SLOTS)), spark.createDataFrame(table) if len(table) else None)
+        for key_hash, table in zip(hashes, tables, strict=True)
+    ]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -50,6 +73,7 @@ def lookup_join(
     row_id: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows to a table with few rows per key, however many of the rows share a key.
 
@@ -57,17 +81,44 @@ def lookup_join(
     of those gets a copy of that key's part of the table. Spark's own handling of skewed joins isn't enough, as
     it stands back when the table is an aggregate or the result is grouped by the key.
 
-    `how` may be any kind of inner or left join. `where` is a further condition for a match.
+    `how` may be any kind of inner or left join. `where` is a further condition for a match. `hot` saves the pass
+    that measures the rows; it may have been found for just some of the key's columns.
     """
     on = list(keys)
     if fits_broadcast(table):
         table = F.broadcast(table)
-    elif (tasks := tasks_per_key(rows, keys, row_id)) is not None:
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*row_id), tasks))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    elif (hot := hot or find_hot_keys(rows, [keys], row_id)[0]).slots is not None:
+        rows = hot.with_tasks(rows).withColumn("_salt", F.pmod(F.hash(*row_id), "_tasks")).drop("_tasks")
+        table = hot.with_tasks(table).withColumn("_salt", F.expr("explode(sequence(0, _tasks - 1))")).drop("_tasks")
         on.append("_salt")
     if where is None:
         return rows.join(table, on, how).drop("_salt")
     theirs = {key: f"_their_{key}" for key in on}
     matches = reduce(and_, [F.col(key) == F.col(theirs[key]) for key in on], where)
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop("_salt", *theirs.values())
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: Sequence[str], right_id: Sequence[str]
+) -> DataFrame:
+    """An inner join in which both sides may have many rows of a key.
+
+    Such a key multiplies rows while its input is still too small for Spark to call it skewed. So its pairs are cut
+    into tiles of about `rows_per_task`, each with a join key of its own. Both sides are read more than once.
+    """
+    limit = rows_per_task(left.sparkSession)
+    sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false AS _left"))
+    sizes = sides.groupBy(*keys).agg(F.expr("count_if(_left) AS _rows"), F.expr("count_if(NOT _left) AS _columns"))
+    bands = [f"int(ceil({name} / {isqrt(limit)})) AS {name}" for name in ("_rows", "_columns")]
+    crowded = sizes.where(f"double(_rows) * _columns > {limit}").selectExpr(*keys, *bands)
+    crowded, crowded_keys = materialize_with(crowded, F.count("*"))
+    if not crowded_keys:
+        return left.join(right, list(keys))
+
+    def in_tiles(rows: DataFrame, row_id: Sequence[str], own: str, other: str) -> DataFrame:
+        sized = lookup_join(rows, crowded, keys, row_id, "left").fillna({own: 1, other: 1})
+        in_band = sized.withColumn(own, F.pmod(F.hash(*row_id), own))
+        return in_band.withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+
+    left, right = in_tiles(left, left_id, "_rows", "_columns"), in_tiles(right, right_id, "_columns", "_rows")
+    return left.hint("merge").join(right, [*keys, "_rows", "_columns"]).drop("_rows", "_columns")

@@ -18,7 +18,7 @@ from starloft.operators.ordered import (
     running_sum,
     sum_before,
 )
-from starloft.operators.skew import fits_broadcast, lookup_join, tasks_per_key
+from starloft.operators.skew import find_hot_keys, fits_broadcast, lookup_join, tiled_join
 from starloft.sources.literals import literal_rows
 from tests.compare import assert_rows
 
@@ -46,9 +46,24 @@ def largest_task(rows):
 
 def test_only_keys_above_the_limit_are_hot(spark, cluster):
     rows = skewed_rows(cluster)
-    needs = rows.select("key", tasks_per_key(rows, ["key"], ["id"]).alias("tasks")).distinct()
-    assert_rows(needs.where("tasks > 1"), [(0, 16), (None, 11)])
-    assert tasks_per_key(skewed_rows(spark), ["key"], ["id"]) is None
+    by_key, by_id = find_hot_keys(rows, [["key"], ["id", "rank"]], ["id"])
+    assert_rows(by_key.with_tasks(rows.select("key")).where("_tasks > 1").distinct(), [(0, 16), (None, 11)])
+    assert by_id.slots is None
+    assert find_hot_keys(skewed_rows(spark), [["key"]], ["id"])[0].slots is None
+
+
+def test_every_hot_key_is_split_however_many_there_are(cluster):
+    rows = cluster.range(3000 * 150).selectExpr("id", "id % 3000 AS key")
+    [hot] = find_hot_keys(rows, [["key"]], ["id"])
+    assert hot.with_tasks(rows).where("_tasks = 1").isEmpty()
+
+
+def test_a_tiled_join_equals_a_plain_one_and_spreads_a_crowded_key(cluster):
+    left = skewed_rows(cluster).where("id < 300").selectExpr("key", "id AS a")
+    right = skewed_rows(cluster).where("id < 200").selectExpr("key", "id AS b")
+    joined = tiled_join(left, right, ["key"], ["a"], ["b"])
+    assert_rows(joined, left.join(right, "key"))
+    assert largest_task(joined) < 150 * 100 / 4
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
