@@ -1,5 +1,7 @@
 """Cleaning of hand-typed text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def squeeze_spaces(text: ColumnOrName) -> Column:
     return blank_to_null(F.regexp_replace(text, r"[ \t\r\n\xA0]+", " "))
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """The text with A to Z in lower case, and all other letters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def if_matches(text: ColumnOrName, pattern: str) -> Column:
     """The text if all of it matches the regular expression, otherwise null."""
     text = as_column(text)
