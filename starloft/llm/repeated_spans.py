@@ -18,8 +18,8 @@ from starloft.llm.words import RunningHash, Words, lists_of, owners_of, split_wo
 from starloft.operators.skew import lookup_join
 from starloft.sources.scratch import materialize
 
-# A longer sentence is broken further after about one word in so many. The words themselves decide where, so a
-# passage breaks alike wherever it is pasted, even without punctuation or into the middle of another sentence.
+# A longer sentence is broken further, between equal words and after about one in so many others. The words decide
+# where, so a passage breaks alike wherever it is pasted, even without punctuation or inside another sentence.
 _LONG_SENTENCE_WORDS = 16
 _WORDS_PER_BREAK = 4
 
@@ -65,7 +65,8 @@ def sentence_borders(words: Words, hashes: np.ndarray) -> np.ndarray:
 
     lengths = np.diff(np.flatnonzero(is_border))
     in_long_sentence = np.repeat(lengths > _LONG_SENTENCE_WORDS, lengths)
-    is_border[1:-1] |= in_long_sentence[1:] & ((hashes[:-1] ^ hashes[1:] >> 32) % _WORDS_PER_BREAK == 0)
+    drawn = (hashes[:-1] ^ hashes[1:] >> 32) % _WORDS_PER_BREAK == 0
+    is_border[1:-1] |= in_long_sentence[1:] & (drawn | (hashes[:-1] == hashes[1:]))
     return np.flatnonzero(is_border)
 
 

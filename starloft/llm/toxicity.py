@@ -26,17 +26,18 @@ _STEM_LENGTHS = range(4, 8)
 # The log-odds per unit of `_features`, unless labelled texts say otherwise.
 _DEFAULT_COEFFICIENTS = (-4.0, 2.5, 1.0)
 
-# A word or stem may be learned if this many toxic examples have it, and they are this share of all that have it.
-_MIN_TOXIC_TEXTS, _MIN_PRECISION = 3, 0.9
+# A word or stem may be learned if this many toxic examples have it, and they hold this share of its findings.
+# A finding is one of its words in one example, however often it is used there.
+_MIN_TOXIC_TEXTS, _MIN_PRECISION = 3, 0.75
 # It is learned if it explains as much as this many toxic examples that nothing else explains.
-_MIN_EXPLAINED = 2.0
+_MIN_EXPLAINED = 1.5
 
 _RESULT = "score double, clauses array<struct<start: int, end: int, weight: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Usable as it is, with the built-in word lists. Further `insults` are lower-case words, or stems ending in `*`."""
+    """Usable as it is, with the built-in word lists. Further `insults` are in lower case; `*` stands for any ending."""
 
     insults: Sequence[str] = ()
     coefficients: Sequence[float] = _DEFAULT_COEFFICIENTS
@@ -66,10 +67,11 @@ class ToxicityModel:
         return struct_of(score=sigmoid(features @ self.coefficients), clauses=clauses)
 
     def _word_classes(self, vocabulary: pa.Array) -> np.ndarray:
-        classes = np.full(len(vocabulary), WORD, np.int8)
+        classes, lengths = np.full(len(vocabulary), WORD, np.int8), pc.utf8_length(vocabulary)
         for length in {len(entry) - 1 for entry in self.insults if entry.endswith("*")}:
             stems = pa.array([entry[:-1] for entry in self.insults if entry[length:] == "*"])
-            classes[pc.indices_nonzero(pc.is_in(pc.utf8_slice_codeunits(vocabulary, 0, length), stems))] = INSULT
+            has_stem = pc.is_in(pc.utf8_slice_codeunits(vocabulary, 0, length), stems)
+            classes[pc.indices_nonzero(pc.and_(has_stem, pc.greater(lengths, length)))] = INSULT
         members = dict.fromkeys(self.insults, INSULT)
         members |= {word: symbol for symbol, listed in WORD_CLASSES.items() for word in listed.split(" ")}
         places = pc.index_in(vocabulary, pa.array(list(members))).fill_null(-1).to_numpy()
@@ -82,20 +84,19 @@ def train_toxicity_model(
     """Learn from the texts that `labels` (`doc_id`, `label`) marks as toxic with 1 or as harmless with 0.
 
     Training reads a `labelled_sample` of at most `max_examples` texts, and picks insults among the `max_candidates`
-    commonest words and stems that occur almost only in toxic ones. Without examples it gives `ToxicityModel()`.
+    commonest words and stems that occur mostly in toxic ones. Without examples it gives `ToxicityModel()`.
     """
     sample = labelled_sample(docs, labels, max_examples)
     counted = per_text(_count_words, "array<struct<word: string, uses: long>>")
     words = materialize(sample.select("example", "label", F.inline(counted)))
-    stems = ", ".join(f"if(length(word) >= {size}, left(word, {size}) || '*', NULL)" for size in _STEM_LENGTHS)
+    stems = ", ".join(f"if(length(word) > {size}, left(word, {size}) || '*', NULL)" for size in _STEM_LENGTHS)
     entry = F.expr(f"explode(array(word, {stems})) AS entry")
 
     in_toxic = words.where("label = 1").select("example", "word", "uses", entry).dropna()
-    frequent = in_toxic.groupBy("entry").agg(F.count_distinct("example").alias("toxic"))
-    # A harmless text counts against a stem once for each different word in which it has it.
+    frequent = in_toxic.groupBy("entry").agg(F.count("*").alias("toxic"), F.count_distinct("example").alias("texts"))
     in_harmless = words.where("label = 0").groupBy("word").count().select("count", entry)
     harmless = in_harmless.groupBy("entry").agg(F.sum("count").alias("harmless"))
-    compared = frequent.where(F.col("toxic") >= _MIN_TOXIC_TEXTS).join(harmless, "entry", "left")
+    compared = frequent.where(F.col("texts") >= _MIN_TOXIC_TEXTS).join(harmless, "entry", "left")
     precise = compared.where(f"toxic >= {_MIN_PRECISION} * (toxic + zeroifnull(harmless))")
     candidates = precise.orderBy(F.desc("toxic"), "entry").limit(max_candidates)
     found = in_toxic.join(F.broadcast(candidates), "entry", "semi").select("entry", "example", "word", "uses").toArrow()
