@@ -6,6 +6,7 @@ language by their Jensen-Shannon distance. Keyword lists, shouting, symbol noise
 
 import json
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -139,17 +140,20 @@ def _words() -> Column:
 
 
 def _with_class_shares(rows: DataFrame) -> DataFrame:
-    """Add `n_chars`, `class_shares`, and `rare`: the few characters that are neither plain letters nor white space."""
-    spaces = sum(F.octet_length("text") - F.octet_length(F.replace("text", F.lit(space))) for space in " \t\n\v\f\r")
-    rare = F.regexp_replace("text", f"[a-z{_SPACE}{_PLAIN_LETTER}]+", "")
-    rows = with_columns_once(rows, {"n_chars": F.length("text"), "spaces": spaces, "rare": rare})
-    counts = [
-        F.col("n_chars") - F.col("spaces") - F.length("rare"),
-        F.col("spaces"),
-        *[F.length(F.regexp_replace("rare", f"[^{members}]+", "")) for members in _RARE_CLASSES],
-        F.length(F.regexp_replace("rare", f"[{''.join(_RARE_CLASSES)}]+", "")),
-    ]
-    return with_columns_once(rows, {"class_shares": F.array(*[F.try_divide(count, "n_chars") for count in counts])})
+    """Add `n_chars`, `spaces`, `class_shares`, and `rare`: what is left without plain letters and white space.
+
+    Each class is counted by removing it. The commonest go first, with the cheapest patterns.
+    """
+    rows = with_columns_once(rows, {"n_chars": F.length("text"), "rest": F.regexp_replace("text", "[a-z]+", "")})
+    rows = with_columns_once(rows, {"visible": F.regexp_replace("rest", f"[{_SPACE}]+", "")})
+    rare = F.regexp_replace("visible", f"[{_PLAIN_LETTER}]+", "")
+    rows = with_columns_once(rows, {"spaces": F.length("rest") - F.length("visible"), "rare": rare})
+    remainders = [F.col("rare")]
+    for members in _RARE_CLASSES:
+        remainders.append(F.regexp_replace(remainders[-1], f"[{members}]+", ""))
+    left = [F.col("n_chars"), F.col("spaces") + F.length("rare"), *map(F.length, remainders), F.lit(0)]
+    shares = [F.try_divide(before - after, "n_chars") for before, after in pairwise(left)]
+    return with_columns_once(rows, {"class_shares": F.array(*shares)})
 
 
 def _with_counts(rows: DataFrame) -> DataFrame:
@@ -166,12 +170,13 @@ def _with_counts(rows: DataFrame) -> DataFrame:
     rows = with_columns_once(rows, counts | {"hashes": F.expr("transform(words, word -> xxhash64(word))")})
 
     # Sorting brings equal windows together, so the work grows with n log n however long the text is.
-    starts = "slice(hashes, 1, greatest(size(hashes) - 2, 0))"
-    windows = f"transform({starts}, (word, at) -> struct(xxhash64(word, hashes[at + 1], hashes[at + 2]) AS hash, at))"
-    rows = with_columns_once(rows, {"windows": F.expr(f"sort_array({windows})")})
-    repeated = "filter(windows, (own, i) -> own.hash = get(windows, i - 1).hash OR own.hash = get(windows, i + 1).hash)"
-    covered = f"array_distinct(flatten(transform({repeated}.at, at -> array(at, at + 1, at + 2))))"
-    return with_columns_once(rows, {"n_repeat_words": F.expr(f"bigint(size({covered}))")})
+    words = [F.expr(f"slice(hashes, {place}, greatest(size(hashes) - 2, 0))") for place in (1, 2, 3)]
+    windows = F.arrays_zip(*words, F.expr("sequence(0, greatest(size(hashes) - 3, 0))"))
+    rows = with_columns_once(rows, {"windows": F.sort_array(windows)})
+    equal = " AND ".join(f"get(windows, i).`{word}` = get(windows, i - 1).`{word}`" for word in (2, 1, 0))
+    places = ", ".join(f"windows[{window}].`3` + {word}" for window in ("i - 1", "i") for word in range(3))
+    covered = f"flatten(transform(filter(sequence(1, size(windows)), i -> {equal}), i -> array({places})))"
+    return with_columns_once(rows, {"n_repeat_words": F.expr(f"bigint(size(array_distinct({covered})))")})
 
 
 def _with_nearest_reference(rows: DataFrame, references: Sequence[LanguageReference]) -> DataFrame:
