@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloft.llm.words import small_batches
 from starloft.sources.scratch import materialize
 
+_GIVEN = "given "
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -37,21 +38,34 @@ def document_key() -> Column:
 
 
 def set_aside(docs: DataFrame, *working: Column | str) -> DataFrame:
-    """The working columns, with the caller's own packed into `given`, where no name can clash with them."""
-    return docs.select(F.struct("*").alias("given"), *working)
+    """The working columns, and the caller's own under names that can't clash with them."""
+    return docs.select(*[_quoted(name).alias(_GIVEN + name) for name in docs.columns], *working)
+
+
+def given(rows: DataFrame) -> dict[str, Column]:
+    """The columns that were set aside, by their own names."""
+    return {name.removeprefix(_GIVEN): _quoted(name) for name in rows.columns if name.startswith(_GIVEN)}
+
+
+def given_hash(rows: DataFrame) -> Column:
+    """A hash of the columns that were set aside, whatever their types."""
+    return F.xxhash64(*[column.cast("string") for column in given(rows).values()])
 
 
 def restore(rows: DataFrame, *added: str, **computed: Column) -> DataFrame:
     """Undo `set_aside` and add results. A result takes the place of a given column of the same name."""
-    given = {name.lower(): F.col("given")[name].alias(name) for name in rows.schema["given"].dataType.names}
-    results = {name: F.col(name) for name in added} | computed
-    return rows.select(*(given | {name.lower(): value.alias(name) for name, value in results.items()}).values())
+    columns = [*given(rows).items(), *[(name, F.col(name)) for name in added], *computed.items()]
+    return rows.select(*{name.lower(): value.alias(name) for name, value in columns}.values())
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add the struct's fields to the rows, in place of columns of the same names."""
     rows = set_aside(docs, fields_of(result))
-    return restore(rows, *rows.columns[1:])
+    return restore(rows, *rows.columns[len(docs.columns) :])
+
+
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

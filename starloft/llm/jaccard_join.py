@@ -16,13 +16,14 @@ that aren't connected yet, and runs in tiles of bounded size.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloft.functions.evaluation import with_columns_once
 from starloft.llm.components import components_of
-from starloft.llm.frames import document_key, fields_of, freeing_shuffle_space, restore, set_aside
+from starloft.llm.frames import document_key, fields_of, freeing_shuffle_space, given_hash, restore, set_aside
 from starloft.llm.shingles import bitmap, shingle_set
+from starloft.operators.cleaning import deduplicate
 from starloft.operators.skew import find_hot_keys, lookup_join, tiled_join
 from starloft.sources.scratch import materialize, materialize_with
 
@@ -71,8 +72,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that are equal in id and text, one stays, even if the text has no words.
     """
     followers = materialize(_leaders(docs, similarity).where("doc != leader").select("doc"))
-    turn = F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64(F.col("given").cast("string"))))
-    distinct = set_aside(docs, document_key()).withColumn("turn", turn).where("turn = 1")
+    rows = set_aside(docs, document_key())
+    distinct = deduplicate(rows, ["doc"], [given_hash(rows)])
     return restore(distinct.join(followers, "doc", "anti"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloft.llm.cutting_stock import Pattern, plan_patterns
-from starloft.llm.frames import restore, set_aside
+from starloft.llm.frames import given_hash, restore, set_aside
 from starloft.llm.tokens import ID_BYTES
 from starloft.session import shuffle_partitions
 from starloft.sources.literals import literal_rows
@@ -106,7 +106,7 @@ def place_pieces(pieces: DataFrame, plan: PackingPlan) -> DataFrame:
     earlier_lanes = F.sum("count").over(Window.partitionBy("size").orderBy("lane").rowsBetween(*_BEFORE))
     lanes = rows.groupBy("size", "lane").count().select("size", "lane", F.zeroifnull(earlier_lanes).alias("before"))
 
-    in_lane = F.row_number().over(Window.partitionBy("size", "lane").orderBy(F.xxhash64("given"))) - 1
+    in_lane = F.row_number().over(Window.partitionBy("size", "lane").orderBy(given_hash(rows))) - 1
     ranked = rows.join(lanes, ["size", "lane"]).withColumn("rank", F.col("before") + in_lane)
     places = literal_rows(spark, plan.places(), "size long, from_rank long, to_rank long, each long, first long")
     placed = ranked.join(F.broadcast(places), "size").where("from_rank <= rank AND rank < to_rank")

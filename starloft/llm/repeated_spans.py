@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloft.llm.frames import document_key, fields_of, freeing_shuffle_space, per_text, restore, set_aside
+from starloft.llm.frames import document_key, fields_of, freeing_shuffle_space, given, per_text, restore, set_aside
 from starloft.llm.words import RunningHash, Words, lists_of, owners_of, split_words, struct_of
 from starloft.operators.skew import lookup_join
 from starloft.sources.scratch import materialize
@@ -51,8 +51,9 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, span_words:
     rows = set_aside(docs, document_key()).join(cuts, "doc", "left")
     # Only texts that change pass through Python.
     cut = F.arrow_udf(_cut_out, f"rest string, removed {_RANGES}")
-    rows = rows.select("given", fields_of(cut(F.when(F.isnotnull("cuts"), F.make_valid_utf8("given.text")), "cuts")))
-    return restore(rows, "removed", text=F.coalesce("rest", "given.text"))
+    text = given(rows)["text"]
+    rows = rows.select("*", fields_of(cut(F.when(F.isnotnull("cuts"), F.make_valid_utf8(text)), "cuts")))
+    return restore(rows, "removed", text=F.coalesce("rest", text))
 
 
 def sentence_borders(words: Words, hashes: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloft.functions.evaluation import with_columns_once
 from starloft.functions.text import ascii_lower
 from starloft.llm.bloom import DEFAULT_MAX_BYTES, BloomFilter
-from starloft.llm.frames import restore, set_aside
+from starloft.llm.frames import given_hash, restore, set_aside
 from starloft.operators.skew import fits_broadcast, lookup_join
 from starloft.sources.scratch import materialize
 
@@ -55,7 +55,7 @@ def judge_urls(
     bloom = BloomFilter.of(entries, url_hash, bits_per_url, max_filter_bytes)
     marked = bloom.mark(_with_url_parts(set_aside(pages, "url")), url_hash, "possible")
 
-    possible = marked.where("possible").withColumn("row_hash", F.xxhash64(F.col("given").cast("string")))
+    possible = marked.where("possible").withColumn("row_hash", given_hash(marked))
     entries = entries if fits_broadcast(entries) else entries.hint("shuffle_hash")
     checked = lookup_join(possible, entries, ["canonical_url"], ["row_hash"], "left")
     rows = checked.unionByName(marked.where("NOT possible"), allowMissingColumns=True).fillna({"listed": False})
