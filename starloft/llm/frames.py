@@ -1,14 +1,13 @@
 """What the operators share in handling tables of documents."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.llm.words import small_batches
-from starloft.sources.scratch import materialize
+from starloft.sources.scratch import materialize, work_path, work_scope
 
 _GIVEN = "given "
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -82,15 +81,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     return materialize(distinct.select(F.xxhash64("text").alias("example"), "text", "label"))
 
 
-@contextmanager
-def freeing_shuffle_space(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each enclosed step's shuffle space when the step ends, rather than at some later time.
+def only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a job of many steps computes, and free all that it stored on the way.
 
-    This suits steps that store their results, since nothing reads their shuffles again.
+    Each step's shuffle space is freed as soon as the step ends, rather than whenever Spark gets to it.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    path, before = work_path(spark), spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield
+        with work_scope(spark):
+            result = compute()
+            result.write.parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(result.schema).parquet(path)

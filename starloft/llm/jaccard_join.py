@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starloft.functions.evaluation import with_columns_once
 from starloft.llm.components import components_of
-from starloft.llm.frames import document_key, fields_of, freeing_shuffle_space, given_hash, restore, set_aside
+from starloft.llm.frames import document_key, fields_of, given_hash, only_result, restore, set_aside
 from starloft.llm.shingles import bitmap, shingle_set
 from starloft.operators.cleaning import deduplicate
 from starloft.operators.skew import find_hot_keys, lookup_join, tiled_join
@@ -62,7 +62,7 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     each get their result. Null ids link like any other, but name no component unless it has no other. Shingles and
     sets are compared by 64-bit hashes.
     """
-    rows = _leaders(docs, similarity)
+    rows = only_result(docs.sparkSession, lambda: _leaders(docs, similarity))
     return rows.selectExpr("doc.doc_id", "bigint(size) AS n_shingles", "leader.doc_id AS component_id")
 
 
@@ -71,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that are equal in id and text, one stays, even if the text has no words.
     """
-    followers = materialize(_leaders(docs, similarity).where("doc != leader").select("doc"))
+    followers = only_result(docs.sparkSession, lambda: _leaders(docs, similarity).where("doc != leader").select("doc"))
     rows = set_aside(docs, document_key())
     distinct = deduplicate(rows, ["doc"], [given_hash(rows)])
     return restore(distinct.join(followers, "doc", "anti"))
@@ -80,19 +80,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: its `doc`, the `size` of its set, and `leader`, the smallest `doc` in its component."""
     texts = docs.select(document_key(), "text")
-    with freeing_shuffle_space(docs.sparkSession):
-        shingled = texts.select("doc", fields_of(shingle_set(similarity.shingle_words)))
-        prefix = f"slice(shingles, 1, {similarity.first_prefix('size(shingles)')}) AS prefix"
-        rows = materialize(shingled.selectExpr("doc", "set_key", "size(shingles) AS size", prefix))
-        sets = materialize(_screened_sets(rows, similarity).where("suspect OR copies > 1"))
-
-        suspects = texts.join(sets.where("suspect"), "doc", "semi").dropDuplicates(["doc"])
-        shingled = materialize(suspects.select(fields_of(shingle_set(similarity.shingle_words))))
-        components = _link(materialize(_profiles(shingled, similarity)), similarity)
-
-        placed = materialize(_with_component(sets.select("set_key", "doc"), components))
-        leaders = materialize(placed.groupBy("component").agg(F.min("doc").alias("leader")))
-        led = materialize(lookup_join(placed, leaders, ["component"], ["set_key"]).select("set_key", "leader"))
+    shingled = texts.select("doc", fields_of(shingle_set(similarity.shingle_words)))
+    prefix = f"slice(shingles, 1, {similarity.first_prefix('size(shingles)')}) AS prefix"
+    rows = materialize(shingled.selectExpr("doc", "set_key", "size(shingles) AS size", prefix))
+    sets = materialize(_screened_sets(rows, similarity).where("suspect OR copies > 1"))
+
+    suspects = texts.join(sets.where("suspect"), "doc", "semi").dropDuplicates(["doc"])
+    shingled = materialize(suspects.select(fields_of(shingle_set(similarity.shingle_words))))
+    components = _link(materialize(_profiles(shingled, similarity)), similarity)
+
+    placed = materialize(_with_component(sets.select("set_key", "doc"), components))
+    leaders = materialize(placed.groupBy("component").agg(F.min("doc").alias("leader")))
+    led = materialize(lookup_join(placed, leaders, ["component"], ["set_key"]).select("set_key", "leader"))
     found = lookup_join(rows.drop("prefix"), led, ["set_key"], ["doc"], "left")
     return found.selectExpr("doc", "size", "coalesce(leader, doc) AS leader")
 

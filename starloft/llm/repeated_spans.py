@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloft.llm.frames import document_key, fields_of, freeing_shuffle_space, given, per_text, restore, set_aside
+from starloft.llm.frames import document_key, fields_of, given, only_result, per_text, restore, set_aside
 from starloft.llm.words import RunningHash, Words, lists_of, owners_of, split_words, struct_of
 from starloft.operators.skew import lookup_join
 from starloft.sources.scratch import materialize
@@ -37,17 +37,7 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, span_words:
     in that id each keep it, and repeated rows get the same result. Null and empty texts stay as they are, and no row
     is dropped even if nothing is left of its text. A given column `removed` is replaced.
     """
-    find = partial(_spans, span_sentences=span_sentences, span_words=span_words)
-    found = F.inline(per_text(find, "array<struct<span: long, start: int, end: int, again: boolean>>"))
-    with freeing_shuffle_space(docs.sparkSession):
-        spans = materialize(docs.select(document_key(), found))
-        once = spans.where("NOT again")
-        holders = once.groupBy("span").agg(F.min("doc.doc_id").alias("first_id"), F.count("*").alias("holders"))
-        shared = materialize(holders.where("holders > 1").drop("holders"))
-        later = lookup_join(once, shared, ["span"], ["doc", "start"]).where("NOT doc.doc_id <=> first_id")
-        repeats = later.drop("first_id").unionByName(spans.where("again"))
-        cuts = materialize(repeats.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("cuts")))
-
+    cuts = only_result(docs.sparkSession, lambda: _find_cuts(docs, span_sentences, span_words))
     rows = set_aside(docs, document_key()).join(cuts, "doc", "left")
     # Only texts that change pass through Python.
     cut = F.arrow_udf(_cut_out, f"rest string, removed {_RANGES}")
@@ -56,6 +46,19 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, span_words:
     return restore(rows, "removed", text=F.coalesce("rest", text))
 
 
+def _find_cuts(docs: DataFrame, span_sentences: int, span_words: int) -> DataFrame:
+    """Per `doc` that has any: the ranges of the spans that occurred before."""
+    find = partial(_spans, span_sentences=span_sentences, span_words=span_words)
+    found = F.inline(per_text(find, "array<struct<span: long, start: int, end: int, again: boolean>>"))
+    spans = materialize(docs.select(document_key(), found))
+    once = spans.where("NOT again")
+    holders = once.groupBy("span").agg(F.min("doc.doc_id").alias("first_id"), F.count("*").alias("holders"))
+    shared = materialize(holders.where("holders > 1").drop("holders"))
+    later = lookup_join(once, shared, ["span"], ["doc", "start"]).where("NOT doc.doc_id <=> first_id")
+    repeats = later.drop("first_id").unionByName(spans.where("again"))
+    return repeats.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+
+
 def sentence_borders(words: Words, hashes: np.ndarray) -> np.ndarray:
     """The first word of every sentence in the batch, and the number of words."""
     last, before_last = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]
