@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloft.operators.ordered import next_row, ordered_groups, sum_before
-from starloft.operators.skew import lookup_join
+from starloft.operators.skew import HotKeys, find_hot_keys, fits_broadcast, lookup_join
 from starloft.sources.scratch import materialize, materialize_with
 
 STATES_PER_BLOCK = 64
@@ -46,9 +46,12 @@ class History:
         validity = f"{order[0]} AS valid_from", f"next.{order[0]} AS valid_to"
         return cls(in_order.rows.selectExpr(*changes.columns, "position", *validity), key, block_size)
 
-    def as_of(self, rows: DataFrame, row_id: str, at: str) -> DataFrame:
-        """Add to each row the state of its key at the time in `at`; nulls if there was none."""
-        return self._locate(rows, row_id, at).select(*rows.columns, *self._columns)
+    def as_of(self, rows: DataFrame, row_id: str, at: str, hot: HotKeys | None = None) -> DataFrame:
+        """Add to each row the state of its key at the time in `at`; nulls if there was none.
+
+        `hot` are the rows' hot keys, if they have been measured already.
+        """
+        return self._locate(rows, row_id, at, hot).select(*rows.columns, *self._columns)
 
     def as_known(self, rows: DataFrame, row_id: str, at: str, known_by: str, known_since: str) -> DataFrame:
         """`as_of` among only those changes whose `known_since` is at or before the row's `known_by`.
@@ -63,7 +66,7 @@ class History:
         columns = [*rows.columns, *self._columns]
         return located.where(~unaware).select(columns).union(found.select(columns))
 
-    def _locate(self, rows: DataFrame, row_id: str, at: str) -> DataFrame:
+    def _locate(self, rows: DataFrame, row_id: str, at: str, hot: HotKeys | None = None) -> DataFrame:
         levels, span = [self._states], self._block_size
         while span < self._longest:
             # A key's first block gets no entry, as a row that matches none looks there. Short histories cost nothing.
@@ -74,11 +77,13 @@ class History:
             span *= self._block_size
 
         holds = F.expr(f"_from <= {at} AND (_to IS NULL OR {at} < _to)")
+        if hot is None and not fits_broadcast(self._states):
+            [hot] = find_hot_keys(rows, [[self._key]], [row_id])
         rows = rows.withColumn("_position", F.lit(0))
         for level in reversed(levels):
             in_block = rows.withColumn("_block", F.zeroifnull("_position")).drop("_position")
             entries = level.withColumn("_block", self._block)
-            rows = lookup_join(in_block, entries, [self._key, "_block"], [row_id], "left", where=holds)
+            rows = lookup_join(in_block, entries, [self._key, "_block"], [row_id], "left", where=holds, hot=hot)
             rows = rows.drop("_block", "_from", "_to")
         return rows
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloft.operators.skew import lookup_join
+from starloft.operators.skew import find_hot_keys, fits_broadcast, lookup_all, lookup_join
 from starloft.session import shuffle_partitions
 from starloft.sources.scratch import materialize, materialize_with
 
 # Baskets with more items count as large, and are worked on in chunks of about this size.
 CHUNK_ITEMS = 256
 
+_PAIR = ("item_a", "item_b")
+
 
 def frequent_pairs(items: DataFrame, min_baskets: int, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     """From distinct rows of `basket` and `item`: the pairs `item_a` < `item_b` that share at least `min_baskets`.
@@ -34,33 +36,40 @@ def frequent_pairs(items: DataFrame, min_baskets: int, chunk_items: int = CHUNK_
         pairs = _count_pairs(sized.join(held_back, ["basket", "item"], "left_anti"), chunk_items)
         pairs = _add_held_back(pairs, held_back, large, min_baskets)
 
-    pairs = pairs.where(F.col("pair_baskets") >= min_baskets)
-    for side in "ab":
-        pairs = pairs.join(support.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+    pairs = _look_up_both(pairs.where(F.col("pair_baskets") >= min_baskets), support, "baskets")
     return pairs.select("item_a", "item_b", "pair_baskets", "baskets_a", "baskets_b")
 
 
+def _look_up_both(pairs: DataFrame, per_item: DataFrame, name: str) -> DataFrame:
+    """Add `<name>_a` and `<name>_b` from a table of items and one value. A best seller is in very many pairs."""
+    tables = {f"item_{side}": per_item.toDF(f"item_{side}", f"{name}_{side}") for side in "ab"}
+    return lookup_all(pairs if fits_broadcast(per_item) else materialize(pairs), tables, _PAIR, "left")
+
+
 def _count_pairs(sized: DataFrame, chunk_items: int) -> DataFrame:
-    """Count co-occurrences, meeting each item with one chunk of its basket at a time so that tasks share the work."""
+    """Count co-occurrences. Every two chunks of a basket meet once, under a key of their own, so tasks share them."""
     chunks = f"int(ceil(size / {chunk_items}))"
-    tasks = shuffle_partitions(sized.sparkSession)
-    left = sized.selectExpr("basket", f"explode(sequence(0, {chunks} - 1)) AS chunk", "item AS item_a")
-    right = sized.selectExpr("basket", f"pmod(hash(item), {chunks}) AS chunk", "item AS item_b")
-    met = left.repartition(tasks, "basket", "chunk").hint("merge").join(right, ["basket", "chunk"])
-    return met.where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count("*").alias("pair_baskets"))
+    chunked = sized.selectExpr("basket", "item", f"pmod(hash(item), {chunks}) AS chunk", f"{chunks} - 1 AS last")
+    left = chunked.selectExpr("basket", "chunk AS low", "explode(sequence(chunk, last)) AS high", "item AS one")
+    right = chunked.selectExpr("basket", "explode(sequence(0, chunk)) AS low", "chunk AS high", "item AS other")
+    tile = ["basket", "low", "high"]
+    met = left.repartition(shuffle_partitions(sized.sparkSession), *tile).hint("merge").join(right, tile)
+    in_order = F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")
+    return met.where("low < high OR one < other").groupBy(*in_order).agg(F.count("*").alias("pair_baskets"))
 
 
 def _add_held_back(pairs: DataFrame, held_back: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
     """Add to each pair the baskets that hold both items but from which one of them was held back."""
     lists = materialize(held_back.groupBy("item").agg(F.collect_list("basket").alias("baskets")))
-    for side in "ab":
-        pairs = pairs.join(lists.toDF(f"item_{side}", f"held_{side}"), f"item_{side}", "left")
+    pairs = _look_up_both(pairs, lists, "held")
     unseen = "array_union(coalesce(held_a, array()), coalesce(held_b, array())) AS unseen"
     hopeful = pairs.selectExpr("item_a", "item_b", "pair_baskets", unseen)
     hopeful = materialize(hopeful.where(f"pair_baskets + size(unseen) >= {min_baskets}"))
 
     shared = hopeful.selectExpr("item_a", "item_b", "explode(unseen) AS basket")
-    for side in "ab":
-        shared = shared.join(large.selectExpr("basket", f"item AS item_{side}"), ["basket", f"item_{side}"], "semi")
+    measured = find_hot_keys(shared, [["basket", "item_a"], ["basket", "item_b"]], _PAIR)
+    for side, hot in zip("ab", measured, strict=True):
+        members = large.selectExpr("basket", f"item AS item_{side}")
+        shared = lookup_join(shared, members, ["basket", f"item_{side}"], _PAIR, "left_semi", hot=hot)
     counts = hopeful.drop("unseen").unionByName(shared.selectExpr("item_a", "item_b", "1L AS pair_baskets"))
     return counts.groupBy("item_a", "item_b").agg(F.sum("pair_baskets").alias("pair_baskets"))

@@ -11,7 +11,7 @@ from starloft.functions.keys import KEY_DIGITS, UNKNOWN_KEY, surrogate_key
 from starloft.operators.as_of import History
 from starloft.operators.cleaning import deduplicate
 from starloft.operators.ordered import next_row, ordered_groups, previous_row, running_sum
-from starloft.operators.skew import lookup_join
+from starloft.operators.skew import HotKeys, find_hot_keys, fits_broadcast, lookup_join
 
 UNKNOWN = "Unknown"
 
@@ -65,20 +65,26 @@ class Lookup(NamedTuple):
     at: str | None = None
 
 
-def lookup_keys(rows: DataFrame, row_id: str, lookup: Lookup) -> DataFrame:
+def lookup_keys(rows: DataFrame, row_id: str, lookup: Lookup, hot: HotKeys | None = None) -> DataFrame:
     """Add the dimension's surrogate key; the unknown member's where nothing matches. Never adds or drops rows."""
     dimension, key, natural_key, at = lookup
     members = dimension.where(F.isnotnull(natural_key))
     if at is None:
-        found = lookup_join(rows, members.select(natural_key, key), [natural_key], [row_id], "left")
+        found = lookup_join(rows, members.select(natural_key, key), [natural_key], [row_id], "left", hot=hot)
     else:
         versions = members.selectExpr(natural_key, key, "valid_from", "valid_to", "version_no - 1 AS position")
-        found = History(versions, natural_key).as_of(rows, row_id, at)
+        found = History(versions, natural_key).as_of(rows, row_id, at, hot)
     return found.fillna({key: UNKNOWN_KEY})
 
 
 def build_fact(source: DataFrame, row_id: str, lookups: Sequence[Lookup], columns: Sequence[ColumnOrName]) -> DataFrame:
-    """One fact row per source row, which `row_id` identifies: the given columns and the key of each dimension."""
-    for lookup in lookups:
-        source = lookup_keys(source, row_id, lookup)
+    """One fact row per source row, which `row_id` identifies: the given columns and the key of each dimension.
+
+    The hot keys of all lookups are measured in one pass before the first, so the source is best a stored table.
+    """
+    measured = [None] * len(lookups)
+    if not all(fits_broadcast(lookup.dimension) for lookup in lookups):
+        measured = find_hot_keys(source, [[lookup.natural_key] for lookup in lookups], [row_id])
+    for lookup, hot in zip(lookups, measured, strict=True):
+        source = lookup_keys(source, row_id, lookup, hot)
     return source.select(*columns, *[lookup.key for lookup in lookups])

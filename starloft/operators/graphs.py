@@ -7,7 +7,7 @@ the shared folder, so plans stay short and a lost executor costs at most one pas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloft.operators.skew import lookup_join
+from starloft.operators.skew import lookup_join, tiled_join
 from starloft.sources.scratch import materialize, materialize_with
 
 
@@ -44,6 +44,23 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
+def follow_parents(nodes: DataFrame, starts: DataFrame) -> DataFrame:
+    """In a forest of rows with `node` and `parent`: each `node` of `starts` and its ancestors, with their `steps` away.
+
+    Each pass adds the ancestors that lie one jump above those found, and then doubles the length of all jumps.
+    """
+    found = materialize(starts.selectExpr("node", "0 AS steps"))
+    jumps, left = materialize_with(nodes.select("node", "parent").dropna(), F.count("*"))
+    reach = 1
+    while left:
+        above = found.join(jumps, "node").selectExpr("parent AS node", f"steps + {reach} AS steps")
+        found = materialize(found.union(above))
+        doubled = lookup_join(jumps, jumps.toDF("parent", "beyond"), ["parent"], ["node"])
+        jumps, left = materialize_with(doubled.selectExpr("node", "beyond AS parent"), F.count("*"))
+        reach *= 2
+    return found
+
+
 def shortest_paths(links: DataFrame) -> DataFrame:
     """For links from `source` to `target`: every pair of different nodes joined by a path, with its fewest `hops`.
 
@@ -55,7 +72,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     while longest == reach:
         heads = paths.where(F.col("hops") == reach).selectExpr("source", "target AS via")
         tails = paths.selectExpr("source AS via", "target", f"hops + {reach} AS hops")
-        longer = heads.join(tails, "via").where("source != target").drop("via")
+        longer = tiled_join(heads, tails, ["via"], ["source"], ["target"]).where("source != target").drop("via")
         shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
         paths, longest = materialize_with(shortest, F.max("hops"))
         reach *= 2

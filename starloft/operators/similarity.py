@@ -3,69 +3,106 @@
 A text is cut into equal segments. Two edits touch at most two of them, so the text without those two segments
 also occurs in its partner: the start at the start, the end at the end, and what lies between the two gaps
 shifted by at most one place. Those remainders are signatures. Only texts that share one are compared, and no
-match is missed. Their number per text is fixed, however long it is.
+match is missed.
+
+Many texts may share a signature because they all have a long part in common. The edits between any two of them then
+lie in the gaps, so the gaps' contents are signed in the same way, until few texts share a signature or all that do
+are within two edits anyway.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloft.operators.skew import lookup_join
+from starloft.operators.skew import lookup_join, tiled_join
 from starloft.session import shuffle_partitions
-from starloft.sources.scratch import materialize
+from starloft.sources.scratch import materialize, materialize_with
 
 MAX_EDITS = 2
+# A signature that more texts than this have is crowded.
+CROWD = 32
 _SEGMENTS = 6
 
 # How much longer the partner is, and how far the middle part has then moved.
 _ALIGNMENTS = [(0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1)]
 
 
-def _signatures(texts: DataFrame, block: Sequence[str], alignments: Sequence[tuple[int, int]]) -> DataFrame:
+def _signed(parts: DataFrame, alignments: Sequence[tuple[int, int]]) -> DataFrame:
+    """Refine each row's `signature` in every way by its `part`, which is then just what the two gaps held.
+
+    `growth`, by how much the part is longer than its partner's, stays as it is once it is set.
+    """
     # Between neighbouring segments there is nothing to shift.
     ways = dict.fromkeys(
         (first, second, growth, shift if second > first + 1 else 0)
         for first, second in combinations(range(_SEGMENTS), 2)
         for growth, shift in alignments
     )
-    choices = ", ".join("({} AS first, {} AS second, {} AS growth, {} AS shift)".format(*way) for way in ways)
+    choices = ", ".join("({} AS first, {} AS second, {} AS longer, {} AS shift)".format(*way) for way in ways)
 
     def border(segment: str) -> str:
         return f"int(size * ({segment}) DIV {_SEGMENTS})"
 
-    start = f"left(text, {border('first')})"
-    middle = f"substr(text, {border('first + 1')} + shift + 1, {border('second')} - {border('first + 1')})"
-    end = f"right(text, size - {border('second + 1')})"
-    cuts = texts.selectExpr("*", f"inline(array({choices}))").withColumn("size", F.expr("length(text) - growth"))
-    signature = f"xxhash64(size, first, second, {start}, {middle}, {end}) AS signature"
-    return cuts.where("size >= 0").selectExpr(*block, "text", signature)
+    def between(start: str, end: str) -> str:
+        return f"substr(part, {start} + 1, {end} - ({start}))"
+
+    cuts = ["0", border("first"), f"{border('first + 1')} + shift", f"{border('second')} + shift"]
+    cuts += [f"{border('second + 1')} + longer", "length(part)"]
+    start, first_gap, middle, second_gap, end = map(between, cuts, cuts[1:])
+    # Signatures outnumber the texts a hundred to one, which Spark overlooks when it sizes tasks.
+    parts = parts.repartition(shuffle_partitions(parts.sparkSession), "signature", "text")
+    rows = parts.selectExpr("*", f"inline(array({choices}))").withColumn("size", F.expr("length(part) - longer"))
+    return rows.where(f"size >= 0 AND coalesce(growth, longer) = longer AND {cuts[1]} <= {cuts[2]}").selectExpr(
+        f"xxhash64(signature, size, first, second, {start}, {middle}, {end}) AS signature",
+        *("block", "text", f"concat({first_gap}, {second_gap}) AS part", "longer AS growth"),
+    )
+
 
+def candidate_pairs(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """From distinct rows of `block` and `text`: rows of `block`, `text_a` and `text_b` that include every match."""
+    own = sought = texts.selectExpr("xxhash64(block) AS signature", "*", "text AS part", "int(NULL) AS growth")
+    levels = []
+    while True:
+        own, sought = _signed(own, [(0, 0)]), _signed(sought, _ALIGNMENTS)
+        sizes = own.groupBy("signature").agg(F.count("*").alias("texts"), F.max(F.length("part")).alias("rest"))
+        kinds = F.expr(f"array(count(1), count_if(rest > {MAX_EDITS}))")
+        crowded, (crowds, divisible) = materialize_with(sizes.where(F.col("texts") > crowd), kinds)
+        if not crowds:
+            return reduce(DataFrame.union, levels, _met(own, sought))
 
-def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str]) -> DataFrame:
+        own, sought = (lookup_join(side, crowded, ["signature"], ["text"], "left") for side in (own, sought))
+        levels.append(_met(own.where("rest IS NULL"), sought.where("rest IS NULL")))
+        own, sought = (materialize(side.where("rest IS NOT NULL").distinct()) for side in (own, sought))
+        if divisible < crowds:
+            levels.append(_met(*[side.where(F.col("rest") <= MAX_EDITS) for side in (own, sought)], in_tiles=True))
+        own, sought = (side.where(F.col("rest") > MAX_EDITS) for side in (own, sought))
+
+
+def _met(own: DataFrame, sought: DataFrame, in_tiles: bool = False) -> DataFrame:
+    keys = ["signature", "block"]
+    left, right = own.selectExpr(*keys, "text AS text_a"), sought.selectExpr(*keys, "text AS text_b")
+    pairs = tiled_join(left, right, keys, ["text_a"], ["text_b"]) if in_tiles else left.hint("merge").join(right, keys)
+    return pairs.where("length(text_a) < length(text_b) OR text_a <= text_b").select("block", "text_a", "text_b")
+
+
+def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str], crowd: int = CROWD) -> DataFrame:
     """All pairs `key_a` < `key_b` that agree in the block columns and whose texts' `distance` is at most two.
 
     The distance counts insertions, deletions and replacements of code points. Equal texts are matched once,
     however many rows share them. Rows with a null in any of these columns match nothing.
     """
-    rows = materialize(rows.select(*block, F.col(key).alias("key"), F.col(text).alias("text")).dropna())
-    shared_blocks = rows.groupBy(*block).count().where("count > 1").drop("count")
-    texts = materialize(lookup_join(rows, shared_blocks, block, ["key"]).select(*block, "text").distinct())
-
-    # Signatures outnumber the texts a hundred to one, which Spark overlooks when it sizes tasks and broadcasts.
-    texts = texts.repartition(shuffle_partitions(texts.sparkSession), *block, "text")
-    own = _signatures(texts, block, [(0, 0)]).withColumnRenamed("text", "text_a")
-    sought = _signatures(texts, block, _ALIGNMENTS).withColumnRenamed("text", "text_b")
-    candidates = own.hint("merge").join(sought, ["signature", *block])
-    matches = (
-        candidates.where("length(text_a) < length(text_b) OR text_a <= text_b")
-        .selectExpr(*block, "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance")
-        .where("distance >= 0")
-        .distinct()
-    )
+    complete = rows.dropna(subset=[key, text, *block])
+    rows = materialize(complete.select(F.struct(*block), key, text).toDF("block", "key", "text"))
+    shared_blocks = rows.groupBy("block").count().where("count > 1").drop("count")
+    texts = materialize(lookup_join(rows, shared_blocks, ["block"], ["key"]).select("block", "text").distinct())
+
+    measured = candidate_pairs(texts, crowd).withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+    matches = measured.where("distance >= 0").distinct()
     for side in "ab":
-        holders = rows.selectExpr(*block, f"text AS text_{side}", f"key AS {side}")
-        matches = matches.join(holders, [*block, f"text_{side}"])
+        holders = rows.selectExpr("block", f"text AS text_{side}", f"key AS {side}")
+        matches = tiled_join(materialize(matches), holders, ["block", f"text_{side}"], matches.columns, [side])
     pairs = matches.where("distance > 0 OR a < b")
-    return pairs.selectExpr("least(a, b) AS key_a", "greatest(a, b) AS key_b", *block, "distance")
+    return pairs.selectExpr("least(a, b) AS key_a", "greatest(a, b) AS key_b", "block.*", "distance")

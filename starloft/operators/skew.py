@@ -1,6 +1,6 @@
 """Finding the keys that hold too many rows for one task, and joining past them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from math import isqrt
 from operator import and_
@@ -98,6 +98,16 @@ def lookup_join(
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop("_salt", *theirs.values())
 
 
+def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], row_id: Sequence[str], how: str) -> DataFrame:
+    """`lookup_join` with a table for each of several key columns. The rows are measured once, before any join."""
+    measured = [None] * len(tables)
+    if not all(map(fits_broadcast, tables.values())):
+        measured = find_hot_keys(rows, [[key] for key in tables], row_id)
+    for (key, table), hot in zip(tables.items(), measured, strict=True):
+        rows = lookup_join(rows, table, [key], row_id, how, hot=hot)
+    return rows
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: Sequence[str], right_id: Sequence[str]
 ) -> DataFrame:

@@ -70,10 +70,10 @@ def test_five_distinct_customers_get_five_clusters_and_equal_ones_share(spark, t
     assert sorted(group.cluster_id for group in groups.collect()) == list(range(5))
 
 
-def test_very_many_points_are_clustered_by_way_of_the_grid(spark):
-    blobs = spark.range(250_000).selectExpr("id % 5 AS blob", "id % 5 * 100 + id / 50000 AS x", "id % 5 % 2 AS y")
-    groups = cluster(blobs, ["x", "y"], 5).select("blob", "cluster_id").distinct()
-    assert sorted(group.cluster_id for group in groups.collect()) == list(range(5))
+@pytest.mark.parametrize("points", [2, 200_011])
+def test_any_number_of_close_points_beside_a_far_one_fills_as_many_clusters_as_it_can(spark, points):
+    rows = spark.range(points).selectExpr("if(id = 0, 0, 1000 + id / 1e7) AS x", "1 AS y")
+    assert_rows(cluster(rows, ["x", "y"], 5).select("cluster_id").distinct(), [(n,) for n in range(min(points, 5))])
 
 
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.62), ("sf0.1", 0.68)])

@@ -9,7 +9,7 @@ import pytest
 
 from starloft.operators.baskets import frequent_pairs
 from starloft.operators.graphs import connected_components, find_roots, shortest_paths
-from starloft.operators.similarity import similar_pairs
+from starloft.operators.similarity import CROWD, candidate_pairs, similar_pairs
 from starloft.sources.literals import literal_rows
 from tests.compare import assert_rows
 
@@ -23,7 +23,8 @@ def edits_within(a: str, b: str, limit: int) -> bool:
     return limit > 0 and any(edits_within(a[i:], b[j:], limit - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
 
 
-def test_similar_pairs_misses_nothing_at_any_length(skewed_spark):
+@pytest.mark.parametrize("crowd", [CROWD, 3])
+def test_similar_pairs_misses_nothing_at_any_length(spark, skewed_spark, crowd):
     draw = random.Random(3)
 
     def mutated(text):
@@ -39,8 +40,8 @@ def test_similar_pairs_misses_nothing_at_any_length(skewed_spark):
         for (key_a, block, a), (key_b, other_block, b) in combinations(rows, 2)
         if block and block == other_block and edits_within(a, b, 2)
     ]
-    people = literal_rows(skewed_spark, rows, "id int, town int, name string")
-    assert_rows(similar_pairs(people, "id", "name", ["town"]), expected)
+    people = literal_rows(skewed_spark if crowd == CROWD else spark, rows, "id int, town int, name string")
+    assert_rows(similar_pairs(people, "id", "name", ["town"], crowd), expected)
 
 
 def test_similar_pairs_copes_with_one_crowded_block(spark):
@@ -49,6 +50,12 @@ def test_similar_pairs_copes_with_one_crowded_block(spark):
     assert_rows(similar_pairs(crowd, "id", "name", ["town"]), [(0, 1, 1, 1)])
 
 
+def test_names_with_a_long_common_start_give_few_candidates_each(spark):
+    name = "'alexandermaximilian' || left(base64(unhex(md5(string(id)))), 8) AS text"
+    names = spark.range(20_000).selectExpr("1 AS block", name)
+    assert candidate_pairs(names).where("text_a != text_b").count() < 10 * 20_000
+
+
 @pytest.mark.parametrize(("min_baskets", "chunk_items"), [(3, 4), (3, 100), (1, 4), (5, 8)])
 def test_frequent_pairs_equal_counting_all_pairs(skewed_spark, min_baskets, chunk_items):
     draw = random.Random(min_baskets)
