@@ -105,7 +105,7 @@ def _seed_index(item_seeds: DataFrame, width: int, min_coverage: float) -> DataF
     )
     templated = "size(array_distinct(covered))"
     per_item = per_item.withColumn("templated", F.expr(f"if({templated} / size < {min_coverage}D, {templated}, 0)"))
-    kept = per_item.withColumn("seed", F.expr("explode(filter(seeds, each -> templated = 0 OR NOT each.template).seed)"))
+    kept = per_item.selectExpr("*", "explode(filter(seeds, each -> templated = 0 OR NOT each.template).seed) AS seed")
     return materialize(kept.groupBy("item", "size", "templated", "seed").agg((F.count("*") * width).alias("covers")))
 
 

@@ -36,7 +36,7 @@ def test_groups_match_their_sql_at_the_threshold_along_chains_and_on_odd_texts(s
     draw, chain = random.Random(0), [prose(1, 120)]
     for _ in range(40):
         chain.append(edited(draw.choice(chain[-3:]), draw, draw.randint(0, 3)))
-    at_threshold = [" ".join(prose(seed, 104).split()[:size]) for seed, kept in ((2, 84), (3, 83)) for size in (104, kept)]
+    at_threshold = [" ".join(prose(kept, 104).split()[:size]) for kept in (84, 83) for size in (104, kept)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *at_threshold, *chain, "A b\tC", "a B c", "a b", "É", "é", "a a a a a", "a " * 9]
     draw.shuffle(texts)
     data_dir = write_corpus(tmp_path, documents=enumerate(texts, -5))

@@ -28,7 +28,7 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 
 def test_mixed_text_gets_spans_but_a_single_foreign_word_does_not(spark, model):
-    parts = [("en", prose(50, 60)), ("ru", prose(51, 20, "ru")), ("uk", prose(52, 20, "uk")), ("fi", prose(53, 20, "fi"))]
+    parts = [("en", prose(50, 60)), *[(lang, prose(n, 20, lang)) for n, lang in enumerate(["ru", "uk", "fi"], 51)]]
     texts = [" ".join(text for _, text in parts), f"{prose(54, 20)} кожиде {prose(55, 20)}"]
     mixed, borrowing = identify_languages(documents(spark, texts), model).orderBy("doc_id").collect()
     assert [(span.lang, mixed.text[span.start : span.end + 1]) for span in mixed.spans] == parts

@@ -26,7 +26,8 @@ def test_the_filter_passes_all_members_and_few_others_alike_in_spark_and_in_task
 def test_the_exact_join_removes_false_positives_and_copes_with_a_hot_url(skewed_spark):
     pages = skewed_spark.range(900).selectExpr("id", "'http://site.test/' || if(id % 3 = 0, 0, id) AS url")
     judged = judge_urls(pages, pages.where("id < 300"), max_filter_bytes=32)
-    assert_rows(judged.select("id", "verdict"), [(n, "block" if n < 300 or n % 3 == 0 else "allow") for n in range(900)])
+    expected = [(n, "block" if n < 300 or n % 3 == 0 else "allow") for n in range(900)]
+    assert_rows(judged.select("id", "verdict"), expected)
 
 
 def test_spellings_of_a_listed_url_are_blocked_unless_a_rule_decides(spark):
