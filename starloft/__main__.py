@@ -80,7 +80,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     result = job(warehouse.spark, options.data, **parameters)
     if options.export:
         extract = warehouse.export(f"extracts.{options.job}", result, inputs=())
-        print(f"Extract: {extract.folder()}")
+        print(f"Extract: {extract.path}")
         result = extract.read_parquet()
     result.show()
 

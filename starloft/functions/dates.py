@@ -1,5 +1,7 @@
 """Calendar arithmetic and strict parsing of dates and times."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,15 @@ def within_months(moment: ColumnOrName, first_day: str, months: int) -> Column:
     return (as_column(moment) >= timestamp(first_day)) & (as_column(moment) < end)
 
 
+def in_months(moment: ColumnOrName, first_days: Iterable[str | None]) -> Column:
+    """Whether the moment lies in one of these months, as ranges that reach the scan. None stands for a null moment."""
+    tests = [within_months(moment, day, 1) if day else as_column(moment).isNull() for day in first_days]
+    # Pairing the tests up keeps the expression shallow, however many months there are.
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0] if tests else F.lit(False)
+
+
 def period_start(moment: ColumnOrName, period: str) -> Column:
     """The first day of the 'week' (from Monday), 'month', 'quarter' or 'year' that holds the moment."""
     return F.trunc(F.to_date(moment), period)
@@ -36,6 +47,12 @@ def month_start(moment: ColumnOrName) -> Column:
     return period_start(moment, "month")
 
 
+def half_year_start(moment: ColumnOrName) -> Column:
+    """The last 1 January or 1 July up to the moment."""
+    day = F.to_date(moment)
+    return F.make_date(F.year(day), F.when(F.month(day) > 6, 7).otherwise(1), F.lit(1))
+
+
 def date_key(moment: ColumnOrName) -> Column:
     """The moment's day as the integer yyyyMMdd; the unknown member's key for null."""
     day = F.to_date(moment)

@@ -10,6 +10,11 @@ KEY_DIGITS = 32
 UNKNOWN_KEY = "0" * KEY_DIGITS
 
 
+def row_checksum(*values: ColumnOrName) -> Column:
+    """A hash of the values that can be summed over any number of rows, to tell whether two sets of rows differ."""
+    return F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(28,0)")
+
+
 def surrogate_key(entity: str, *values: ColumnOrName, digits: int = KEY_DIGITS) -> Column:
     """Hex digits of the SHA-256 of the entity's name and natural key, the same in every load and on every executor.
 

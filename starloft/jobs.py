@@ -21,6 +21,7 @@ from starloft.plans.dashboards.customers import (
     tier_revenue_then_and_now,
 )
 from starloft.plans.dashboards.extracts import export_dashboard_extract, sample_orders_for_extract
+from starloft.plans.dashboards.operations import drill_across_dashboard
 from starloft.plans.dashboards.products import product_abc_classes, products_bought_together, top_products
 from starloft.plans.dashboards.revenue import (
     daily_revenue_trend,
@@ -34,14 +35,17 @@ from starloft.plans.dashboards.star_views import slice_sales_star
 from starloft.plans.end_to_end import run_warehouse_end_to_end
 from starloft.plans.marts.carriers import carrier_mart
 from starloft.plans.marts.finance import local_currency_revenue, revenue_restatements
+from starloft.plans.marts.monthly import build_sales_mart
 from starloft.plans.marts.order_system import normalized_tables_to_mart
-from starloft.plans.marts.sales import build_sales_mart, customer_mart, gross_margin_mart, product_mart, supplier_mart
+from starloft.plans.marts.planning import sales_plan_attainment
+from starloft.plans.marts.sales import customer_mart, gross_margin_mart, product_mart, supplier_mart
 from starloft.plans.metadata.documentation import (
     build_data_dictionary,
     document_etl_mappings,
     document_warehouse_schema,
 )
 from starloft.plans.metadata.monitoring import (
+    load_critical_path,
     load_duration_stats,
     load_failure_streaks,
     load_status_dashboard,
@@ -57,12 +61,19 @@ from starloft.plans.nds.exchange_rates import load_exchange_rates
 from starloft.plans.nds.lines import upsert_csv_into_nds
 from starloft.plans.nds.sales import normalize_sales_to_nds
 from starloft.plans.nds.tracking import load_tracking_api_to_nds
-from starloft.plans.nightly import refresh_warehouse
+from starloft.plans.nightly import (
+    integrate_sources_into_star,
+    refresh_marts_incrementally,
+    refresh_warehouse,
+    withdraw_csv_delivery,
+)
 from starloft.plans.quality.anomalies import api_schema_drift, daily_volume_anomalies, price_outliers
 from starloft.plans.quality.deliveries import arrival_delays, resent_files
 from starloft.plans.quality.keys import duplicate_keys, orphan_references, similar_customer_pairs
 from starloft.plans.quality.reconciliation import reconcile_layers, reconcile_order_totals
+from starloft.plans.quality.releases import release_quarantined_lines
 from starloft.plans.quality.rules import quarantine_sales_lines, run_data_quality_layer
+from starloft.plans.staging.archive import archive_and_compact_staging
 from starloft.plans.staging.deliveries import analyse_csv_dataset, load_csv_to_staging, quarantine_csv_records
 from starloft.plans.staging.feeds import clean_customer_records, deduplicate_sales_lines
 from starloft.plans.staging.file_loads import record_file_loads
@@ -85,6 +96,9 @@ LAYERS = {
     "all layers": (
         run_warehouse_end_to_end,
         refresh_warehouse,
+        integrate_sources_into_star,
+        refresh_marts_incrementally,
+        withdraw_csv_delivery,
     ),
     "staging": (
         load_csv_to_staging,
@@ -93,6 +107,7 @@ LAYERS = {
         clean_customer_records,
         deduplicate_sales_lines,
         record_file_loads,
+        archive_and_compact_staging,
     ),
     "analysis": (
         discover_dependencies,
@@ -145,6 +160,7 @@ LAYERS = {
         customer_mart,
         supplier_mart,
         gross_margin_mart,
+        sales_plan_attainment,
     ),
     "dashboards": (
         customer_rfm_scores,
@@ -163,6 +179,7 @@ LAYERS = {
         revenue_crosstab,
         revenue_change_breakdown,
         slice_sales_star,
+        drill_across_dashboard,
     ),
     "quality": (
         price_outliers,
@@ -177,6 +194,7 @@ LAYERS = {
         reconcile_order_totals,
         run_data_quality_layer,
         quarantine_sales_lines,
+        release_quarantined_lines,
     ),
     "metadata": (
         build_data_dictionary,
@@ -187,6 +205,7 @@ LAYERS = {
         table_freshness,
         load_failure_streaks,
         table_lineage_impact,
+        load_critical_path,
     ),
     "models": (
         cluster_customers,

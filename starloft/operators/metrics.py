@@ -13,7 +13,7 @@ from starloft.functions import ColumnOrName
 from starloft.functions.money import ratio
 from starloft.operators.calendar import fill_gaps
 from starloft.operators.ordered import last_filled, ordered_groups, previous_row, row_number
-from starloft.operators.skew import lookup_join
+from starloft.operators.skew import lookup_all, lookup_join
 from starloft.sources.scratch import materialize
 
 Metrics = Mapping[str, str]
@@ -37,23 +37,41 @@ def build_mart(
     metrics: Metrics,
     where: Column | str = "true",
 ) -> DataFrame:
-    """Aggregate a star. `dimensions` maps the fact's key columns to the dimensions that grain and filter need."""
-    for key, dimension in dimensions.items():
-        fact = lookup_join(fact, dimension, [key], [row_id])
-    return compute_metrics(fact.where(where), metrics, grain)
+    """Aggregate a star. `dimensions` maps the fact's key columns to the dimensions that grain and filter need.
+
+    A row whose key doesn't resolve still counts, under null attributes.
+    """
+    return compute_metrics(lookup_all(fact, dimensions, [row_id], "left").where(where), metrics, grain)
 
 
-def metric_rollup(rows: DataFrame, levels: Sequence[str], across: str, metrics: Metrics) -> DataFrame:
-    """Subtotals down a hierarchy, each both per value of `across` and over all its values.
+def metric_rollup(
+    rows: DataFrame, levels: Sequence[str], across: str, metrics: Metrics, per: Sequence[str] = ()
+) -> DataFrame:
+    """Subtotals down a hierarchy, each both per value of `across` and over all its values, and always by `per`.
 
     Columns not grouped by are null. `depth`, the number of levels grouped by, and `all_values` tell them from
-    real nulls.
+    real nulls. Every subtotal gets its own copy of the rows, so they are best aggregated first.
     """
-    prefixes = [list(levels[:depth]) for depth in range(len(levels) + 1)]
+    prefixes = [[*per, *levels[:depth]] for depth in range(len(levels) + 1)]
     groupings = [prefix + extra for prefix in prefixes for extra in ([], [across])]
     depth = F.expr(f"{len(levels)} - " + " - ".join(f"grouping({level})" for level in levels))
     markers = depth.alias("depth"), (F.grouping(across) == 1).alias("all_values")
-    return rows.groupingSets(groupings, *levels, across).agg(*markers, *aggregates(metrics))
+    return rows.groupingSets(groupings, *per, *levels, across).agg(*markers, *aggregates(metrics))
+
+
+def distinct_rollup(rows: DataFrame, levels: Sequence[str], across: str, column: str, name: str) -> DataFrame:
+    """`metric_rollup` of the exact number of distinct values in a column, without a copy of them per subtotal.
+
+    The counts of the finest cells are summed up. Only the values that lie in several cells are followed through all
+    subtotals, to take off what they added more than once.
+    """
+    cell = [*levels, across]
+    members = materialize(rows.select(*cell, column).where(F.isnotnull(column)).distinct())
+    summed = metric_rollup(members.groupBy(cell).count(), levels, across, {name: "sum(count)"})
+    in_several = materialize(members.groupBy(column).count().where("count > 1").select(column))
+    repeated = lookup_join(members, in_several, [column], cell, "left_semi")
+    surplus = metric_rollup(repeated, levels, across, {name: "1 - count(1)"}, per=[column]).drop(column)
+    return summed.unionByName(surplus).groupBy("depth", "all_values", *cell).agg(F.sum(name).alias(name))
 
 
 def metric_trend(daily: DataFrame, by: Sequence[str], day: str, metric: str, average_days: int) -> DataFrame:

@@ -3,6 +3,7 @@
 A rule is a Spark SQL condition that good rows meet. One that comes out null fails.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -96,11 +97,20 @@ def require_unique(rows: DataFrame, key: str) -> None:
     require_none(rows.groupBy(key).count().where("count > 1"), f"{key} isn't unique")
 
 
-def require_resolved(child: DataFrame, parents: Mapping[str, Parent]) -> None:
-    """Raise `QualityError` if a foreign key has no parent. The keys may be of different types."""
-    texts = child.selectExpr(*[f"string({column}) AS {column}" for column in parents])
-    targets = {name: Parent(table.selectExpr(f"string({key}) AS id"), "id") for name, (table, key) in parents.items()}
-    require_none(check_references(texts, targets), "Keys don't resolve")
+def require_sound_keys(relations: Mapping[str, tuple[DataFrame, Sequence[DataFrame]]]) -> None:
+    """Raise `QualityError` unless each key is unique in its own table, which has all that the other tables refer to.
+
+    `relations` maps a key column to its own table and those others. All keys of one type are counted in one pass.
+    """
+    uses = defaultdict(list)
+    for key, (owner, children) in relations.items():
+        for table, is_owner in [(owner, True), *[(child.where(F.isnotnull(key)), False) for child in children]]:
+            use = table.selectExpr(f"'{key}' AS key", f"{key} AS value", f"{is_owner} AS is_owner")
+            uses[owner.schema[key].dataType].append(use)
+    counted = [reduce(DataFrame.union, same).groupBy("key", "value") for same in uses.values()]
+    faults = [ids.agg(F.count_if("is_owner").alias("owners")).where("owners != 1") for ids in counted]
+    as_text = [fault.withColumn("value", F.col("value").cast("string")) for fault in faults]
+    require_none(reduce(DataFrame.union, as_text), "Keys don't resolve to exactly one row")
 
 
 def reconcile(source: DataFrame, target: DataFrame, key: str, by: str, measure: str) -> DataFrame:

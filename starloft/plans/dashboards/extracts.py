@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloft.operators.ordered import ordered_groups, over_group, row_number
 from starloft.operators.skew import lookup_join
-from starloft.plans.sales import current_lines, located_lines
+from starloft.plans.sales import source_lines, with_cities
 from starloft.sources.inputs import read_input
 from starloft.sources.scratch import materialize
 from starloft.sources.warehouse import Warehouse
@@ -16,14 +16,15 @@ SAMPLE_EXTRACT = "extracts.sales_sample"
 
 def export_dashboard_extract(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export every current line with its labels as CSV and Parquet, and return it as read back from the CSV."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    lines, source = source_lines(warehouse, data_dir)
     categories = read_input(spark, data_dir, "categories")
-    lines = lookup_join(located_lines(spark, data_dir), categories, ["category_id"], ["line_id"], "left")
+    lines = lookup_join(with_cities(lines, data_dir), categories, ["category_id"], ["line_id"], "left")
     flat = lines.select(
         *("line_id", "order_date", "city_name", "country", "region", "category_name"),
         *("segment", "product_name", "quantity", "net", "returned", "note"),
     )
-    extract = Warehouse(spark, warehouse_dir).export(SALES_EXTRACT, flat, ["sales_flat", "cities", "categories"])
-    return extract.read_csv()
+    return warehouse.export(SALES_EXTRACT, flat, [source, "cities", "categories"]).read_csv()
 
 
 def sample_orders_for_extract(
@@ -33,7 +34,9 @@ def sample_orders_for_extract(
 
     Orders are drawn by a hash of their id, so the sample is the same on every run.
     """
-    lines = materialize(current_lines(spark, data_dir).select("line_id", "order_id", "order_month", "net"))
+    warehouse = Warehouse(spark, warehouse_dir)
+    lines, source = source_lines(warehouse, data_dir)
+    lines = materialize(lines.select("line_id", "order_id", "order_month", "net"))
     orders = lines.groupBy("order_id").agg(F.min("order_month").alias("order_month"))
     lots = orders.withColumn("lot", F.xxhash64("order_id"))
     shuffled = ordered_groups(lots, ["order_month"], ["lot", "order_id"], ["order_id"])
@@ -42,4 +45,4 @@ def sample_orders_for_extract(
     chosen = drawn.where(f"draw <= {quota}").selectExpr("order_id", "order_month", f"orders / {quota} AS sample_weight")
     sample = lookup_join(lines.drop("order_month"), materialize(chosen), ["order_id"], ["line_id"])
     rows = sample.select("line_id", "order_id", "order_month", "net", "sample_weight")
-    return Warehouse(spark, warehouse_dir).export(SAMPLE_EXTRACT, rows, ["sales_flat"]).read_parquet()
+    return warehouse.export(SAMPLE_EXTRACT, rows, [source]).read_parquet()

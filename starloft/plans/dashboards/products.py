@@ -8,7 +8,8 @@ from starloft.operators.baskets import frequent_pairs
 from starloft.operators.calendar import overall
 from starloft.operators.metrics import compute_metrics, metric_ranking
 from starloft.operators.ordered import ordered_groups, over_group, row_number, sum_before
-from starloft.plans.sales import current_lines, located_lines, metrics
+from starloft.plans.dashboards.star_views import dashboard_lines
+from starloft.plans.sales import metrics
 from starloft.sources.scratch import materialize
 
 # A product is in the first class whose share of revenue, in percent, the better products haven't filled yet.
@@ -16,18 +17,18 @@ CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
-def top_products(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, top: int = 10) -> DataFrame:
     """The best-selling products of each month and region, with their share of all revenue there."""
-    lines = located_lines(spark, data_dir).dropna(subset=["product_id", "ordered_at"])
+    lines = dashboard_lines(spark, data_dir, warehouse_dir, ["region"]).dropna(subset=["product_id", "ordered_at"])
     market = ["order_month", "region"]
     totals = compute_metrics(lines, metrics("revenue", "units"), [*market, "product_id"])
     best = metric_ranking(totals, market, "product_id", "revenue", top)
     return best.selectExpr(*market, "rank_no", "product_id", "revenue", "units", "share AS revenue_share")
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank all products with positive revenue, and class them A, B or C by the share that better ones hold."""
-    lines = current_lines(spark, data_dir).dropna(subset="product_id")
+    lines = dashboard_lines(spark, data_dir, warehouse_dir).dropna(subset="product_id")
     products = materialize(compute_metrics(lines, metrics("revenue"), ["product_id"]).where("revenue > 0"))
     best_first = ordered_groups(products.withColumn("shortfall", -F.col("revenue")), [], ["shortfall", "product_id"])
     ranked = best_first.scan(rank_no=row_number(), better=sum_before("revenue"), total=over_group(F.sum, "revenue"))
@@ -42,9 +43,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, min_orders: int = 3
+) -> DataFrame:
     """The product pairs that share at least `min_orders` orders, with the confidence both ways and the lift."""
-    lines = current_lines(spark, data_dir).dropna(subset="product_id")
+    lines = dashboard_lines(spark, data_dir, warehouse_dir).dropna(subset="product_id")
     items = materialize(lines.selectExpr("order_id AS basket", "product_id AS item").distinct())
     pairs = frequent_pairs(items, min_orders).withColumn("baskets", overall(items, F.count_distinct("basket")))
     return pairs.selectExpr(

@@ -1,6 +1,7 @@
 """Revenue views: headline figures, drill-down, trends and a crosstab."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,19 +9,25 @@ from pyspark.sql import functions as F
 from starloft.functions.dates import period_start
 from starloft.functions.money import money, money_sum, ratio
 from starloft.operators.calendar import each_month, fill_gaps, overall
-from starloft.operators.metrics import compute_metrics, metric_crosstab, metric_rollup, metric_trend
-from starloft.plans.sales import CHANNELS, SALES_METRICS, current_lines, located_lines, metrics
+from starloft.operators.metrics import compute_metrics, distinct_rollup, metric_crosstab, metric_rollup, metric_trend
+from starloft.plans.dashboards.star_views import dashboard_lines
+from starloft.plans.sales import CHANNELS, SALES_METRICS, metrics
+from starloft.session import run_together
 from starloft.sources.scratch import materialize
 
 
 def dashboard_headline_metrics(
-    spark: SparkSession, data_dir: str, channels: Sequence[str] = ("web", "app"), quarter: str = "2024-10-01"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    channels: Sequence[str] = ("web", "app"),
+    quarter: str = "2024-10-01",
 ) -> DataFrame:
     """Headline metrics per country for some channels, in the quarter that holds the given day and the one before."""
     chosen = period_start(F.lit(quarter), "quarter")
-    order_quarter = period_start("ordered_at", "quarter")
-    in_view = F.col("channel").isin(*channels) & order_quarter.between(F.add_months(chosen, -3), chosen)
-    lines = located_lines(spark, data_dir).where(in_view).withColumn("chosen", order_quarter == chosen)
+    months = F.add_months(chosen, -3), F.add_months(chosen, 2)
+    lines = dashboard_lines(spark, data_dir, warehouse_dir, ["country", "channel", "returned"], months)
+    lines = lines.where(F.col("channel").isin(*channels)).withColumn("chosen", F.col("order_month") >= chosen)
     headline = metrics("revenue", "order_count", "avg_order_value", "return_rate")
     countries = compute_metrics(lines, headline, ["country", "chosen"]).groupBy("country")
     side_by_side = countries.agg(
@@ -30,19 +37,32 @@ def dashboard_headline_metrics(
     return side_by_side.fillna(0, ["revenue", "order_count", "prior_revenue", "prior_order_count"])
 
 
-def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Subtotals from the grand total down to region, country and city, per channel and across channels."""
     levels = ["region", "country", "city_id"]
-    # Every grouping gets its own copy of the input, so lines are first reduced to orders.
-    by_order = located_lines(spark, data_dir).groupBy(*levels, "channel", "order_id", "customer_id")
-    measures = metrics("revenue", "order_count", "customer_count", "avg_order_value")
-    subtotals = metric_rollup(by_order.agg(F.sum("net").alias("net")), levels, "channel", measures)
-    return subtotals.selectExpr("depth AS geo_depth", "all_values AS all_channels", *levels, "channel", *measures)
+    lines = dashboard_lines(spark, data_dir, warehouse_dir, ["region", "country", "channel"])
+    lines = materialize(lines.select(*levels, "channel", "order_id", "customer_id", "net"))
+    cells = lines.groupBy(*levels, "channel").agg(F.sum("net").alias("net"))
+    parts = run_together(
+        spark,
+        lambda: metric_rollup(cells, levels, "channel", {"net": "sum(net)"}),
+        lambda: distinct_rollup(lines, levels, "channel", "order_id", "orders"),
+        lambda: distinct_rollup(lines, levels, "channel", "customer_id", "customers"),
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    measures = metrics(
+        "revenue",
+        order_count="sum(orders)",
+        customer_count="zeroifnull(sum(customers))",
+        avg_order_value="try_divide(double(sum(net)), sum(orders))",
+    )
+    subtotals = compute_metrics(stacked, measures, ["depth", "all_values", *levels, "channel"])
+    return subtotals.withColumnsRenamed({"depth": "geo_depth", "all_values": "all_channels"})
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each region's revenue for every calendar day, with the change, the running total and a seven-day average."""
-    lines = located_lines(spark, data_dir).dropna(subset="ordered_at")
+    lines = dashboard_lines(spark, data_dir, warehouse_dir, ["region"]).dropna(subset="ordered_at")
     daily = compute_metrics(lines, metrics("revenue"), ["region", "order_date"])
     return metric_trend(daily, ["region"], "order_date", "revenue", average_days=7).select(
         "region",
@@ -54,9 +74,9 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def year_over_year_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each category's monthly and year-to-date revenue beside the same figures twelve months earlier."""
-    lines = current_lines(spark, data_dir).dropna(subset="ordered_at")
+    lines = dashboard_lines(spark, data_dir, warehouse_dir).dropna(subset="ordered_at")
     sold = compute_metrics(lines, metrics("revenue"), ["category_id", "order_month"])
     months = Window.partitionBy("category_id").orderBy("order_month")
     year = Window.partitionBy("category_id", F.year("order_month")).orderBy("order_month")
@@ -69,41 +89,48 @@ def year_over_year_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def revenue_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_crosstab(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Revenue with countries and quarters as rows and channels as columns. A cell without lines is null."""
     rows = ["country", period_start("ordered_at", "quarter").alias("order_quarter")]
-    lines = located_lines(spark, data_dir)
+    lines = dashboard_lines(spark, data_dir, warehouse_dir, ["country", "channel"])
     table = metric_crosstab(lines, rows, "channel", CHANNELS, "other_channels", SALES_METRICS["revenue"])
     return table.withColumn("total_revenue", money(sum(F.zeroifnull(cell) for cell in table.columns[len(rows) :])))
 
 
-def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_change_breakdown(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split each category's change in quarterly revenue against the year before into what caused it.
 
     For a product sold in both quarters, `volume_effect` is the change in units at the old average price and
-    `price_effect` is the rest. Other products count as new or dropped. The four add up to the change exactly.
-    Only lines with a positive quantity take part, since the others have no price per unit.
+    `price_effect` is the rest. Other products count as new or dropped. Lines without a positive quantity have no price
+    per unit; the change in their revenue is `adjustments`. The five add up to the change exactly.
     """
-    lines = current_lines(spark, data_dir).where("ordered_at IS NOT NULL AND quantity > 0")
+    lines = dashboard_lines(spark, data_dir, warehouse_dir).dropna(subset="ordered_at")
     grain = ["category_id", "product_id", period_start("ordered_at", "quarter").alias("order_quarter")]
-    sold = materialize(compute_metrics(lines, metrics("units", "revenue"), grain))
+    figures = {
+        "units": "sum(quantity) FILTER (WHERE quantity > 0)",
+        "sales": "sum(net) FILTER (WHERE quantity > 0)",
+        "revenue": "sum(net)",
+    }
+    sold = materialize(compute_metrics(lines, figures, grain))
     span = overall(sold, F.expr("struct(add_months(min(order_quarter), 12) AS first, max(order_quarter) AS last)"))
     roles = """stack(2,
-        order_quarter, units, revenue, NULL, NULL,
-        add_months(order_quarter, 12), NULL, NULL, units, revenue
-    ) AS (order_quarter, units, revenue, prior_units, prior_revenue)"""
+        order_quarter, units, sales, revenue, NULL, NULL, NULL,
+        add_months(order_quarter, 12), NULL, NULL, NULL, units, sales, revenue
+    ) AS (order_quarter, units, sales, revenue, prior_units, prior_sales, prior_revenue)"""
     products = (
         sold.selectExpr("category_id", "product_id", roles)
         .where(F.col("order_quarter").between(span["first"], span["last"]))
         .groupBy("category_id", "order_quarter", "product_id")
-        .agg(*[F.max(name).alias(name) for name in ("units", "revenue", "prior_units", "prior_revenue")])
-        .withColumn("volume", F.expr("(prior_revenue * 100 * (units - prior_units)) DIV prior_units * 0.01"))
+        .agg(*[F.max(prefix + name).alias(prefix + name) for prefix in ("", "prior_") for name in figures])
+        .withColumn("volume", F.expr("(prior_sales * 100 * (units - prior_units)) DIV prior_units * 0.01"))
     )
+    change, in_sales = (money_sum(name) - money_sum(f"prior_{name}") for name in ("revenue", "sales"))
     return products.groupBy("category_id", "order_quarter").agg(
         money_sum("prior_revenue").alias("prior_revenue"),
         money_sum("volume").alias("volume_effect"),
-        money_sum(F.expr("revenue - prior_revenue - volume")).alias("price_effect"),
-        money_sum(F.expr("if(prior_units IS NULL, revenue, NULL)")).alias("new_products"),
-        money_sum(F.expr("if(units IS NULL, -prior_revenue, NULL)")).alias("dropped_products"),
+        money_sum(F.expr("sales - prior_sales - volume")).alias("price_effect"),
+        money_sum(F.expr("if(prior_units IS NULL, sales, NULL)")).alias("new_products"),
+        money_sum(F.expr("if(units IS NULL, -prior_sales, NULL)")).alias("dropped_products"),
+        money(change - in_sales).alias("adjustments"),
         money_sum("revenue").alias("revenue"),
     )

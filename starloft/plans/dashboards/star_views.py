@@ -1,38 +1,53 @@
-"""Dashboard views answered from the stored star, without touching the sources."""
+"""What dashboards read: the stored star where there is one, and else the delivered tables."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.functions.dates import month_start
-from starloft.operators.metrics import build_mart
-from starloft.plans.sales import metrics
-from starloft.plans.star.sales_star import DIMENSIONS, FACT_SALES, build_star_schema
+from starloft.operators.metrics import compute_metrics
+from starloft.plans.marts.monthly import Aggregate
+from starloft.plans.sales import current_lines, metrics, with_cities
+from starloft.plans.star.sales_star import FACT_SALES, Star, build_star_schema
+from starloft.sources.schemas import CITIES
 from starloft.sources.warehouse import Warehouse
 
-# Per key of the fact: the attributes, and the metrics, that take a join to its dimension.
-_NEEDS_DIMENSION = {
-    "date_key": ("calendar_date", "year_no", "quarter_no", "month_no", "weekday_no", "is_weekend"),
-    "customer_key": ("customer_id", "tier", "customer_count"),
-    "product_key": ("product_id", "product_name", "brand", "category_id"),
-    "supplier_key": ("supplier_id", "supplier_name"),
-    "city_key": ("city_name", "country", "region", "currency"),
-    "status_key": ("status", "channel", "payment", "returned", "returned_lines", "return_rate"),
-}
+
+def dashboard_lines(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    attributes: Sequence[str] = (),
+    months: tuple[Column, Column] | None = None,
+) -> DataFrame:
+    """Current lines with their ids, dates, quantity and net, and the named attributes of their city and status.
+
+    They come from the warehouse's star if it has one, and else from the export. With `months`, the first days of a
+    first and a last month, only those are read.
+    """
+    if warehouse_dir and (star := Star(Warehouse(spark, warehouse_dir))).version:
+        fact = star.fact().where(F.col("order_month").between(*months)) if months else star.fact()
+        return star.with_attributes(fact, attributes, attributes).withColumn("order_date", F.to_date("ordered_at"))
+    in_range = None
+    if months:
+        start, end = (day.cast("timestamp_ntz") for day in (months[0], F.add_months(months[1], 1)))
+        in_range = (F.col("ordered_at") >= start) & (F.col("ordered_at") < end)
+    lines = current_lines(spark, data_dir, in_range)
+    return with_cities(lines, data_dir) if set(attributes) & set(CITIES.names) else lines
 
 
 def star_view(
     warehouse: Warehouse, by: Sequence[str], shown: Sequence[str], months: Sequence[str] | None = None
 ) -> DataFrame:
-    """The named sales metrics by any dimension attributes, optionally only from the first to the last of two months.
+    """The named sales metrics by any attributes of the fact or its dimensions, optionally from a first to a last month.
 
-    Only the dimensions in use are joined, and only those months' files are read.
+    Only the dimensions in use are joined, and only those months' files are read. Ids and `category_id` are the line's
+    own: `city_id` is the destination, where `home_city_id` is the customer's.
     """
-    asked = {*by, *shown}
-    dimensions = {key: warehouse.read(DIMENSIONS[key]) for key, names in _NEEDS_DIMENSION.items() if asked & set(names)}
+    star, view = Star(warehouse), Aggregate(by, metrics(*shown))
     in_range = F.col("order_month").between(*[month_start(F.lit(day)) for day in months]) if months else F.lit(True)
-    return build_mart(warehouse.read(FACT_SALES), "line_id", dimensions, by, metrics(*shown), in_range)
+    return compute_metrics(star.with_attributes(star.fact().where(in_range), view.names()), view.metrics, view.grain)
 
 
 def slice_sales_star(
@@ -40,7 +55,7 @@ def slice_sales_star(
     data_dir: str,
     warehouse_dir: str | None = None,
     by: Sequence[str] = ("year_no", "quarter_no", "region", "tier", "channel"),
-    shown: Sequence[str] = ("revenue", "units", "order_count", "avg_order_value", "return_rate"),
+    shown: Sequence[str] = ("revenue", "units", "order_count", "customer_count", "avg_order_value", "return_rate"),
     months: Sequence[str] | None = None,
 ) -> DataFrame:
     """Sales metrics by attributes of the star's dimensions, building the star first if the warehouse lacks it."""

@@ -1,7 +1,7 @@
 """The whole way from delivered CSV files to the dashboard's extract, as one job for a scheduler to call.
 
-Each stage builds on what the stages before it stored, and counts as done only once its totals agree with theirs.
-That is what lets a stopped run continue at the stage it didn't finish.
+Each stage builds on what the stages before it stored, and its tables become visible only once their totals agree with
+those. That is what lets a stopped run continue at the stage it didn't finish.
 """
 
 from functools import partial
@@ -17,11 +17,12 @@ from starloft.operators.metrics import build_mart
 from starloft.operators.normalization import Entity, extract_entity
 from starloft.operators.quality import quarantine, require_same_totals
 from starloft.operators.skew import lookup_join
-from starloft.plans.marts.sales import check_mart
+from starloft.plans.marts.monthly import check_mart
 from starloft.plans.nds.sales import CODE_LISTS, LINE_COLUMNS
 from starloft.plans.quality.rules import REJECTION_RULES, check_split
 from starloft.plans.sales import control_totals, metrics, with_derived_columns
-from starloft.plans.staging.deliveries import RECORD_PRECEDENCE, STAGED_RECORDS, delivered_lines, stage_files
+from starloft.plans.staging.deliveries import RECORD_PRECEDENCE, delivered_lines
+from starloft.plans.staging.ledger import STAGED_RECORDS, stage_files
 from starloft.plans.star.dimensions import DIM_DATE, extend_calendar
 from starloft.plans.star.sales_star import DIMENSIONS, check_fact
 from starloft.session import run_together
@@ -144,7 +145,7 @@ def run_warehouse_end_to_end(spark: SparkSession, data_dir: str, warehouse_dir:
     """
     warehouse = Warehouse(spark, warehouse_dir)
     for name in _remaining_stages(warehouse):
-        with warehouse.log.record(warehouse.load_id, name) as outcome:
+        with warehouse.all_or_nothing(), warehouse.log.record(warehouse.load_id, name) as outcome:
             main_table = STAGES[name](warehouse, data_dir)
             outcome.row_count = warehouse.table(main_table).current().rows_written
     return warehouse.read(MART)

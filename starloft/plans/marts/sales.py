@@ -1,6 +1,4 @@
-"""The marts of sales, products, customers, suppliers and margins."""
-
-from functools import partial
+"""The marts of products, customers, suppliers and margins, built from the `source_lines`."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,72 +7,35 @@ from starloft.functions.dates import days_between, period_start
 from starloft.functions.money import money_sum, ratio
 from starloft.operators.as_of import History
 from starloft.operators.metrics import compute_metrics, rank_all
-from starloft.operators.quality import require_same_totals
-from starloft.plans.sales import (
-    SALES_EXPORT,
-    SALES_METRICS,
-    control_totals,
-    current_products,
-    metrics,
-    source_lines,
-    with_cities,
-)
+from starloft.plans.sales import SALES_METRICS, current_products, metrics, source_lines
 from starloft.sources.inputs import read_input
 from starloft.sources.scratch import materialize
 from starloft.sources.warehouse import Warehouse
 
-SALES_MART = "marts.sales"
 PRODUCT_MART = "marts.products"
 CUSTOMER_MART = "marts.customers"
 SUPPLIER_MART = "marts.suppliers"
 MARGIN_MART = "marts.gross_margin"
 
-SALES_MART_METRICS = metrics(
-    "line_count", "units", "revenue", "order_count", "customer_count", "avg_order_value", "return_rate"
-)
-
-
-def mart_totals(mart: DataFrame) -> DataFrame:
-    """The `control_totals` of the lines that went into a mart."""
-    return mart.agg(F.zeroifnull(F.sum("line_count")).alias("line_count"), money_sum("revenue").alias("revenue"))
-
-
-def check_mart(mart: DataFrame, lines: DataFrame) -> None:
-    """Raise unless the mart's `line_count` and `revenue` add up to those of the lines."""
-    require_same_totals(control_totals(lines), mart_totals(mart), "The mart")
-
-
-def build_sales_mart(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, lines_from: str = SALES_EXPORT
-) -> DataFrame:
-    """Store the main dashboard's metrics by month, region and segment, once they reconcile with the lines."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    lines = source_lines(warehouse, data_dir, lines_from)
-    mart = compute_metrics(with_cities(lines, data_dir), SALES_MART_METRICS, ["order_month", "region", "segment"])
-    check = partial(check_mart, lines=lines)
-    return warehouse.publish(SALES_MART, mart, [lines_from, "cities"], partition_by="order_month", check=check)
-
 
-def product_mart(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, lines_from: str = SALES_EXPORT
-) -> DataFrame:
+def product_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store sales, buyers and returns per product, including products that never sold or were never listed."""
     warehouse = Warehouse(spark, warehouse_dir)
+    lines, source = source_lines(warehouse, data_dir)
     counts = metrics("line_count", "units", "revenue", "order_count", buyer_count=SALES_METRICS["customer_count"])
     others = metrics("return_rate", first_sold_on="min(order_date)", last_sold_on="max(order_date)")
-    lines = source_lines(warehouse, data_dir, lines_from).dropna(subset="product_id")
+    lines = lines.dropna(subset="product_id")
     sales = compute_metrics(lines, counts | others, ["product_id"])
     listed = current_products(spark, data_dir).selectExpr("product_id", "true AS in_catalogue", "product_name")
     mart = listed.join(sales, "product_id", "full").fillna({"in_catalogue": False} | dict.fromkeys(counts, 0))
-    return warehouse.publish(PRODUCT_MART, mart, [lines_from, "product_snapshots"])
+    return warehouse.publish(PRODUCT_MART, mart, [source, "product_snapshots"])
 
 
-def customer_mart(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, lines_from: str = SALES_EXPORT
-) -> DataFrame:
+def customer_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each customer's lifetime value, order rhythm and favourite channel."""
     warehouse = Warehouse(spark, warehouse_dir)
-    lines = source_lines(warehouse, data_dir, lines_from).dropna(subset="customer_id")
+    lines, source = source_lines(warehouse, data_dir)
+    lines = lines.dropna(subset="customer_id")
     per_order = metrics("line_count", "revenue", "returned_lines")
     orders = materialize(compute_metrics(lines, per_order, ["customer_id", "order_id", "order_date", "channel"]))
     totals = orders.groupBy("customer_id").agg(
@@ -95,19 +56,16 @@ def customer_mart(
     channels = orders.dropna(subset="channel").groupBy("customer_id", "channel").agg(F.sum("line_count").alias("lines"))
     favourites = channels.groupBy("customer_id").agg(F.expr("min(struct(-lines, channel)).channel AS top_channel"))
     mart = totals.join(rhythm, "customer_id", "left").join(favourites, "customer_id", "left")
-    return warehouse.publish(CUSTOMER_MART, mart, [lines_from])
+    return warehouse.publish(CUSTOMER_MART, mart, [source])
 
 
-def supplier_mart(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, lines_from: str = SALES_EXPORT
-) -> DataFrame:
+def supplier_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a quarterly scorecard per supplier. Lines shipped before they were ordered don't count as timed."""
     warehouse = Warehouse(spark, warehouse_dir)
+    lines, source = source_lines(warehouse, data_dir)
     delay = days_between("ordered_at", "ship_date")
-    lines = (
-        source_lines(warehouse, data_dir, lines_from)
-        .dropna(subset=["supplier_id", "ordered_at"])
-        .withColumns({"order_quarter": period_start("ordered_at", "quarter"), "delay": F.when(delay >= 0, delay)})
+    lines = lines.dropna(subset=["supplier_id", "ordered_at"]).withColumns(
+        {"order_quarter": period_start("ordered_at", "quarter"), "delay": F.when(delay >= 0, delay)}
     )
     scores = metrics(
         *("line_count", "revenue", "return_rate"),
@@ -120,20 +78,19 @@ def supplier_mart(
     ranked = rank_all(scorecards, ["order_quarter"], "supplier_id", "revenue")
     named = ranked.join(read_input(spark, data_dir, "supplier_register"), "supplier_id", "left")
     mart = named.selectExpr("supplier_id", "order_quarter", "supplier_name", *scores, "rank_no AS revenue_rank")
-    return warehouse.publish(SUPPLIER_MART, mart, [lines_from, "supplier_register"])
+    return warehouse.publish(SUPPLIER_MART, mart, [source, "supplier_register"])
 
 
-def gross_margin_mart(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, lines_from: str = SALES_EXPORT
-) -> DataFrame:
+def gross_margin_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store gross margin by month and category, costing each line at the last cost listed by its order day.
 
     Lines without such a cost are counted apart and stay out of the margin.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    lines, source = source_lines(warehouse, data_dir)
     snapshots = read_input(spark, data_dir, "product_snapshots").select("product_id", "snapshot_date", "unit_cost")
     costs = History.of_changes(snapshots.dropna(), "product_id", ["snapshot_date"])
-    lines = costs.as_of(source_lines(warehouse, data_dir, lines_from), "line_id", "order_date")
+    lines = costs.as_of(lines, "line_id", "order_date")
     margins = lines.groupBy("order_month", "category_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.isnull("unit_cost")).alias("uncosted_lines"),
@@ -142,4 +99,4 @@ def gross_margin_mart(
         money_sum(F.col("quantity") * F.col("unit_cost")).alias("goods_cost"),
     )
     mart = margins.withColumn("margin_rate", ratio(F.col("costed_revenue") - F.col("goods_cost"), "costed_revenue"))
-    return warehouse.publish(MARGIN_MART, mart, [lines_from, "product_snapshots"])
+    return warehouse.publish(MARGIN_MART, mart, [source, "product_snapshots"])

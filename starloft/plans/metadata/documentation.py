@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.operators.profiling import profile_columns
-from starloft.plans.metadata.model import MODEL, Origin
-from starloft.plans.nds.lines import MERGED_LINES
+from starloft.plans.marts.monthly import SALES_MART
+from starloft.plans.marts.sales import CUSTOMER_MART, MARGIN_MART, PRODUCT_MART, SUPPLIER_MART
+from starloft.plans.metadata.model import MODEL
+from starloft.plans.metadata.model_store import CATEGORIES
+from starloft.plans.metadata.model_terms import Origin
+from starloft.plans.nds.customers import CUSTOMER_MASTER
+from starloft.plans.nds.sales import ORDER_LINES
 from starloft.plans.nds.tracking import PARCEL_EVENTS
-from starloft.plans.staging.deliveries import STAGED_RECORDS, delivered_lines
+from starloft.plans.staging.deliveries import delivered_lines
+from starloft.plans.staging.ledger import STAGED_RECORDS
+from starloft.plans.star.sales_star import FACT_SALES
 from starloft.session import run_together
 from starloft.sources.inputs import read_as_stored, read_input
 from starloft.sources.literals import literal_rows
@@ -31,8 +38,10 @@ SOURCE_KEYS = {
     "categories": ("category_id",),
 }
 
-# Tables fed by files and APIs, which a warehouse needs only once such deliveries begin.
-_DELIVERY_TABLES = (STAGED_RECORDS, MERGED_LINES, PARCEL_EVENTS)
+# What is built for the documentation if the warehouse lacks it. Tables fed by files and APIs come only with the loads.
+_CORE_TABLES = (FACT_SALES, CATEGORIES, ORDER_LINES, CUSTOMER_MASTER)
+_CORE_MARTS = (SALES_MART, PRODUCT_MART, CUSTOMER_MART, SUPPLIER_MART, MARGIN_MART)
+_DELIVERY_TABLES = (STAGED_RECORDS, PARCEL_EVENTS)
 _UNDECLARED = Origin((), "not declared in the model")
 
 
@@ -58,22 +67,32 @@ def build_data_dictionary(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def load_missing_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Run the jobs for those of the model's tables that the warehouse lacks; return all of its tables it then has."""
-    missing = [name for name in names if not warehouse.has(name)]
-    # Staging goes first, because it shares the quarantine with another load. The rest write tables of their own.
-    for wave in ([n for n in missing if n == STAGED_RECORDS], [n for n in missing if n != STAGED_RECORDS]):
-        jobs = dict.fromkeys(MODEL[name].job for name in wave)
+    """Build those of the named tables and the core marts that the warehouse lacks; return all its modelled tables."""
+    for wave in (names, _CORE_MARTS):
+        jobs = [MODEL[name].job for name in wave if not warehouse.has(name)]
         run_together(warehouse.spark, *[partial(job, warehouse.spark, data_dir, warehouse.root) for job in jobs])
     return {name: warehouse.read(name) for name in MODEL if warehouse.has(name)}
 
 
-def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How often each value occurs in each column. A key of several columns is one more, named by all of them."""
+def _null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each column's `row_count` and `null_count`, from one aggregate per table."""
+
+    def of_table(name: str) -> DataFrame:
+        nulls = ", ".join(f"'{column}', count_if({column} IS NULL)" for column in tables[name].columns)
+        counted = tables[name].selectExpr("count(1) AS row_count", f"map({nulls}) AS counts")
+        per_column = "explode(counts) AS (column_name, null_count)"
+        return counted.selectExpr(f"'{name}' AS table_name", "row_count", per_column)
+
+    return reduce(DataFrame.union, map(of_table, tables))
+
+
+def _key_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How often each value occurs in each key and foreign key. A key of several columns is named by all of them."""
 
     def cells(name: str) -> DataFrame:
-        values = {column: f"string({column})" for column in tables[name].columns}
-        key = ", ".join(MODEL[name].key)
-        values.setdefault(key, f"to_json(struct({key}))")
+        key, references = MODEL[name].key, MODEL[name].references
+        values = {column: f"string({column})" for column in references}
+        values[", ".join(key)] = f"string({key[0]})" if len(key) == 1 else f"to_json(struct({', '.join(key)}))"
         listed = ", ".join(f"'{name}', '{column}', {value}" for column, value in values.items())
         return tables[name].selectExpr(f"stack({len(values)}, {listed}) AS (table_name, column_name, value)")
 
@@ -99,35 +118,35 @@ def _declared_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> D
 
 
 def document_warehouse_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store one row per column of the normalized store, star and marts, building whichever of them are missing.
+    """Store one row per column of the normalized store, star and marts, building the core of them if it is missing.
 
     Columns and types are those written. Declared keys and relationships are put to the test: `key_is_unique`,
-    a relationship's `cardinality`, `max_rows_per_parent` and `orphan_rows` are all measured.
+    a relationship's `cardinality`, `max_rows_per_parent` and `orphan_rows` are all measured. Distinct values are
+    counted only for keys and foreign keys.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    tables = load_missing_tables(warehouse, data_dir, [name for name in MODEL if name not in _DELIVERY_TABLES])
-    declared, counts = _declared_columns(spark, tables), _value_counts(tables)
+    tables = load_missing_tables(warehouse, data_dir, _CORE_TABLES)
+    declared, counts = _declared_columns(spark, tables), _key_counts(tables)
     column = ["table_name", "column_name"]
     measured = materialize(
         counts.groupBy(column).agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
+            F.expr("sum(count) AS key_rows"),
             F.expr("count(value) AS distinct_count"),
             F.expr("max(count) FILTER (WHERE value IS NOT NULL) AS most_rows"),
         )
     )
-    is_unique = "distinct_count = row_count AS key_is_unique"
+    is_unique = "distinct_count = key_rows AS key_is_unique"
     keys = measured.selectExpr("table_name", "column_name AS primary_key", is_unique)
     parents = counts.toDF("parent_table", "parent_column", "value", "parent_rows")
     links = counts.dropna(subset="value").join(declared.dropna(subset="parent_table"), column)
     unmatched = links.join(parents, ["parent_table", "parent_column", "value"], "left_anti")
     orphans = unmatched.groupBy(column).agg(F.sum("count").alias("orphans"))
     described = (
-        declared.join(measured, column, "left")
+        declared.join(_null_counts(tables), column)
+        .join(measured, column, "left")
         .join(keys, ["table_name", "primary_key"], "left")
         .join(orphans, column, "left")
-        .fillna(0)
-        .fillna(True)
+        .fillna({"most_rows": 0, "orphans": 0, "key_is_unique": True})
         .selectExpr(
             "substring_index(table_name, '.', 1) AS layer",
             *("table_name", "grain", "primary_key", "key_is_unique"),
@@ -165,7 +184,7 @@ def document_etl_mappings(spark: SparkSession, data_dir: str, warehouse_dir: str
     `input_tables`, `rows_written` what all its runs wrote, and `rows_stored` what the table holds now.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    tables = load_missing_tables(warehouse, data_dir, MODEL)
+    tables = load_missing_tables(warehouse, data_dir, [*_CORE_TABLES, *_DELIVERY_TABLES])
     mappings = literal_rows(
         spark,
         [

@@ -1,284 +1,14 @@
-"""The declared model of the core warehouse: each table's grain, key and relationships, and where its columns come from.
+"""The declared model of the warehouse: each table's grain, key and relationships, and where its columns come from.
 
-The documentation jobs set this beside what they measure in the written tables. Tables are listed in load order.
+The documentation jobs set this beside what they measure in the written tables. Tables are listed in load order. Every
+table of the normalized store, the star and the marts must be here.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from typing import NamedTuple
+from starloft.plans.metadata.model_marts import MARTS
+from starloft.plans.metadata.model_star import STAR
+from starloft.plans.metadata.model_store import NORMALIZED_STORE, STAGING
+from starloft.plans.metadata.model_terms import TableModel
 
-from starloft.functions.money import NET_AMOUNT
-from starloft.plans.marts import sales as marts
-from starloft.plans.nds import customers, lines, sales, tracking
-from starloft.plans.sales import SALES_METRICS
-from starloft.plans.staging import deliveries
-from starloft.plans.star.dimensions import STATUS_FLAGS
-from starloft.plans.star.sales_star import DIMENSIONS, FACT_SALES, build_star_schema
-from starloft.sources.schemas import INPUTS, SALES_RECORD
+MODELLED_LAYERS = ("nds", "dds", "marts")
 
-
-class Origin(NamedTuple):
-    """The columns, as `table.column`, that a warehouse column is made from, and how."""
-
-    sources: tuple[str, ...]
-    transformation: str
-
-
-class TableModel(NamedTuple):
-    job: Callable
-    grain: str
-    key: tuple[str, ...]
-    columns: Mapping[str, Origin]
-    # Foreign key columns, and the table whose key each points to.
-    references: Mapping[str, str] = {}
-
-
-def _made(table: str, columns: str, transformation: str) -> Origin:
-    return Origin(tuple(f"{table}.{column}" for column in columns.split()), transformation)
-
-
-def _kept(table: str, columns: Iterable[str], transformation: str) -> dict[str, Origin]:
-    return {column: _made(table, column, transformation) for column in columns}
-
-
-_CITIES, _CATEGORIES, _SUPPLIERS = (sales.CODE_LISTS[name] for name in ("cities", "categories", "supplier_register"))
-_NET_INPUTS = "quantity unit_price discount"
-_CURRENT = "from the line's highest revision"
-_COPIED = "copied"
-_SURROGATE = "SHA-256 of the natural key; all zeros for the unknown member"
-_ORDER_MONTH = _made("sales_flat", "ordered_at", "first day of the month")
-_METRIC_INPUTS = {
-    "line_count": "line_id",
-    "units": "quantity",
-    "revenue": _NET_INPUTS,
-    "order_count": "order_id",
-    "customer_count": "customer_id",
-    "avg_order_value": f"{_NET_INPUTS} order_id",
-    "return_rate": "returned",
-}
-
-
-def _metrics(*names: str) -> dict[str, Origin]:
-    return {name: _made("sales_flat", _METRIC_INPUTS[name], SALES_METRICS[name]) for name in names}
-
-
-def _entity(name: str, grain: str, references: Mapping[str, str]) -> TableModel:
-    key, attributes = sales.ENTITIES[name]
-    columns = {
-        key: _made("sales_flat", key, "distinct non-null values of current lines"),
-        **_kept("sales_flat", attributes, "from the current line received last that has a value"),
-        "disputed": _made("sales_flat", " ".join(attributes), "names of the attributes that the lines disagree about"),
-    }
-    return TableModel(sales.normalize_sales_to_nds, grain, (key,), columns, references)
-
-
-def _code_list(source: str, grain: str, references: Mapping[str, str]) -> TableModel:
-    names = INPUTS[source].names
-    return TableModel(sales.load_code_lists, grain, (names[0],), _kept(source, names, _COPIED), references)
-
-
-def _dimension(name: str, grain: str, natural_key: Origin, columns: Mapping[str, Origin]) -> TableModel:
-    return TableModel(build_star_schema, f"{grain}, and the unknown member", (name,), {name: natural_key, **columns})
-
-
-def _looked_up(name: str, how: str = "lookup by id") -> Origin:
-    sources = f"sales_flat.{name}_id", f"{DIMENSIONS[f'{name}_key']}.{name}_key"
-    return Origin(sources, f"{how}; the unknown member without a match")
-
-
-_RECORD_PLACE = {
-    **_kept("sales_csv", ["file_name", "line_no"], _COPIED),
-    "source": _made("sales_csv", "file_name", "path that the record was read from"),
-}
-
-_STAGING = {
-    deliveries.STAGED_RECORDS: TableModel(
-        deliveries.load_csv_to_staging,
-        "one well-formed CSV record",
-        ("file_name", "source", "line_no"),
-        {
-            "load_id": Origin((), "id of the run that staged the record"),
-            **_RECORD_PLACE,
-            **{
-                field.name: _made("sales_csv", "raw_line", f"field {number}, unquoted, stripped and strictly parsed")
-                for number, field in enumerate(SALES_RECORD, 1)
-            },
-        },
-    ),
-}
-
-_NORMALIZED_STORE = {
-    _CITIES: _code_list("cities", "one city", {}),
-    _CATEGORIES: _code_list("categories", "one product category", {"parent_id": _CATEGORIES}),
-    _SUPPLIERS: _code_list("supplier_register", "one supplier", {"parent_id": _SUPPLIERS, "city_id": _CITIES}),
-    sales.CUSTOMERS: _entity(sales.CUSTOMERS, "one customer who has bought", {}),
-    sales.PRODUCTS: _entity(sales.PRODUCTS, "one product that has sold", {"category_id": _CATEGORIES}),
-    sales.ORDERS: _entity(sales.ORDERS, "one order", {"customer_id": sales.CUSTOMERS, "city_id": _CITIES}),
-    sales.ORDER_LINES: TableModel(
-        sales.normalize_sales_to_nds,
-        "one order line of the sales export",
-        ("line_id",),
-        _kept("sales_flat", sales.LINE_COLUMNS, _CURRENT),
-        {"order_id": sales.ORDERS, "product_id": sales.PRODUCTS},
-    ),
-    lines.MERGED_LINES: TableModel(
-        lines.upsert_csv_into_nds,
-        "one order line of the sales export or a delivered file",
-        ("line_id",),
-        {
-            **_RECORD_PLACE,
-            **{
-                name: Origin((f"sales_flat.{name}", "sales_csv.raw_line"), f"{_CURRENT}; ties to the last CSV record")
-                for name in SALES_RECORD.names
-            },
-            "bucket": Origin(("sales_flat.line_id", "sales_csv.raw_line"), "storage bucket of the line id"),
-        },
-    ),
-    customers.CUSTOMER_MASTER: TableModel(
-        customers.load_customers_to_nds,
-        "one customer of the customer system, present or deleted",
-        ("customer_id",),
-        {
-            **_kept("customer_changes", [*customers.MASTER_COLUMNS, "is_deleted"], "from the customer's last change"),
-            "first_changed_at": _made("customer_changes", "changed_at", "earliest of all the customer's changes"),
-            "bucket": _made("customer_changes", "customer_id", "storage bucket of the customer id"),
-        },
-        {"city_id": _CITIES},
-    ),
-    tracking.PARCEL_EVENTS: TableModel(
-        tracking.load_tracking_api_to_nds,
-        "one event of a parcel",
-        ("parcel", "status", "event_at"),
-        {
-            "parcel": _made("api_payloads", "body", "items[].parcel"),
-            "status": _made("api_payloads", "body", "items[].events[].status"),
-            "event_at": _made("api_payloads", "body", "items[].events[].at, in UTC"),
-            "order_id": _made("api_payloads", "body", "items[].order_id of the last item that shows the event"),
-            "item_no": _made("api_payloads", "body", "position of that item in its response, from 0"),
-            "carrier": _made("api_payloads", "body", "carrier of the last response that shows the event"),
-            **_kept("api_payloads", ["request_id", "fetched_at"], "of the last response that shows the event"),
-            "first_fetched_at": _made("api_payloads", "fetched_at", "of the first response that shows the event"),
-            "bucket": _made("api_payloads", "body", "month of the event, as its storage bucket"),
-        },
-    ),
-}
-
-_CALENDAR_COLUMNS = {
-    "calendar_date": "every day of the years that these dates span",
-    "year_no": "year of the day",
-    "quarter_no": "quarter of the day, 1 to 4",
-    "month_no": "month of the day",
-    "day_no": "day of the month",
-    "weekday_no": "1 for Monday to 7 for Sunday",
-    "iso_year": "year of the day's ISO 8601 week",
-    "iso_week": "number of the day's ISO 8601 week",
-    "is_weekend": "true on Saturday and Sunday",
-    "is_month_end": "true on a month's last day",
-}
-_VERSION_COLUMNS = {
-    "valid_from": "time of the change that starts the version",
-    "valid_to": "time of the change or deletion that ends it; null while open",
-    "version_no": "position among the customer's versions, from 1",
-    "is_current": "true while the version is open",
-}
-
-_STAR = {
-    DIMENSIONS["date_key"]: _dimension(
-        "date_key",
-        "one calendar day",
-        _made("sales_flat", "ordered_at ship_date", "the day as yyyyMMdd; -1 for the unknown member"),
-        {name: _made("sales_flat", "ordered_at ship_date", how) for name, how in _CALENDAR_COLUMNS.items()},
-    ),
-    DIMENSIONS["customer_key"]: _dimension(
-        "customer_key",
-        "one period in which a customer had the same city and tier",
-        _made("customer_changes", "customer_id changed_at", _SURROGATE),
-        {
-            **_kept("customer_changes", ["customer_id", "city_id", "tier"], "from the change that starts the version"),
-            **{name: _made("customer_changes", "changed_at is_deleted", how) for name, how in _VERSION_COLUMNS.items()},
-        },
-    ),
-    DIMENSIONS["product_key"]: _dimension(
-        "product_key",
-        "one product of any snapshot",
-        _made("product_snapshots", "product_id", _SURROGATE),
-        _kept(
-            "product_snapshots",
-            ["product_id", "product_name", "brand", "category_id", "list_price"],
-            "from the product's latest snapshot",
-        ),
-    ),
-    DIMENSIONS["supplier_key"]: _dimension(
-        "supplier_key",
-        "one supplier",
-        _made("supplier_register", "supplier_id", _SURROGATE),
-        _kept("supplier_register", ["supplier_id", "supplier_name"], _COPIED),
-    ),
-    DIMENSIONS["city_key"]: _dimension(
-        "city_key", "one city", _made("cities", "city_id", _SURROGATE), _kept("cities", INPUTS["cities"].names, _COPIED)
-    ),
-    DIMENSIONS["status_key"]: _dimension(
-        "status_key",
-        "one combination of line flags",
-        _made("sales_flat", " ".join(STATUS_FLAGS), _SURROGATE),
-        _kept("sales_flat", STATUS_FLAGS, "distinct combinations, as written"),
-    ),
-    FACT_SALES: TableModel(
-        build_star_schema,
-        "one order line",
-        ("line_id",),
-        {
-            **_kept("sales_flat", ["line_id", "order_id", "quantity"], _CURRENT),
-            "order_month": _ORDER_MONTH,
-            "net": _made("sales_flat", _NET_INPUTS, NET_AMOUNT),
-            "date_key": _made("sales_flat", "ordered_at", "the day as yyyyMMdd; -1 if null"),
-            "status_key": _made("sales_flat", " ".join(STATUS_FLAGS), "SHA-256 of the flags, as in the dimension"),
-            "customer_key": _looked_up("customer", "lookup of the version valid at ordered_at"),
-            **{f"{name}_key": _looked_up(name) for name in ("product", "supplier", "city")},
-        },
-        DIMENSIONS,
-    ),
-}
-
-_MARTS = {
-    marts.SALES_MART: TableModel(
-        marts.build_sales_mart,
-        "one month, region and segment",
-        ("order_month", "region", "segment"),
-        {
-            "order_month": _ORDER_MONTH,
-            "region": Origin(("sales_flat.city_id", "cities.region"), "lookup by id; null without a match"),
-            "segment": _made("sales_flat", "segment", _CURRENT),
-            **_metrics(*marts.SALES_MART_METRICS),
-        },
-    ),
-    marts.PRODUCT_MART: TableModel(
-        marts.product_mart,
-        "one product that was sold or listed",
-        ("product_id",),
-        {
-            "product_id": Origin(("sales_flat.product_id", "product_snapshots.product_id"), "ids found in either"),
-            "in_catalogue": _made("product_snapshots", "product_id", "true if any snapshot lists the product"),
-            "product_name": _made("product_snapshots", "product_name", "from the product's latest snapshot"),
-            **_metrics("line_count", "units", "revenue", "order_count", "return_rate"),
-            "buyer_count": _metrics("customer_count")["customer_count"],
-            "first_sold_on": _made("sales_flat", "ordered_at", "earliest order day"),
-            "last_sold_on": _made("sales_flat", "ordered_at", "latest order day"),
-        },
-    ),
-    marts.CUSTOMER_MART: TableModel(
-        marts.customer_mart,
-        "one customer who has bought",
-        ("customer_id",),
-        {
-            "customer_id": _made("sales_flat", "customer_id", "distinct non-null values of current lines"),
-            **_metrics("order_count", "revenue", "avg_order_value", "return_rate"),
-            "first_order_date": _made("sales_flat", "ordered_at", "earliest order day"),
-            "last_order_date": _made("sales_flat", "ordered_at", "latest order day"),
-            "median_gap_days": _made("sales_flat", "ordered_at", "median of the gaps between order days"),
-            "top_channel": _made("sales_flat", "channel", "the channel with most lines"),
-        },
-        {"customer_id": sales.CUSTOMERS},
-    ),
-}
-
-MODEL: dict[str, TableModel] = _STAGING | _NORMALIZED_STORE | _STAR | _MARTS
+MODEL: dict[str, TableModel] = STAGING | NORMALIZED_STORE | STAR | MARTS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloft.functions.dates import month_start, seconds_between, whole_seconds_between
 from starloft.functions.money import ratio
 from starloft.operators.calendar import overall
-from starloft.operators.graphs import shortest_paths
+from starloft.operators.graphs import follow_parents, shortest_paths
 from starloft.operators.ordered import next_row, ordered_groups, sum_before
 from starloft.operators.skew import lookup_join
 from starloft.operators.statistics import quantile, rank_values
@@ -140,13 +140,47 @@ def load_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every run, the chain of loads that decided when it ended, with each one's working and waiting time.
+
+    The chain leads back from the run's last load, always to the input whose load was the last to end before it began.
+    """
+    log = read_input(spark, data_dir, "load_log")
+    span = F.expr(f"min({_POSITION}) AS first"), F.expr(f"max({_POSITION}) AS last")
+    loads = materialize(log.groupBy(*LOAD).agg(*span))
+    reads = log.select(*LOAD, F.explode("inputs").alias("input")).distinct()
+    reads = lookup_join(reads, loads.drop("last"), LOAD, ["input"])
+    ends = loads.selectExpr("load_id", "table_name AS input", "last AS input_end")
+    finished = lookup_join(reads, ends, ["load_id", "input"], ["table_name"], where=F.expr("input_end < first"))
+    awaited = finished.groupBy(*LOAD).agg(F.max("input_end").alias("awaited"))
+    links = {"node": F.col("last.entry_id"), "parent": F.col("awaited.entry_id")}
+    loads = materialize(loads.join(awaited, list(LOAD), "left").withColumns(links))
+
+    runs = loads.groupBy("load_id").agg(
+        F.expr("min(first.logged_at) AS run_start"), F.expr("max(last).entry_id AS node")
+    )
+    steps = materialize(loads.join(follow_parents(loads, runs), "node"))
+    lengths = steps.groupBy("load_id").count().join(runs.drop("node"), "load_id")
+    ready_at = F.coalesce("awaited.logged_at", "run_start")
+    return lookup_join(steps, lengths, ["load_id"], ["node"]).select(
+        "load_id",
+        F.expr("int(count - steps) AS step_no"),
+        "table_name",
+        F.col("first.logged_at").alias("started_at"),
+        F.col("last.logged_at").alias("ended_at"),
+        seconds_between("first.logged_at", "last.logged_at").cast("double").alias("work_seconds"),
+        seconds_between(ready_at, "first.logged_at").cast("double").alias("wait_seconds"),
+    )
+
+
 def lineage_impact(log: DataFrame) -> DataFrame:
     """Every pair of a table and one that depends on it, directly or not, and whether the first is failing."""
     paths = shortest_paths(log.select(F.explode("inputs").alias("source"), F.col("table_name").alias("target")))
     back = paths.selectExpr("target AS source", "source AS target", "true AS in_cycle")
     last_failed = F.expr(f"max_by(status, {_POSITION}) = 'failed' AS upstream_failed")
     failing = materialize(log.groupBy(F.col("table_name").alias("source")).agg(last_failed).where("upstream_failed"))
-    marked = paths.join(back, ["source", "target"], "left").join(failing, "source", "left").fillna(False)
+    marked = lookup_join(paths, failing, ["source"], ["target"], "left").join(back, ["source", "target"], "left")
+    marked = marked.fillna(False).select(*paths.columns, "in_cycle", "upstream_failed")
     return marked.withColumnsRenamed({"source": "upstream_table", "target": "downstream_table"})
 
 

@@ -6,22 +6,17 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloft.functions.dates import within_months
-from starloft.functions.money import MONEY, net_amount
-from starloft.operators.merging import newest_wins
-from starloft.plans.nds.sales import LINE_COLUMNS
-from starloft.plans.sales import control_totals
+from starloft.functions.dates import half_year_start, within_months
+from starloft.functions.money import MONEY
+from starloft.plans.nds.lines import as_lines, line_table, merge_lines
+from starloft.plans.sales import SALES_LINES, control_totals, with_derived_columns
 from starloft.session import run_together
 from starloft.sources.inputs import read_input
 from starloft.sources.keyed_tables import KeyedTable, Update
 from starloft.sources.tables import Version
 from starloft.sources.warehouse import Warehouse
 
-BACKFILLED_LINES = "nds.backfilled_lines"
-
 _LOAD_PREFIX = "backfill-"
-_HALF_YEAR = "string(make_date(year(received_at), if(month(received_at) > 6, 7, 1), 1))"
-_merge = newest_wins(["line_id"], ["revision"])
 
 
 class Stopped(BaseException):
@@ -36,34 +31,34 @@ def backfill_lines(
     A batch becomes visible only when it is committed, together with its figures. `after_write` is called just
     before that, with the batch's number and the number of batches.
     """
-    table = warehouse.keyed_table(BACKFILLED_LINES, ["line_id"])
-    batches = sorted(revisions.groupBy(F.expr(_HALF_YEAR)).count().collect())
-    done = warehouse.log.succeeded_loads(BACKFILLED_LINES)
+    table = line_table(warehouse)
+    batches = sorted(revisions.groupBy(half_year_start("received_at").cast("string")).count().collect())
+    done = warehouse.log.succeeded_loads(SALES_LINES, [_LOAD_PREFIX + start for start, _ in batches])
     for number, (batch_start, rows_read) in enumerate(batches, 1):
         load_id = _LOAD_PREFIX + batch_start
         if load_id in done:
             continue
-        with warehouse.log.record(load_id, BACKFILLED_LINES, ["sales_flat"]) as outcome:
+        with warehouse.log.record(load_id, SALES_LINES, ["sales_flat"]) as outcome:
             if table.storage.note("last_batch") != load_id:
                 staged, figures = _stage_batch(table, revisions.where(within_months("received_at", batch_start, 6)))
                 if after_write:
                     after_write(number, len(batches))
-                table.storage.commit(staged, load_id, last_batch=load_id, **figures)
-            outcome.row_count, outcome.details = rows_read, table.storage.current().notes
+                table.storage.commit(staged, load_id, last_batch=load_id, figures=figures)
+            outcome.row_count, outcome.details = rows_read, table.storage.note("figures")
 
 
 def _stage_batch(table: KeyedTable, batch: DataFrame) -> tuple[Version, dict]:
-    update = Update(table, batch.select(*LINE_COLUMNS, "revision", net_amount().alias("net")), _merge)
+    update = Update(table, as_lines(batch, "export"), merge_lines)
     staged, changes = run_together(
         batch.sparkSession, lambda: update.stage(update.merged()), lambda: update.count_changes(["revision"])
     )
-    totals = control_totals(table.read(staged)).first()
+    totals = control_totals(with_derived_columns(table.read(staged))).first()
     return staged, changes | {"table_lines": totals.line_count, "table_net": str(totals.revenue)}
 
 
 def backfill_report(warehouse: Warehouse) -> DataFrame:
     """From the log: each batch's attempts, what it read and changed, and the table's totals after it."""
-    entries = warehouse.log.read().where(F.col("table_name") == BACKFILLED_LINES)
+    entries = warehouse.log.read().where(F.col("load_id").startswith(_LOAD_PREFIX))
     return entries.groupBy(F.expr(f"date(substr(load_id, {len(_LOAD_PREFIX) + 1})) AS batch_start")).agg(
         F.expr("int(count_if(status = 'started')) AS attempts"),
         F.expr("max(row_count) AS rows_read"),

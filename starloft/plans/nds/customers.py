@@ -17,10 +17,8 @@ _merge = newest_wins(["customer_id"], CHANGE_ORDER, earliest=["first_changed_at"
 
 def apply_customer_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge one load of changes. A deleted customer keeps a marked row, so a late, older change can't revive them."""
-    table = warehouse.keyed_table(CUSTOMER_MASTER, ["customer_id"])
-    with warehouse.log.record(warehouse.load_id, CUSTOMER_MASTER, ["customer_changes"]) as outcome:
-        batch = changes.selectExpr(*MASTER_COLUMNS, "changed_at AS first_changed_at", "is_deleted")
-        outcome.row_count = table.upsert(batch, _merge, warehouse.load_id).rows_written
+    batch = changes.selectExpr(*MASTER_COLUMNS, "changed_at AS first_changed_at", "is_deleted")
+    warehouse.upsert(CUSTOMER_MASTER, ["customer_id"], batch, _merge, ["customer_changes"])
 
 
 def present_customers(warehouse: Warehouse) -> DataFrame:

@@ -1,68 +1,129 @@
-"""Keeping the stored order lines up to date from delivered CSV files."""
+"""The one table of current order lines, which the sales export, the stream and delivered CSV files all feed.
+
+A line's highest revision wins. Ties go to a CSV record, then to the latest file and the last record in it. A row keeps
+where it came from, so the same one wins in whatever order the feeds are loaded. Where a CSV record wins, the exported
+row that it overrides is kept with it, in case the file is withdrawn.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starloft.operators.merging import newest_wins
-from starloft.plans.staging.deliveries import (
-    MALFORMED_RECORDS,
-    RECORD_PRECEDENCE,
-    delivered_lines,
-    malformed,
-    parse_once,
-    well_formed,
-)
+from starloft.functions.money import net_amount
+from starloft.operators.quality import require_none
+from starloft.operators.skew import lookup_join
+from starloft.plans.sales import SALES_EXPORT, SALES_LINES
+from starloft.plans.staging.deliveries import RECORD_PRECEDENCE, delivered_lines
+from starloft.plans.staging.ledger import DELIVERIES, RECORD_ID, STAGED_RECORDS, ledger, stage_files
 from starloft.session import run_together
-from starloft.sources.inputs import read_input
+from starloft.sources.inputs import read_input, source_row
 from starloft.sources.keyed_tables import KeyedTable, Update
-from starloft.sources.schemas import SALES_RECORD
+from starloft.sources.schemas import COUNT, SALES_FLAT, SALES_RECORD, TEXT
+from starloft.sources.scratch import materialize, materialize_with
 from starloft.sources.warehouse import Warehouse
 
-MERGED_LINES = "nds.merged_lines"
+MERGED_DELIVERIES = "metadata.merged_deliveries"
+
+_PLACE = StructType().add("file_name", TEXT).add("source", TEXT).add("line_no", COUNT)
+# As a struct, these columns sort by precedence.
+_ROW = [*RECORD_PRECEDENCE, "feed", *[name for name in SALES_FLAT.names if name not in ("line_id", "revision")]]
+
+
+def line_table(warehouse: Warehouse) -> KeyedTable:
+    return warehouse.keyed_table(SALES_LINES, ["line_id"])
+
+
+def merge_lines(rows: DataFrame) -> DataFrame:
+    """Per line: the winning row, the exported one that it has `overridden`, and when the line was first received."""
+    from_file = F.isnotnull("file_name")
+    best = rows.groupBy("line_id").agg(
+        F.max(F.when(from_file, F.struct(*_ROW))).alias("delivered"),
+        F.max(F.when(from_file, F.col("overridden")).otherwise(F.struct(*_ROW))).alias("exported"),
+        F.min("first_received_at").alias("first_received_at"),
+    )
+    overridden = "if(delivered > exported, exported, NULL) AS overridden"
+    winner = best.withColumn("winner", F.greatest("delivered", "exported"))
+    return winner.selectExpr("line_id", "winner.*", "first_received_at", overridden)
 
-# The table keeps where each row came from, so that the same row wins in whatever order files are loaded.
-_merge = newest_wins(["line_id"], RECORD_PRECEDENCE)
 
+def as_lines(rows: DataFrame, feed: str) -> DataFrame:
+    """Exported revisions or staged records with the columns of the line table; those that they lack are null."""
+    lacking = [field for field in [*SALES_FLAT, *_PLACE] if field.name not in rows.columns]
+    rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+    return _overriding_nothing(rows.withColumns({"feed": F.lit(feed), "first_received_at": F.col("received_at")}))
 
-def _line_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table(MERGED_LINES, ["line_id"])
+
+def _overriding_nothing(rows: DataFrame) -> DataFrame:
+    nothing = F.lit(None).cast(rows.select(_ROW).schema.simpleString())
+    return rows.select("line_id", *_ROW, "first_received_at", nothing.alias("overridden"))
 
 
 def merge_export(warehouse: Warehouse, revisions: DataFrame) -> None:
-    """Upsert rows of the sales export. Having no file, they lose to a CSV record of the same revision."""
-    no_file = "string(NULL) AS file_name", "string(NULL) AS source", "bigint(NULL) AS line_no"
-    with warehouse.log.record(warehouse.load_id, MERGED_LINES, ["sales_flat"]) as outcome:
-        rows = revisions.selectExpr(*no_file, *SALES_RECORD.names)
-        outcome.row_count = _line_table(warehouse).upsert(rows, _merge, warehouse.load_id).rows_written
-
-
-def merge_records(warehouse: Warehouse, records: DataFrame) -> None:
-    """Upsert parsed CSV records, quarantine the malformed ones, and log how many lines were inserted and updated."""
-    table = _line_table(warehouse)
-    with warehouse.log.record(warehouse.load_id, MERGED_LINES, ["sales_csv"]) as outcome:
-        update = Update(table, well_formed(records).drop("load_id"), _merge)
-        staged, outcome.details, _ = run_together(
+    """Upsert those rows, as read from the export's files, that tell the line table something new.
+
+    They are found from ids, revisions and times alone, so it doesn't matter in which order or how often rows come.
+    """
+    if warehouse.has(SALES_LINES):
+        offered = revisions.groupBy("line_id").agg(F.expr("max(revision) AS best"), F.expr("min(received_at) AS since"))
+        held = "nvl2(file_name, overridden.revision, revision) >= best AND first_received_at <= since"
+        compared = offered.join(warehouse.read(SALES_LINES), "line_id", "left")
+        news = materialize(compared.where(f"({held}) IS NOT TRUE").select("line_id"))
+        revisions = lookup_join(revisions.select("*", source_row()), news, ["line_id"], ["source_row"], "left_semi")
+    warehouse.upsert(SALES_LINES, ["line_id"], as_lines(revisions, "export"), merge_lines, [SALES_EXPORT])
+
+
+def check_export_is_stored(warehouse: Warehouse, revisions: DataFrame) -> None:
+    """Raise unless the line table has each exported line's highest revision with its net, or something newer."""
+    compared = "revision", net_amount().alias("net")
+    exported = revisions.groupBy("line_id").agg(F.max(F.struct(*compared)).alias("exported"))
+    stored = warehouse.read(SALES_LINES).select("line_id", *compared, "file_name")
+    same = "revision = exported.revision AND (net = exported.net OR file_name IS NOT NULL)"
+    lost = exported.join(stored, "line_id", "left").where(f"(revision > exported.revision OR {same}) IS NOT TRUE")
+    require_none(lost, "The line table differs from the export")
+
+
+def merge_deliveries(warehouse: Warehouse) -> None:
+    """Bring the line table in step with staging, and log how many lines that inserted and updated.
+
+    Lines whose file has been replaced, refused or withdrawn fall back to the best row that remains, or go.
+    """
+    table, staged = line_table(warehouse), ledger(warehouse).where("status = 'staged'").select("file_name", "load_no")
+    merged = warehouse.read(MERGED_DELIVERIES) if warehouse.has(MERGED_DELIVERIES) else staged.limit(0)
+    loads = staged.subtract(merged).agg(F.collect_set(F.col("load_no").cast("string"))).first()[0]
+    records = warehouse.table(STAGED_RECORDS).read(partitions=loads)
+    with warehouse.all_or_nothing(), warehouse.log.record(warehouse.load_id, SALES_LINES, [STAGED_RECORDS]) as outcome:
+        if warehouse.has(MERGED_DELIVERIES):
+            _take_back(warehouse, merged.subtract(staged))
+        update = Update(table, as_lines(records, "csv"), merge_lines)
+        version, outcome.details, _ = run_together(
             warehouse.spark,
-            lambda: update.stage(update.merged()),
+            lambda: update.commit(update.merged(), warehouse.load_id),
             lambda: update.count_changes(RECORD_PRECEDENCE),
-            lambda: warehouse.append_new(MALFORMED_RECORDS, malformed(records), ["sales_csv"], unit="file_name"),
+            lambda: warehouse.publish(MERGED_DELIVERIES, staged, [DELIVERIES]),
         )
-        outcome.row_count = table.storage.commit(staged, warehouse.load_id).rows_written
-
+        outcome.row_count = version.rows_written
 
-def upsert_csv_into_nds(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the delivered files into the line table, which starts from the sales export, and return that table.
 
-    The highest revision of a line wins, then the latest file and the last record in it.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
+def _take_back(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    files, count = materialize_with(deliveries.select("file_name").distinct(), F.count("*"))
+    if not count:
+        return
+    table = line_table(warehouse)
+    lost = materialize(lookup_join(table.read(), files, ["file_name"], ["line_id"], "left_semi"))
+    exported = lost.where("overridden IS NOT NULL").select("line_id", "overridden.*", "first_received_at")
+    records = lookup_join(warehouse.read(STAGED_RECORDS), lost.select("line_id"), ["line_id"], RECORD_ID, "left_semi")
+    remaining = merge_lines(_overriding_nothing(exported).unionByName(as_lines(records, "csv")))
+    Update(table, lost, merge_lines).commit(remaining, warehouse.load_id)
 
-    def start_table() -> None:
-        if not warehouse.has(MERGED_LINES):
-            merge_export(warehouse, read_input(spark, data_dir, "sales_flat"))
 
-    lines = delivered_lines(spark, data_dir)
-    records, _ = run_together(spark, lambda: parse_once(lines, warehouse.load_id), start_table)
-    merge_records(warehouse, records)
-    source_name = F.coalesce("file_name", F.lit("sales_flat")).alias("source_name")
-    return _line_table(warehouse).read().select(*SALES_RECORD.names, source_name)
+def upsert_csv_into_nds(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge the sales export and the delivered files into the line table, and return that table."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    run_together(
+        spark,
+        lambda: stage_files(warehouse, delivered_lines(spark, data_dir)),
+        lambda: merge_export(warehouse, read_input(spark, data_dir, SALES_EXPORT)),
+    )
+    merge_deliveries(warehouse)
+    source_name = F.coalesce("file_name", F.lit(SALES_EXPORT)).alias("source_name")
+    return warehouse.read(SALES_LINES).select(*SALES_RECORD.names, source_name)

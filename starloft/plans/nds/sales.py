@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.operators.normalization import Entity, extract_entity
-from starloft.operators.quality import Parent, require_resolved, require_unique
+from starloft.operators.quality import require_sound_keys, require_unique
 from starloft.operators.skew import lookup_join
 from starloft.plans.sales import current_lines
 from starloft.session import run_together
@@ -40,23 +40,21 @@ def normalize_sales_to_nds(spark: SparkSession, data_dir: str, warehouse_dir: st
     attributes = [name for entity in ENTITIES.values() for name in entity.attributes]
     flat = materialize(current_lines(spark, data_dir).select(*LINE_COLUMNS, *attributes, "received_at"))
 
-    def store_entity(name: str) -> DataFrame:
-        rows = extract_entity(flat, ENTITIES[name], order_by=["received_at", "line_id"])
-        return warehouse.publish(name, rows, ["sales_flat"], check=partial(require_unique, key=ENTITIES[name].key))
-
-    stored = dict(zip(ENTITIES, run_together(spark, *[partial(store_entity, name) for name in ENTITIES]), strict=True))
-    orders, customers, products = (stored[name].drop("disputed") for name in (ORDERS, CUSTOMERS, PRODUCTS))
-
-    def check_lines(lines: DataFrame) -> None:
-        parents = {"order_id": Parent(orders, "order_id"), "product_id": Parent(products, "product_id")}
-        run_together(spark, lambda: require_unique(lines, "line_id"), lambda: require_resolved(lines, parents))
-
-    lines, *_ = run_together(
-        spark,
-        lambda: warehouse.publish(ORDER_LINES, flat.select(*LINE_COLUMNS), ["sales_flat"], check=check_lines),
-        lambda: warehouse.publish(SETTLED_CONFLICTS, _settled_conflicts(stored), list(stored)),
-        lambda: require_resolved(orders, {"customer_id": Parent(customers, "customer_id")}),
-    )
+    def store(name: str) -> DataFrame:
+        if name == ORDER_LINES:
+            return warehouse.publish(name, flat.select(*LINE_COLUMNS), ["sales_flat"])
+        return warehouse.publish(name, extract_entity(flat, ENTITIES[name], ["received_at", "line_id"]), ["sales_flat"])
+
+    with warehouse.all_or_nothing():
+        *entities, lines = run_together(spark, *[partial(store, name) for name in (*ENTITIES, ORDER_LINES)])
+        orders, customers, products = (entity.drop("disputed") for entity in entities)
+        keys = {"order_id": (orders, [lines]), "product_id": (products, [lines]), "customer_id": (customers, [orders])}
+        conflicts = _settled_conflicts(dict(zip(ENTITIES, entities, strict=True)))
+        run_together(
+            spark,
+            lambda: require_sound_keys(keys | {"line_id": (lines, [])}),
+            lambda: warehouse.publish(SETTLED_CONFLICTS, conflicts, list(ENTITIES)),
+        )
     whole_orders = lookup_join(orders, customers, ["customer_id"], ["order_id"], "left")
     ordered = lookup_join(lines, whole_orders, ["order_id"], ["line_id"])
     return lookup_join(ordered, products, ["product_id"], ["line_id"], "left").select(
@@ -77,9 +75,12 @@ def _settled_conflicts(stored: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, map(of_table, stored))
 
 
-def load_code_lists(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
-    """Copy cities, categories and suppliers into the store, once their keys have proved unique."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    for source, name in CODE_LISTS.items():
-        rows = read_input(spark, data_dir, source)
-        warehouse.publish(name, rows, [source], check=partial(require_unique, key=rows.columns[0]))
+def load_code_list(warehouse: Warehouse, data_dir: str, source: str) -> None:
+    """Copy one of the `CODE_LISTS` into the store, once its key has proved unique."""
+    rows = read_input(warehouse.spark, data_dir, source)
+    warehouse.publish(CODE_LISTS[source], rows, [source], check=partial(require_unique, key=rows.columns[0]))
+
+
+def load_categories(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
+    """Copy the category tree into the store."""
+    load_code_list(Warehouse(spark, warehouse_dir), data_dir, "categories")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloft.functions.dates import month_start, parse_instant
+from starloft.functions.dates import parse_instant, timestamp, whole_seconds_between
 from starloft.functions.evaluation import with_columns_once
 from starloft.operators.merging import newest_wins
 from starloft.operators.quality import quarantine
@@ -51,7 +51,8 @@ def load_tracking_api_to_nds(spark: SparkSession, data_dir: str, warehouse_dir:
     inputs = ["api_payloads"]
     ingested = materialize(ingest_api_payloads(read_input_spread(spark, data_dir, "api_payloads"), TRACKING_BODY))
     complete, dropped = quarantine(tracking_events(ingested).where("event_no IS NOT NULL"), EVENT_RULES)
-    table = warehouse.keyed_table(PARCEL_EVENTS, _EVENT_KEY, month_start("event_at"))
+    in_time = whole_seconds_between(timestamp("1970-01-01"), "event_at")
+    table = warehouse.keyed_table(PARCEL_EVENTS, _EVENT_KEY, in_time)
     attributes = "order_id", "carrier", "request_id"
 
     def upsert_events() -> None:

@@ -1,66 +1,186 @@
-"""The nightly run: take in what is new in the sales export, then update the star, marts and quality results."""
+"""Runs that carry new data through the whole warehouse: line table, star and marts.
 
+Each publishes star and marts as one unit, once they have been reconciled with what came in.
+"""
+
+from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.functions.dates import timestamp
-from starloft.operators.merging import newest_wins
+from starloft.operators.quality import QualityError
 from starloft.plans.marts import sales as marts
-from starloft.plans.quality.rules import run_data_quality_layer
-from starloft.plans.sales import SALES_EXPORT, control_totals, source_lines
-from starloft.plans.star.sales_star import FACT_SALES, build_star_schema
+from starloft.plans.marts.monthly import SALES_MART, TIER_MART, mart_totals, refresh_monthly_marts
+from starloft.plans.nds.lines import check_export_is_stored, merge_deliveries, merge_export
+from starloft.plans.nds.master_data import load_customer_states, load_master_data
+from starloft.plans.quality.rules import RULE_RESULTS, run_data_quality_layer
+from starloft.plans.sales import SALES_EXPORT, SALES_LINES, control_totals, stored_lines
+from starloft.plans.staging.deliveries import delivered_lines
+from starloft.plans.staging.file_loads import MAX_MALFORMED_PERCENT
+from starloft.plans.staging.ledger import stage_files, withdraw_files
+from starloft.plans.star.sales_star import FACT_SALES, Star, refresh_star
 from starloft.session import run_together
-from starloft.sources.inputs import read_input
+from starloft.sources.inputs import read_input, stream_input
 from starloft.sources.warehouse import Warehouse
+from starloft.streaming.sales import work_off_revisions
 
-CURRENT_LINES = "staging.current_lines"
 LAYER_TOTALS = "quality.layer_totals"
+WITHDRAWN_LINES = "quality.withdrawn_lines"
 
-_BUILT_FROM_LINES = (
-    build_star_schema,
-    marts.build_sales_mart,
-    marts.product_mart,
-    marts.customer_mart,
-    marts.supplier_mart,
-    marts.gross_margin_mart,
-    run_data_quality_layer,
-)
+# Tables that sum up all of history, and are therefore rebuilt whole from the line table.
+_SUMMARIES = {
+    marts.PRODUCT_MART: marts.product_mart,
+    marts.CUSTOMER_MART: marts.customer_mart,
+    marts.SUPPLIER_MART: marts.supplier_mart,
+    marts.MARGIN_MART: marts.gross_margin_mart,
+    RULE_RESULTS: run_data_quality_layer,
+}
 
 
-def take_in_new_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
-    """Upsert the revisions received since the last run into the stored current lines.
+def _carry_through(warehouse: Warehouse, data_dir: str, *started: str) -> None:
+    """Bring the star, and the marts that the warehouse has or that are to be `started`, in step with the lines."""
 
-    How far it has read is committed with the rows. That last instant is read again, in case it wasn't complete.
-    """
-    table = warehouse.keyed_table(CURRENT_LINES, ["line_id"])
-    read_through = table.storage.note("read_through")
-    if read_through:
-        revisions = revisions.where(F.col("received_at") >= timestamp(read_through))
-    with warehouse.log.record(warehouse.load_id, CURRENT_LINES, [SALES_EXPORT]) as outcome:
-        # A time in the future is a mistake, and mustn't make later runs skip everything before it.
-        plausible = revisions.where("received_at <= convert_timezone('UTC', localtimestamp())")
-        newest = plausible.agg(F.max("received_at").cast("string")).first()[0] or read_through
-        merge = newest_wins(["line_id"], ["revision"])
-        outcome.row_count = table.upsert(revisions, merge, warehouse.load_id, read_through=newest).rows_written
+    def star_and_monthly_marts() -> None:
+        refresh_star(warehouse)
+        refresh_monthly_marts(warehouse, *started)
+
+    jobs = [job for name, job in _SUMMARIES.items() if name in started or warehouse.has(name)]
+    with warehouse.all_or_nothing():
+        summaries = [partial(job, warehouse.spark, data_dir, warehouse.root) for job in jobs]
+        run_together(warehouse.spark, star_and_monthly_marts, *summaries)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Update the stored current lines, rebuild the star, marts and quality results from them, and return their totals.
+    """The nightly run: take in what is new, update star, marts and quality results, and return each layer's totals.
 
-    On its own, each of those jobs works the current lines out from the whole export. Here that shuffle is done
-    once, and only for new revisions. Tables that hold every line must show the same count and revenue.
+    A revision is new if the line table lacks it, whatever time it is stamped with. Nothing becomes visible unless the
+    line table holds all of the export and every layer shows the same count and revenue.
     """
+    warehouse, export = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, SALES_EXPORT)
+    with warehouse.all_or_nothing():
+        run_together(spark, lambda: merge_export(warehouse, export), lambda: load_master_data(warehouse, data_dir))
+        run_together(
+            spark,
+            lambda: check_export_is_stored(warehouse, export),
+            lambda: _carry_through(warehouse, data_dir, SALES_MART, *_SUMMARIES),
+        )
+        totals = {
+            SALES_LINES: control_totals(stored_lines(warehouse)),
+            FACT_SALES: control_totals(warehouse.read(FACT_SALES)),
+            **{name: mart_totals(warehouse.read(name)) for name in (SALES_MART, marts.MARGIN_MART)},
+        }
+        named = [row.select(F.lit(name).alias("table_name"), "*") for name, row in totals.items()]
+        return warehouse.publish(LAYER_TOTALS, reduce(DataFrame.union, named), list(totals), check=_require_balance)
+
+
+def _require_balance(totals: DataFrame) -> None:
+    layers = totals.collect()
+    if len({(layer.line_count, layer.revenue) for layer in layers}) > 1:
+        raise QualityError(f"The layers don't add up: {[layer.asDict() for layer in layers]}")
+
+
+def integrate_sources_into_star(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, streamed_from: str = "2024-12-01"
+) -> DataFrame:
+    """Merge the export, the stream and the delivered files into the line table, and build star and sales mart from it.
+
+    Revisions received from `streamed_from` on are read as a stream. Files pass the quality gate. Returns the fact with
+    the feed or file that each line came from.
+    """
+    warehouse, export = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, SALES_EXPORT)
+
+    def merge_revisions() -> None:
+        merge_export(warehouse, export.where(_received(None, streamed_from)))
+        work_off_revisions(warehouse, stream_input(spark, data_dir, SALES_EXPORT).where(_received(streamed_from, None)))
+
+    run_together(
+        spark,
+        merge_revisions,
+        lambda: stage_files(warehouse, delivered_lines(spark, data_dir), MAX_MALFORMED_PERCENT),
+        lambda: load_master_data(warehouse, data_dir),
+    )
+    with warehouse.all_or_nothing():
+        merge_deliveries(warehouse)
+        check_export_is_stored(warehouse, export)
+        _carry_through(warehouse, data_dir, SALES_MART)
+    star, shown = Star(warehouse), ["tier", "brand", "region"]
+    fact = star.with_attributes(star.fact(), shown)
+    return fact.select("line_id", "source_name", "revision", "order_id", "date_key", *shown, "net")
+
+
+def apply_load(warehouse: Warehouse, data_dir: str, revisions: DataFrame, changes: DataFrame) -> None:
+    """Take one load of revisions and customer changes through all layers, redoing only the months that it affects."""
+    with warehouse.all_or_nothing():
+        loads = lambda: merge_export(warehouse, revisions), lambda: load_customer_states(warehouse, changes)
+        run_together(warehouse.spark, *loads)
+        check_export_is_stored(warehouse, revisions)
+        _carry_through(warehouse, data_dir, TIER_MART)
+
+
+def refresh_marts_incrementally(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    load_starts: Sequence[str] = ("2024-12-31", "2025-01-01"),
+) -> DataFrame:
+    """Apply sales and customer changes in loads by time of arrival, and return the mart by tier as it was after each.
+
+    The first load has what came before the first of `load_starts`. Every state equals a full build.
+    """
+    root = Warehouse(spark, warehouse_dir).root
+    load_master_data(Warehouse(spark, root), data_dir, with_customers=False)
+    feeds = [read_input(spark, data_dir, name) for name in (SALES_EXPORT, "customer_changes")]
+    states = []
+    for load_no, period in enumerate(pairwise([None, *load_starts, None]), 1):
+        load = Warehouse(spark, root)
+        apply_load(load, data_dir, *[feed.where(_received(*period)) for feed in feeds])
+        states.append(load.read(TIER_MART).select(F.lit(load_no).alias("load_no"), "*"))
+    return reduce(DataFrame.union, states)
+
+
+def _received(start: str | None, end: str | None) -> Column:
+    since = F.col("received_at") >= timestamp(start) if start else F.lit(True)
+    return since & (F.col("received_at") < timestamp(end)) if end else since
+
+
+def withdraw_delivery(warehouse: Warehouse, data_dir: str, name_part: str) -> DataFrame:
+    """Undo the files whose name contains the text, in all layers at once, and return what became of their lines.
+
+    What they overrode is restored from the stored tables. Later runs don't load these deliveries again.
+    """
+    chosen = F.col("file_name").contains(name_part)
+    old = "file_name AS withdrawn_file", "revision AS old_revision", "net AS old_net"
+    before = stored_lines(warehouse).where(chosen).selectExpr("line_id", *old)
+    with warehouse.all_or_nothing(), warehouse.log.record(warehouse.load_id, "stage.withdrawal") as outcome:
+        outcome.details = {"withdrawn": name_part}
+        withdraw_files(warehouse, chosen)
+        merge_deliveries(warehouse)
+        _carry_through(warehouse, data_dir)
+        changes = before.join(warehouse.read(FACT_SALES), "line_id", "left").selectExpr(
+            *before.columns,
+            "nvl2(revision, 'restored', 'removed') AS outcome",
+            f"if(source_name IN ('export', 'stream'), '{SALES_EXPORT}', source_name) AS source_name",
+            *("revision", "order_month", "net"),
+        )
+        recorded = warehouse.publish(WITHDRAWN_LINES, changes, [SALES_LINES, FACT_SALES], replacing=())
+    return recorded.where(F.col("withdrawn_file").contains(name_part))
+
+
+def withdraw_csv_delivery(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery: str | int = "20250312"
+) -> DataFrame:
+    """Load the export and all files through to the sales mart, then `withdraw_delivery` of one day."""
     warehouse = Warehouse(spark, warehouse_dir)
-    take_in_new_revisions(warehouse, read_input(spark, data_dir, SALES_EXPORT))
-    builds = [partial(job, spark, data_dir, warehouse.root, lines_from=CURRENT_LINES) for job in _BUILT_FROM_LINES]
-    run_together(spark, *builds)
-
-    totals = {
-        CURRENT_LINES: control_totals(source_lines(warehouse, data_dir, CURRENT_LINES)),
-        FACT_SALES: control_totals(warehouse.read(FACT_SALES)),
-        **{name: marts.mart_totals(warehouse.read(name)) for name in (marts.SALES_MART, marts.MARGIN_MART)},
-    }
-    named = [row.select(F.lit(name).alias("table_name"), "*") for name, row in totals.items()]
-    return warehouse.publish(LAYER_TOTALS, reduce(DataFrame.union, named), list(totals))
+    with warehouse.all_or_nothing():
+        run_together(
+            spark,
+            lambda: merge_export(warehouse, read_input(spark, data_dir, SALES_EXPORT)),
+            lambda: stage_files(warehouse, delivered_lines(spark, data_dir)),
+            lambda: load_master_data(warehouse, data_dir),
+        )
+        merge_deliveries(warehouse)
+        _carry_through(warehouse, data_dir, SALES_MART)
+    return withdraw_delivery(Warehouse(spark, warehouse.root), data_dir, str(delivery))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloft.functions.dates import month_start
 from starloft.operators.quality import check_rules, quarantine, require_same_totals
 from starloft.operators.skew import lookup_join
-from starloft.plans.sales import SALES_EXPORT, current_lines, source_lines
+from starloft.plans.sales import current_lines, source_lines
 from starloft.session import run_together
 from starloft.sources.inputs import read_input
 from starloft.sources.schemas import SALES_FLAT
@@ -38,13 +38,12 @@ REJECTION_RULES = {
 }
 
 
-def run_data_quality_layer(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, lines_from: str = SALES_EXPORT
-) -> DataFrame:
+def run_data_quality_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each rule's pass rate per month of arrival, and which lines failed which rules. No line is removed."""
     warehouse = Warehouse(spark, warehouse_dir)
     cities = read_input(spark, data_dir, "cities").selectExpr("city_id", "true AS city_listed")
-    lines = lookup_join(source_lines(warehouse, data_dir, lines_from), cities, ["city_id"], ["line_id"], "left")
+    lines, source = source_lines(warehouse, data_dir)
+    lines = lookup_join(lines, cities, ["city_id"], ["line_id"], "left")
     outcomes = [F.expr(rule).alias(name) for name, rule in REPORTED_RULES.items()]
     judged = materialize(lines.select("line_id", month_start("received_at").alias("received_month"), *outcomes))
     verdicts = {name: name for name in REPORTED_RULES}
@@ -57,11 +56,12 @@ def run_data_quality_layer(
         "(checked_rows - failed_rows) / checked_rows AS pass_rate",
     )
     failing = quarantine(judged, verdicts)[1].selectExpr("line_id", "received_month", "reasons AS failed_rules")
-    stored, _ = run_together(
-        spark,
-        lambda: warehouse.publish(RULE_RESULTS, results, [lines_from, "cities"]),
-        lambda: warehouse.publish(FAILING_LINES, failing, [lines_from, "cities"]),
-    )
+    with warehouse.all_or_nothing():
+        stored, _ = run_together(
+            spark,
+            lambda: warehouse.publish(RULE_RESULTS, results, [source, "cities"]),
+            lambda: warehouse.publish(FAILING_LINES, failing, [source, "cities"]),
+        )
     return stored
 
 
@@ -82,12 +82,13 @@ def quarantine_sales_lines(spark: SparkSession, data_dir: str, warehouse_dir: st
     lines = materialize(lines.select(*SALES_FLAT.names, "listed"))
     good, bad = quarantine(lines, REJECTION_RULES | {"unknown_product": "listed"})
     inputs = ["sales_flat", "product_snapshots"]
-    valid, rejected = run_together(
-        spark,
-        lambda: warehouse.publish(VALID_LINES, good.drop("listed"), inputs),
-        lambda: warehouse.publish(INVALID_LINES, bad.drop("listed"), inputs),
-    )
-    check_split(read_input(spark, data_dir, "sales_flat"), valid, rejected)
+    with warehouse.all_or_nothing():
+        valid, rejected = run_together(
+            spark,
+            lambda: warehouse.publish(VALID_LINES, good.drop("listed"), inputs),
+            lambda: warehouse.publish(INVALID_LINES, bad.drop("listed"), inputs),
+        )
+        check_split(read_input(spark, data_dir, "sales_flat"), valid, rejected)
     return rejected.select(
         "line_id", "revision", "order_id", "ordered_at", "product_id", "quantity", "unit_price", "discount", "reasons"
     )

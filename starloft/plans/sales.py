@@ -1,10 +1,11 @@
 """Business definitions that all jobs share: current lines, products and customers, and the sales metrics."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.functions.dates import month_start
 from starloft.functions.money import MONEY, net_amount
+from starloft.operators.calendar import overall
 from starloft.operators.cleaning import deduplicate
 from starloft.operators.metrics import Metrics, compute_metrics
 from starloft.operators.skew import lookup_join
@@ -12,7 +13,9 @@ from starloft.sources.inputs import read_input
 from starloft.sources.warehouse import Warehouse
 
 SALES_EXPORT = "sales_flat"
+SALES_LINES = "nds.sales_lines"
 CHANNELS = ("web", "app", "shop", "phone", "dealer")
+WHO_BOUGHT_WHEN = "customer_id IS NOT NULL AND ordered_at IS NOT NULL"
 
 # The order in which a customer's changes take effect, whenever they arrive.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -51,16 +54,31 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return with_derived_columns(deduplicate(revisions, ["line_id"], ["revision"]))
 
 
-def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines of the sales export as they stand today."""
-    return latest_revisions(read_input(spark, data_dir, SALES_EXPORT))
+def current_lines(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """The order lines of the sales export as they stand today, or just those that meet a condition.
 
+    The condition reaches the scan. Of all other rows only ids and revisions are read, to find those that supersede.
+    """
+    revisions = read_input(spark, data_dir, SALES_EXPORT)
+    if where is None:
+        return latest_revisions(revisions)
+    meeting = revisions.where(where)
+    could_supersede = ~where.eqNullSafe(True) & (F.col("revision") > overall(meeting, F.min("revision")))
+    others = revisions.where(could_supersede).groupBy("line_id").agg(F.max("revision").alias("other"))
+    candidates = latest_revisions(meeting).join(others, "line_id", "left")
+    return candidates.where("other IS NULL OR other < revision").drop("other")
 
-def source_lines(warehouse: Warehouse, data_dir: str, lines_from: str) -> DataFrame:
-    """Current lines for a job with a `lines_from` parameter: from the export, or from a table that stores them."""
-    if lines_from == SALES_EXPORT:
-        return current_lines(warehouse.spark, data_dir)
-    return with_derived_columns(warehouse.read(lines_from))
+
+def stored_lines(warehouse: Warehouse) -> DataFrame:
+    """The warehouse's line table, with the derived columns."""
+    return with_derived_columns(warehouse.read(SALES_LINES))
+
+
+def source_lines(warehouse: Warehouse, data_dir: str) -> tuple[DataFrame, str]:
+    """Current lines and where they come from: the warehouse's line table if it has one, and else the export."""
+    if warehouse.has(SALES_LINES):
+        return stored_lines(warehouse), SALES_LINES
+    return current_lines(warehouse.spark, data_dir), SALES_EXPORT
 
 
 def with_cities(lines: DataFrame, data_dir: str) -> DataFrame:
@@ -75,7 +93,7 @@ def located_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current lines that tell who bought when."""
-    return current_lines(spark, data_dir).where("customer_id IS NOT NULL AND ordered_at IS NOT NULL")
+    return current_lines(spark, data_dir).where(WHO_BOUGHT_WHEN)
 
 
 def current_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,16 @@
 """Delivered CSV files: a first analysis, staging and quarantine."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.operators.profiling import list_columns
-from starloft.operators.quality import require_none
-from starloft.operators.skew import lookup_join
-from starloft.session import run_together
-from starloft.sources.csv_files import IS_RECORD, parse_records, read_lines
+from starloft.plans.staging.ledger import stage_files
+from starloft.sources.csv_files import parse_records, read_lines
 from starloft.sources.files import Folder
 from starloft.sources.inputs import input_path, read_input_spread
 from starloft.sources.schemas import SALES_RECORD
-from starloft.sources.scratch import materialize
 from starloft.sources.warehouse import Warehouse
 
-STAGED_RECORDS = "staging.sales_records"
-MALFORMED_RECORDS = "quarantine.sales_records"
 CSV_ANALYSIS = "metadata.csv_analysis"
 
 # Of several records for one line, the greatest in these columns wins.
@@ -33,55 +26,10 @@ def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.withColumn("source", F.lit(input_path(data_dir, "sales_csv")))
 
 
-def parse_once(lines: DataFrame, load_id: str) -> DataFrame:
-    """The lines' records, marked with their load and stored for several uses. Only malformed ones keep their text."""
-    records = parse_records(lines, SALES_RECORD).drop("text")
-    marks = {"load_id": F.lit(load_id), "raw_line": F.expr("nvl2(reason, raw_line, NULL)")}
-    return materialize(records.withColumns(marks))
-
-
-def well_formed(records: DataFrame) -> DataFrame:
-    """The rows for the staging table."""
-    return records.where("reason IS NULL").select("load_id", "file_name", "source", "line_no", *SALES_RECORD.names)
-
-
-def malformed(records: DataFrame) -> DataFrame:
-    """The rows for the quarantine."""
-    columns = "load_id", "file_name", "source", "line_no", "raw_line", "reason", "bad_fields"
-    return records.where("reason IS NOT NULL").select(*columns)
-
-
-def _unaccounted_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """The files of which staging and quarantine together don't hold as many records as were read."""
-    tables = [warehouse.read(name) for name in (STAGED_RECORDS, MALFORMED_RECORDS) if warehouse.has(name)]
-    stored = [table.selectExpr("file_name", "false") for table in tables]
-    files = reduce(DataFrame.union, stored, records.selectExpr("file_name", "true AS is_read")).groupBy("file_name")
-    counts = files.agg(F.expr("count_if(is_read) AS read"), F.expr("count_if(NOT is_read) AS stored"))
-    return counts.where("read > 0 AND read != stored")
-
-
-def stage_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Add the files that are new to staging and quarantine, check that no record got lost, and return staging.
-
-    The lines of files that are there already are only counted, not parsed again.
-    """
-    if warehouse.has(STAGED_RECORDS):
-        pending = materialize(_unaccounted_files(warehouse, lines.where(IS_RECORD)))
-        lines = lookup_join(lines, pending, ["file_name"], ["source", "line_no"], "left_semi")
-    records = parse_once(lines, warehouse.load_id)
-    staged, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.append_new(STAGED_RECORDS, well_formed(records), ["sales_csv"], unit="file_name"),
-        lambda: warehouse.append_new(MALFORMED_RECORDS, malformed(records), ["sales_csv"], unit="file_name"),
-    )
-    require_none(_unaccounted_files(warehouse, records), "Files differ from what is stored under their names")
-    return staged
-
-
 def load_csv_to_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the well-formed records of the delivered files, typed, and set the others aside with their text.
 
-    Repeated records are kept, since staging mirrors what was delivered. A rerun adds only new files.
+    Repeated records are kept, since staging mirrors what was delivered. A rerun adds only new deliveries.
     """
     staged = stage_files(Warehouse(spark, warehouse_dir), delivered_lines(spark, data_dir))
     return staged.select("file_name", *SALES_RECORD.names)

@@ -5,25 +5,19 @@ from pyspark.sql import functions as F
 
 from starloft.operators.cleaning import deduplicate
 from starloft.operators.skew import lookup_join
-from starloft.plans.staging.deliveries import (
-    MALFORMED_RECORDS,
-    STAGED_RECORDS,
-    delivered_lines,
-    malformed,
-    parse_once,
-    well_formed,
-)
-from starloft.session import run_together
+from starloft.plans.staging.deliveries import delivered_lines
+from starloft.plans.staging.ledger import FINGERPRINT, RECORD_ID, STAGED_RECORDS, fingerprints, known_files, stage_files
 from starloft.sources.scratch import materialize
 from starloft.sources.warehouse import Warehouse
 
-
-def _except_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    return lookup_join(lines, files.select("file_name"), ["file_name"], ["source", "line_no"], "left_anti")
+MAX_MALFORMED_PERCENT = 20
 
 
 def record_file_loads(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_malformed_percent: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    max_malformed_percent: int = MAX_MALFORMED_PERCENT,
 ) -> DataFrame:
     """Stage every file that isn't loaded yet, unless too many of its records are malformed; return `file_loads`.
 
@@ -31,32 +25,28 @@ def record_file_loads(
     go through the same few Spark jobs, however many there are.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    loaded = file_loads(warehouse).where("status = 'succeeded'")
-    lines = _except_files(delivered_lines(spark, data_dir), loaded)
+    lines, known = delivered_lines(spark, data_dir), known_files(warehouse)
+    loaded = known.join(_last_loads(warehouse).where("status = 'succeeded'"), FINGERPRINT, "left_semi")
+    done = loaded.where("status = 'staged'").unionByName(known.where("status = 'withdrawn'"))
+    loads = materialize(fingerprints(lines).join(done, FINGERPRINT, "left_anti"))
     load_id = F.concat(F.lit(f"{warehouse.load_id}/"), "file_name")
-    loads = materialize(lines.select("file_name").distinct())
     loads = loads.withColumns({"load_id": load_id, "table_name": F.lit(STAGED_RECORDS)})
     starts = "'started' AS status", "array('sales_csv') AS inputs", "map('file_name', file_name) AS details"
     warehouse.log.add_all(loads.selectExpr("load_id", "table_name", *starts))
 
-    records = parse_once(lines, warehouse.load_id).withColumn("load_id", load_id)
-    counts = records.groupBy("file_name").agg(F.count("*").alias("records"), F.count("reason").alias("malformed"))
-    passed = F.col("malformed") * 100 <= F.col("records") * max_malformed_percent
-    verdicts = materialize(loads.join(counts, "file_name", "left").fillna(0).withColumn("passed", passed))
-    accepted = well_formed(_except_files(records, verdicts.where("NOT passed")))
-    run_together(
-        spark,
-        lambda: warehouse.append_new(STAGED_RECORDS, accepted, ["sales_csv"], unit="file_name"),
-        lambda: warehouse.append_new(MALFORMED_RECORDS, malformed(records), ["sales_csv"], unit="file_name"),
-    )
+    stage_files(warehouse, lookup_join(lines, loads, ["file_name"], RECORD_ID, "left_semi"), max_malformed_percent)
+    verdicts = known_files(warehouse).selectExpr("file_name", "malformed_count", "status = 'refused' AS refused")
+    details = ", ".join(f"'{name}', string({name})" for name in (*FINGERPRINT, "malformed_count"))
     warehouse.log.add_all(
-        verdicts.selectExpr(
+        loads.join(verdicts, "file_name", "left")
+        .fillna({"malformed_count": 0, "refused": False})
+        .selectExpr(
             "load_id",
             "table_name",
-            "if(passed, 'succeeded', 'failed') AS status",
-            "if(passed, records - malformed, 0) AS row_count",
-            "if(passed, NULL, format_string('%d of %d records are malformed', malformed, records)) AS error",
-            "map('file_name', file_name, 'records', string(records), 'malformed', string(malformed)) AS details",
+            "if(refused, 'failed', 'succeeded') AS status",
+            "if(refused, 0, record_count - malformed_count) AS row_count",
+            "if(refused, malformed_count || ' of ' || record_count || ' records are malformed', NULL) AS error",
+            f"map({details}) AS details",
         )
     )
     return file_loads(warehouse)
@@ -64,17 +54,22 @@ def record_file_loads(
 
 def file_loads(warehouse: Warehouse) -> DataFrame:
     """From the log: how each file's latest finished load ended, with its counts and times."""
+    return _last_loads(warehouse).drop("checksum")
+
+
+def _last_loads(warehouse: Warehouse) -> DataFrame:
     entries = warehouse.log.read().withColumn("file_name", F.col("details.file_name")).where("file_name IS NOT NULL")
     starts = entries.where("status = 'started'").selectExpr("load_id", "logged_at AS started_at")
     outcomes = deduplicate(entries.where("status != 'started'"), ["file_name"], ["logged_at", "entry_id"])
     return outcomes.join(starts, "load_id").selectExpr(
         "file_name",
         "status",
-        "bigint(details.records) AS record_count",
-        "bigint(details.malformed) AS malformed_count",
+        "bigint(details.record_count) AS record_count",
+        "bigint(details.malformed_count) AS malformed_count",
         "row_count AS loaded_count",
         "load_id",
         "started_at",
         "logged_at AS finished_at",
         "error",
+        "CAST(details.checksum AS decimal(38,0)) AS checksum",
     )

@@ -1,15 +1,15 @@
 """One person under several customer ids: who they are, and the one record to keep of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.functions.text import phone_digits
 from starloft.operators.cleaning import Cleaning, clean_columns
 from starloft.operators.graphs import connected_components
 from starloft.operators.normalization import Entity, extract_entity
-from starloft.operators.skew import lookup_join
+from starloft.operators.skew import lookup_all, lookup_join
 from starloft.plans.sales import CHANGE_ORDER, current_customers
-from starloft.plans.staging.feeds import CUSTOMER_CLEANING
+from starloft.plans.staging.feeds import CUSTOMER_CLEANING, clean_customer_records
 from starloft.sources.inputs import read_input
 from starloft.sources.scratch import materialize
 
@@ -19,13 +19,23 @@ MAX_CUSTOMERS_PER_CONTACT = 20
 PERSON = Entity("master_id", ("full_name", "email", "phone", "birth_date", "city_id"))
 
 
+def _as_contacts() -> dict[str, Column]:
+    """A change's email and phone in the form in which they are compared."""
+    return {"email": F.when(F.col("email").contains("@"), F.lower(F.trim("email"))), "phone": phone_digits("phone")}
+
+
+def _contacts(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who has ever had which `contact`, and per contact its number of `holders` and the first of them."""
+    listed = changes.select("customer_id", F.explode(F.array(*_as_contacts().values())).alias("contact"))
+    contacts = materialize(listed.dropna().distinct())
+    holders = contacts.groupBy("contact").agg(F.count("*").alias("holders"), F.min("customer_id").alias("first_holder"))
+    return contacts, holders
+
+
 def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all customer ids that are linked by shared emails or phones, past or present, one master id."""
     changes = read_input(spark, data_dir, "customer_changes")
-    email = F.when(F.col("email").contains("@"), F.lower(F.trim("email")))
-    listed = changes.select("customer_id", F.explode(F.array(email, phone_digits("phone"))).alias("contact"))
-    contacts = materialize(listed.dropna().distinct())
-    holders = contacts.groupBy("contact").agg(F.count("*").alias("holders"), F.min("customer_id").alias("first_holder"))
+    contacts, holders = _contacts(changes)
     shared = holders.where(F.col("holders").between(2, MAX_CUSTOMERS_PER_CONTACT))
     # Linking each holder to the first connects the same customers as linking all pairs of them.
     links = lookup_join(contacts, shared, ["contact"], ["contact", "customer_id"])
@@ -40,9 +50,15 @@ def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame
 def golden_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean record per person: each attribute from whichever of their present ids has the newest value for it.
 
-    `disputed` names the attributes on which those ids disagree, for a data steward to look at.
+    `disputed` names the attributes on which those ids disagree, for a data steward to look at. Placeholder
+    contacts count as missing, so they never displace a real one.
     """
     spec = CUSTOMER_CLEANING | {"changed_at": Cleaning(), "city_id": Cleaning()}
     records = clean_columns(current_customers(spark, data_dir), spec)
+    _, holders = _contacts(clean_customer_records(spark, data_dir))
+    placeholders = materialize(holders.where(F.col("holders") > MAX_CUSTOMERS_PER_CONTACT).select("contact"))
+    marks = {name: placeholders.selectExpr(f"contact AS {name}", f"true AS shared_{name}") for name in _as_contacts()}
+    records = lookup_all(records, marks, ["customer_id"], "left")
+    records = records.withColumns({name: F.expr(f"if(shared_{name}, NULL, {name})") for name in marks})
     members = records.join(resolve_customer_identities(spark, data_dir), "customer_id")
     return extract_entity(members, PERSON, CHANGE_ORDER)

@@ -1,15 +1,20 @@
-"""The sales star: six dimensions around a fact with one row per order line."""
+"""The sales star: six dimensions around a fact with one row per order line, built from the normalized store."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloft.functions.dates import date_key
+from starloft.functions.dates import date_key, in_months
+from starloft.functions.keys import UNKNOWN_KEY, row_checksum
 from starloft.operators.dimensions import Lookup, build_dimension, build_fact
-from starloft.operators.quality import Parent, require_resolved, require_same_totals
-from starloft.operators.skew import lookup_join
-from starloft.plans.sales import SALES_EXPORT, control_totals, current_products, source_lines
+from starloft.operators.quality import require_same_totals, require_sound_keys
+from starloft.operators.skew import lookup_all, lookup_join
+from starloft.plans.nds.lines import merge_export
+from starloft.plans.nds.master_data import CATALOGUE, CUSTOMER_STATES, load_master_data
+from starloft.plans.nds.sales import CODE_LISTS
+from starloft.plans.sales import SALES_EXPORT, SALES_LINES, control_totals, stored_lines, with_derived_columns
 from starloft.plans.star.dimensions import (
     CUSTOMER_VERSION,
     DIM_DATE,
@@ -21,11 +26,13 @@ from starloft.plans.star.dimensions import (
 )
 from starloft.session import run_together
 from starloft.sources.inputs import read_input
+from starloft.sources.scratch import materialize
+from starloft.sources.tables import NULL_PARTITION, Version
 from starloft.sources.warehouse import Warehouse
 
 FACT_SALES = "dds.fact_sales"
 
-# The fact's key columns and the dimension that each points to.
+# The fact's key columns and the dimension that each points to. `ship_date_key` points to the calendar as well.
 DIMENSIONS = {
     "date_key": DIM_DATE,
     "customer_key": "dds.dim_customer",
@@ -35,73 +42,162 @@ DIMENSIONS = {
     "status_key": "dds.dim_status",
 }
 
+# What the fact keeps of a line as it was sold. With the ids, even customers that no dimension knows can be counted.
+LINE_ATTRIBUTES = (
+    *("line_id", "revision", "order_id", "customer_id", "product_id", "category_id", "supplier_id", "city_id"),
+    *("segment", "ordered_at", "quantity"),
+)
+_LOOKED_UP = ("customer", "product", "supplier", "city")
+_VALIDITY = ("valid_from", "valid_to", "version_no", "is_current")
+
+
+class Star:
+    """The stored star at one moment: the fact, and the very versions of the tables that it was built from."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self.version = warehouse.table(FACT_SALES).current()
+
+    def built_from(self, name: str) -> Version | None:
+        """The version of that table; None without a star, or if its files have been removed since."""
+        noted = self.version.notes.get("built_from", {}) if self.version else {}
+        return self._warehouse.table(name).as_noted(noted.get(name))
+
+    def fact(self, months: Collection[str] | None = None) -> DataFrame:
+        return self._warehouse.table(FACT_SALES).read(self.version, months)
+
+    def dimension(self, key: str) -> DataFrame:
+        return self._warehouse.table(DIMENSIONS[key]).read(self.built_from(DIMENSIONS[key]))
 
-def check_fact(fact: DataFrame, source: DataFrame, dimensions: dict[str, DataFrame]) -> None:
-    """Raise unless every key of the fact resolves, and its line count and net are those of the source."""
+    def with_attributes(self, fact: DataFrame, names: Iterable[str], unlabelled: Collection[str] = ()) -> DataFrame:
+        """Add to rows of the fact those of the names that are a dimension's attributes, joining no other dimension.
+
+        The `unlabelled` ones are null for the unknown member, instead of 'Unknown'.
+        """
+        wanted, joined = set(names) - set(fact.columns), {}
+        for key in DIMENSIONS:
+            dimension = self.dimension(key)
+            if attributes := [name for name in dimension.columns if name in wanted]:
+                known = {name: F.when(F.col(key) != UNKNOWN_KEY, F.col(name)) for name in {*attributes} & {*unlabelled}}
+                joined[key] = dimension.select(key, *attributes).withColumns(known)
+        return lookup_all(fact, joined, ["line_id"], "left")
+
+
+def check_fact(fact: DataFrame, source: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
+    """Raise unless every key of the fact resolves, and its line count and net are those of the source.
+
+    A column such as `ship_date_key`, which ends in a dimension's key, is a further role of that dimension.
+    """
+    roles = {key: [name for name in fact.columns if name.endswith(key)] for key in dimensions}
+    uses = {key: [fact.selectExpr(f"{role} AS {key}") for role in roles[key]] for key in dimensions}
     run_together(
         fact.sparkSession,
-        lambda: require_resolved(fact, {key: Parent(dimension, key) for key, dimension in dimensions.items()}),
+        lambda: require_sound_keys({key: (dimension, uses[key]) for key, dimension in dimensions.items()}),
         lambda: require_same_totals(control_totals(source), control_totals(fact), "The fact"),
     )
 
 
-def _publish_dimensions(warehouse: Warehouse, data_dir: str, lines_from: str) -> dict[str, DataFrame]:
-    read = partial(read_input, warehouse.spark, data_dir)
+def refresh_star(warehouse: Warehouse) -> None:
+    """Bring the dimensions and the fact in step with the normalized store, reading nothing else, as one unit.
+
+    A line points to its customer as they were when it was ordered. Null and unmatched ids point to the unknown member.
+    The fact is stored by order month, and only the months in which a line or one of its members changed are rewritten.
+    """
+    sources = [SALES_LINES, *DIMENSIONS.values()]
+    before = dict(zip(sources, map(Star(warehouse).built_from, sources), strict=True))
+    table, incremental = warehouse.table(SALES_LINES), all(before.values())
+    lines = stored_lines(warehouse)
+    with warehouse.all_or_nothing():
+        rewritten = table.read(table.current().without(before[SALES_LINES])) if incremental else lines
+        dimensions = _publish_dimensions(warehouse, rewritten)
+        months = _stale_months(warehouse, before) if incremental else None
+        lookups = [
+            Lookup(dimensions[f"{name}_key"], f"{name}_key", f"{name}_id", "ordered_at" if name == "customer" else None)
+            for name in _LOOKED_UP
+        ]
+        derived = F.coalesce("file_name", "feed").alias("source_name"), "order_month", "net"
+        own_keys = date_key("ordered_at").alias("date_key"), date_key("ship_date").alias("ship_date_key"), status_key()
+        due = lines.where(in_months("ordered_at", months)) if incremental else lines
+        warehouse.publish(
+            FACT_SALES,
+            build_fact(due, "line_id", lookups, [*LINE_ATTRIBUTES, *derived, *own_keys]),
+            sources,
+            partition_by="order_month",
+            replacing=[month or NULL_PARTITION for month in months] if incremental else None,
+            check=partial(check_fact, source=lines, dimensions=dimensions),
+            built_from={name: warehouse.table(name).current().as_note() for name in sources},
+        )
+
 
+def _publish_dimensions(warehouse: Warehouse, new_lines: DataFrame) -> dict[str, DataFrame]:
     def publish(name: str, source: str, members: DataFrame, natural_key: Sequence[str], **options: int) -> DataFrame:
         dimension = build_dimension(members, name, natural_key, **options)
         return warehouse.publish(DIMENSIONS[f"{name}_key"], dimension, [source])
 
-    product_columns = "product_id", "product_name", "brand", "category_id", "list_price"
-    products = current_products(warehouse.spark, data_dir).select(*product_columns)
-    suppliers = read("supplier_register").select("supplier_id", "supplier_name")
-    # Old revisions only add members that nothing points to, so the export needn't be deduplicated for this.
-    sales = read(SALES_EXPORT) if lines_from == SALES_EXPORT else warehouse.read(lines_from)
-    flags = sales.select(*STATUS_FLAGS).distinct()
+    def customers() -> DataFrame:
+        return customer_versions(warehouse.read(CUSTOMER_STATES)).withColumnRenamed("city_id", "home_city_id")
+
+    listing = "product_id", "product_name", "brand", "category_id AS listed_category_id", "list_price"
+    suppliers, cities = CODE_LISTS["supplier_register"], CODE_LISTS["cities"]
+    supplier_names = warehouse.read(suppliers).select("supplier_id", "supplier_name")
+    flags = new_lines.select(*STATUS_FLAGS)
+    if warehouse.has(DIMENSIONS["status_key"]):
+        known = warehouse.read(DIMENSIONS["status_key"]).where(F.col("status_key") != UNKNOWN_KEY)
+        flags = flags.union(known.select(*STATUS_FLAGS))
     stored = run_together(
         warehouse.spark,
-        lambda: extend_calendar(warehouse, sales, ["ordered_at", "ship_date"], [lines_from]),
-        lambda: publish("customer", "customer_changes", customer_versions(read("customer_changes")), CUSTOMER_VERSION),
-        lambda: publish("product", "product_snapshots", products, ["product_id"]),
-        lambda: publish("supplier", "supplier_register", suppliers, ["supplier_id"]),
-        lambda: publish("city", "cities", read("cities"), ["city_id"]),
-        lambda: publish("status", lines_from, flags, STATUS_FLAGS, key_digits=STATUS_KEY_DIGITS),
+        lambda: extend_calendar(warehouse, new_lines, ["ordered_at", "ship_date"], [SALES_LINES]),
+        lambda: publish("customer", CUSTOMER_STATES, customers(), CUSTOMER_VERSION),
+        lambda: publish("product", CATALOGUE, warehouse.read(CATALOGUE).selectExpr(*listing), ["product_id"]),
+        lambda: publish("supplier", suppliers, supplier_names, ["supplier_id"]),
+        lambda: publish("city", cities, warehouse.read(cities), ["city_id"]),
+        lambda: publish("status", SALES_LINES, flags.distinct(), STATUS_FLAGS, key_digits=STATUS_KEY_DIGITS),
     )
     return dict(zip(DIMENSIONS, stored, strict=True))
 
 
-def build_star_schema(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, lines_from: str = SALES_EXPORT
-) -> DataFrame:
-    """Store the dimensions and the fact, by order month, and return the fact with a few attributes looked up.
+def _stale_months(warehouse: Warehouse, before: Mapping[str, Version]) -> list[str | None]:
+    """The order months whose lines, or whose lines' members, aren't what they were in the given versions.
 
-    A line points to its customer as they were when it was ordered. Null and unmatched ids point to the
-    unknown member, so inner joins to the dimensions never lose a line.
+    What was then is booked against what is now, as sums of hashes. Where nothing changed, the two cancel out.
+    """
+
+    def then_and_now(name: str) -> DataFrame:
+        table, then = warehouse.table(name), before[name]
+        now = table.current()
+        sides = (then.without(now), -1), (now.without(then), 1)
+        return reduce(DataFrame.union, [table.read(side).withColumn("sign", F.lit(sign)) for side, sign in sides])
+
+    def booked(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+        return rows.select("order_month", (F.col("sign") * row_checksum("line_id", *columns)).alias("amount"))
+
+    def through_members(name: str) -> DataFrame:
+        members = then_and_now(DIMENSIONS[f"{name}_key"])
+        columns = members.drop("sign").columns
+        changed = materialize(members.groupBy(columns).agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0"))
+        in_force = F.expr("valid_from <= ordered_at AND (valid_to IS NULL OR ordered_at < valid_to)")
+        lines = stored_lines(warehouse).select("line_id", "ordered_at", "order_month", f"{name}_id")
+        met = lookup_join(lines, changed, [f"{name}_id"], ["line_id"], where=in_force if name == "customer" else None)
+        return booked(met, [column for column in columns if column not in _VALIDITY])
+
+    used = *LINE_ATTRIBUTES, *STATUS_FLAGS, "net", "ship_date", "file_name", "feed"
+    bookings = run_together(warehouse.spark, *[partial(through_members, name) for name in _LOOKED_UP])
+    all_bookings = reduce(DataFrame.union, bookings, booked(with_derived_columns(then_and_now(SALES_LINES)), used))
+    balances = all_bookings.groupBy(F.col("order_month").cast("string")).agg(F.sum("amount").alias("balance"))
+    return [month for month, _ in balances.where("balance != 0").collect()]
+
+
+def build_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the export and the master data, `refresh_star`, and return the fact with a few attributes looked up.
+
+    Lines that the stream or delivered files have put into the warehouse's line table are part of the star too.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    dimensions = _publish_dimensions(warehouse, data_dir, lines_from)
-    lookups = [
-        Lookup(dimensions["customer_key"], "customer_key", "customer_id", at="ordered_at"),
-        *[Lookup(dimensions[f"{name}_key"], f"{name}_key", f"{name}_id") for name in ("product", "supplier", "city")],
-    ]
-    lines = source_lines(warehouse, data_dir, lines_from)
-    own_keys = date_key("ordered_at").alias("date_key"), status_key()
-    rows = build_fact(lines, "line_id", lookups, ["line_id", "order_id", "order_month", "quantity", "net", *own_keys])
-    fact = warehouse.publish(
-        FACT_SALES,
-        rows,
-        [lines_from, *DIMENSIONS.values()],
-        partition_by="order_month",
-        check=partial(check_fact, source=lines, dimensions=dimensions),
+    run_together(
+        spark,
+        lambda: merge_export(warehouse, read_input(spark, data_dir, SALES_EXPORT)),
+        lambda: load_master_data(warehouse, data_dir),
     )
-
-    shown = {
-        "customer_key": "tier",
-        "product_key": "product_name",
-        "supplier_key": "supplier_name",
-        "city_key": "region",
-        "status_key": "status",
-    }
-    for key, attribute in shown.items():
-        fact = lookup_join(fact, dimensions[key].select(key, attribute), [key], ["line_id"], "left")
-    return fact.select("line_id", *DIMENSIONS, *shown.values(), "quantity", "net")
+    refresh_star(warehouse)
+    star, shown = Star(warehouse), ["tier", "product_name", "supplier_name", "region", "status"]
+    return star.with_attributes(star.fact(), shown).select("line_id", *DIMENSIONS, *shown, "quantity", "net")

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from starloft.functions.dates import parse_timestamp
 from starloft.functions.evaluation import with_columns_once
 from starloft.functions.text import if_matches
+from starloft.sources.files import Folder
 
 # Every line but the header and blank ones.
 IS_RECORD = "line_no > 1 AND trim(raw_line) != ''"
@@ -35,7 +36,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     # Both passes must split the files alike. By default that follows the number of executors, which can change.
     if spark.conf.get(_SPLIT_SETTING, None) is None:
         spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
-    return number_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder)))
+    return number_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder)), folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: object) -> DataFrame:
@@ -43,8 +44,8 @@ def stream_lines(spark: SparkSession, folder: str, **options: object) -> DataFra
     return _with_origin(spark.readStream.schema("value string").options(**_TEXT_OPTIONS, **options).text(folder))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give scanned lines their `file_name`, `source` path and `line_no` within that path.
+def number_lines(text: DataFrame, folder: str) -> DataFrame:
+    """Give scanned lines their `source` path, their `line_no` there, and as `file_name` the path below the folder.
 
     Large files are still read in parallel splits: a first pass counts each split's lines, and the counts
     of a file's earlier splits are added to a line's position in its own.
@@ -54,7 +55,8 @@ def number_lines(text: DataFrame) -> DataFrame:
     """
     positioned = text.withColumn("position", F.monotonically_increasing_id())
     lines_through = F.sum("lines").over(Window.partitionBy("source").orderBy("split"))
-    own_name = _unescaped(F.substring_index("source", "/", -1))
+    through_folder = f"^[^/]*(//[^/]*)?(/[^/]+){{{Folder(text.sparkSession, folder).depth()}}}/"
+    own_name = _unescaped(F.regexp_replace("source", through_folder, ""))
     folder_name = _unescaped(_unescaped(F.regexp_extract("source", "/file_name=([^/]+)/", 1)))
     splits = (
         positioned.groupBy("source", "split")

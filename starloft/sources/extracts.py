@@ -1,11 +1,13 @@
 """Flat extracts for a dashboard tool."""
 
+import json
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloft.sources.files import Journal
+from starloft.sources.files import Folder
 from starloft.sources.tables import write_counted
 
 # RFC 4180 quoting. Null is an empty field, and empty text a pair of quotes.
@@ -20,46 +22,43 @@ _CSV_DIALECT = {
 
 # A CSV file with line breaks in its values can't be split between readers, so files are kept moderate.
 _ROWS_PER_CSV_FILE = 1_000_000
+_SCHEMA_FILE = "schema.json"
 
 
 class Extract:
-    """A folder of exports, of which the last complete one is in force.
+    """The folders `<path>/csv` and `<path>/parquet`, which always hold the same rows: those of the latest export.
 
-    Each export has a `csv` and a `parquet` folder with the same rows. It replaces the previous export only
-    once both are whole, so a dashboard that refreshes meanwhile never reads half of it.
+    An export is written beside them and takes their place only once it is whole, by renaming. The export that it
+    replaces is kept under `<path>.history`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._exports = Journal(spark, f"{path}/_exports")
 
     def export(self, rows: DataFrame) -> int:
         """Write the rows in both formats, put them in force, and return their number."""
-        name = f"export-{uuid.uuid4().hex}"
-        folder = f"{self.path}/{name}"
-        row_count = write_counted(rows, f"{folder}/parquet")
-        stored = self.spark.read.schema(rows.schema).parquet(f"{folder}/parquet")
-        stored.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(f"{folder}/csv")
-        self._exports.add(self._exports.length() + 1, {"folder": name, "schema": stored.schema.jsonValue()})
+        entry = f"{self.path}.history/{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft, current = Folder(self.spark, f"{entry}-draft"), Folder(self.spark, self.path)
+        row_count = write_counted(rows, f"{draft.path}/parquet")
+        stored = self.spark.read.schema(rows.schema).parquet(f"{draft.path}/parquet")
+        stored.write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(f"{draft.path}/csv")
+        draft.create_text(_SCHEMA_FILE, stored.schema.json())
+        if current.exists():
+            current.move_to(f"{entry}-replaced")
+        draft.move_to(self.path)
         return row_count
 
-    def _current(self) -> tuple[str, StructType]:
-        description = self._exports.last()
-        if description is None:
+    def _schema(self) -> StructType:
+        folder = Folder(self.spark, self.path)
+        if not folder.has(_SCHEMA_FILE):
             raise FileNotFoundError(f"Nothing has been exported to {self.path} yet")
-        return f"{self.path}/{description['folder']}", StructType.fromJson(description["schema"])
-
-    def folder(self) -> str:
-        """Where the export in force lies."""
-        return self._current()[0]
+        return StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE)))
 
     def read_parquet(self) -> DataFrame:
-        folder, schema = self._current()
-        return self.spark.read.schema(schema).parquet(f"{folder}/parquet")
+        return self.spark.read.schema(self._schema()).parquet(f"{self.path}/parquet")
 
     def read_csv(self) -> DataFrame:
-        folder, schema = self._current()
         # Spark also reads a quoted value as null if it equals `nullValue`, so that is a text no value can be.
         reader = self.spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-        return reader.schema(schema).csv(f"{folder}/csv")
+        return reader.schema(self._schema()).csv(f"{self.path}/csv")

@@ -37,6 +37,16 @@ class Folder:
         """The bytes stored at or below this path."""
         return self._fs.getContentSummary(self._location).getLength()
 
+    def depth(self) -> int:
+        """How many folders deep this one lies in its file system."""
+        return self._fs.makeQualified(self._location).depth()
+
+    def move_to(self, path: str) -> None:
+        """Give the folder a new path that isn't taken yet."""
+        target = self._hadoop_path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._location, target):
+            raise OSError(f"{self.path} couldn't be moved to {path}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self._location, name))
         try:
@@ -71,9 +81,10 @@ class TemporaryFolder(Folder):
 
 
 class Journal:
-    """JSON entries in files numbered from 1, of which the last is in force."""
+    """JSON entries in files numbered from 1, of which the last is in force, unless it still awaits another file."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._folder = Folder(spark, path)
 
     def length(self) -> int:
@@ -84,9 +95,13 @@ class Journal:
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=lambda n: not self._folder.has(f"{n}.json")) - 1
 
     def last(self) -> dict | None:
-        number = self.length()
-        return json.loads(self._folder.read_text(f"{number}.json")) if number else None
-
-    def add(self, number: int, entry: dict) -> None:
-        """Add the entry under the next number. Fails if someone else has taken it."""
-        self._folder.create_text(f"{number}.json", json.dumps(entry))
+        for number in range(self.length(), 0, -1):
+            entry = json.loads(self._folder.read_text(f"{number}.json"))
+            awaited = entry.pop("awaits", None)
+            if awaited is None or self._folder.has(awaited):
+                return entry
+        return None
+
+    def add(self, number: int, entry: dict, awaits: str | None = None) -> None:
+        """Add the entry under the next number. Fails if someone else has taken it. `awaits` is a relative path."""
+        self._folder.create_text(f"{number}.json", json.dumps(entry | {"awaits": awaits}))

@@ -20,6 +20,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
 
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A delivered table as a stream of its files. The braces make a pattern of the path, which may then be one file."""
+    return spark.readStream.schema(INPUTS[name]).parquet(input_path(data_dir, f"{{{name}}}"))
+
+
 def read_input_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_input` ahead of work that costs far more than the scan, such as parsing.
 

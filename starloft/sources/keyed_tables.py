@@ -1,39 +1,35 @@
 """Applying batches to a stored table by key."""
 
+import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.operators.skew import lookup_join
 from starloft.sources.scratch import materialize_with
-from starloft.sources.tables import Table, Version, partition_name
+from starloft.sources.tables import Table, Version
+
+BUCKET_ROWS_SETTING = "spark.starloft.bucketRows"
+DEFAULT_BUCKET_ROWS = 2_000_000
 
 _BUCKET = "bucket"
 _FILES_PER_BUCKET = 8
-
-# A bucket spans 2^22 ids if ids are dense. Sparser ones get the first wider span that doesn't scatter the rows.
-_ID_BITS = (22, 32, 42, 52, 63)
-_FEW_BUCKETS = 16
-_LEAST_ROWS_PER_BUCKET = 100_000
-_MOST_BUCKETS = 1 << 18
+_LOWEST = -(1 << 63)
 
 # Reduces any rows of a table to the ones to keep. It must give the same result however rows are batched.
 Merge = Callable[[DataFrame], DataFrame]
 
 
-class _Layout(NamedTuple):
-    bucket: Column
-    notes: dict
-
-
 class KeyedTable:
     """A table stored in buckets that follow from its key, so a batch rewrites only the buckets it touches.
 
-    `bucket` is a date or integer computed from the keys. By default it is a range of the first key, which suits
-    ids that are handed out in sequence: a batch of recent ones falls into few ranges.
+    A bucket is a range of `position`, a long that is computed from the keys. By default that is the first key, which
+    suits ids that are handed out in sequence: a batch of recent ones falls into few ranges.
+
+    One row in `spark.starloft.bucketRows`, picked by a hash, starts a new range when it arrives. So buckets split as
+    the table grows, and hold about that many rows however the keys are spread and batched.
 
     If a key can have many rows, `row_id` names the columns that tell them apart.
     """
@@ -43,13 +39,13 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        bucket: Column | None = None,
+        position: Column | None = None,
         row_id: Sequence[str] = (),
     ):
         self.storage = Table(spark, path, partition_by=_BUCKET)
         self.keys = list(keys)
         self.row_id = row_id
-        self._bucket = bucket
+        self.position = (F.col(keys[0]) if position is None else position).cast("long")
 
     def read(self, version: Version | None = None) -> DataFrame:
         return self.storage.read(version).drop(_BUCKET)
@@ -57,34 +53,47 @@ class KeyedTable:
     def upsert(self, batch: DataFrame, merge: Merge, load_id: str | None = None, **notes: object) -> Version:
         """Merge the batch in and commit. Keys that it lacks stay as they are, and doing it twice changes nothing."""
         if self.storage.current() is None:
-            staged = _stage(self, self.layout(batch), merge(batch))
+            borders = sorted({_LOWEST, *batch.agg(self.new_borders()).first()[0]})
+            staged = _stage(self, borders, merge(batch))
         else:
             update = Update(self, batch, merge)
             staged = update.stage(update.merged())
         return self.storage.commit(staged, load_id, **notes)
 
-    def layout(self, batch: DataFrame) -> _Layout:
-        """How rows are bucketed. The width of id ranges is fitted to the first batch, and then noted for good."""
-        if self._bucket is not None:
-            return _Layout(self._bucket, {})
-        bits = self.storage.note("id_bits")
-        if bits is None:
-            spreads = [F.approx_count_distinct(F.shiftright(self.keys[0], bits), 0.2) for bits in _ID_BITS]
-            rows, *buckets = batch.agg(F.count("*"), *spreads).first()
-            allowed = max(_FEW_BUCKETS, rows // _LEAST_ROWS_PER_BUCKET)
-            bits = next(bits for bits, count in zip(_ID_BITS, buckets, strict=True) if count <= allowed)
-        return _Layout(F.pmod(F.shiftright(self.keys[0], bits), _MOST_BUCKETS).cast("int"), {"id_bits": bits})
+    def new_borders(self) -> Column:
+        """Aggregate: the positions at which a batch's rows start ranges."""
+        rows = int(self.storage.spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+        return F.collect_set(F.when(F.xxhash64(*self.keys, *self.row_id) % rows == 0, self.position))
+
+
+def _bucket_of(position: Column, borders: list[int]) -> Column:
+    """The greatest of the sorted borders that isn't above the position, by binary search."""
+    if len(borders) == 1:
+        return F.lit(borders[0])
+    listed = F.from_json(F.lit(json.dumps(borders)), "array<long>")
+    steps = F.lit([1 << power for power in reversed(range(len(borders).bit_length()))])
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(listed, found + step) <= position, found + step).otherwise(found)
+
+    return F.get(listed, F.aggregate(steps, F.lit(0), advance))
 
 
 def _stage(
-    table: KeyedTable, layout: _Layout, rows: DataFrame, others: DataFrame | None = None, buckets: Collection[str] = ()
+    table: KeyedTable,
+    borders: list[int],
+    rows: DataFrame,
+    others: DataFrame | None = None,
+    buckets: Collection[str] | None = (),
 ) -> Version:
     """Write the rows, and the `others` that are copied as they lie, in place of the named buckets."""
+    bucket = _bucket_of(table.position, borders)
     file_no = F.pmod(F.hash(*table.keys, *table.row_id), _FILES_PER_BUCKET)
-    placed = rows.withColumns({_BUCKET: layout.bucket, "_file": file_no})
-    rows = placed.hint("rebalance", _BUCKET, "_file").drop("_file")
-    staged = table.storage.stage(rows if others is None else rows.unionByName(others), buckets)
-    return replace(staged, notes=staged.notes | layout.notes)
+    rows = rows.withColumns({_BUCKET: bucket, "_file": file_no}).hint("rebalance", _BUCKET, "_file").drop("_file")
+    if others is not None:
+        rows = rows.unionByName(others.withColumn(_BUCKET, bucket))
+    staged = table.storage.stage(rows, buckets)
+    return replace(staged, notes=staged.notes | {"borders": borders})
 
 
 class Update:
@@ -95,8 +104,14 @@ class Update:
     """
 
     def __init__(self, table: KeyedTable, batch: DataFrame, merge: Merge):
-        self._table, self._merge, self._layout = table, merge, table.layout(batch)
-        self._batch, self._buckets = materialize_with(merge(batch), F.collect_set(partition_name(self._layout.bucket)))
+        self._table, self._merge = table, merge
+        noted = table.storage.note("borders")
+        borders = noted or [_LOWEST]
+        found = F.array(F.collect_set(_bucket_of(table.position, borders)), table.new_borders())
+        self._batch, (touched, new_borders) = materialize_with(merge(batch), found)
+        self._borders = sorted({*borders, *new_borders})
+        # Without borders to go by, any stored row may be anywhere.
+        self._buckets = list(map(str, touched)) if noted else None
         matched = self._split(table, "left_semi")
         self._stored = None if matched is None else matched.drop(_BUCKET)
 
@@ -127,10 +142,10 @@ class Update:
     def stage(self, rows: DataFrame, table: KeyedTable | None = None) -> Version:
         """Stage `rows` in place of all that the batch's keys hold now.
 
-        `table` may be another table with the same keys that is only ever updated along with the first.
+        `table` may be another table with the same keys that is only ever committed in one unit with the first.
         """
         table = table or self._table
-        return _stage(table, self._layout, rows, self._split(table, "left_anti"), self._buckets)
+        return _stage(table, self._borders, rows, self._split(table, "left_anti"), self._buckets)
 
     def commit(self, rows: DataFrame, load_id: str | None = None, table: KeyedTable | None = None) -> Version:
         """`stage` the rows and make them visible."""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from starloft.sources.files import Folder
 from starloft.sources.literals import literal_rows
 from starloft.sources.schemas import LOAD_LOG, TEXT
+from starloft.sources.units import open_unit
 
 ENTRY = T.StructType([*LOAD_LOG, T.StructField("details", T.MapType(TEXT, TEXT))])
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -47,23 +48,36 @@ class LoadLog:
             return literal_rows(self.spark, [], ENTRY)
         return self.spark.read.schema(ENTRY).option("timestampNTZFormat", _TIME_FORMAT).json(self._folder.path)
 
-    def succeeded_loads(self, table_name: str) -> set[str]:
-        """The ids of the loads of one table that have succeeded."""
+    def succeeded_loads(self, table_name: str, load_ids: Sequence[str]) -> set[str]:
+        """Those of the given loads of one table that have succeeded."""
         successes = self.read().where((F.col("table_name") == table_name) & (F.col("status") == "succeeded"))
-        return set(successes.agg(F.collect_set("load_id")).first()[0])
+        return set(successes.where(F.col("load_id").isin(list(load_ids))).agg(F.collect_set("load_id")).first()[0])
 
     @contextmanager
     def record(self, load_id: str, table_name: str, inputs: Sequence[str] = ()) -> Iterator[Outcome]:
-        """Log the start of the enclosed load, then its success or its error. A killed load has only a start."""
+        """Log the start of the enclosed load, then its success or its error. A killed load has only a start.
+
+        A load within a unit succeeds or fails with it.
+        """
         outcome = Outcome()
+
+        def log_end(error: Exception | None) -> None:
+            if error is None:
+                details = {name: str(value) for name, value in outcome.details.items()}
+                self._add(load_id, table_name, "succeeded", row_count=outcome.row_count, details=details)
+            else:
+                self._add(load_id, table_name, "failed", error=f"{type(error).__name__}: {error}")
+
         self._add(load_id, table_name, "started", inputs=list(inputs))
         try:
             yield outcome
         except Exception as error:
-            self._add(load_id, table_name, "failed", error=f"{type(error).__name__}: {error}")
+            log_end(error)
             raise
-        details = {name: str(value) for name, value in outcome.details.items()}
-        self._add(load_id, table_name, "succeeded", row_count=outcome.row_count, details=details)
+        if unit := open_unit.get():
+            unit.listeners.append(log_end)
+        else:
+            log_end(None)
 
     def add_all(self, entries: DataFrame) -> None:
         """Log one entry for each of many loads, stamped with the present time."""

@@ -105,6 +105,16 @@ LOAD_LOG = _schema(
     ("inputs", TEXTS, "The tables read"),
 )
 
+SALES_TARGETS = _schema(
+    ("target_id", ID, "One version of a target; rises in order of entry"),
+    ("team_id", ID, "The planning team"),
+    ("issued_at", TIME, "When this version was decided"),
+    ("target_month", DATE, "A day of the planned month"),
+    ("region", TEXT, "The sales region planned for"),
+    ("category_id", ID, "The category planned for, without those below it"),
+    ("target_revenue", T.DecimalType(14, 2), "The team's share of the revenue; null if the target is withdrawn"),
+)
+
 CITIES = _schema(
     ("city_id", ID, "The city"),
     ("city_name", TEXT, "Name; not unique"),
@@ -153,6 +163,7 @@ INPUTS = {
     "cities": CITIES,
     "categories": CATEGORIES,
     **ORDER_SYSTEM,
+    "sales_targets": SALES_TARGETS,
 }
 
 # The fields of a delivered CSV record, in file order. Those that aren't nullable must be filled.

@@ -16,13 +16,14 @@ from pyspark.sql.types import StructType
 from starloft.functions import ColumnOrName, as_column
 from starloft.sources.files import Folder, Journal
 from starloft.sources.literals import literal_rows
+from starloft.sources.units import open_unit
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_name(value: ColumnOrName) -> Column:
     """The name under which Spark stores the partition of a date or an integer."""
-    return F.coalesce(as_column(value).cast("string"), F.lit(_NULL_PARTITION))
+    return F.coalesce(as_column(value).cast("string"), F.lit(NULL_PARTITION))
 
 
 def write_counted(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
@@ -47,6 +48,17 @@ class Version:
     notes: dict
     load_id: str | None = None
 
+    def as_note(self) -> dict:
+        """What another table's load notes to say which state it read."""
+        return asdict(replace(self, notes={}))
+
+    def without(self, other: "Version") -> "Version":
+        """Just the folders that the other version doesn't have."""
+        return replace(self, folders=sorted(set(self.folders) - set(other.folders)))
+
+    def partitions(self) -> set[str]:
+        return set(map(_partition_of, self.folders))
+
 
 class Table:
     """A table in a folder, optionally partitioned by one date or integer column."""
@@ -58,8 +70,9 @@ class Table:
         self._versions = Journal(spark, f"{path}/_versions")
 
     def current(self) -> Version | None:
-        """The version that readers see; None before the first load."""
-        entry = self._versions.last()
+        """The version that readers see, or that an open unit has committed; None before the first load."""
+        unit = open_unit.get()
+        entry = (unit and unit.versions.get(self._versions.path)) or self._versions.last()
         return Version(**entry) if entry else None
 
     def note(self, name: str) -> object:
@@ -67,6 +80,13 @@ class Table:
         version = self.current()
         return version.notes.get(name) if version else None
 
+    def as_noted(self, note: dict | None) -> Version | None:
+        """The version that a `Version.as_note` describes; None without a note, or if its files are gone."""
+        if note is None:
+            return None
+        version, folder = Version(**note), Folder(self.spark, self.path)
+        return version if all(map(folder.has, version.without(self.current()).folders)) else None
+
     def read(self, version: Version | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a version, by default the current one; optionally only of some `partition_name`s."""
         version = version or self.current()
@@ -90,7 +110,7 @@ class Table:
         They replace the partitions named in `replacing`, even those left without rows. An empty collection
         appends, and None replaces the whole table.
         """
-        base = self.current()
+        base, number = self.current(), self._versions.length() + 1
         kept = []
         if base and replacing is not None:
             replaced = set(replacing)
@@ -101,13 +121,16 @@ class Table:
         added = [write]
         if self.partition_by:
             added = [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names()]
-        number, notes = (base.number + 1, base.notes) if base else (1, {})
+        notes = base.notes if base else {}
         return Version(number, rows.schema.toNullable().jsonValue(), kept + added, row_count, notes)
 
     def commit(self, staged: Version, load_id: str | None = None, **notes: object) -> Version:
         """Make a staged version the current one. Fails if another load was committed since it was staged."""
         version = replace(staged, load_id=load_id, notes=staged.notes | notes)
-        self._versions.add(version.number, asdict(version))
+        if unit := open_unit.get():
+            unit.versions[self._versions.path] = asdict(version)
+        else:
+            self._versions.add(version.number, asdict(version))
         return version
 
     def superseded_folders(self) -> list[str]:

@@ -2,15 +2,18 @@
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from starloft.operators.skew import lookup_join
 from starloft.sources.extracts import Extract
-from starloft.sources.keyed_tables import KeyedTable
+from starloft.sources.keyed_tables import KeyedTable, Merge
 from starloft.sources.load_log import LoadLog
 from starloft.sources.scratch import materialize, new_folder
 from starloft.sources.tables import Table
+from starloft.sources.units import all_or_nothing
 
 
 class Warehouse:
@@ -29,9 +32,9 @@ class Warehouse:
         return Table(self.spark, self.path(name), partition_by)
 
     def keyed_table(
-        self, name: str, keys: Sequence[str], bucket: Column | None = None, row_id: Sequence[str] = ()
+        self, name: str, keys: Sequence[str], position: Column | None = None, row_id: Sequence[str] = ()
     ) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), keys, bucket, row_id)
+        return KeyedTable(self.spark, self.path(name), keys, position, row_id)
 
     def extract(self, name: str) -> Extract:
         return Extract(self.spark, self.path(name))
@@ -42,6 +45,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def all_or_nothing(self) -> AbstractContextManager[None]:
+        """A unit: the tables that the enclosed work stores become visible together when it ends, or not at all."""
+        return all_or_nothing(self.spark, f"{self.root}/_units")
+
     def publish(
         self,
         name: str,
@@ -51,27 +58,36 @@ class Warehouse:
         partition_by: str | None = None,
         replacing: Collection[str] | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        clustered: bool = True,
+        **notes: object,
     ) -> DataFrame:
         """Write a table as one logged load, and return it as stored.
 
         `inputs` names the tables that the rows come from. `replacing` is as in `Table.stage`; by default the
         whole table is replaced. `check` sees the written table before any reader does, and if it raises, the
-        previous version stays in force.
+        previous version stays in force. Unless `clustered`, rows are written as they lie, without a shuffle.
         """
         table = self.table(name, partition_by)
         with self.log.record(self.load_id, name, inputs) as outcome:
-            staged = table.stage(table.clustered(rows), replacing)
+            staged = table.stage(table.clustered(rows) if clustered else rows, replacing)
             stored = table.read(staged)
             if check:
                 check(stored)
-            outcome.row_count = table.commit(staged, self.load_id).rows_written
+            outcome.row_count = table.commit(staged, self.load_id, **notes).rows_written
+            if partition_by:
+                outcome.details["replaced"] = ",".join(sorted(staged.partitions() if replacing is None else replacing))
         return stored
 
+    def upsert(self, name: str, keys: Sequence[str], batch: DataFrame, merge: Merge, inputs: Sequence[str]) -> None:
+        """Merge a batch into a keyed table, as one logged load."""
+        with self.log.record(self.load_id, name, inputs) as outcome:
+            outcome.row_count = self.keyed_table(name, keys).upsert(batch, merge, self.load_id).rows_written
+
     def append_new(self, name: str, rows: DataFrame, inputs: Sequence[str], unit: str) -> DataFrame:
-        """Append the rows whose `unit`, such as their file, the table doesn't hold yet. A rerun adds nothing."""
+        """Append the rows whose `unit`, such as their request, the table doesn't hold yet. A rerun adds nothing."""
         if self.has(name):
             held = materialize(self.read(name).select(unit).distinct())
-            rows = rows.join(held, unit, "left_anti").select(rows.columns)
+            rows = lookup_join(rows, held, [unit], rows.columns, "left_anti").select(rows.columns)
         return self.publish(name, rows, inputs, replacing=())
 
     def export(self, name: str, rows: DataFrame, inputs: Sequence[str]) -> Extract:

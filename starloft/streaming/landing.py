@@ -25,7 +25,7 @@ class Landing:
         # By default Spark ignores a file whose modification time is a week behind the newest it has seen.
         return {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
 
-    def _feed_folder(self, spark: SparkSession, feed: str) -> str:
+    def feed_folder(self, spark: SparkSession, feed: str) -> str:
         """Spark refuses to watch a missing folder, but a stream must be able to start before its first file."""
         folder = Folder(spark, f"{self.folder}/{feed}")
         folder.ensure()
@@ -34,11 +34,11 @@ class Landing:
     def rows(self, spark: SparkSession, feed: str) -> DataFrame:
         """A feed of Parquet files, under its declared schema."""
         reader = spark.readStream.schema(INPUTS[feed]).options(recursiveFileLookup=True, **self._options())
-        return reader.parquet(self._feed_folder(spark, feed))
+        return reader.parquet(self.feed_folder(spark, feed))
 
     def lines(self, spark: SparkSession, feed: str) -> DataFrame:
         """A feed of text files."""
-        return stream_lines(spark, self._feed_folder(spark, feed), **self._options())
+        return stream_lines(spark, self.feed_folder(spark, feed), **self._options())
 
     def start(
         self,
@@ -48,14 +48,26 @@ class Landing:
         feeds: Sequence[str],
         load: Callable[[Warehouse, DataFrame], None],
     ) -> StreamingQuery:
-        """Call `load` for every micro-batch, as a logged load of the table. A replayed batch has the same load id."""
-
-        def run(batch: DataFrame, batch_id: int) -> None:
-            this_load = Warehouse(batch.sparkSession, warehouse.root, f"{table_name}-batch-{batch_id}")
-            with work_scope(this_load.spark), this_load.log.record(this_load.load_id, table_name, feeds) as outcome:
-                load(this_load, batch)
-                outcome.row_count = this_load.table(table_name).current().rows_written
-
-        writer = stream.writeStream.foreachBatch(run)
+        """Start the stream with its checkpoint in the warehouse, running each micro-batch by `batch_loader`."""
+        writer = stream.writeStream.foreachBatch(batch_loader(warehouse, table_name, feeds, load))
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{table_name}")
+
+
+def batch_loader(
+    warehouse: Warehouse,
+    table_name: str,
+    feeds: Sequence[str],
+    load: Callable[[Warehouse, DataFrame], None],
+    stream_id: str | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """Calls `load` for a micro-batch, as one unit and one logged load of the table. A replay has the same load id."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        this_load = Warehouse(batch.sparkSession, warehouse.root, f"{stream_id or table_name}-batch-{batch_id}")
+        logged = this_load.log.record(this_load.load_id, table_name, feeds)
+        with work_scope(this_load.spark), this_load.all_or_nothing(), logged as outcome:
+            load(this_load, batch)
+            outcome.row_count = this_load.table(table_name).current().rows_written
+
+    return run

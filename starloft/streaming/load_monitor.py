@@ -18,8 +18,8 @@ LOAD_WATCHLIST = "metadata.load_watchlist"
 
 PATIENCE_MINUTES = 30
 
-# A batch holds the entries of few runs, so bucketing by run leaves most of the stored loads alone.
-_RUN_BUCKETS = 16
+# A batch holds the entries of few runs. Their loads lie together, yet even one huge run can span many buckets.
+_POSITION = "shiftleft(bigint(hash(load_id)), 32) | shiftrightunsigned(xxhash64(table_name), 32)"
 
 _merge = newest_wins(LOAD, ENTRY_ORDER, earliest=["started_at"])
 _ALERT = f"""CASE WHEN status = 'failed' THEN 'failed'
@@ -33,7 +33,7 @@ def monitor_batch(warehouse: Warehouse, entries: DataFrame) -> None:
     The watchlist holds the loads that have an alert or are still running. Only those can be affected when the
     clock, the log's latest time, moves on, so the many loads that ended well aren't looked at again.
     """
-    states = warehouse.keyed_table(LOAD_STATES, LOAD, F.pmod(F.hash("load_id"), _RUN_BUCKETS))
+    states = warehouse.keyed_table(LOAD_STATES, LOAD, F.expr(_POSITION))
     watchlist = warehouse.table(LOAD_WATCHLIST)
     previous = watchlist.current()
     clock_before = timestamp(watchlist.note("clock"))

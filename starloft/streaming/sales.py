@@ -7,15 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from starloft.functions.money import money_sum, net_amount
 from starloft.operators.merging import newest_wins
 from starloft.operators.metrics import compute_metrics
-from starloft.plans.sales import metrics, with_derived_columns
-from starloft.plans.staging.deliveries import MALFORMED_RECORDS, STAGED_RECORDS, malformed, parse_once, well_formed
+from starloft.plans.nds.lines import as_lines, line_table, merge_lines
+from starloft.plans.sales import SALES_LINES, metrics, with_derived_columns
+from starloft.plans.staging.ledger import DELIVERIES, MALFORMED_RECORDS, STAGED_RECORDS, stage_files
 from starloft.session import run_together
 from starloft.sources.csv_files import number_lines
 from starloft.sources.keyed_tables import Update
+from starloft.sources.scratch import work_path
 from starloft.sources.warehouse import Warehouse
-from starloft.streaming.landing import Landing
+from starloft.streaming.landing import Landing, batch_loader
 
-LIVE_LINES = "nds.live_lines"
 LIVE_REVENUE = "marts.live_daily_revenue"
 LIVE_REVENUE_LINES = "dds.fact_live_revenue"
 
@@ -27,26 +28,19 @@ _REVENUE_GRAIN = ("order_date", "region")
 _REVENUE_METRICS = metrics("line_count", "units", "revenue", "returned_lines")
 
 
-def stage_csv_batch(warehouse: Warehouse, text: DataFrame) -> None:
-    """Append a micro-batch's records to staging and quarantine, leaving out a table that has the batch already."""
-    records = parse_once(number_lines(text), warehouse.load_id)
-
-    def append(name: str, rows: DataFrame) -> None:
-        table = warehouse.table(name)
-        if table.note("last_batch") != warehouse.load_id:
-            table.commit(table.stage(rows, replacing=()), warehouse.load_id, last_batch=warehouse.load_id)
+def start_csv_ingest(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
+    """Stage or quarantine each record of the CSV files that land in `sales_csv`, exactly once.
 
-    run_together(
-        warehouse.spark,
-        lambda: append(STAGED_RECORDS, well_formed(records)),
-        lambda: append(MALFORMED_RECORDS, malformed(records)),
-    )
+    A delivery that a batch job has already staged, refused or withdrawn is left out.
+    """
+    folder = landing.feed_folder(warehouse.spark, "sales_csv")
 
+    def stage_batch(load: Warehouse, text: DataFrame) -> None:
+        if load.table(DELIVERIES).note("last_batch") != load.load_id:
+            stage_files(load, number_lines(text, folder), whole_files=False, last_batch=load.load_id)
 
-def start_csv_ingest(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
-    """Stage or quarantine each record of the CSV files that land in `sales_csv`, exactly once."""
     lines = landing.lines(warehouse.spark, "sales_csv")
-    return landing.start(lines, warehouse, STAGED_RECORDS, ["sales_csv"], stage_csv_batch)
+    return landing.start(lines, warehouse, STAGED_RECORDS, ["sales_csv"], stage_batch)
 
 
 def ingested_files(warehouse: Warehouse) -> DataFrame:
@@ -63,20 +57,25 @@ def ingested_files(warehouse: Warehouse) -> DataFrame:
 
 def upsert_line_batch(warehouse: Warehouse, revisions: DataFrame) -> None:
     """Merge revisions into the line table, keeping each line's highest revision and first time of arrival."""
-    merge = newest_wins(["line_id"], ["revision"], earliest=["first_received_at"])
-    rows = revisions.selectExpr(*_LINE_COLUMNS, "received_at AS first_received_at")
-    warehouse.keyed_table(LIVE_LINES, ["line_id"]).upsert(rows, merge, warehouse.load_id)
+    line_table(warehouse).upsert(as_lines(revisions, "stream"), merge_lines, warehouse.load_id)
+
+
+def work_off_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
+    """Merge all that a stream of revisions holds now, from its beginning; what is stored already changes nothing."""
+    loader = batch_loader(warehouse, SALES_LINES, ["sales_flat"], upsert_line_batch, warehouse.load_id)
+    writer = revisions.writeStream.foreachBatch(loader).trigger(availableNow=True)
+    writer.start(checkpointLocation=work_path(warehouse.spark)).awaitTermination()
 
 
 def start_sales_upsert(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     """Keep the line table current from the revisions that land in `sales_flat`, in any order and repeated or not."""
-    revisions = landing.rows(warehouse.spark, "sales_flat").select(*_LINE_COLUMNS, "received_at")
-    return landing.start(revisions, warehouse, LIVE_LINES, ["sales_flat"], upsert_line_batch)
+    revisions = landing.rows(warehouse.spark, "sales_flat")
+    return landing.start(revisions, warehouse, SALES_LINES, ["sales_flat"], upsert_line_batch)
 
 
 def live_lines(warehouse: Warehouse) -> DataFrame:
     """The line table as of the last micro-batch."""
-    return warehouse.read(LIVE_LINES).select(*_LINE_COLUMNS, "first_received_at")
+    return warehouse.read(SALES_LINES).select(*_LINE_COLUMNS, "first_received_at")
 
 
 def book_revenue_batch(warehouse: Warehouse, lines: DataFrame) -> None:

@@ -8,6 +8,8 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from starloft.crosscheck import load_sql, sql_path
+from starloft.plans.metadata.model import MODEL, MODELLED_LAYERS
+from starloft.sources.warehouse import Warehouse
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
@@ -54,6 +56,13 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, expected.fetchall())
 
 
+def assert_as_modelled(warehouse: Warehouse) -> None:
+    """Every stored table of the normalized store, the star and the marts has the columns that the model declares."""
+    for layer in MODELLED_LAYERS:
+        for name in [f"{layer}.{folder.name}" for folder in Path(warehouse.root, layer).glob("*")]:
+            assert set(warehouse.read(name).columns) == set(MODEL[name].columns), name
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; once the rows have been collected, the one that really ran."""
     return rows._jdf.queryExecution().executedPlan().toString()

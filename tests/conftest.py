@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from starloft.operators.skew import HOT_KEY_SETTING
 from starloft.session import build_session
+from starloft.sources.keyed_tables import BUCKET_ROWS_SETTING
 from starloft.sources.warehouse import Warehouse
 from tests.tables import odd_tables, write_inputs
 
@@ -29,6 +30,7 @@ def skewed_spark(spark: SparkSession) -> SparkSession:
     """A session in which a dozen rows make a key hot and no table counts as small, with daylight saving time."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_SETTING, "12")
+    session.conf.set(BUCKET_ROWS_SETTING, "150")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     session.conf.set("spark.sql.shuffle.partitions", "4")
@@ -38,6 +40,8 @@ def skewed_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dirs() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -138,7 +138,7 @@ class _OddTables(random.Random):
         }
 
     def sales_csv(self) -> list[dict]:
-        names = ["a.csv", "B.csv", "a b+c%20=.csv", "_д.csv", "\uff5e.csv", "📦.csv", "007"]
+        names = ["a.csv", "B20250312.csv", "a b+c%20=.csv", "_д.csv", "\uff5e.csv", "📦.csv", "007"]
         files = [csv_file(name, *[self._record(no / 30) for _ in range(20 + 10 * no)]) for no, name in enumerate(names)]
         return [row for rows in [*files, csv_file("empty.csv"), csv_file("blank.csv", "", "  ")] for row in rows]
 
@@ -285,6 +285,22 @@ class _OddTables(random.Random):
             ]
         )
 
+    def sales_targets(self) -> list[dict]:
+        return self.with_copies(
+            [
+                {
+                    "target_id": target_id,
+                    "team_id": self.key(2),
+                    "issued_at": self.pick(at("2023-09-01"), self.moment()),
+                    "target_month": self.moment().date(),
+                    "region": self.pick(None, "North", "North", "north ", "Unknown"),
+                    "category_id": self.ident(2),
+                    "target_revenue": self.decimal("0", "-5", "100", "33.33"),
+                }
+                for target_id in range(400)
+            ]
+        )
+
     def lineitem(self) -> list[dict]:
         prices = [None, float("nan"), float("inf"), 1.005, -2.675, 10.0, 0.01, 12345.67]
         discounts = [None, float("-inf"), 0.0, 0.5, 0.12345, 1.5]

@@ -29,7 +29,7 @@ def test_run_passes_parameters_and_exports_and_status_counts_the_load(spark, tmp
 def test_an_unknown_parameter_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["run", "top_products", "--data", "anywhere", "--set", "best=3"])
-    assert "it takes: top" in capsys.readouterr().err
+    assert "it takes: warehouse_dir, top" in capsys.readouterr().err
 
 
 def test_stream_loads_what_has_landed_and_ends(spark, tmp_path, warehouse):

@@ -1,7 +1,11 @@
 """The generated documentation agrees with the tables, and the declared model with both."""
 
+import re
+from pathlib import Path
+
 import pytest
 
+import starloft
 from starloft.plans.dashboards.star_views import star_view
 from starloft.plans.metadata.documentation import (
     SOURCE_KEYS,
@@ -9,16 +13,16 @@ from starloft.plans.metadata.documentation import (
     document_etl_mappings,
     document_warehouse_schema,
 )
-from starloft.plans.metadata.model import MODEL
+from starloft.plans.metadata.model import MODEL, MODELLED_LAYERS
 from starloft.plans.metadata.monitoring import lineage_impact, load_status_summary
 from starloft.sources.schemas import INPUTS
 from starloft.sources.warehouse import Warehouse
-from tests.compare import assert_rows, library_sql, plan_of, run_sql
+from tests.compare import assert_as_modelled, assert_rows, library_sql, plan_of, run_sql
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, odd_dir):
-    """A warehouse with all of the model's tables, and the mappings that came from loading it."""
+    """A warehouse with the core tables, and the mappings that came from loading it."""
     warehouse = Warehouse(spark)
     return warehouse, document_etl_mappings(spark, odd_dir, warehouse.root)
 
@@ -42,26 +46,34 @@ def test_the_dictionary_has_exact_statistics_for_every_source_column(spark, requ
 def test_the_model_declares_exactly_the_written_columns_and_only_real_sources(loaded):
     warehouse, _ = loaded
     known = {f"{table}.{column}" for table, schema in INPUTS.items() for column in schema.names}
+    assert_as_modelled(warehouse)
     for name, model in MODEL.items():
-        assert set(model.columns) == set(warehouse.read(name).columns), name
         assert {source for origin in model.columns.values() for source in origin.sources} <= known, name
         known |= {f"{name}.{column}" for column in model.columns}
 
 
+def test_every_table_that_the_library_names_in_a_modelled_layer_is_in_the_model():
+    pattern = rf'"((?:{"|".join(MODELLED_LAYERS)})\.\w+)"'
+    sources = Path(starloft.__file__).parent.rglob("*.py")
+    assert {name for path in sources for name in re.findall(pattern, path.read_text())} - set(MODEL) == set()
+
+
 def test_mappings_show_the_rows_that_each_load_moved(loaded, odd_dir):
-    _, mappings = loaded
+    warehouse, mappings = loaded
     moved = mappings.where("table_name = 'nds.order_lines'").select("input_rows", "rows_written", "rows_stored")
     expected = run_sql(odd_dir, "SELECT count(*), count(DISTINCT line_id), count(DISTINCT line_id) FROM sales_flat")
     assert_rows(moved.distinct(), expected.fetchall())
-    assert mappings.count() == mappings.dropna().count() == sum(len(model.columns) for model in MODEL.values())
+    columns = sum(len(model.columns) for name, model in MODEL.items() if warehouse.has(name))
+    assert mappings.count() == mappings.dropna().count() == columns
 
 
 def test_schema_documentation_measures_keys_and_relationships(spark, loaded, odd_dir):
     warehouse, _ = loaded
     schema = document_warehouse_schema(spark, odd_dir, warehouse.root)
-    assert_rows(schema.select("table_name", "key_is_unique").distinct(), [(name, True) for name in MODEL])
+    unique_keys = [(name, True) for name in MODEL if warehouse.has(name)]
+    assert_rows(schema.select("table_name", "key_is_unique").distinct(), unique_keys)
     fact_links = schema.where("table_name = 'dds.fact_sales' AND key_role = 'foreign key'")
-    assert_rows(fact_links.select("cardinality", "orphan_rows"), [("many-to-one", 0)] * 6)
+    assert_rows(fact_links.select("cardinality", "orphan_rows"), [("many-to-one", 0)] * 7)
     owners = schema.where("table_name = 'nds.suppliers' AND column_name = 'parent_id'")
     expected = """SELECT max(n), sum(if(parent_id IN (SELECT supplier_id FROM supplier_register), 0, n))
         FROM (SELECT parent_id, count(parent_id) AS n FROM supplier_register GROUP BY 1)"""
@@ -72,7 +84,7 @@ def test_the_warehouses_own_log_feeds_the_monitoring_views(loaded):
     log = loaded[0].log.read()
     assert_rows(load_status_summary(log).select("status").distinct(), [("succeeded",)])
     downstream = lineage_impact(log).where("upstream_table = 'customer_changes'")
-    assert_rows(downstream.where("downstream_table = 'dds.fact_sales'").select("hops"), [(2,)])
+    assert_rows(downstream.where("downstream_table = 'dds.fact_sales'").select("hops"), [(3,)])
 
 
 def test_a_view_of_the_star_reads_only_its_months_and_dimensions(loaded, odd_dir):

@@ -1,34 +1,56 @@
 """Every job that has SQL beside it gives that SQL's result: on sample data, on awkward data and on empty tables.
 
-The awkward tables run in a session where most of their keys count as hot, so they also cover the split paths.
+The awkward tables run in a session where most of their keys count as hot, so they also cover the split paths. There,
+the plan of every table written on the way is inspected too.
 """
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloft.crosscheck import sql_path
 from starloft.jobs import JOBS
-from tests.compare import assert_matches_sql, library_sql, plan_of
+from starloft.sources.warehouse import Warehouse
+from tests.compare import assert_as_modelled, assert_matches_sql, library_sql, plan_of
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-def check(job, session, data_dir):
-    result = JOBS[job](session, data_dir)
+def assert_scalable(rows):
+    plan = plan_of(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+def check(job, session, data_dir, warehouse_dir):
+    stores = "warehouse_dir" in inspect.signature(JOBS[job]).parameters
+    result = JOBS[job](session, data_dir, *[warehouse_dir] * stores)
     assert_matches_sql(result, data_dir, library_sql(job))
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)]
+    assert_scalable(result)
+    assert_as_modelled(Warehouse(session, warehouse_dir))
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, skewed_spark, sample_dirs, odd_dir, empty_dir):
+def outcomes(request, spark, skewed_spark, sample_dirs, odd_dir, empty_dir, tmp_path_factory):
     """The selected cases, run several at a time since one small job leaves most cores idle."""
-    sample_dir = str(sample_dirs / "sf0.01")
+    sample_dir, write = str(sample_dirs / "sf0.01"), DataFrameWriter.parquet
     setups = {"sample": (spark, sample_dir), "odd": (skewed_spark, odd_dir), "empty": (spark, empty_dir)}
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def checked_write(writer, *arguments, **options):
+        if writer._df.sparkSession is skewed_spark:
+            assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    def submit(job, tables):
+        return pool.submit(check, job, *setups[tables], str(tmp_path_factory.mktemp(job)))
+
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["job"], case["tables"]): pool.submit(check, case["job"], *setups[case["tables"]]) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield {(case["job"], case["tables"]): submit(**case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])

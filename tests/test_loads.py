@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from starloft.jobs import JOBS
 from starloft.operators.quality import QualityError
 from starloft.plans import end_to_end, nightly
-from starloft.plans.marts.sales import check_mart
+from starloft.plans.marts.monthly import check_mart
 from starloft.plans.nds import backfill, customers, lines, sales, tracking
 from starloft.plans.quality.rules import FAILING_LINES, run_data_quality_layer
-from starloft.plans.sales import current_lines
-from starloft.plans.staging.deliveries import MALFORMED_RECORDS, STAGED_RECORDS, load_csv_to_staging
-from starloft.plans.staging.file_loads import record_file_loads
+from starloft.plans.sales import SALES_LINES, current_lines
 from starloft.plans.star import customer_links, incremental_fact, sales_star
 from starloft.sources.inputs import read_input
 from starloft.sources.tables import Table
@@ -39,6 +37,8 @@ def stored_tables(warehouse):
         "refresh_fact_incrementally",
         "build_sales_mart",
         "run_data_quality_layer",
+        "integrate_sources_into_star",
+        "archive_and_compact_staging",
     ],
 )
 def test_a_rerun_changes_no_table(spark, odd_dir, warehouse, job):
@@ -50,45 +50,6 @@ def test_a_rerun_changes_no_table(spark, odd_dir, warehouse, job):
         assert_rows(warehouse.read(name), rows)
 
 
-def test_staging_notices_a_file_that_changed_under_its_name(spark, tmp_path, warehouse):
-    original = csv_file("a.csv", record(1), "bad")
-    load_csv_to_staging(spark, write_inputs(tmp_path / "1", sales_csv=original), warehouse.root)
-    assert_rows(warehouse.read(MALFORMED_RECORDS).select("line_no", "raw_line"), [(3, "bad")])
-    with pytest.raises(QualityError, match="a.csv"):
-        load_csv_to_staging(spark, write_inputs(tmp_path / "2", sales_csv=original[:-1]), warehouse.root)
-
-
-@pytest.mark.parametrize("lost", [STAGED_RECORDS, MALFORMED_RECORDS])
-def test_staging_completes_a_file_that_reached_only_one_table(spark, tmp_path, warehouse, monkeypatch, lost):
-    data_dir = write_inputs(tmp_path, sales_csv=csv_file("a.csv", record(1), "bad"))
-    commit = Table.commit
-
-    def failing_commit(table, *arguments):
-        if table.path == warehouse.path(lost):
-            raise OSError("storage is gone")
-        return commit(table, *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "commit", failing_commit)
-        load_csv_to_staging(spark, data_dir, warehouse.root)
-    assert load_csv_to_staging(spark, data_dir, warehouse.root).count() == 1
-    assert warehouse.read(MALFORMED_RECORDS).count() == 1
-
-
-def test_file_loads_are_gated_logged_and_only_retried_after_a_failure(spark, odd_dir, warehouse):
-    first = record_file_loads(spark, odd_dir, warehouse.root)
-    assert_matches_sql(first.select(first.columns[:5]), odd_dir, library_sql("file_load_outcomes"))
-    loads = first.collect()
-    assert {load.status for load in loads} == {"succeeded", "failed"}
-    assert len({load.load_id for load in loads}) == len(loads)
-    assert all(load.started_at <= load.finished_at and bool(load.error) == (load.status == "failed") for load in loads)
-
-    again = record_file_loads(spark, odd_dir, warehouse.root).collect()
-    assert set(again) & set(loads) == {load for load in loads if load.status == "succeeded"}
-    staged = warehouse.read(STAGED_RECORDS).groupBy("file_name").count()
-    assert_rows(staged, [(load.file_name, load.loaded_count) for load in loads if load.loaded_count])
-
-
 @pytest.mark.parametrize(("order", "counts"), [("ab", [(1, 1), (0, 1)]), ("ba", [(1, 0), (0, 1)])])
 def test_files_give_the_same_lines_in_any_order(spark, tmp_path, warehouse, order, counts):
     files = {
@@ -195,7 +156,7 @@ def test_a_backfill_resumes_from_either_side_of_the_commit(spark, tmp_path, ware
     with monkeypatch.context() as patch, pytest.raises(backfill.Stopped):
         patch.setattr(Table, "commit", stop_in_second_batch)
         backfill.backfill_lines(warehouse, revisions)
-    visible = warehouse.read(backfill.BACKFILLED_LINES).select("line_id", "revision")
+    visible = warehouse.read(SALES_LINES).select("line_id", "revision")
     assert_rows(visible, [(1, 2), (2, 1)] if committed else [(1, 1)])
 
     backfill.backfill_lines(warehouse, revisions)
@@ -229,12 +190,9 @@ def test_the_whole_run_continues_at_the_failed_stage_and_later_takes_new_files(s
     assert_rows(warehouse.extract(end_to_end.EXTRACT).read_csv(), mart)
 
 
-def test_a_nightly_run_reads_only_new_revisions_and_ends_like_a_full_build(spark, odd_dir, tmp_path, warehouse):
+def test_nightly_runs_end_like_a_full_build_even_if_rows_come_with_old_stamps(spark, odd_dir, tmp_path, warehouse):
     tables = odd_tables(seed=1)
-    earlier = [row for row in tables["sales_flat"] if row["received_at"] < at("2024-06-01")]
-    later = [row for row in tables["sales_flat"] if row["received_at"] >= at("2024-06-01")]
-    not_read_again = sale(9999, received="2024-01-01")
-    for night, rows in enumerate([earlier, [*later, not_read_again]]):
+    for night, rows in enumerate([tables["sales_flat"][::2], tables["sales_flat"][1::2]]):
         data_dir = write_inputs(tmp_path / str(night), **tables | {"sales_flat": rows})
         totals = nightly.refresh_warehouse(spark, data_dir, warehouse.root)
     assert_matches_sql(totals, odd_dir, library_sql("refresh_warehouse"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from starloft.plans.dashboards.products import top_products
+from starloft.plans.dashboards.revenue import dashboard_headline_metrics
 from starloft.plans.sales import current_lines
 from starloft.plans.staging.deliveries import quarantine_csv_records
 from starloft.session import fit_shuffle_partitions, shuffle_partitions
@@ -29,6 +30,12 @@ def test_current_lines_take_one_shuffle_with_copies_dropped_before_it(spark, odd
     assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
+def test_headline_figures_push_their_quarters_to_the_scan(verbose_spark, odd_dir):
+    scans = re.findall(r"FileScan .*sales_flat.*", plan_of(dashboard_headline_metrics(verbose_spark, odd_dir)))
+    wide = [scan for scan in scans if "unit_price" in scan]
+    assert wide and all("GreaterThanOrEqual(ordered_at,2024-07-01" in scan for scan in wide)
+
+
 def test_rankings_cut_to_the_top_before_the_shuffle(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(top_products(spark, odd_dir)))
 

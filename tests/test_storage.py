@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from starloft.operators.merging import newest_wins
 from starloft.operators.quality import QualityError, require_unique
 from starloft.session import run_together
 from starloft.sources.files import Folder, Journal
+from starloft.sources.keyed_tables import BUCKET_ROWS_SETTING
 from starloft.sources.literals import literal_rows
 from starloft.sources.scratch import materialize, shared_folder, work_scope
+from starloft.sources.warehouse import Warehouse
 from tests.compare import assert_rows, files_in
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -95,23 +98,44 @@ def test_a_load_that_dies_while_writing_publishes_nothing(spark, warehouse):
     assert statuses(warehouse) == ["started", "failed"]
 
 
-def test_ids_from_all_over_their_range_dont_get_a_bucket_each(spark, warehouse):
-    table = warehouse.keyed_table("nds.example", ["id"])
-    for revision in (1, 2):
-        batch = spark.range(1000 * revision).selectExpr("xxhash64(id) AS id", f"{revision} AS revision")
-        assert len(table.upsert(batch, newest_wins(["id"], ["revision"])).folders) == 2
-    assert_rows(table.read(), batch)
-
-
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
-    table = warehouse.keyed_table("nds.example", ["id"])
+@pytest.mark.parametrize("stop", ["in the work", "between two version files"])
+def test_the_tables_of_a_unit_appear_together_or_not_at_all(spark, warehouse, monkeypatch, stop):
+    names, add = ["dds.one", "dds.other"], Journal.add
+
+    def load(amount, fails=False):
+        with warehouse.all_or_nothing():
+            for name in names:
+                warehouse.publish(name, months(spark, (JANUARY, amount)), [], replacing=())
+            assert warehouse.read(names[0]).where(F.col("amount") == amount).count() == 1
+            if fails:
+                raise OSError("storage is gone")
+
+    def failing_add(journal, *arguments):
+        if "other" in journal.path:
+            raise OSError("storage is gone")
+        add(journal, *arguments)
+
+    load(1)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Journal, "add", failing_add)
+        load(2, fails=stop == "in the work")
+    assert_rows(warehouse.read(names[0]), [(JANUARY, 1)])
+    load(3)
+    for name in names:
+        assert_rows(warehouse.read(name).select("amount"), [(1,), (3,)])
+    assert statuses(warehouse)[4:8] == ["started", "started", "failed", "failed"]
+
+
+@pytest.mark.parametrize("ids", ["id", "xxhash64(id)"])
+def test_buckets_split_as_a_table_grows_so_that_an_upsert_rewrites_few_rows(spark, tmp_path, ids):
+    session = spark.newSession()
+    session.conf.set(BUCKET_ROWS_SETTING, "1000")
+    table = Warehouse(session, str(tmp_path)).keyed_table("nds.example", ["id"])
     merge = newest_wins(["id"], ["revision"])
-    others = [(far_id, 1) for far_id in (-1, 10**7, 10**8, 10**12)]
-    first = table.upsert(literal_rows(spark, [(1, 1), (2, 5), *others], "id bigint, revision int"), merge)
-    second = table.upsert(literal_rows(spark, [(1, 2), (2, 4), (3, 1)], "id bigint, revision int"), merge)
-    assert_rows(table.read(), [(1, 2), (2, 5), (3, 1), *others])
-    assert second.rows_written == 3
-    assert len(set(first.folders) & set(second.folders)) == len(others)
+    batches = [(session.range(0, 20_000, 500), 2), (session.range(20_000), 1), (session.range(7, 8), 3)]
+    _, before, after = (table.upsert(rows.selectExpr(f"{ids} AS id", f"{n} AS revision"), merge) for rows, n in batches)
+    assert_rows(table.read().groupBy("revision").count(), [(1, 20_000 - 41), (2, 40), (3, 1)])
+    assert after.rows_written < 5000 and len(after.without(before).folders) == 1
 
 
 def test_a_new_export_replaces_the_last_and_both_formats_hold_every_value(spark, warehouse):
@@ -120,7 +144,9 @@ def test_a_new_export_replaces_the_last_and_both_formats_hold_every_value(spark,
     extract = warehouse.export("extracts.example", literal_rows(spark, rows, "id int, note string"), [])
     assert_rows(extract.read_csv(), rows)
     assert_rows(extract.read_parquet(), rows)
-    assert all(path.read_text().startswith("id,note\n") for path in Path(extract.folder(), "csv").glob("*.csv"))
+    folder = Path(warehouse.root, "extracts/example")
+    assert {path.read_text().partition("\n")[0] for path in (folder / "csv").glob("*.csv")} == {"id,note"}
+    assert_rows([row.values() for row in pq.read_table(folder / "parquet").to_pylist()], rows)
 
 
 def test_intermediate_results_are_computed_once_into_the_shared_folder(spark):

@@ -15,7 +15,7 @@ from starloft.sources.literals import literal_rows
 from starloft.sources.tables import Table
 from starloft.streaming import customers, deliveries, load_monitor, sales
 from starloft.streaming.landing import Landing
-from tests.compare import assert_rows
+from tests.compare import assert_as_modelled, assert_rows
 from tests.tables import CSV_HEADER, at, change, record, sale, write_table
 
 
@@ -170,6 +170,7 @@ def test_files_in_reverse_order_give_the_same_result(tmp_path, warehouse, name):
     query.awaitTermination()
     assert len(query.recentProgress) == len(scenario.waves)
     assert_rows(scenario.result(warehouse), scenario.waves[-1][1])
+    assert_as_modelled(warehouse)
 
 
 @pytest.mark.parametrize("commits_before_crash", [1, 2])
