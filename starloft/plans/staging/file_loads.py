@@ -26,8 +26,10 @@ def record_file_loads(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     lines, known = delivered_lines(spark, data_dir), known_files(warehouse)
-    loaded = known.join(_last_loads(warehouse).where("status = 'succeeded'"), FINGERPRINT, "left_semi")
-    done = loaded.where("status = 'staged'").unionByName(known.where("status = 'withdrawn'"))
+    succeeded = _last_loads(warehouse).where("status = 'succeeded'").select(FINGERPRINT)
+    # Another job may have replaced or refused a file since. One without records isn't in the ledger at all.
+    loaded = succeeded.join(known, FINGERPRINT, "left").where("status = 'staged' OR record_count = 0")
+    done = loaded.unionByName(known.where("status = 'withdrawn'"))
     loads = materialize(fingerprints(lines).join(done, FINGERPRINT, "left_anti"))
     load_id = F.concat(F.lit(f"{warehouse.load_id}/"), "file_name")
     loads = loads.withColumns({"load_id": load_id, "table_name": F.lit(STAGED_RECORDS)})

@@ -1,5 +1,6 @@
 """What loads promise beyond their result: safe reruns, independence of order, partial rewrites and recovery."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 
@@ -25,29 +26,34 @@ def stored_tables(warehouse):
     return {name: warehouse.read(name).collect() for name in names if warehouse.has(name)}
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        "load_csv_to_staging",
-        "normalize_sales_to_nds",
-        "upsert_csv_into_nds",
-        "load_customers_to_nds",
-        "load_tracking_api_to_nds",
-        "build_star_schema",
-        "refresh_fact_incrementally",
-        "build_sales_mart",
-        "run_data_quality_layer",
-        "integrate_sources_into_star",
-        "archive_and_compact_staging",
-    ],
-)
-def test_a_rerun_changes_no_table(spark, odd_dir, warehouse, job):
-    JOBS[job](spark, odd_dir, warehouse.root)
-    before = stored_tables(warehouse)
-    JOBS[job](spark, odd_dir, warehouse.root)
-    assert before
+RERUN_JOBS = [
+    *("integrate_sources_into_star", "build_star_schema", "archive_and_compact_staging", "upsert_csv_into_nds"),
+    *("load_csv_to_staging", "normalize_sales_to_nds", "load_customers_to_nds", "load_tracking_api_to_nds"),
+    *("refresh_fact_incrementally", "build_sales_mart", "run_data_quality_layer"),
+]
+
+
+@pytest.fixture(scope="module")
+def reruns(spark, odd_dir):
+    """Per job, its tables after a first and a second run. Several jobs run at a time, as one leaves most cores idle."""
+
+    def run_twice(job):
+        warehouse, states = Warehouse(spark), []
+        for _ in range(2):
+            JOBS[job](spark, odd_dir, warehouse.root)
+            states.append(stored_tables(warehouse))
+        return states
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {job: pool.submit(run_twice, job) for job in RERUN_JOBS}
+
+
+@pytest.mark.parametrize("job", RERUN_JOBS)
+def test_a_rerun_changes_no_table(reruns, job):
+    before, after = reruns[job].result()
+    assert before and before.keys() == after.keys()
     for name, rows in before.items():
-        assert_rows(warehouse.read(name), rows)
+        assert_rows(after[name], rows)
 
 
 @pytest.mark.parametrize(("order", "counts"), [("ab", [(1, 1), (0, 1)]), ("ba", [(1, 0), (0, 1)])])
