@@ -49,6 +49,12 @@ class BloomFilter:
         return blocks
 
 
+def keep_possible(rows: DataFrame, members: DataFrame, key: Column, bits_per_key: int = 16) -> DataFrame:
+    """The rows whose hash one of the members has, and a few others. This spares a join the shuffle of the rest."""
+    marked = BloomFilter.of(members, key, bits_per_key).mark(rows, key, "_possible")
+    return marked.where("_possible").drop("_possible")
+
+
 def possible_members(blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The positions of the hashes that pass the filter."""
     places = np.arange(len(keys))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloft.functions.evaluation import with_columns_once
+from starloft.llm.bloom import keep_possible
 from starloft.llm.components import components_of
 from starloft.llm.frames import document_key, fields_of, given_hash, only_result, restore, set_aside
 from starloft.llm.shingles import bitmap, shingle_set
@@ -60,7 +61,7 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Words are the runs between ASCII white space, with A-Z in lower case. A text with fewer words than a shingle has
     them all as its one shingle. A null text or one without words has none and is linked with nothing. Repeated rows
     each get their result. Null ids link like any other, but name no component unless it has no other. Shingles and
-    sets are compared by 64-bit hashes.
+    sets are compared by hashes of at least 56 bits.
     """
     rows = only_result(docs.sparkSession, lambda: _leaders(docs, similarity))
     return rows.selectExpr("doc.doc_id", "bigint(size) AS n_shingles", "leader.doc_id AS component_id")
@@ -85,8 +86,9 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = materialize(shingled.selectExpr("doc", "set_key", "size(shingles) AS size", prefix))
     sets = materialize(_screened_sets(rows, similarity).where("suspect OR copies > 1"))
 
-    suspects = texts.join(sets.where("suspect"), "doc", "semi").dropDuplicates(["doc"])
-    shingled = materialize(suspects.select(fields_of(shingle_set(similarity.shingle_words))))
+    suspects = sets.where("suspect").select("doc")
+    texts = keep_possible(texts, suspects, F.xxhash64("doc")).join(suspects, "doc", "semi").dropDuplicates(["doc"])
+    shingled = materialize(texts.select(fields_of(shingle_set(similarity.shingle_words))))
     components = _link(materialize(_profiles(shingled, similarity)), similarity)
 
     placed = materialize(_with_component(sets.select("set_key", "doc"), components))
@@ -117,7 +119,9 @@ def _profiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = sets.select("set_key", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     counts = materialize(shingles.groupBy("shingle").count().where("count > 1"))
     counted = lookup_join(shingles, counts, ["shingle"], ["set_key"]).groupBy("set_key", "size")
-    profiles = counted.agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shared"))
+    # From here on, the logarithm of a shingle's count takes the top byte of its hash, so that plain longs sort by it.
+    ranked = "shiftleft(least(bigint(4 * log2(count)), 127), 56) | shiftrightunsigned(shingle, 8)"
+    profiles = counted.agg(F.expr(f"sort_array(collect_list({ranked})) AS shared"))
     profiles = with_columns_once(profiles, {"reserve": F.expr(f"size(shared) - {similarity.overlap('size')} + 1")})
     profiles = profiles.where("reserve > 0")
     for order in range(similarity.further_orders):
@@ -195,11 +199,12 @@ def _remaining_pairs(members: DataFrame, profiles: DataFrame, similarity: Simila
 
 def _verified(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs, stored, that share a prefix shingle in every further order and really are similar."""
-    pairs = materialize(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    pairs = ends = materialize(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     prefixes = [f"prefix_{order}" for order in range(similarity.further_orders)]
-    for side, hot in zip("ab", find_hot_keys(pairs, [["a"], ["b"]], ["a", "b"]), strict=True):
+    for side, hot in zip("ab", find_hot_keys(ends, [["a"], ["b"]], ["a", "b"]), strict=True):
         columns = [f"{column} AS {side}_{column}" for column in ("size", "shared", *prefixes)]
-        pairs = lookup_join(pairs, profiles.selectExpr(f"set_key AS {side}", *columns), [side], ["a", "b"], hot=hot)
+        needed = keep_possible(profiles.selectExpr(f"set_key AS {side}", *columns), ends, F.col(side))
+        pairs = lookup_join(pairs, needed, [side], ["a", "b"], hot=hot)
     common = "size(array_intersect(a_shared, b_shared))"
     similar = f"{100 + similarity.percent}L * {common} >= {similarity.percent}L * (a_size + b_size)"
     filters = [f"size(array_intersect(a_{prefix}, b_{prefix})) > 0" for prefix in prefixes]
