@@ -76,9 +76,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").selectExpr("doc_id", "int(label) AS label")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-    spread = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
-    distinct = spread.groupBy("text").agg(F.max("label").alias("label"))
-    return materialize(distinct.select(F.xxhash64("text").alias("example"), "text", "label"))
+    distinct = texts.groupBy("text").agg(F.max("label").alias("label")).withColumn("example", F.xxhash64("text"))
+    return materialize(distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism, "example"))
 
 
 def only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
