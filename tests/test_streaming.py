@@ -1,4 +1,4 @@
-"""Streams give the batch result whatever the arrival order, and after a crash at any commit of a micro-batch."""
+"""Streams give the batch result whatever the arrival order, and after a crash amid or after a batch's commits."""
 
 import json
 import threading
@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from starloft.sources.literals import literal_rows
 from starloft.sources.tables import Table
 from starloft.streaming import customers, deliveries, load_monitor, sales
+from starloft.streaming import landing as landing_module
 from starloft.streaming.landing import Landing
 from tests.compare import assert_as_modelled, assert_rows
 from tests.tables import CSV_HEADER, at, change, record, sale, write_table
@@ -173,7 +174,7 @@ def test_files_in_reverse_order_give_the_same_result(tmp_path, warehouse, name):
     assert_as_modelled(warehouse)
 
 
-@pytest.mark.parametrize("commits_before_crash", [1, 2])
+@pytest.mark.parametrize("commits_before_crash", [1, 3])
 @pytest.mark.parametrize("name", SCENARIOS)
 def test_a_batch_replayed_after_a_crash_counts_once(tmp_path, warehouse, monkeypatch, name, commits_before_crash):
     scenario, landing = SCENARIOS[name], Landing(str(tmp_path / "landing"))
@@ -184,19 +185,19 @@ def test_a_batch_replayed_after_a_crash_counts_once(tmp_path, warehouse, monkeyp
             raise OSError("storage is gone")
         return commit(table, *arguments, **notes)
 
-    def failing_start(self, stream, warehouse, table_name, feeds, load, start=Landing.start):
-        def load_and_crash(*arguments):
-            load(*arguments)
+    def failing_loader(*arguments, loader=landing_module.batch_loader):
+        def load_and_crash(batch, batch_id):
+            loader(*arguments)(batch, batch_id)
             raise OSError("storage is gone")
 
-        return start(self, stream, warehouse, table_name, feeds, load_and_crash)
+        return load_and_crash
 
     for number, (feeds, expected) in enumerate(scenario.waves):
         land(landing, number, feeds)
         if number == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is gone"):
                 patch.setattr(Table, "commit", failing_commit)
-                patch.setattr(Landing, "start", failing_start)
+                patch.setattr(landing_module, "batch_loader", failing_loader)
                 scenario.start(warehouse, landing).awaitTermination()
         scenario.start(warehouse, landing).awaitTermination()
         assert_rows(scenario.result(warehouse), expected)
