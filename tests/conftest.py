@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,6 +19,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Hadoop starts a process for every local file that it writes. These make that cheaper and half as frequent.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
