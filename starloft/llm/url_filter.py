@@ -49,7 +49,7 @@ def judge_urls(
     Every row gets one result, repeated or not; null and repeated entries of the list change nothing. The filter's
     size decides only how many pages reach the exact join, never a verdict.
     """
-    entries = _with_url_parts(listed.select("url")).where("host != ''").select("canonical_url")
+    entries = _with_url_parts(listed.select("url")).where("canonical_url != ''").select("canonical_url")
     entries = materialize(entries.distinct()).withColumn("listed", F.lit(True))
     url_hash = F.xxhash64("canonical_url")
     bloom = BloomFilter.of(entries, url_hash, bits_per_url, max_filter_bytes)

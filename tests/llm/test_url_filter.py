@@ -31,7 +31,7 @@ def test_the_exact_join_removes_false_positives_and_copes_with_a_hot_url(skewed_
 
 
 def test_spellings_of_a_listed_url_are_blocked_unless_a_rule_decides(spark):
-    listed = urls(spark, "http://bad.test/a/b?x=1&y=2", "http://bad.test/a/b?x=1&y=2", "http://bad.test/ok/1", None, "")
+    listed = urls(spark, *["http://bad.test/a/b?x=1&y=2"] * 2, "http://bad.test/ok/1", None, "", "http://www./")
     verdicts = [
         ("HTTPS://user@WWW.Bad.Test:443//a/b/?y=2&utm_source=feed&x=1#top", "block"),
         *[("http://bad.test/a/b?x=1&y=2", "block")] * 2,
