@@ -16,7 +16,8 @@ from starloft.llm.words import Words, offsets_of, small_batches, text_bytes
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 1_000_000
+# A task remembers the ids of the first so many distinct words, which include all frequent ones.
+_REMEMBERED_WORDS = 120_000
 _WORDS_PER_CALL = 200
 
 
@@ -31,7 +32,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(definition.value)
         for batch in batches:
-            yield from map(encoder.encode, small_batches(batch))
+            for texts in small_batches(batch):
+                yield encoder.encode(texts)
+                pa.default_memory_pool().release_unused()
 
     ids = F.arrow_udf(encode, "binary")(F.make_valid_utf8("text"))
     return docs.select("doc_id", F.concat(ids, F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids"))
@@ -53,14 +56,12 @@ class _Encoder:
             encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
             return pa.array([np.array(each.ids, "<u4").tobytes() for each in encoded], pa.binary())
         words = _words_with_leading_spaces(texts)
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._words, self._word_ids = self._words[:0], self._word_ids[:0]
         # Known words keep their places when the dictionary is built again, and new ones follow them.
         merged = pa.concat_arrays([self._words, words.vocabulary]).dictionary_encode()
         places, new_words = merged.indices[len(self._words) :], merged.dictionary[len(self._words) :]
-        self._words, self._word_ids = merged.dictionary, pa.concat_arrays([self._word_ids, self._ids_of(new_words)])
-        in_order = self._word_ids.take(places).take(words.codes)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, in_order), b"")
+        word_ids = pa.concat_arrays([self._word_ids, self._ids_of(new_words)])
+        self._words, self._word_ids = merged.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, word_ids.take(places).take(words.codes)), b"")
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         calls = np.array_split(words.to_numpy(zero_copy_only=False), len(words) // _WORDS_PER_CALL + 1)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from starloft.llm import tokens, words
 from starloft.llm.cutting_stock import best_pattern, plan_patterns, solve_relaxation
 from starloft.llm.packing import pack_sequences
 from starloft.llm.queries import TOKENIZER_FILE, packed_pieces, piece_digests
@@ -60,6 +61,14 @@ def test_ids_are_those_of_encoding_each_text_whole(spark, name):
     assert [row.ids for row in found] == [ids.tobytes() for ids in plain_ids(texts, name)]
 
 
+def test_ids_stay_right_when_a_task_meets_more_words_than_it_remembers(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(words, "BATCH_BYTES", 2000)
+    texts = [prose(seed % 20, 100, "fi") for seed in range(60)]
+    found = tokenize(documents(spark, texts), vocabulary(TOKENIZER_FILE), end_id=1).orderBy("doc_id").collect()
+    assert [row.ids for row in found] == [ids.tobytes() for ids in plain_ids(texts)]
+
+
 def test_pieces_of_odd_rows_cover_every_id_once_and_fill_sequences_without_gaps(skewed_spark):
     texts = [*ODD_TEXTS, prose(0, 50_000), *[prose(seed, 9 * seed) for seed in range(60)], *[prose(1, 300)] * 40]
     rows = [*enumerate(texts), (20, texts[20]), (None, texts[-1])]
