@@ -50,7 +50,8 @@ def find_contamination(
 
     bloom = BloomFilter.of(item_seeds, F.col("seed"), _FILTER_BITS_PER_SEED).to_array()
     near_seeds = fields_of(per_text(partial(_excerpts, width=min_tile, bloom=bloom), _EXCERPTS))
-    excerpts = materialize(docs.select(document_key(), near_seeds).where("size(seeds) > 0").dropDuplicates(["doc"]))
+    excerpts = docs.select(document_key(docs), near_seeds).where("size(seeds) > 0")
+    excerpts = materialize(excerpts.dropDuplicates(["doc"]))
 
     seeds = excerpts.select("doc", F.explode(F.array_distinct("seeds")).alias("seed"))
     shared = lookup_join(seeds, _seed_index(item_seeds, min_tile, min_coverage), ["seed"], ["doc"])
@@ -77,7 +78,7 @@ def flag_contaminated(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage")).alias("best")
     found = materialize(pairs.groupBy("doc").agg(best, F.count("*").alias("n_items")))
     return restore(
-        set_aside(docs, document_key()).join(found, "doc", "left"),
+        set_aside(docs, document_key(docs)).join(found, "doc", "left"),
         contaminated=F.isnotnull("n_items"),
         n_items=F.zeroifnull("n_items"),
         item_id=F.col("best.item_id"),
@@ -87,7 +88,7 @@ def flag_contaminated(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows, unchanged, for which `find_contamination` found nothing."""
-    return restore(set_aside(docs, document_key()).join(materialize(pairs.select("doc")), "doc", "anti"))
+    return restore(set_aside(docs, document_key(docs)).join(materialize(pairs.select("doc")), "doc", "anti"))
 
 
 def _seed_index(item_seeds: DataFrame, width: int, min_coverage: float) -> DataFrame:

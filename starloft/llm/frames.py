@@ -28,12 +28,14 @@ def fields_of(result: Column) -> Column:
     return F.inline(F.array(result))
 
 
-def document_key() -> Column:
+def document_key(docs: DataFrame) -> Column:
     """`doc`, which tells documents apart even if ids are null or repeated. It sorts by id, nulls last.
 
     Rows that are equal in `doc_id` and `text` have the same key: they are one document, delivered more than once.
     """
-    return F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest) AS doc")
+    # With the very type that it has once it is stored, a join on it needs no cast and can share a shuffle.
+    stored_type = f"struct<unnamed: boolean, doc_id: {docs.schema['doc_id'].dataType.simpleString()}, digest: long>"
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(stored_type).alias("doc")
 
 
 def set_aside(docs: DataFrame, *working: Column | str) -> DataFrame:

@@ -73,21 +73,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that are equal in id and text, one stays, even if the text has no words.
     """
     followers = only_result(docs.sparkSession, lambda: _leaders(docs, similarity).where("doc != leader").select("doc"))
-    rows = set_aside(docs, document_key())
+    rows = set_aside(docs, document_key(docs))
     distinct = deduplicate(rows, ["doc"], [given_hash(rows)])
     return restore(distinct.join(followers, "doc", "anti"))
 
 
 def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: its `doc`, the `size` of its set, and `leader`, the smallest `doc` in its component."""
-    texts = docs.select(document_key(), "text")
+    texts = docs.select(document_key(docs), "text")
     shingled = texts.select("doc", fields_of(shingle_set(similarity.shingle_words)))
     prefix = f"slice(shingles, 1, {similarity.first_prefix('size(shingles)')}) AS prefix"
     rows = materialize(shingled.selectExpr("doc", "set_key", "size(shingles) AS size", prefix))
     sets = materialize(_screened_sets(rows, similarity).where("suspect OR copies > 1"))
 
     suspects = sets.where("suspect").select("doc")
-    texts = keep_possible(texts, suspects, F.xxhash64("doc")).join(suspects, "doc", "semi").dropDuplicates(["doc"])
+    texts = keep_possible(texts, suspects, F.xxhash64("doc")).dropDuplicates(["doc"]).join(suspects, "doc")
     shingled = materialize(texts.select(fields_of(shingle_set(similarity.shingle_words))))
     components = _link(materialize(_profiles(shingled, similarity)), similarity)
 

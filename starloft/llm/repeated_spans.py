@@ -38,7 +38,7 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, span_words:
     is dropped even if nothing is left of its text. A given column `removed` is replaced.
     """
     cuts = only_result(docs.sparkSession, lambda: _find_cuts(docs, span_sentences, span_words))
-    rows = set_aside(docs, document_key()).join(cuts, "doc", "left")
+    rows = set_aside(docs, document_key(docs)).join(cuts, "doc", "left")
     # Only texts that change pass through Python.
     cut = F.arrow_udf(_cut_out, f"rest string, removed {_RANGES}")
     text = given(rows)["text"]
@@ -50,7 +50,7 @@ def _find_cuts(docs: DataFrame, span_sentences: int, span_words: int) -> DataFra
     """Per `doc` that has any: the ranges of the spans that occurred before."""
     find = partial(_spans, span_sentences=span_sentences, span_words=span_words)
     found = F.inline(per_text(find, "array<struct<span: long, start: int, end: int, again: boolean>>"))
-    spans = materialize(docs.select(document_key(), found))
+    spans = materialize(docs.select(document_key(docs), found))
     once = spans.where("NOT again")
     holders = once.groupBy("span").agg(F.min("doc.doc_id").alias("first_id"), F.count("*").alias("holders"))
     shared = materialize(holders.where("holders > 1").drop("holders"))
