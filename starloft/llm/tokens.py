@@ -1,8 +1,9 @@
 """Turning texts into token ids with a `tokenizers` vocabulary file."""
 
 import json
+import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -44,6 +45,8 @@ class _Encoder:
     """Encodes a task's texts. Where no token can reach across a space, each distinct word is encoded only once."""
 
     def __init__(self, definition: str):
+        # A task has one core, on which the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -64,11 +67,14 @@ class _Encoder:
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, word_ids.take(places).take(words.codes)), b"")
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        calls = np.array_split(words.to_numpy(zero_copy_only=False), len(words) // _WORDS_PER_CALL + 1)
-        options = {"is_pretokenized": True, "add_special_tokens": False}
-        encoded = (self._tokenizer.encode_batch_fast([call.tolist()], **options)[0].ids for call in calls if len(call))
+        # The tokenizer is much faster on a line of many words, so they are left joined wherever it cuts anyway.
+        data, starts = text_bytes(words)
+        apart = ~_sure_cuts(data)[starts]
+        apart[::_WORDS_PER_CALL] = True
+        lines = (data[start:end].tobytes().decode() for start, end in pairwise(starts[apart].tolist()))
+        encoded = (self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines)
         ids = np.fromiter(chain.from_iterable(encoded), "<u4")
-        borders = ID_BYTES * np.searchsorted(offsets_of(self._token_bytes[ids]), text_bytes(words)[1]).astype(np.int32)
+        borders = ID_BYTES * np.searchsorted(offsets_of(self._token_bytes[ids]), starts).astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(borders), pa.py_buffer(ids)])
 
 
@@ -86,11 +92,24 @@ def _byte_level_token_sizes(definition: dict) -> np.ndarray | None:
     return sizes
 
 
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place, whether a byte-level tokenizer is sure to cut there, whatever the rest of the text.
+
+    It does where an ASCII letter meets another kind of ASCII character, and where white space follows something
+    visible: an ASCII character, or one of two bytes from U+00C0 on.
+    """
+    letter = (data | 0x20) - ord("a") < 26
+    visible = (data > ord(" ")) & (data <= ord("~"))
+    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    space = (data == ord(" ")) | (data == ord("\n"))
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = visible[:-1] & space[1:] | letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    return cuts
+
+
 def _words_with_leading_spaces(texts: pa.Array) -> Words:
-    """Cut before each space that follows a visible ASCII character. A byte-level tokenizer always cuts there too."""
     data, text_starts = text_bytes(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    cuts = _sure_cuts(data)
     cuts[text_starts] = True
     borders = np.flatnonzero(cuts)
     return Words.at(data, text_starts, borders[:-1], borders[1:])

@@ -56,6 +56,7 @@ def test_a_plan_places_exactly_the_demand(most):
 def test_ids_are_those_of_encoding_each_text_whole(spark, name):
     draw = random.Random(1)
     pieces = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\x85", "it", "'s", "'", "É", "12", "📦", "!", "<|endoftext|>"]
+    pieces += ["r", "e", "l", "я", "×", "@", "[", "\x1c", "\u3000"]
     texts = [*ODD_TEXTS, *["".join(draw.choices(pieces, k=size % 25)) for size in range(1500)]]
     found = tokenize(documents(spark, texts), vocabulary(name), end_id=1).orderBy("doc_id").collect()
     assert [row.ids for row in found] == [ids.tobytes() for ids in plain_ids(texts, name)]
