@@ -13,7 +13,7 @@ from starloft.functions import ColumnOrName
 from starloft.functions.money import ratio
 from starloft.operators.calendar import fill_gaps
 from starloft.operators.ordered import last_filled, ordered_groups, previous_row, row_number
-from starloft.operators.skew import lookup_all, lookup_join
+from starloft.operators.skew import lookup_all
 from starloft.sources.scratch import materialize
 
 Metrics = Mapping[str, str]
@@ -59,19 +59,45 @@ def metric_rollup(
     return rows.groupingSets(groupings, *per, *levels, across).agg(*markers, *aggregates(metrics))
 
 
-def distinct_rollup(rows: DataFrame, levels: Sequence[str], across: str, column: str, name: str) -> DataFrame:
-    """`metric_rollup` of the exact number of distinct values in a column, without a copy of them per subtotal.
+def distinct_rollup(
+    rows: DataFrame, levels: Sequence[str], across: str, counted: Mapping[str, str], summed: Sequence[str] = ()
+) -> DataFrame:
+    """`metric_rollup` of exact distinct counts and of sums, without a copy of the rows per subtotal.
 
-    The counts of the finest cells are summed up. Only the values that lie in several cells are followed through all
-    subtotals, to take off what they added more than once.
+    `counted` maps each count's name to the column whose non-null values it counts. Each value's finest cells are put
+    in order, and the value is counted only in the first cell of every subtotal, which makes the counts additive.
+    However many rows a value has, one task sees only one for each of its cells.
     """
-    cell = [*levels, across]
-    members = materialize(rows.select(*cell, column).where(F.isnotnull(column)).distinct())
-    summed = metric_rollup(members.groupBy(cell).count(), levels, across, {name: "sum(count)"})
-    in_several = materialize(members.groupBy(column).count().where("count > 1").select(column))
-    repeated = lookup_join(members, in_several, [column], cell, "left_semi")
-    surplus = metric_rollup(repeated, levels, across, {name: "1 - count(1)"}, per=[column]).drop(column)
-    return summed.unionByName(surplus).groupBy("depth", "all_values", *cell).agg(F.sum(name).alias(name))
+    cell, values = [*levels, across], list(counted.values())
+    once = [F.when(F.grouping(values[0]) == 0, F.sum(name)).alias(name) for name in summed]
+    members = rows.groupingSets([[*cell, value] for value in values], *cell, *values).agg(F.count("*"), *once)
+    members = members.withColumn("_new_over_all", _first_new_depth(values, levels))
+    members = members.withColumn("_new_per_value", _first_new_depth([*values, across], levels))
+
+    depths = range(len(levels) + 1)
+    parts = {
+        f"{name}{new}_{depth}": f"count({value}) FILTER (WHERE {new} <= {depth})"
+        for name, value in counted.items()
+        for new in ("_new_over_all", "_new_per_value")
+        for depth in depths
+    }
+    cells = compute_metrics(members, parts | {name: f"sum({name})" for name in summed}, cell)
+    subtotals = metric_rollup(cells, levels, across, {name: f"sum({name})" for name in [*parts, *summed]})
+
+    def own_count(name: str) -> Column:
+        by_depth = [F.expr(f"if(all_values, {name}_new_over_all_{n}, {name}_new_per_value_{n})") for n in depths]
+        return F.array(*by_depth)[F.col("depth")].alias(name)
+
+    return subtotals.select("depth", "all_values", *cell, *map(own_count, counted), *summed)
+
+
+def _first_new_depth(group: Sequence[str], levels: Sequence[str]) -> Column:
+    """The fewest leading levels that tell a row from all earlier ones of its group; null if not even all do."""
+    in_order = Window.partitionBy(*group).orderBy(*levels)
+    found = F.when(F.row_number().over(in_order) == 1, 0)
+    for depth, level in enumerate(levels, 1):
+        found = found.when(~F.lag(level).over(in_order).eqNullSafe(F.col(level)), depth)
+    return found
 
 
 def metric_trend(daily: DataFrame, by: Sequence[str], day: str, metric: str, average_days: int) -> DataFrame:

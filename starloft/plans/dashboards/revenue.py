@@ -1,7 +1,6 @@
 """Revenue views: headline figures, drill-down, trends and a crosstab."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from starloft.operators.calendar import each_month, fill_gaps, overall
 from starloft.operators.metrics import compute_metrics, distinct_rollup, metric_crosstab, metric_rollup, metric_trend
 from starloft.plans.dashboards.star_views import dashboard_lines
 from starloft.plans.sales import CHANNELS, SALES_METRICS, metrics
-from starloft.session import run_together
 from starloft.sources.scratch import materialize
 
 
@@ -41,23 +39,16 @@ def geography_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """Subtotals from the grand total down to region, country and city, per channel and across channels."""
     levels = ["region", "country", "city_id"]
     lines = dashboard_lines(spark, data_dir, warehouse_dir, ["region", "country", "channel"])
-    lines = materialize(lines.select(*levels, "channel", "order_id", "customer_id", "net"))
-    cells = lines.groupBy(*levels, "channel").agg(F.sum("net").alias("net"))
-    parts = run_together(
-        spark,
-        lambda: metric_rollup(cells, levels, "channel", {"net": "sum(net)"}),
-        lambda: distinct_rollup(lines, levels, "channel", "order_id", "orders"),
-        lambda: distinct_rollup(lines, levels, "channel", "customer_id", "customers"),
+    counted = {"order_count": "order_id", "customer_count": "customer_id"}
+    return distinct_rollup(lines, levels, "channel", counted, ["net"]).select(
+        F.col("depth").alias("geo_depth"),
+        F.col("all_values").alias("all_channels"),
+        *levels,
+        "channel",
+        money(F.col("net")).alias("revenue"),
+        *counted,
+        ratio("net", "order_count").alias("avg_order_value"),
     )
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    measures = metrics(
-        "revenue",
-        order_count="sum(orders)",
-        customer_count="zeroifnull(sum(customers))",
-        avg_order_value="try_divide(double(sum(net)), sum(orders))",
-    )
-    subtotals = compute_metrics(stacked, measures, ["depth", "all_values", *levels, "channel"])
-    return subtotals.withColumnsRenamed({"depth": "geo_depth", "all_values": "all_channels"})
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

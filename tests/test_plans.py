@@ -5,7 +5,7 @@ import re
 import pytest
 
 from starloft.plans.dashboards.products import top_products
-from starloft.plans.dashboards.revenue import dashboard_headline_metrics
+from starloft.plans.dashboards.revenue import dashboard_headline_metrics, geography_rollup
 from starloft.plans.sales import current_lines
 from starloft.plans.staging.deliveries import quarantine_csv_records
 from starloft.session import fit_shuffle_partitions, shuffle_partitions
@@ -36,6 +36,13 @@ def test_headline_figures_push_their_quarters_to_the_scan(verbose_spark, odd_dir
     assert wide and all("GreaterThanOrEqual(ordered_at,2024-07-01" in scan for scan in wide)
 
 
+def test_the_drill_down_scans_once_and_copies_only_cells_into_its_subtotals(verbose_spark, odd_dir):
+    plan = plan_of(geography_rollup(verbose_spark, odd_dir))
+    assert len(re.findall(r"FileScan .*sales_flat", plan)) == 1
+    into_subtotals, into_counted_columns = re.findall(r"Expand .*", plan)
+    assert "order_id" not in into_subtotals and into_counted_columns.count("], [") == 2
+
+
 def test_rankings_cut_to_the_top_before_the_shuffle(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(top_products(spark, odd_dir)))
 
