@@ -33,6 +33,7 @@ from starloft.plans.dashboards.revenue import (
 )
 from starloft.plans.dashboards.star_views import slice_sales_star
 from starloft.plans.end_to_end import run_warehouse_end_to_end
+from starloft.plans.erasure import apply_erasure_requests
 from starloft.plans.marts.carriers import carrier_mart
 from starloft.plans.marts.finance import local_currency_revenue, revenue_restatements
 from starloft.plans.marts.monthly import build_sales_mart
@@ -99,6 +100,7 @@ LAYERS = {
         integrate_sources_into_star,
         refresh_marts_incrementally,
         withdraw_csv_delivery,
+        apply_erasure_requests,
     ),
     "staging": (
         load_csv_to_staging,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloft.operators.ordered import ordered_groups, over_group, row_number
 from starloft.operators.skew import lookup_join
 from starloft.plans.sales import source_lines, with_cities
+from starloft.sources.extracts import Extract
 from starloft.sources.inputs import read_input
 from starloft.sources.scratch import materialize
 from starloft.sources.warehouse import Warehouse
@@ -14,17 +15,22 @@ SALES_EXTRACT = "extracts.sales"
 SAMPLE_EXTRACT = "extracts.sales_sample"
 
 
-def export_dashboard_extract(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Export every current line with its labels as CSV and Parquet, and return it as read back from the CSV."""
-    warehouse = Warehouse(spark, warehouse_dir)
+def export_sales(warehouse: Warehouse, data_dir: str) -> Extract:
+    """Replace the extract of all current lines. It names no customer, so erased notes go before the id does."""
     lines, source = source_lines(warehouse, data_dir)
-    categories = read_input(spark, data_dir, "categories")
+    lines = warehouse.screened(lines.drop("overridden"))
+    categories = read_input(warehouse.spark, data_dir, "categories")
     lines = lookup_join(with_cities(lines, data_dir), categories, ["category_id"], ["line_id"], "left")
     flat = lines.select(
         *("line_id", "order_date", "city_name", "country", "region", "category_name"),
         *("segment", "product_name", "quantity", "net", "returned", "note"),
     )
-    return warehouse.export(SALES_EXTRACT, flat, [source, "cities", "categories"]).read_csv()
+    return warehouse.export(SALES_EXTRACT, flat, [source, "cities", "categories"])
+
+
+def export_dashboard_extract(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Export every current line with its labels as CSV and Parquet, and return it as read back from the CSV."""
+    return export_sales(Warehouse(spark, warehouse_dir), data_dir).read_csv()
 
 
 def sample_orders_for_extract(

@@ -17,6 +17,7 @@ from starloft.streaming import deliveries as delivery_stream
 
 CITIES, CATEGORIES, SUPPLIERS = (sales.CODE_LISTS[name] for name in ("cities", "categories", "supplier_register"))
 
+_LAST_CHANGE = "from the customer's last change"
 _ACCEPTED = "from the line's winning record, if that passes the rules"
 
 
@@ -115,7 +116,7 @@ NORMALIZED_STORE = {
         "one customer of the customer system, present or deleted",
         ("customer_id",),
         {
-            **kept("customer_changes", [*customers.MASTER_COLUMNS, "is_deleted"], "from the customer's last change"),
+            **kept("customer_changes", customers.MASTER_COLUMNS + customers.RECORD_COLUMNS, _LAST_CHANGE),
             "first_changed_at": made("customer_changes", "changed_at", "earliest of all the customer's changes"),
             **BUCKET,
         },

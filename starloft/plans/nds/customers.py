@@ -12,12 +12,14 @@ from starloft.sources.warehouse import Warehouse
 CUSTOMER_MASTER = "nds.customer_master"
 
 MASTER_COLUMNS = ("customer_id", "change_id", "changed_at", "full_name", "email", "phone", "city_id", "tier")
+# The rest of the last change, which is stored but not shown.
+RECORD_COLUMNS = ("birth_date", "received_at", "is_deleted")
 _merge = newest_wins(["customer_id"], CHANGE_ORDER, earliest=["first_changed_at"])
 
 
 def apply_customer_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge one load of changes. A deleted customer keeps a marked row, so a late, older change can't revive them."""
-    batch = changes.selectExpr(*MASTER_COLUMNS, "changed_at AS first_changed_at", "is_deleted")
+    batch = changes.selectExpr(*MASTER_COLUMNS, "changed_at AS first_changed_at", *RECORD_COLUMNS)
     warehouse.upsert(CUSTOMER_MASTER, ["customer_id"], batch, _merge, ["customer_changes"])
 
 

@@ -35,10 +35,11 @@ class Extract:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.history = f"{path}.history"
 
     def export(self, rows: DataFrame) -> int:
         """Write the rows in both formats, put them in force, and return their number."""
-        entry = f"{self.path}.history/{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+        entry = f"{self.history}/{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
         draft, current = Folder(self.spark, f"{entry}-draft"), Folder(self.spark, self.path)
         row_count = write_counted(rows, f"{draft.path}/parquet")
         stored = self.spark.read.schema(rows.schema).parquet(f"{draft.path}/parquet")

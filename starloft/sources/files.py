@@ -47,6 +47,11 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._location, target):
             raise OSError(f"{self.path} couldn't be moved to {path}")
 
+    def remove(self) -> None:
+        """Remove the folder with all in it. This is only for folders that the running job made itself."""
+        if not self._fs.delete(self._location, True) and self.exists():
+            raise OSError(f"{self.path} couldn't be removed")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self._location, name))
         try:

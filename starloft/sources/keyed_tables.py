@@ -31,7 +31,8 @@ class KeyedTable:
     One row in `spark.starloft.bucketRows`, picked by a hash, starts a new range when it arrives. So buckets split as
     the table grows, and hold about that many rows however the keys are spread and batched.
 
-    If a key can have many rows, `row_id` names the columns that tell them apart.
+    If a key can have many rows, `row_id` names the columns that tell them apart. Merged rows pass through `screen`
+    before they are written. `own_folders` is as in `Table`.
     """
 
     def __init__(
@@ -41,8 +42,11 @@ class KeyedTable:
         keys: Sequence[str],
         position: Column | None = None,
         row_id: Sequence[str] = (),
+        screen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        own_folders: set[str] | None = None,
     ):
-        self.storage = Table(spark, path, partition_by=_BUCKET)
+        self.storage = Table(spark, path, _BUCKET, own_folders)
+        self.screen = screen
         self.keys = list(keys)
         self.row_id = row_id
         self.position = (F.col(keys[0]) if position is None else position).cast("long")
@@ -89,7 +93,8 @@ def _stage(
     """Write the rows, and the `others` that are copied as they lie, in place of the named buckets."""
     bucket = _bucket_of(table.position, borders)
     file_no = F.pmod(F.hash(*table.keys, *table.row_id), _FILES_PER_BUCKET)
-    rows = rows.withColumns({_BUCKET: bucket, "_file": file_no}).hint("rebalance", _BUCKET, "_file").drop("_file")
+    rows = table.screen(rows).withColumns({_BUCKET: bucket, "_file": file_no})
+    rows = rows.hint("rebalance", _BUCKET, "_file").drop("_file")
     if others is not None:
         rows = rows.unionByName(others.withColumn(_BUCKET, bucket))
     staged = table.storage.stage(rows, buckets)

@@ -105,6 +105,12 @@ LOAD_LOG = _schema(
     ("inputs", TEXTS, "The tables read"),
 )
 
+ERASURE_REQUESTS = _schema(
+    ("erasure_id", ID, "The request to have personal data erased"),
+    ("customer_id", ID, "Who sent it; null if the sender wasn't identified"),
+    ("requested_at", TIME, "When it was sent"),
+)
+
 SALES_TARGETS = _schema(
     ("target_id", ID, "One version of a target; rises in order of entry"),
     ("team_id", ID, "The planning team"),
@@ -164,6 +170,7 @@ INPUTS = {
     "categories": CATEGORIES,
     **ORDER_SYSTEM,
     "sales_targets": SALES_TARGETS,
+    "erasure_requests": ERASURE_REQUESTS,
 }
 
 # The fields of a delivered CSV record, in file order. Those that aren't nullable must be filled.

@@ -2,7 +2,8 @@
 
 Plain Parquet can't be overwritten while it is read, and a load that dies midway leaves half a table. So a load
 writes new folders beside the old ones and then adds a small file that lists the folders now in force. Readers
-follow the newest such file. Nothing is changed in place or deleted. A table has one writer at a time.
+follow the newest such file. Nothing is changed in place, and nothing that an earlier run wrote is deleted. A table
+has one writer at a time.
 """
 
 import uuid
@@ -19,6 +20,8 @@ from starloft.sources.literals import literal_rows
 from starloft.sources.units import open_unit
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Finds in a data file's path its folder, as a `Version` lists it.
+FOLDER_OF_FILE = "(write_id=[^/]+(/[^/]+)?)/[^/]+$"
 
 
 def partition_name(value: ColumnOrName) -> Column:
@@ -33,7 +36,8 @@ def write_counted(rows: DataFrame, path: str, partition_by: str | None = None) -
     return written.get["rows"]
 
 
-def _partition_of(folder: str) -> str:
+def partition_of(folder: str) -> str:
+    """The `partition_name` of one of a partitioned version's folders."""
     return folder.rpartition("=")[2]
 
 
@@ -57,17 +61,27 @@ class Version:
         return replace(self, folders=sorted(set(self.folders) - set(other.folders)))
 
     def partitions(self) -> set[str]:
-        return set(map(_partition_of, self.folders))
+        return set(map(partition_of, self.folders))
+
+    def partition_column(self) -> str | None:
+        """The column by which the folders are divided, if any."""
+        return next((name.split("/")[1].partition("=")[0] for name in self.folders if "/" in name), None)
 
 
 class Table:
-    """A table in a folder, optionally partitioned by one date or integer column."""
+    """A table in a folder, optionally partitioned by one date or integer column.
+
+    `own_folders` gathers the folders that this run writes. Handles on one table can share it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, own_folders: set[str] | None = None
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self._versions = Journal(spark, f"{path}/_versions")
+        self._own_folders = set() if own_folders is None else own_folders
 
     def current(self) -> Version | None:
         """The version that readers see, or that an open unit has committed; None before the first load."""
@@ -75,6 +89,10 @@ class Table:
         entry = (unit and unit.versions.get(self._versions.path)) or self._versions.last()
         return Version(**entry) if entry else None
 
+    def schema(self) -> StructType:
+        """The columns of the current version, without listing its files."""
+        return StructType.fromJson(self.current().schema)
+
     def note(self, name: str) -> object:
         """What a load last noted under this name with its commit, such as how far it has got; None if none did."""
         version = self.current()
@@ -93,7 +111,7 @@ class Table:
         if version is None:
             raise FileNotFoundError(f"No load of {self.path} has finished yet")
         wanted = None if partitions is None else set(partitions)
-        folders = [name for name in version.folders if wanted is None or _partition_of(name) in wanted]
+        folders = [name for name in version.folders if wanted is None or partition_of(name) in wanted]
         schema = StructType.fromJson(version.schema)
         if not folders:
             return literal_rows(self.spark, [], schema)
@@ -114,13 +132,14 @@ class Table:
         kept = []
         if base and replacing is not None:
             replaced = set(replacing)
-            kept = [name for name in base.folders if _partition_of(name) not in replaced]
+            kept = [name for name in base.folders if partition_of(name) not in replaced]
 
         write = f"write_id=w{uuid.uuid4().hex}"
         row_count = write_counted(rows, f"{self.path}/{write}", self.partition_by)
         added = [write]
         if self.partition_by:
             added = [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names()]
+        self._own_folders.update(added)
         notes = base.notes if base else {}
         return Version(number, rows.schema.toNullable().jsonValue(), kept + added, row_count, notes)
 
@@ -133,6 +152,16 @@ class Table:
             self._versions.add(version.number, asdict(version))
         return version
 
+    def discard_own_superseded(self) -> list[str]:
+        """Remove and name the folders that this very run wrote and has since replaced."""
+        if open_unit.get():
+            raise RuntimeError("Replaced folders stay in force until the open unit ends")
+        discarded = sorted(self._own_folders - set(self.current().folders))
+        for name in discarded:
+            Folder(self.spark, f"{self.path}/{name}").remove()
+            self._own_folders.remove(name)
+        return discarded
+
     def superseded_folders(self) -> list[str]:
         """Writes that the current version no longer uses, for a retention policy to remove between loads."""
         version = self.current()

@@ -1,6 +1,7 @@
 """A warehouse folder: tables named `<layer>.<table>`, and the log of their loads."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
 from datetime import UTC, datetime
@@ -9,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloft.operators.skew import lookup_join
 from starloft.sources.extracts import Extract
+from starloft.sources.files import Folder
 from starloft.sources.keyed_tables import KeyedTable, Merge
 from starloft.sources.load_log import LoadLog
+from starloft.sources.privacy import ERASED_CUSTOMERS, holds_personal_fields, without_personal_values
 from starloft.sources.scratch import materialize, new_folder
 from starloft.sources.tables import Table
 from starloft.sources.units import all_or_nothing
@@ -24,17 +27,18 @@ class Warehouse:
         self.root = root or new_folder(spark, "warehouse")
         self.load_id = load_id or f"run-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
         self.log = LoadLog(spark, self.path("metadata.load_log"))
+        self._own_folders = defaultdict(set)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, self.path(name), partition_by)
+        return Table(self.spark, self.path(name), partition_by, self._own_folders[name])
 
     def keyed_table(
         self, name: str, keys: Sequence[str], position: Column | None = None, row_id: Sequence[str] = ()
     ) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), keys, position, row_id)
+        return KeyedTable(self.spark, self.path(name), keys, position, row_id, self.screened, self._own_folders[name])
 
     def extract(self, name: str) -> Extract:
         return Extract(self.spark, self.path(name))
@@ -45,6 +49,18 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def table_names(self) -> list[str]:
+        """All tables of which a load has finished."""
+        layers = Folder(self.spark, self.root).names()
+        names = [f"{layer}.{name}" for layer in layers for name in Folder(self.spark, f"{self.root}/{layer}").names()]
+        return list(filter(self.has, names))
+
+    def screened(self, rows: DataFrame) -> DataFrame:
+        """The rows without the personal values of erased customers. Every load and export passes through here."""
+        if holds_personal_fields(rows.schema) and self.has(ERASED_CUSTOMERS):
+            return without_personal_values(rows, self.read(ERASED_CUSTOMERS))
+        return rows
+
     def all_or_nothing(self) -> AbstractContextManager[None]:
         """A unit: the tables that the enclosed work stores become visible together when it ends, or not at all."""
         return all_or_nothing(self.spark, f"{self.root}/_units")
@@ -69,6 +85,7 @@ class Warehouse:
         """
         table = self.table(name, partition_by)
         with self.log.record(self.load_id, name, inputs) as outcome:
+            rows = self.screened(rows)
             staged = table.stage(table.clustered(rows) if clustered else rows, replacing)
             stored = table.read(staged)
             if check:
@@ -94,5 +111,5 @@ class Warehouse:
         """Replace an extract for the dashboard tool, as one logged load."""
         extract = self.extract(name)
         with self.log.record(self.load_id, name, inputs) as outcome:
-            outcome.row_count = extract.export(rows)
+            outcome.row_count = extract.export(self.screened(rows))
         return extract

@@ -301,6 +301,13 @@ class _OddTables(random.Random):
             ]
         )
 
+    def erasure_requests(self) -> list[dict]:
+        requests = [
+            {"erasure_id": erasure_id, "customer_id": customer_id, "requested_at": self.moment()}
+            for erasure_id, customer_id in enumerate([0, 1, 1, 3, None, 10**9])
+        ]
+        return requests + requests[:2]
+
     def lineitem(self) -> list[dict]:
         prices = [None, float("nan"), float("inf"), 1.005, -2.675, 10.0, 0.01, 12345.67]
         discounts = [None, float("-inf"), 0.0, 0.5, 0.12345, 1.5]
