@@ -6,6 +6,7 @@ A rule is a Spark SQL condition that good rows meet. One that comes out null fai
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -100,14 +101,19 @@ def require_unique(rows: DataFrame, key: str) -> None:
 def require_sound_keys(relations: Mapping[str, tuple[DataFrame, Sequence[DataFrame]]]) -> None:
     """Raise `QualityError` unless each key is unique in its own table, which has all that the other tables refer to.
 
-    `relations` maps a key column to its own table and those others. All keys of one type are counted in one pass.
+    `relations` maps a key column to its own table and those others. All keys of one type are counted in one pass,
+    which reads each table once.
     """
-    uses = defaultdict(list)
+
+    def stacked(table: DataFrame, keys: list[str]) -> DataFrame:
+        return table.selectExpr(f"inline(array({', '.join(keys)}))").where("is_owner OR value IS NOT NULL")
+
+    uses = defaultdict(lambda: defaultdict(list))
     for key, (owner, children) in relations.items():
-        for table, is_owner in [(owner, True), *[(child.where(F.isnotnull(key)), False) for child in children]]:
-            use = table.selectExpr(f"'{key}' AS key", f"{key} AS value", f"{is_owner} AS is_owner")
-            uses[owner.schema[key].dataType].append(use)
-    counted = [reduce(DataFrame.union, same).groupBy("key", "value") for same in uses.values()]
+        for table, is_owner in [(owner, True), *[(child, False) for child in children]]:
+            uses[owner.schema[key].dataType][table].append(f"('{key}' AS key, {key} AS value, {is_owner} AS is_owner)")
+    of_one_type = [reduce(DataFrame.union, starmap(stacked, tables.items())) for tables in uses.values()]
+    counted = [ids.groupBy("key", "value") for ids in of_one_type]
     faults = [ids.agg(F.count_if("is_owner").alias("owners")).where("owners != 1") for ids in counted]
     as_text = [fault.withColumn("value", F.col("value").cast("string")) for fault in faults]
     require_none(reduce(DataFrame.union, as_text), "Keys don't resolve to exactly one row")

@@ -88,8 +88,8 @@ def check_fact(fact: DataFrame, source: DataFrame, dimensions: Mapping[str, Data
 
     A column such as `ship_date_key`, which ends in a dimension's key, is a further role of that dimension.
     """
-    roles = {key: [name for name in fact.columns if name.endswith(key)] for key in dimensions}
-    uses = {key: [fact.selectExpr(f"{role} AS {key}") for role in roles[key]] for key in dimensions}
+    roles = {key: [name for name in fact.columns if name.endswith(f"_{key}")] for key in dimensions}
+    uses = {key: [fact, *[fact.selectExpr(f"{role} AS {key}") for role in roles[key]]] for key in dimensions}
     run_together(
         fact.sparkSession,
         lambda: require_sound_keys({key: (dimension, uses[key]) for key, dimension in dimensions.items()}),

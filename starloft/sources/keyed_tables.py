@@ -92,9 +92,11 @@ def _stage(
 ) -> Version:
     """Write the rows, and the `others` that are copied as they lie, in place of the named buckets."""
     bucket = _bucket_of(table.position, borders)
-    file_no = F.pmod(F.hash(*table.keys, *table.row_id), _FILES_PER_BUCKET)
-    rows = table.screen(rows).withColumns({_BUCKET: bucket, "_file": file_no})
-    rows = rows.hint("rebalance", _BUCKET, "_file").drop("_file")
+    rows = table.screen(rows).withColumn(_BUCKET, bucket)
+    # The shuffle only keeps each task from writing a file into every bucket.
+    if len(borders) > 1:
+        file_no = F.pmod(F.hash(*table.keys, *table.row_id), _FILES_PER_BUCKET)
+        rows = rows.withColumn("_file", file_no).hint("rebalance", _BUCKET, "_file").drop("_file")
     if others is not None:
         rows = rows.unionByName(others.withColumn(_BUCKET, bucket))
     staged = table.storage.stage(rows, buckets)
