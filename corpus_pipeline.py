@@ -40,7 +40,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold half of a benchmark item or more. Null and empty texts stay."""
+    """Drop the rows that hold half of a benchmark item, or eight of its tokens in a row. Null and empty texts stay."""
     contamination = find_contamination(docs, read_corpus(spark, sf_dir, "benchmark"))
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), contamination)
 

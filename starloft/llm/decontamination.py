@@ -2,7 +2,7 @@
 
 A seed is a run of a few tokens. A Bloom filter of the benchmark's seeds reduces each document to the excerpts that
 could match. Joining their seeds with the items' gives the pairs worth a closer look, and greedy string tiling then
-measures how much of the item the document covers.
+measures how much of the item the document covers, and how long a passage it quotes.
 """
 
 from collections.abc import Iterator
@@ -27,15 +27,17 @@ _FILTER_BITS_PER_SEED = 128
 # A seed that more items than this share is part of a template, such as "which of the following".
 _TEMPLATE_ITEMS = 16
 
-_EXCERPTS = "tokens array<long>, positions array<int>, seeds array<long>"
+_EXCERPTS = "tokens array<long>, positions array<int>, seeds array<long>, runs array<long>"
 _TILES = pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields]))
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_tile: int = 4
+    docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_tile: int = 4, min_run: int = 8
 ) -> DataFrame:
     """The pairs of a document and a benchmark item (`item_id`, `text`) whose tiles cover enough of the item.
 
+    Enough is `min_coverage` of its tokens in all tiles together, or `min_run` tokens in one, however long the item is.
+
     Gives `doc` (the `document_key`), `doc_id`, `item_id`, `coverage` and `tiles`, whose places count tokens. Tokens are
     the runs of letters and digits, in lower case; in scripts without spaces, each character is one. Tiles have at least
     `min_tile` tokens, so null, empty and shorter texts match nothing on either side. Null ids are ids like any other,
@@ -43,18 +45,22 @@ def find_contamination(
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
-    whole = fields_of(per_text(partial(_excerpts, width=min_tile), _EXCERPTS))
+    excerpt = partial(_excerpts, width=min_tile, run_width=max(min_run, min_tile))
+    whole = fields_of(per_text(excerpt, _EXCERPTS))
     items = benchmark.select("item_id", "text").distinct()
     items = materialize(items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", whole))
     item_seeds = items.select("item", F.size("tokens").alias("size"), F.posexplode("seeds").alias("at", "seed"))
 
     bloom = BloomFilter.of(item_seeds, F.col("seed"), _FILTER_BITS_PER_SEED).to_array()
-    near_seeds = fields_of(per_text(partial(_excerpts, width=min_tile, bloom=bloom), _EXCERPTS))
+    near_seeds = fields_of(per_text(partial(excerpt, bloom=bloom), _EXCERPTS))
     excerpts = docs.select(document_key(docs), near_seeds).where("size(seeds) > 0")
     excerpts = materialize(excerpts.dropDuplicates(["doc"]))
 
-    seeds = excerpts.select("doc", F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared = lookup_join(seeds, _seed_index(item_seeds, min_tile, min_coverage), ["seed"], ["doc"])
+    # One shared run is enough for a pair, so it is looked up like a seed that covers the whole item.
+    runs = items.selectExpr("item", "size(tokens) AS size", "0 AS templated", "explode(array_distinct(runs)) AS seed")
+    index = _seed_index(item_seeds, min_tile, min_coverage).unionByName(runs.withColumn("covers", F.col("size")))
+    seeds = excerpts.select("doc", F.explode(F.array_union("seeds", "runs")).alias("seed"))
+    shared = lookup_join(seeds, materialize(index), ["seed"], ["doc"])
     at_most = shared.groupBy("doc", "item").agg(F.expr("(max(templated) + sum(covers)) / max(size) AS reachable"))
     candidates = materialize(at_most.where(F.col("reachable") >= min_coverage).join(excerpts.drop("seeds"), "doc"))
     pairs = lookup_join(candidates, items.selectExpr("item", "item_id", "tokens AS item_tokens"), ["item"], ["doc"])
@@ -66,7 +72,8 @@ def find_contamination(
     tiles = F.arrow_udf(tile, "array<struct<item_start: int, text_start: int, length: int>>")
     tiled = pairs.select("*", F.explode(F.array(tiles("item_tokens", "tokens", "positions"))).alias("tiles"))
     coverage = "aggregate(tiles.length, 0, (total, more) -> total + more) / size(item_tokens) AS coverage"
-    return tiled.selectExpr("doc", "doc.doc_id", "item_id", coverage, "tiles").where(F.col("coverage") >= min_coverage)
+    enough = (F.col("coverage") >= min_coverage) | (F.array_max("tiles.length") >= min_run)
+    return tiled.selectExpr("doc", "doc.doc_id", "item_id", coverage, "tiles").where(enough)
 
 
 def flag_contaminated(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -107,26 +114,34 @@ def _seed_index(item_seeds: DataFrame, width: int, min_coverage: float) -> DataF
     templated = "size(array_distinct(covered))"
     per_item = per_item.withColumn("templated", F.expr(f"if({templated} / size < {min_coverage}D, {templated}, 0)"))
     kept = per_item.selectExpr("*", "explode(filter(seeds, each -> templated = 0 OR NOT each.template).seed) AS seed")
-    return materialize(kept.groupBy("item", "size", "templated", "seed").agg((F.count("*") * width).alias("covers")))
+    return kept.groupBy("item", "size", "templated", "seed").agg((F.count("*") * width).alias("covers"))
+
 
+def _excerpts(texts: pa.Array, width: int, run_width: int, bloom: np.ndarray | None = None) -> pa.Array:
+    """Each text's seeds, or those that pass the filter, and the tokens that they cover, with their positions.
 
-def _excerpts(texts: pa.Array, width: int, bloom: np.ndarray | None = None) -> pa.Array:
-    """Each text's seeds, or those that pass the filter, and the tokens that they cover, with their positions."""
+    `runs` are the hashes of any `run_width` of those tokens that stand in a row.
+    """
     spaced = pc.replace_substring_regex(blank_symbols(texts), _UNSPACED_SCRIPTS, r" \0 ")
     words = split_words(pc.utf8_lower(spaced), _TOKENS)
     tokens, owners = words.hashes(), words.owners()
     starts = np.flatnonzero(owners[width - 1 :] == owners[: max(len(owners) - width + 1, 0)])
-    seeds = RunningHash(tokens).of(starts, starts + width)
+    hashes = RunningHash(tokens)
+    seeds = hashes.of(starts, starts + width)
     if bloom is not None:
         passed = possible_members(bloom, seeds)
         starts, seeds = starts[passed], seeds[passed]
     covered = np.zeros(len(tokens), bool)
     covered[starts[:, None] + np.arange(width)] = True
     covered = np.flatnonzero(covered)
+    lasts = covered[run_width - 1 :]
+    firsts = covered[: len(lasts)]
+    firsts = firsts[(lasts - firsts == run_width - 1) & (owners[firsts] == owners[lasts])]
     return struct_of(
         tokens=lists_of(tokens[covered].view(np.int64), owners[covered], len(texts)),
         positions=lists_of((covered - words.offsets[owners[covered]]).astype(np.int32), owners[covered], len(texts)),
         seeds=lists_of(seeds, owners[starts], len(texts)),
+        runs=lists_of(hashes.of(firsts, firsts + run_width), owners[firsts], len(texts)),
     )
 
 

@@ -54,7 +54,7 @@ def test_pairs_equal_brute_force_even_where_items_share_a_template(skewed_spark)
     pairs = find_contamination(documents(skewed_spark, map(" ".join, texts)), benchmark, min_coverage=0.6, min_tile=3)
     found = [(*row[1:4], list(map(tuple, row.tiles))) for row in pairs.collect()]
     assert len(found) > 50
-    assert_rows(found, [pair for pair in covered if pair[2] >= 0.6])
+    assert_rows(found, [pair for pair in covered if pair[2] >= 0.6 or max(tile[2] for tile in pair[3]) >= 8])
 
 
 def test_reordered_items_are_caught_among_odd_rows(spark):
@@ -62,17 +62,28 @@ def test_reordered_items_are_caught_among_odd_rows(spark):
     reordered = " -- Filler! ".join(reversed(item.upper().split(".")))
     items = [(7, item), (7, item), (9, item), (None, other), (1, None), (2, "x")]
     caught = [(20, reordered), (20, reordered), (None, item), (21, f"{prose(2, 200_000)} {item}"), (22, f"前{other}后")]
-    clean = [*enumerate(ODD_TEXTS), (20, "another text"), (None, None), (23, item[: len(item) // 3])]
-    docs = with_extras(with_ids(spark, caught + clean), "doc", "seeds", "best", "coverage")
+    clean = [*enumerate(ODD_TEXTS), (20, "another text"), (None, None), (24, " ".join(item.split()[:7]))]
+    third = (23, item[: len(item) // 3])
+    docs = with_extras(with_ids(spark, [*caught, third, *clean]), "doc", "seeds", "best", "coverage")
     pairs = materialize(find_contamination(docs, with_extras(literal_rows(spark, items, ITEMS), "item", "tokens")))
     flagged = flag_contaminated(docs, pairs).collect()
     assert_extras_intact(flagged, "doc", "seeds", "best")
     expected = [(*row, True, 2, 7, 1.0) for row in caught[:-1]] + [(*caught[-1], True, 1, None, 1.0)]
+    expected.append((*third, True, 2, 7, 13 / 40))
     verdicts = [(*row[:2], row.contaminated, row.n_items, row.item_id, row.coverage) for row in flagged]
     assert_rows(verdicts, expected + [(*row, False, 0, None, 0.0) for row in clean])
     assert_rows(drop_contaminated(docs, pairs).select("doc_id", "text"), clean)
 
 
+def test_a_verbatim_run_is_caught_however_long_its_item_and_even_across_a_template(skewed_spark):
+    items = [f"{prose(n, 50)} which of the following is true {prose(100 + n, 150)}" for n in range(20)]
+    words = items[3].split()
+    quotes = [words[:8], words[-90:], words[49:57], words[:7], words[50:57], [*words[:7], "and", *words[7:14]]]
+    docs = documents(skewed_spark, [f"Before {' '.join(quote)} after" for quote in quotes])
+    pairs = find_contamination(docs, literal_rows(skewed_spark, enumerate(items), ITEMS))
+    assert_rows(pairs.selectExpr("doc_id", "item_id", "tiles[0].length"), [(0, 3, 8), (1, 3, 90), (2, 3, 8)])
+
+
 def test_empty_tables_on_either_side(spark):
     assert find_contamination(documents(spark, [prose(1, 20), None]), literal_rows(spark, [], ITEMS)).isEmpty()
     assert find_contamination(documents(spark, []), literal_rows(spark, [(1, prose(1, 20))], ITEMS)).isEmpty()

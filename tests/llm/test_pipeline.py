@@ -42,6 +42,13 @@ def test_each_stage_takes_effect_and_leaves_clean_and_odd_rows_alone(spark, tmp_
     assert_rows(pieces.where("start = 0").select("doc_id"), [(doc_id,) for doc_id, _ in expected])
 
 
+def test_two_documents_with_one_item_both_go_though_its_middle_is_cut_from_the_second(spark, tmp_path):
+    item = " ".join(prose(1, 50).split()[1:-1])
+    texts = [f"{prose(2, 100)} First {item} here.", f"{prose(3, 100)} Then {item} there.", prose(4, 100)]
+    data_dir = write_corpus(tmp_path, documents=enumerate(texts), benchmark=[(1, item)])
+    assert_rows(corpus_pipeline.run(spark, data_dir).select("doc_id"), [(2,)])
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert pieces.isEmpty() and "sequence_id" in pieces.columns
