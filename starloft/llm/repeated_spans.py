@@ -1,10 +1,15 @@
-"""Removing passages that a corpus repeats, sentence by sentence.
+"""Removing passages that a corpus repeats: short ones sentence by sentence, long ones to the word.
 
 A span starts at every sentence and takes in the next ones until it has enough sentences and words. Spans are compared
 by a 64-bit hash of their words, across the whole corpus. Wherever a span occurs other than for the first time, its
 sentences are removed.
+
+A long passage may be pasted into a sentence or wrapped anew, so every window of a fixed number of words is a span too.
+A window's anchor is the least hash among its shorter runs of words, which many windows in a row have in common. Equal
+windows have equal anchors, so comparing only the windows whose anchor occurs more than once misses no repeat.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloft.llm.frames import document_key, fields_of, given, only_result, per_text, restore, set_aside
-from starloft.llm.words import RunningHash, Words, lists_of, owners_of, split_words, struct_of
+from starloft.llm.words import RunningHash, Words, lists_of, owners_of, small_batches, split_words, struct_of
 from starloft.operators.skew import lookup_join
 from starloft.sources.scratch import materialize
 
@@ -24,20 +29,24 @@ _LONG_SENTENCE_WORDS = 16
 _WORDS_PER_BREAK = 4
 
 _RANGES = "array<struct<start: int, end: int>>"
+_SPANS = "array<struct<span: long, start: int, end: int, again: boolean>>"
 
 
-def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, span_words: int = 20) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, span_sentences: int = 3, span_words: int = 20, passage_words: int = 50
+) -> DataFrame:
     """Cut repeated spans out of each `text`, and add `removed`: the ranges cut, in code points of the original.
 
     Sentences end at line breaks and after words that end in `.`, `!` or `?`, or in one of those and a closing quote or
     bracket. A span has at least `span_sentences` sentences and `span_words` words, so set phrases aren't taken for
-    repeats. White space and the case of A-Z make no difference.
+    repeats. Any `passage_words` words in a row are a span as well, so a repeat of that length goes whole, wherever its
+    sentences and lines end. White space and the case of A-Z make no difference.
 
     A span's first occurrence is the earliest in the document with the smallest `doc_id`, null ids last. Rows that tie
     in that id each keep it, and repeated rows get the same result. Null and empty texts stay as they are, and no row
     is dropped even if nothing is left of its text. A given column `removed` is replaced.
     """
-    cuts = only_result(docs.sparkSession, lambda: _find_cuts(docs, span_sentences, span_words))
+    cuts = only_result(docs.sparkSession, lambda: _find_cuts(docs, span_sentences, span_words, passage_words))
     rows = set_aside(docs, document_key(docs)).join(cuts, "doc", "left")
     # Only texts that change pass through Python.
     cut = F.arrow_udf(_cut_out, f"rest string, removed {_RANGES}")
@@ -46,11 +55,41 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, span_words:
     return restore(rows, "removed", text=F.coalesce("rest", text))
 
 
-def _find_cuts(docs: DataFrame, span_sentences: int, span_words: int) -> DataFrame:
-    """Per `doc` that has any: the ranges of the spans that occurred before."""
+def _find_cuts(docs: DataFrame, span_sentences: int, span_words: int, passage_words: int) -> DataFrame:
+    """Per `doc` that has any: the ranges of the sentences and of the windows that occurred before."""
     find = partial(_spans, span_sentences=span_sentences, span_words=span_words)
-    found = F.inline(per_text(find, "array<struct<span: long, start: int, end: int, again: boolean>>"))
-    spans = materialize(docs.select(document_key(docs), found))
+    sentences = docs.select(document_key(docs), F.inline(per_text(find, _SPANS)))
+    by_sentence = only_result(docs.sparkSession, lambda: _repeats(sentences))
+    by_window = only_result(docs.sparkSession, lambda: _repeats(_suspect_windows(docs, passage_words)))
+    return by_sentence.union(by_window).groupBy("doc").agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
+
+
+def _suspect_windows(docs: DataFrame, width: int) -> DataFrame:
+    """As spans, the windows of `width` words whose anchor occurs more than once."""
+
+    def in_small_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch, stretches in batches:
+            for texts in small_batches(batch):
+                yield _windows(texts, stretches[: len(texts)], width)
+                stretches = stretches[len(texts) :]
+
+    suspects = only_result(docs.sparkSession, lambda: _suspect_stretches(docs, width))
+    windows = F.arrow_udf(in_small_batches, _SPANS)(F.make_valid_utf8("text"), "stretches")
+    return docs.select(document_key(docs), "text").join(suspects, "doc").select("doc", F.inline(windows))
+
+
+def _suspect_stretches(docs: DataFrame, width: int) -> DataFrame:
+    """Per `doc` that has any: the `stretches` of windows whose anchor occurs more than once."""
+    found = per_text(partial(_stretches, width=width), "array<struct<anchor: long, first: int, count: int>>")
+    stretches = materialize(docs.select(document_key(docs), F.inline(found)))
+    shared = materialize(stretches.groupBy("anchor").count().where("count > 1").drop("count"))
+    suspects = lookup_join(stretches, shared, ["anchor"], ["doc", "first"])
+    return suspects.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("first", "count"))).alias("stretches"))
+
+
+def _repeats(spans: DataFrame) -> DataFrame:
+    """Per `doc` that has any: the ranges of the spans that occurred before."""
+    spans = materialize(spans)
     once = spans.where("NOT again")
     holders = once.groupBy("span").agg(F.min("doc.doc_id").alias("first_id"), F.count("*").alias("holders"))
     shared = materialize(holders.where("holders > 1").drop("holders"))
@@ -74,23 +113,64 @@ def sentence_borders(words: Words, hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.ascii_lower(pc.replace_substring_regex(texts, "[。！？]", "\n")))
+
+
 def _spans(texts: pa.Array, span_sentences: int, span_words: int) -> pa.Array:
-    """Each text's spans; `again` marks those that the same text already had."""
-    words = split_words(pc.ascii_lower(pc.replace_substring_regex(texts, "[。！？]", "\n")))
+    """Each text's spans of sentences."""
+    words = _words(texts)
     hashes = words.hashes()
     borders = sentence_borders(words, hashes)
     first_sentences = np.searchsorted(borders, words.offsets)
     owners = owners_of(first_sentences)
     past = np.maximum(np.arange(len(owners)) + span_sentences, np.searchsorted(borders, borders[:-1] + span_words))
     whole = np.flatnonzero(past <= first_sentences[owners + 1])
-    owners, starts, ends = owners[whole], borders[whole], borders[past[whole]]
-    spans = RunningHash(hashes).of(starts, ends)
+    return _hashed(words, hashes, owners[whole], borders[whole], borders[past[whole]])
+
+
+def _stretches(texts: pa.Array, width: int) -> pa.Array:
+    """Per text and occurrence of an anchor, the `count` windows that have it, from the one at the word `first`."""
+    words = _words(texts)
+    owners, run_words = words.owners(), (width + 2) // 3
+    places = np.arange(len(owners) - run_words + 1)
+    runs = RunningHash(words.hashes()).of(places, places + run_words)
+    anchors = _sliding_minimum(runs, width - run_words + 1)
+    starts = np.flatnonzero(owners[width - 1 :] == owners[: len(anchors)])
+
+    # An anchor lasts until a lesser run enters the window or it leaves itself, even if an equal one takes over.
+    is_new = starts == words.offsets[owners[starts]]
+    is_new |= (anchors[starts] != anchors[starts - 1]) | (runs[starts - 1] == anchors[starts - 1])
+    firsts, counts = starts[is_new], np.diff(np.flatnonzero(is_new), append=len(starts))
+    in_text = firsts - words.offsets[owners[firsts]]
+    found = struct_of(anchor=anchors[firsts], first=in_text.astype(np.int32), count=counts.astype(np.int32))
+    return lists_of(found, owners[firsts], len(texts))
+
 
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    reach = 1
+    while step := min(reach, width - reach):
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
+
+def _windows(texts: pa.Array, stretches: pa.Array, width: int) -> pa.Array:
+    """Each text's windows in its stretches, which must be in order."""
+    words = _words(texts)
+    firsts, counts = (field.to_numpy() for field in stretches.flatten().flatten())
+    owners = np.arange(len(texts)).repeat(stretches.value_lengths().to_numpy()).repeat(counts)
+    starts = words.offsets[owners] + (firsts - counts.cumsum() + counts).repeat(counts) + np.arange(len(owners))
+    return _hashed(words, words.hashes(), owners, starts, starts + width)
+
+
+def _hashed(words: Words, hashes: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Per text, these runs of words as spans; `again` marks those that the same text already had."""
+    spans = RunningHash(hashes).of(starts, ends)
     order = np.argsort(spans, kind="stable")
     again = np.zeros(len(spans), bool)
     again[order[1:]] = (np.diff(spans[order]) == 0) & (np.diff(owners[order]) == 0)
     start, end = words.character_ranges(starts, ends - 1)
-    return lists_of(struct_of(span=spans, start=start, end=end, again=again), owners, len(texts))
+    return lists_of(struct_of(span=spans, start=start, end=end, again=again), owners, len(words.offsets) - 1)
 
 
 def _cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:

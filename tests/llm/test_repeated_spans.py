@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 from starloft.llm.repeated_spans import remove_repeated_spans
 from tests.compare import assert_rows
@@ -43,6 +44,31 @@ def test_pasted_passages_go_wherever_they_stand_but_set_phrases_stay(spark):
     assert (copy.text, copy.removed) == ("", [(0, len(passage))])
 
 
+def test_long_passages_go_whole_when_pasted_into_a_sentence_or_wrapped_anew(spark):
+    texts, expected = [], []
+    for length in range(50, 65):
+        words = [f"w{length}x{n}" + "." * ((n + 1) % (13 + length % 4) == 0) for n in range(length)]
+        passage = " ".join(words)
+        copies = [passage, textwrap.fill(passage, 40), textwrap.fill(passage, 72)]
+        texts += [passage, *(f"Before{n} {copy} after{n}." for n, copy in enumerate(copies))]
+        expected += [passage, *(f"Before{n} after{n}." for n in range(len(copies)))]
+    assert_rows(remove_repeated_spans(documents(spark, texts)).select("doc_id", "text"), enumerate(expected))
+
+
+def test_windows_equal_brute_force_even_in_periodic_texts(skewed_spark):
+    draw, width, seen, expected = random.Random(3), 12, set(), []
+    texts = [draw.choices("ab", k=draw.randint(0, 40)) for _ in range(150)] + [["c"] * 13, ["d", "e"] * 7]
+    for words in texts:
+        removed = set()
+        for start in range(len(words) - width + 1):
+            if (window := tuple(words[start : start + width])) in seen:
+                removed.update(range(start, start + width))
+            seen.add(window)
+        expected.append(" ".join(word for place, word in enumerate(words) if place not in removed))
+    found = remove_repeated_spans(documents(skewed_spark, map(" ".join, texts)), passage_words=width)
+    assert_rows(found.select("doc_id", "text"), enumerate(expected))
+
+
 def test_odd_rows(spark):
     passage, unnamed, long = prose(1, 40), prose(2, 40), prose(3, 100_000)
     changed = [((30, passage), ""), ((30, passage), ""), ((None, passage), ""), ((40, f"{long} {long}"), long)]
