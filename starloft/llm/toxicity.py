@@ -4,6 +4,7 @@ Labelled texts teach the grammar further insults, and set how the weight of the
 """
 
 import heapq
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
@@ -78,13 +79,11 @@ class ToxicityModel:
         return np.where(places < 0, classes, np.array(list(members.values()), np.int8)[places])
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_candidates: int = 10_000
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000) -> ToxicityModel:
     """Learn from the texts that `labels` (`doc_id`, `label`) marks as toxic with 1 or as harmless with 0.
 
-    Training reads a `labelled_sample` of at most `max_examples` texts, and picks insults among the `max_candidates`
-    commonest words and stems that occur mostly in toxic ones. Without examples it gives `ToxicityModel()`.
+    Training reads a `labelled_sample` of at most `max_examples` texts, and picks insults among all words and stems
+    that occur mostly in toxic ones. Without examples it gives `ToxicityModel()`.
     """
     sample = labelled_sample(docs, labels, max_examples)
     counted = per_text(_count_words, "array<struct<word: string, uses: long>>")
@@ -98,9 +97,9 @@ def train_toxicity_model(
     harmless = in_harmless.groupBy("entry").agg(F.sum("count").alias("harmless"))
     compared = frequent.where(F.col("texts") >= _MIN_TOXIC_TEXTS).join(harmless, "entry", "left")
     precise = compared.where(f"toxic >= {_MIN_PRECISION} * (toxic + zeroifnull(harmless))")
-    candidates = precise.orderBy(F.desc("toxic"), "entry").limit(max_candidates)
-    found = in_toxic.join(F.broadcast(candidates), "entry", "semi").select("entry", "example", "word", "uses").toArrow()
-    model = ToxicityModel(tuple(choose_insults(zip(*found.to_pydict().values(), strict=True))))
+    found = in_toxic.join(F.broadcast(precise), "entry", "semi").select("entry", "example", "word", "uses").toArrow()
+    occurrences = (row for batch in found.to_batches() for row in zip(*batch.to_pydict().values(), strict=True))
+    model = ToxicityModel(tuple(choose_insults(occurrences)))
 
     features = per_text(lambda texts: pa.array(model.assess(texts)[0].tolist()), "array<double>")
     examples = sorted(sample.select(features, "label").collect())
@@ -130,14 +129,15 @@ def choose_insults(occurrences: Iterable[tuple[str, int, str, int]]) -> Iterator
     An example counts less the more of its words are explained already. That keeps out the harmless rare words of a
     toxic text that was copied with small changes. Among equals, the most specific entry wins.
     """
-    covers = defaultdict(list)
-    for entry, *occurrence in occurrences:
-        covers[entry].append(occurrence)
+    # Near copies of a long text bring millions of rows, so each is kept as three numbers in a flat array.
+    covers, codes = defaultdict(lambda: array("q")), {}
+    for entry, example, word, count in occurrences:
+        covers[entry].extend((example, codes.setdefault(word, len(codes)), count))
     known_words, explained = set(), Counter()
 
     def new_uses(entry: str) -> Counter:
-        uses = Counter()
-        for example, word, count in covers[entry]:
+        uses, rows = Counter(), covers[entry]
+        for example, word, count in zip(rows[::3], rows[1::3], rows[2::3], strict=True):
             if word not in known_words:
                 uses[example] += count
         return uses
@@ -154,7 +154,7 @@ def choose_insults(occurrences: Iterable[tuple[str, int, str, int]]) -> Iterator
             heapq.heapreplace(queue, current)
             continue
         explained.update(new_uses(entry))
-        known_words.update(word for _, word, _ in covers[entry])
+        known_words.update(covers[entry][1::3])
         yield entry
 
 

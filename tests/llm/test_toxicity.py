@@ -68,6 +68,13 @@ def test_a_stem_is_learned_and_then_obeys_the_grammar(spark):
     assert [row.doc_id for row in drop_toxic(documents(spark, texts), model).collect()] == [1]
 
 
+def test_near_copies_of_a_long_toxic_text_dont_crowd_out_a_rarer_insult(spark):
+    long = " ".join(f"{n:04x}" for n in range(15_000))
+    texts = [f"{long} copy{n}" for n in range(5)] + [f"Zorp z{n}" for n in range(4)] + [prose(n, 40) for n in range(9)]
+    labels = literal_rows(spark, [(n, int(n < 9)) for n in range(len(texts))], "doc_id long, label int")
+    assert "zorp" in train_toxicity_model(documents(spark, texts), labels).insults
+
+
 def test_held_out_labels_teach_nothing(spark, tmp_path):
     held_out = [row.doc_id for row in documents(spark, marked_texts()).where(TOXICITY_HOLDOUT.holds()).collect()]
     labels = [(doc_id, 1, int(doc_id % 4 == 0)) for doc_id in held_out]
