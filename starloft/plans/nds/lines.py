@@ -58,6 +58,12 @@ def _overriding_nothing(rows: DataFrame) -> DataFrame:
     return rows.select("line_id", *_ROW, "first_received_at", nothing.alias("overridden"))
 
 
+def _lines_around(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
+    """The stored lines from the revisions' lowest id to their highest. The scan skips the files of all others."""
+    lowest, highest = revisions.agg(F.min("line_id"), F.max("line_id")).first()
+    return warehouse.read(SALES_LINES).where(F.col("line_id").between(lowest, highest))
+
+
 def merge_export(warehouse: Warehouse, revisions: DataFrame) -> None:
     """Upsert those rows, as read from the export's files, that tell the line table something new.
 
@@ -66,7 +72,7 @@ def merge_export(warehouse: Warehouse, revisions: DataFrame) -> None:
     if warehouse.has(SALES_LINES):
         offered = revisions.groupBy("line_id").agg(F.expr("max(revision) AS best"), F.expr("min(received_at) AS since"))
         held = "nvl2(file_name, overridden.revision, revision) >= best AND first_received_at <= since"
-        compared = offered.join(warehouse.read(SALES_LINES).hint("merge"), "line_id", "left")
+        compared = offered.join(_lines_around(warehouse, revisions).hint("merge"), "line_id", "left")
         news = materialize(compared.where(f"({held}) IS NOT TRUE").select("line_id"))
         revisions = lookup_join(revisions.select("*", source_row()), news, ["line_id"], ["source_row"], "left_semi")
     warehouse.upsert(SALES_LINES, ["line_id"], as_lines(revisions, "export"), merge_lines, [SALES_EXPORT])
@@ -76,7 +82,7 @@ def check_export_is_stored(warehouse: Warehouse, revisions: DataFrame) -> None:
     """Raise unless the line table has each exported line's highest revision with its net, or something newer."""
     compared = "revision", net_amount().alias("net")
     exported = revisions.groupBy("line_id").agg(F.max(F.struct(*compared)).alias("exported"))
-    stored = warehouse.read(SALES_LINES).select("line_id", *compared, "file_name").hint("merge")
+    stored = _lines_around(warehouse, revisions).select("line_id", *compared, "file_name").hint("merge")
     same = "revision = exported.revision AND (net = exported.net OR file_name IS NOT NULL)"
     lost = exported.join(stored, "line_id", "left").where(f"(revision > exported.revision OR {same}) IS NOT TRUE")
     require_none(lost, "The line table differs from the export")

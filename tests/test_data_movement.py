@@ -59,3 +59,14 @@ def test_a_key_set_divides_rows_exactly_however_full_its_bitmap_is(cluster, monk
     listed = KeySet(keys, 400)
     assert_rows(listed.matching(rows), rows.join(keys, "id", "left_semi"))
     assert_rows(listed.others(rows, "part"), rows.join(keys, "id", "left_anti"))
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(0, 1), (500, 2)])
+def test_a_first_load_is_shuffled_once_unless_a_key_is_hot(cluster, tmp_path, writes, copies, shuffles):
+    cluster.conf.set("spark.starloft.hotKeyRows", "100")
+    table = Warehouse(cluster, str(tmp_path)).keyed_table("nds.example", ["id"])
+    batch = revisions(cluster, 0, 1000, 1).union(revisions(cluster, 900, 1000, 2))
+    stored = table.upsert(batch.union(cluster.range(copies).selectExpr("7L", "1")), MERGE)
+    [plan] = writes.values()
+    assert plan.count("Exchange") == shuffles and len(stored.folders) > 1
+    assert_rows(table.read(), MERGE(batch))
