@@ -16,7 +16,7 @@ from starloft.functions.money import MONEY, net_amount
 from starloft.operators.merging import newest_wins
 from starloft.operators.metrics import compute_metrics
 from starloft.operators.quality import require_none, require_same_totals
-from starloft.operators.skew import lookup_join
+from starloft.operators.skew import fits_broadcast, lookup_join
 from starloft.plans.dashboards.extracts import SALES_EXTRACT, export_sales
 from starloft.plans.nds.customers import CUSTOMER_MASTER, apply_customer_changes
 from starloft.plans.nds.lines import merge_export
@@ -66,7 +66,9 @@ def erase_from_table(warehouse: Warehouse, name: str) -> DataFrame:
             require_same_totals(_fingerprint(before.where(touched)), _fingerprint(after.where(touched)), name)
             require_none(_erased_holders(warehouse, after.where(touched)), f"{name} still has erased values")
 
-        options = {"partition_by": column, "replacing": partitions, "check": check}
+        # The rows are read partition by partition, and only a register too large to broadcast moves them.
+        moved = not fits_broadcast(warehouse.read(ERASED_CUSTOMERS))
+        options = {"partition_by": column, "replacing": partitions, "check": check, "clustered": moved}
         warehouse.publish(name, before.where(touched), [ERASED_CUSTOMERS], **options)
     left = held.where(~F.col("folder").isin(table.discard_own_superseded()))
     return left.select(F.concat(F.lit(f"{table.path}/"), "folder").alias("path"), "customer_id")

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrameWriter
 
 from starloft.operators.key_sets import KeySet
 from starloft.operators.merging import newest_wins
+from starloft.plans.erasure import erase_from_table
 from starloft.sources.keyed_tables import BUCKET_ROWS_SETTING, Update
+from starloft.sources.privacy import ERASED_CUSTOMERS
 from starloft.sources.warehouse import Warehouse
 from tests.compare import assert_rows, plan_of
 
@@ -70,3 +72,14 @@ def test_a_first_load_is_shuffled_once_unless_a_key_is_hot(cluster, tmp_path, wr
     [plan] = writes.values()
     assert plan.count("Exchange") == shuffles and len(stored.folders) > 1
     assert_rows(table.read(), MERGE(batch))
+
+
+def test_an_erasure_rewrites_partitions_without_a_shuffle(spark, warehouse, writes):
+    rows = spark.range(6).selectExpr("id AS customer_id", "'a note' AS note", "int(id % 2) AS part")
+    warehouse.publish("nds.example", rows, [], partition_by="part")
+    warehouse.publish(ERASED_CUSTOMERS, rows.select("customer_id").where("customer_id = 3"), [])
+    writes.clear()
+    erase_from_table(warehouse, "nds.example")
+    [plan] = [plan for path, plan in writes.items() if "nds/example" in path]
+    assert "Exchange hashpartitioning" not in plan
+    assert_rows(warehouse.read("nds.example"), [(n, None if n == 3 else "a note", n % 2) for n in range(6)])
