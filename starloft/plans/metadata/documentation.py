@@ -89,15 +89,20 @@ def _null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _key_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How often each value occurs in each key and foreign key. A key of several columns is named by all of them."""
 
+    def values(name: str) -> dict[str, str]:
+        key = MODEL[name].key
+        whole_key = f"string({key[0]})" if len(key) == 1 else f"to_json(struct({', '.join(key)}))"
+        return {column: f"string({column})" for column in MODEL[name].references} | {", ".join(key): whole_key}
+
     def cells(name: str) -> DataFrame:
-        key, references = MODEL[name].key, MODEL[name].references
-        values = {column: f"string({column})" for column in references}
-        values[", ".join(key)] = f"string({key[0]})" if len(key) == 1 else f"to_json(struct({', '.join(key)}))"
-        listed = ", ".join(f"'{name}', '{column}', {value}" for column, value in values.items())
-        return tables[name].selectExpr(f"stack({len(values)}, {listed}) AS (table_name, column_name, value)")
+        listed = [f"{columns.index((name, column))}, {value}" for column, value in values(name).items()]
+        return tables[name].selectExpr(f"stack({len(listed)}, {', '.join(listed)}) AS (key_no, value)")
 
-    all_cells = reduce(DataFrame.union, map(cells, tables))
-    return materialize(all_cells.groupBy(all_cells.columns).count())
+    # Names are longer than most values, so a number stands in for them in the shuffle.
+    columns = [(name, column) for name in tables for column in values(name)]
+    counts = reduce(DataFrame.union, map(cells, tables)).groupBy("key_no", "value").count()
+    table, column = (F.lit(list(names))[F.col("key_no")] for names in zip(*columns, strict=True))
+    return materialize(counts.select(table.alias("table_name"), column.alias("column_name"), "value", "count"))
 
 
 def _declared_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -137,7 +142,8 @@ def document_warehouse_schema(spark: SparkSession, data_dir: str, warehouse_dir:
     )
     is_unique = "distinct_count = key_rows AS key_is_unique"
     keys = measured.selectExpr("table_name", "column_name AS primary_key", is_unique)
-    parents = counts.toDF("parent_table", "parent_column", "value", "parent_rows")
+    targets = F.broadcast(declared.select("parent_table", "parent_column"))
+    parents = counts.toDF(*targets.columns, "value", "parent_rows").join(targets, targets.columns, "left_semi")
     links = counts.dropna(subset="value").join(declared.dropna(subset="parent_table"), column)
     unmatched = links.join(parents, ["parent_table", "parent_column", "value"], "left_anti")
     orphans = unmatched.groupBy(column).agg(F.sum("count").alias("orphans"))

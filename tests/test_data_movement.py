@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from starloft.operators.key_sets import KeySet
 from starloft.operators.merging import newest_wins
 from starloft.plans.erasure import erase_from_table
+from starloft.plans.metadata.documentation import _key_counts
 from starloft.sources.keyed_tables import BUCKET_ROWS_SETTING, Update
 from starloft.sources.privacy import ERASED_CUSTOMERS
 from starloft.sources.warehouse import Warehouse
@@ -83,3 +84,10 @@ def test_an_erasure_rewrites_partitions_without_a_shuffle(spark, warehouse, writ
     [plan] = [plan for path, plan in writes.items() if "nds/example" in path]
     assert "Exchange hashpartitioning" not in plan
     assert_rows(warehouse.read("nds.example"), [(n, None if n == 3 else "a note", n % 2) for n in range(6)])
+
+
+def test_documented_keys_are_shuffled_without_their_names(spark, writes):
+    counts = _key_counts({"nds.cities": spark.range(3).selectExpr("id % 2 AS city_id")})
+    [plan] = writes.values()
+    assert "table_name" not in plan[plan.index("Exchange") :]
+    assert_rows(counts, [("nds.cities", "city_id", "0", 2), ("nds.cities", "city_id", "1", 1)])
