@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloft.functions import ColumnOrName, as_column
-from starloft.sources.files import Folder, Journal
+from starloft.sources.files import Folder, Journal, parquet_codec
 from starloft.sources.literals import literal_rows
 from starloft.sources.units import open_unit
 
@@ -29,10 +29,10 @@ def partition_name(value: ColumnOrName) -> Column:
     return F.coalesce(as_column(value).cast("string"), F.lit(NULL_PARTITION))
 
 
-def write_counted(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
+def write_counted(rows: DataFrame, path: str, partition_by: str | None = None, codec: str | None = None) -> int:
     """Write Parquet to a new path, and return the number of rows, counted on the way."""
     written = Observation()
-    rows.observe(written, F.expr("count(1) AS rows")).write.parquet(path, partitionBy=partition_by)
+    rows.observe(written, F.expr("count(1) AS rows")).write.parquet(path, partitionBy=partition_by, compression=codec)
     return written.get["rows"]
 
 
@@ -135,7 +135,7 @@ class Table:
             kept = [name for name in base.folders if partition_of(name) not in replaced]
 
         write = f"write_id=w{uuid.uuid4().hex}"
-        row_count = write_counted(rows, f"{self.path}/{write}", self.partition_by)
+        row_count = write_counted(rows, f"{self.path}/{write}", self.partition_by, parquet_codec(rows))
         added = [write]
         if self.partition_by:
             added = [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names()]

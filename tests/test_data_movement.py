@@ -91,3 +91,9 @@ def test_documented_keys_are_shuffled_without_their_names(spark, writes):
     [plan] = writes.values()
     assert "table_name" not in plan[plan.index("Exchange") :]
     assert_rows(counts, [("nds.cities", "city_id", "0", 2), ("nds.cities", "city_id", "1", 1)])
+
+
+@pytest.mark.parametrize(("width", "codec"), [(2, "snappy"), (20, "zstd")])
+def test_wide_tables_are_compressed_harder_than_lookups(spark, warehouse, width, codec):
+    rows = spark.range(3).selectExpr(*[f"id AS column_{number}" for number in range(width)])
+    assert {path.split(".")[-2] for path in warehouse.publish("nds.example", rows, []).inputFiles()} == {codec}
