@@ -49,9 +49,7 @@ def backfill_lines(
 
 def _stage_batch(table: KeyedTable, batch: DataFrame) -> tuple[Version, dict]:
     update = Update(table, as_lines(batch, "export"), merge_lines)
-    staged, changes = run_together(
-        batch.sparkSession, lambda: update.stage(update.merged()), lambda: update.count_changes(["revision"])
-    )
+    staged, changes = run_together(batch.sparkSession, update.stage_merged, lambda: update.count_changes(["revision"]))
     totals = control_totals(with_derived_columns(table.read(staged))).first()
     return staged, changes | {"table_lines": totals.line_count, "table_net": str(totals.revenue)}
 

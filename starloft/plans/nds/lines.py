@@ -103,7 +103,7 @@ def merge_deliveries(warehouse: Warehouse) -> None:
         update = Update(table, as_lines(records, "csv"), merge_lines)
         version, outcome.details, _ = run_together(
             warehouse.spark,
-            lambda: update.commit(update.merged(), warehouse.load_id),
+            lambda: table.storage.commit(update.stage_merged(), warehouse.load_id),
             lambda: update.count_changes(RECORD_PRECEDENCE),
             lambda: warehouse.publish(MERGED_DELIVERIES, staged, [DELIVERIES]),
         )

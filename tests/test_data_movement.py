@@ -97,3 +97,19 @@ def test_documented_keys_are_shuffled_without_their_names(spark, writes):
 def test_wide_tables_are_compressed_harder_than_lookups(spark, warehouse, width, codec):
     rows = spark.range(3).selectExpr(*[f"id AS column_{number}" for number in range(width)])
     assert {path.split(".")[-2] for path in warehouse.publish("nds.example", rows, []).inputFiles()} == {codec}
+
+
+@pytest.mark.parametrize("threshold", ["-1", "8k"])
+def test_only_keys_that_are_stored_already_are_merged_a_second_time(cluster, tmp_path, threshold):
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    table, offered = Warehouse(cluster, str(tmp_path)).keyed_table("nds.example", ["id"]), []
+    first, second = revisions(cluster, 0, 1000, 2), revisions(cluster, 900, 2000, "int(id % 2 * 2 + 1)")
+
+    def merge(rows):
+        offered.append(rows.count())
+        return MERGE(rows)
+
+    table.upsert(first, MERGE)
+    table.upsert(second, merge)
+    assert offered == [1100, 200]
+    assert_rows(table.read(), MERGE(first.union(second)))
