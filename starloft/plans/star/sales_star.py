@@ -10,7 +10,7 @@ from starloft.functions.dates import date_key, in_months
 from starloft.functions.keys import UNKNOWN_KEY, row_checksum
 from starloft.operators.dimensions import Lookup, build_dimension, build_fact
 from starloft.operators.quality import require_same_totals, require_sound_keys
-from starloft.operators.skew import lookup_all, lookup_join
+from starloft.operators.skew import fits_broadcast, lookup_all, lookup_join
 from starloft.plans.nds.lines import merge_export
 from starloft.plans.nds.master_data import CATALOGUE, CUSTOMER_STATES, load_master_data
 from starloft.plans.nds.sales import CODE_LISTS
@@ -80,7 +80,20 @@ class Star:
             if attributes := [name for name in dimension.columns if name in wanted]:
                 known = {name: F.when(F.col(key) != UNKNOWN_KEY, F.col(name)) for name in {*attributes} & {*unlabelled}}
                 joined[key] = dimension.select(key, *attributes).withColumns(known)
-        return lookup_all(fact, joined, ["line_id"], "left")
+        if large := {key: table for key, table in joined.items() if not fits_broadcast(table)}:
+            fact = _join_packed(fact, large)
+        return lookup_all(fact, {key: joined[key] for key in joined if key not in large}, ["line_id"], "left")
+
+
+def _join_packed(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Join dimensions that need a shuffle. Hashed keys don't compress, so they travel as bytes, not as hex digits."""
+    hashed = [key for key in DIMENSIONS if (key, "string") in fact.dtypes]
+
+    def packed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({key: F.unhex(key) for key in hashed if key in rows.columns})
+
+    joined = lookup_all(packed(fact), {key: packed(table) for key, table in dimensions.items()}, ["line_id"], "left")
+    return joined.withColumns({key: F.lower(F.hex(key)) for key in hashed})
 
 
 def check_fact(fact: DataFrame, source: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:

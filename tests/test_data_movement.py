@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starloft.operators.dimensions import build_dimension
 from starloft.operators.key_sets import KeySet
 from starloft.operators.merging import newest_wins
 from starloft.plans.erasure import erase_from_table
 from starloft.plans.metadata.documentation import _key_counts
+from starloft.plans.star.sales_star import DIMENSIONS, Star
 from starloft.sources.keyed_tables import BUCKET_ROWS_SETTING, Update
 from starloft.sources.privacy import ERASED_CUSTOMERS
 from starloft.sources.warehouse import Warehouse
@@ -113,3 +115,14 @@ def test_only_keys_that_are_stored_already_are_merged_a_second_time(cluster, tmp
     table.upsert(second, merge)
     assert offered == [1100, 200]
     assert_rows(table.read(), MERGE(first.union(second)))
+
+
+def test_hashed_keys_are_shuffled_as_bytes_and_come_back_unchanged(cluster, tmp_path, monkeypatch):
+    members = cluster.range(50).selectExpr("id AS customer_id", "string(id % 4) AS tier")
+    customers = build_dimension(members, "customer", ["customer_id"]).select("customer_key", "tier")
+    dimensions = dict.fromkeys(DIMENSIONS, cluster.range(0)) | {"customer_key": customers}
+    monkeypatch.setattr(Star, "dimension", lambda _, key: dimensions[key])
+    fact = customers.selectExpr("customer_key", "hash(customer_key) AS line_id", "sha2(tier, 256) AS status_key")
+    joined = Star(Warehouse(cluster, str(tmp_path))).with_attributes(fact, ["tier"])
+    assert "unhex(" in plan_of(joined).partition("Exchange")[2]
+    assert_rows(joined, fact.join(customers, "customer_key"))
