@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.functions.dates import timestamp
+from starloft.operators.key_sets import KeySet
 from starloft.operators.quality import QualityError
 from starloft.plans.marts import sales as marts
 from starloft.plans.marts.monthly import SALES_MART, TIER_MART, mart_totals, refresh_monthly_marts
@@ -24,6 +25,7 @@ from starloft.plans.staging.ledger import stage_files, withdraw_files
 from starloft.plans.star.sales_star import FACT_SALES, Star, refresh_star
 from starloft.session import run_together
 from starloft.sources.inputs import read_input, stream_input
+from starloft.sources.scratch import materialize_with
 from starloft.sources.warehouse import Warehouse
 from starloft.streaming.sales import work_off_revisions
 
@@ -153,13 +155,14 @@ def withdraw_delivery(warehouse: Warehouse, data_dir: str, name_part: str) -> Da
     """
     chosen = F.col("file_name").contains(name_part)
     old = "file_name AS withdrawn_file", "revision AS old_revision", "net AS old_net"
-    before = stored_lines(warehouse).where(chosen).selectExpr("line_id", *old)
+    before, count = materialize_with(stored_lines(warehouse).where(chosen).selectExpr("line_id", *old), F.count("*"))
     with warehouse.all_or_nothing(), warehouse.log.record(warehouse.load_id, "stage.withdrawal") as outcome:
         outcome.details = {"withdrawn": name_part}
         withdraw_files(warehouse, chosen)
         merge_deliveries(warehouse)
         _carry_through(warehouse, data_dir)
-        changes = before.join(warehouse.read(FACT_SALES), "line_id", "left").selectExpr(
+        after = KeySet(before.select("line_id"), count).matching(warehouse.read(FACT_SALES))
+        changes = before.join(after.hint("merge"), "line_id", "left").selectExpr(
             *before.columns,
             "nvl2(revision, 'restored', 'removed') AS outcome",
             f"if(source_name IN ('export', 'stream'), '{SALES_EXPORT}', source_name) AS source_name",

@@ -10,11 +10,13 @@ from starloft.operators.key_sets import KeySet
 from starloft.operators.merging import newest_wins
 from starloft.plans.erasure import erase_from_table
 from starloft.plans.metadata.documentation import _key_counts
+from starloft.plans.nightly import withdraw_csv_delivery
 from starloft.plans.star.sales_star import DIMENSIONS, Star
 from starloft.sources.keyed_tables import BUCKET_ROWS_SETTING, Update
 from starloft.sources.privacy import ERASED_CUSTOMERS
 from starloft.sources.warehouse import Warehouse
 from tests.compare import assert_rows, plan_of
+from tests.tables import csv_file, record, sale, write_inputs
 
 MERGE = newest_wins(["id"], ["revision"])
 
@@ -126,3 +128,11 @@ def test_hashed_keys_are_shuffled_as_bytes_and_come_back_unchanged(cluster, tmp_
     joined = Star(Warehouse(cluster, str(tmp_path))).with_attributes(fact, ["tier"])
     assert "unhex(" in plan_of(joined).partition("Exchange")[2]
     assert_rows(joined, fact.join(customers, "customer_key"))
+
+
+def test_a_withdrawal_reports_from_the_withdrawn_lines_of_the_fact_alone(spark, tmp_path, writes):
+    delivery = csv_file("sales_20250312.csv", record(1, 2), record(3))
+    data_dir = write_inputs(tmp_path, sales_flat=[sale(1), sale(2)], sales_csv=delivery)
+    assert_rows(withdraw_csv_delivery(spark, data_dir).select("line_id", "outcome"), [(1, "restored"), (3, "removed")])
+    [plan] = [plan for path, plan in writes.items() if "withdrawn_lines/write_id" in path]
+    assert re.search(r"BroadcastHashJoin \[line_id#.*LeftSemi", plan)
