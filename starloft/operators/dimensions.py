@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloft.functions import ColumnOrName
@@ -57,34 +57,61 @@ def dimension_history(
 
 
 class Lookup(NamedTuple):
-    """How a fact finds its row of a dimension: by natural key, and in a type 2 dimension as of the time `at`."""
+    """How a fact finds its row of a dimension: by natural key, and in a type 2 dimension as of the time `at`.
+
+    `entity` is the name under which `build_dimension` made the keys from the natural key, and in a type 2 dimension
+    `valid_from`. If it is given, a fact's keys needn't be carried through its shuffles.
+    """
 
     dimension: DataFrame
     key: str
     natural_key: str
     at: str | None = None
+    entity: str | None = None
 
 
-def lookup_keys(rows: DataFrame, row_id: str, lookup: Lookup, hot: HotKeys | None = None) -> DataFrame:
-    """Add the dimension's surrogate key; the unknown member's where nothing matches. Never adds or drops rows."""
-    dimension, key, natural_key, at = lookup
+def lookup_keys(
+    rows: DataFrame, row_id: str, lookup: Lookup, hot: HotKeys | None = None, deferred: bool = False
+) -> DataFrame:
+    """Add the dimension's surrogate key; the unknown member's where nothing matches. Never adds or drops rows.
+
+    A `deferred` key only marks the member that was found: by its `valid_from` or by true, and by null if none was.
+    """
+    dimension, key, natural_key, at, _ = lookup
     members = dimension.where(F.isnotnull(natural_key))
+    if deferred:
+        members = members.withColumn(key, F.col("valid_from") if at else F.lit(True))
     if at is None:
         found = lookup_join(rows, members.select(natural_key, key), [natural_key], [row_id], "left", hot=hot)
     else:
         versions = members.selectExpr(natural_key, key, "valid_from", "valid_to", "version_no - 1 AS position")
         found = History(versions, natural_key).as_of(rows, row_id, at, hot)
-    return found.fillna({key: UNKNOWN_KEY})
+    return found if deferred else found.fillna({key: UNKNOWN_KEY})
+
 
+def _marked_key(lookup: Lookup) -> Column:
+    member = [lookup.natural_key, lookup.key] if lookup.at else [lookup.natural_key]
+    return F.when(F.isnull(lookup.key), UNKNOWN_KEY).otherwise(surrogate_key(lookup.entity, *member))
 
-def build_fact(source: DataFrame, row_id: str, lookups: Sequence[Lookup], columns: Sequence[ColumnOrName]) -> DataFrame:
+
+def build_fact(
+    source: DataFrame,
+    row_id: str,
+    lookups: Sequence[Lookup],
+    columns: Sequence[ColumnOrName],
+    cluster_by: str | None = None,
+) -> DataFrame:
     """One fact row per source row, which `row_id` identifies: the given columns and the key of each dimension.
 
     The hot keys of all lookups are measured in one pass before the first, so the source is best a stored table.
+    `cluster_by` groups the rows for a partitioned write while they are still narrow, before keys are spelled out.
     """
     measured = [None] * len(lookups)
     if not all(fits_broadcast(lookup.dimension) for lookup in lookups):
         measured = find_hot_keys(source, [[lookup.natural_key] for lookup in lookups], [row_id])
     for lookup, hot in zip(lookups, measured, strict=True):
-        source = lookup_keys(source, row_id, lookup, hot)
+        source = lookup_keys(source, row_id, lookup, hot, deferred=bool(lookup.entity))
+    if cluster_by:
+        source = source.hint("rebalance", cluster_by)
+    source = source.withColumns({lookup.key: _marked_key(lookup) for lookup in lookups if lookup.entity})
     return source.select(*columns, *[lookup.key for lookup in lookups])

@@ -124,18 +124,19 @@ def refresh_star(warehouse: Warehouse) -> None:
         rewritten = table.read(table.current().without(before[SALES_LINES])) if incremental else lines
         dimensions = _publish_dimensions(warehouse, rewritten)
         months = _stale_months(warehouse, before) if incremental else None
+        at = {"customer": "ordered_at"}
         lookups = [
-            Lookup(dimensions[f"{name}_key"], f"{name}_key", f"{name}_id", "ordered_at" if name == "customer" else None)
-            for name in _LOOKED_UP
+            Lookup(dimensions[f"{name}_key"], f"{name}_key", f"{name}_id", at.get(name), name) for name in _LOOKED_UP
         ]
         derived = F.coalesce("file_name", "feed").alias("source_name"), "order_month", "net"
         own_keys = date_key("ordered_at").alias("date_key"), date_key("ship_date").alias("ship_date_key"), status_key()
         due = lines.where(in_months("ordered_at", months)) if incremental else lines
         warehouse.publish(
             FACT_SALES,
-            build_fact(due, "line_id", lookups, [*LINE_ATTRIBUTES, *derived, *own_keys]),
+            build_fact(due, "line_id", lookups, [*LINE_ATTRIBUTES, *derived, *own_keys], cluster_by="order_month"),
             sources,
             partition_by="order_month",
+            clustered=False,
             replacing=[month or NULL_PARTITION for month in months] if incremental else None,
             check=partial(check_fact, source=lines, dimensions=dimensions),
             built_from={name: warehouse.table(name).current().as_note() for name in sources},

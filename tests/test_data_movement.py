@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starloft.operators.dimensions import build_dimension
+from starloft.operators.dimensions import Lookup, build_dimension, build_fact
 from starloft.operators.key_sets import KeySet
 from starloft.operators.merging import newest_wins
 from starloft.plans.erasure import erase_from_table
@@ -136,3 +136,16 @@ def test_a_withdrawal_reports_from_the_withdrawn_lines_of_the_fact_alone(spark,
     assert_rows(withdraw_csv_delivery(spark, data_dir).select("line_id", "outcome"), [(1, "restored"), (3, "removed")])
     [plan] = [plan for path, plan in writes.items() if "withdrawn_lines/write_id" in path]
     assert re.search(r"BroadcastHashJoin \[line_id#.*LeftSemi", plan)
+
+
+def test_a_fact_gets_the_same_keys_when_they_are_spelled_out_after_its_shuffles(cluster):
+    validity = "id % 2 * 10 AS valid_from", "if(id % 2 = 0, 8, NULL) AS valid_to", "id % 2 + 1 AS version_no"
+    versions = cluster.range(8).selectExpr("id DIV 2 AS buyer_id", *validity)
+    buyers = Lookup(build_dimension(versions, "buyer", ["buyer_id", "valid_from"]), "buyer_key", "buyer_id", "sold_at")
+    items = Lookup(build_dimension(cluster.range(4).toDF("item_id"), "item", ["item_id"]), "item_key", "item_id")
+    sales = cluster.range(99).selectExpr("id", "nullif(id % 6, 5) buyer_id", "id % 5 item_id", "id % 13 sold_at")
+    named = [buyers._replace(entity="buyer"), items._replace(entity="item")]
+    fact = build_fact(sales, "id", named, ["id"], cluster_by="sold_at")
+    after_shuffles, _, before = plan_of(fact).partition("Exchange")
+    assert after_shuffles.count("sha2(") == 2 and "sha2(" not in before
+    assert_rows(fact, build_fact(sales, "id", [buyers, items], ["id"]))
