@@ -1,11 +1,15 @@
 """Exact profiles and distributions of a table's columns."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloft.operators.skew import find_hot_keys, rows_per_task
+from starloft.session import tasks_for
 from starloft.sources.literals import literal_rows
 
 
@@ -52,16 +56,46 @@ def list_columns(rows: DataFrame) -> DataFrame:
     return literal_rows(rows.sparkSession, columns, "column_name string, column_no int, data_type string")
 
 
+def _value_counts(rows: DataFrame, slots: Sequence[str]) -> DataFrame:
+    """The `count` of each value per `column_no`, with the value in the slot named for its column.
+
+    A task counts one column of one split before the shuffle. Only the rare values of a column that has many are
+    shuffled first, to a stated number of tasks: they compress so well that Spark would give one task too many.
+    """
+    spark = rows.sparkSession
+    row_count, limit, measured = rows.count(), rows_per_task(spark), {}
+    rows = rows.toDF(*[f"column_{number}" for number in range(len(rows.columns))])
+    if row_count > limit:
+        sizes = rows.agg(*map(F.approx_count_distinct, rows.columns)).first()
+        if varied := [name for name, size in zip(rows.columns, sizes, strict=True) if size > limit]:
+            numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
+            measured = dict(zip(varied, find_hot_keys(numbered, [[name] for name in varied], ["row_no"]), strict=True))
+
+    counts, frequent = [], defaultdict(list)
+    for number, (name, slot) in enumerate(zip(rows.columns, slots, strict=True), 1):
+        cell, hot = (f"{number} AS column_no", f"{name} AS {slot}"), measured.get(name)
+        if hot is None:
+            frequent[slot].append(rows.selectExpr(*cell))
+            continue
+        rare = rows
+        if hot.slots is not None:
+            frequent[slot].append(hot.with_tasks(rows).where("_tasks > 1").selectExpr(*cell))
+            rare = hot.with_tasks(rows).where("_tasks = 1")
+        spread = rare.repartition(tasks_for(spark, row_count), name)
+        counts.append(spread.groupBy(name).count().selectExpr(*cell, "count"))
+    counts += [reduce(DataFrame.union, cells).groupBy("column_no", slot).count() for slot, cells in frequent.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """`list_columns` with exact statistics, from one scan.
+    """`list_columns` with exact statistics. Each column is read on its own, so the rows are best a stored table.
 
     They are `row_count`, `null_count`, `distinct_count`, `min_value`, `max_value`, and the most frequent
-    value (the smallest on ties) as `top_value` with its `top_count`. Values are counted before they are
-    shuffled and spread by value, so neither a frequent value nor a column of unique ones burdens one task.
+    value (the smallest on ties) as `top_value` with its `top_count`. Neither a frequent value nor a column
+    of unique ones burdens one task.
     """
     slots = ValueSlots(rows.schema)
-    cells = [f"struct({number} AS column_no, {slots.holding(name)})" for number, name in enumerate(rows.columns, 1)]
-    counts = rows.selectExpr(f"inline(array({', '.join(cells)}))").groupBy("column_no", *slots.names).count()
+    counts = _value_counts(rows, list(map(slots.slot_of, rows.columns)))
     filled = slots.is_filled()
     measured = counts.groupBy("column_no").agg(
         F.sum("count").alias("row_count"),

@@ -9,7 +9,7 @@ from starloft.operators.metrics import compute_metrics
 from starloft.operators.profiling import histogram, profile_columns, value_distribution
 from starloft.operators.statistics import correlations, describe_numeric
 from starloft.plans.sales import current_lines, metrics
-from starloft.sources.inputs import read_input_spread
+from starloft.sources.inputs import read_input
 from starloft.sources.scratch import materialize
 
 CATEGORY_COLUMNS = ("segment", "channel", "payment", "status", "brand")
@@ -17,7 +17,7 @@ CATEGORY_COLUMNS = ("segment", "channel", "payment", "status", "brand")
 
 def profile_sales_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and most frequent value of every column of the raw export."""
-    return profile_columns(read_input_spread(spark, data_dir, "sales_flat")).drop("column_no", "data_type")
+    return profile_columns(read_input(spark, data_dir, "sales_flat")).drop("column_no", "data_type")
 
 
 def describe_sales_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from starloft.operators.dimensions import Lookup, build_dimension, build_fact
 from starloft.operators.key_sets import KeySet
 from starloft.operators.merging import newest_wins
+from starloft.operators.profiling import profile_columns
 from starloft.plans.erasure import erase_from_table
 from starloft.plans.metadata.documentation import _key_counts
 from starloft.plans.nightly import withdraw_csv_delivery
@@ -149,3 +150,12 @@ def test_a_fact_gets_the_same_keys_when_they_are_spelled_out_after_its_shuffles(
     after_shuffles, _, before = plan_of(fact).partition("Exchange")
     assert after_shuffles.count("sha2(") == 2 and "sha2(" not in before
     assert_rows(fact, build_fact(sales, "id", [buyers, items], ["id"]))
+
+
+def test_a_profile_counts_rare_values_in_as_many_tasks_as_the_rows_need(spark, cluster, monkeypatch):
+    monkeypatch.setattr("starloft.session._ROWS_IN_MEMORY", 200)
+    cluster.conf.set("spark.starloft.hotKeyRows", "100")
+    columns = "id", "if(id % 2 = 0, NULL, if(id % 3 = 0, 'often', string(id))) AS count", "id % 5 AS few"
+    profile = profile_columns(cluster.range(1000).selectExpr(*columns))
+    assert plan_of(profile).count(", 5), REPARTITION_BY_NUM") == 2
+    assert_rows(profile, profile_columns(spark.range(1000).selectExpr(*columns)))
