@@ -1,6 +1,7 @@
 """Functional dependencies, and splitting a flat table along them."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -9,6 +10,13 @@ from pyspark.sql import functions as F
 
 from starloft.functions.text import names_where
 from starloft.operators.profiling import ValueSlots
+from starloft.operators.skew import find_hot_keys
+from starloft.session import tasks_for
+from starloft.sources.inputs import source_row
+from starloft.sources.scratch import materialize_with
+
+# So many counted values take about the memory of one wide row.
+_VALUES_PER_WIDE_ROW = 4
 
 
 class Entity(NamedTuple):
@@ -35,35 +43,34 @@ def dependent_values(rows: DataFrame, dependencies: Sequence[tuple[str, str]], c
     `variant_count` is the number of dependent values seen with the key, `row_count` its rows, and
     `majority_rows` the rows of its most frequent value. The dependency holds if no key has two variants.
     A null dependent is a value of its own with `count_null`; otherwise its rows are ignored, like null keys.
-    All pairs are measured in one scan, and the determinants must share a type.
-    """
-    keys = _value_counts(rows, dependencies, count_null).groupBy("pair_no", "key_value")
-    spreads = keys.agg(
-        F.count("*").alias("variant_count"), F.sum("count").alias("row_count"), F.max("count").alias("majority_rows")
-    )
-    names = ", ".join(f"struct('{key}' AS determinant, '{value}' AS dependent)" for key, value in dependencies)
-    return spreads.withColumn("pair", F.expr(f"array({names})[pair_no]")).select("pair.*", *spreads.columns[1:])
+    The rows are computed once, and the determinants must share a type.
 
+    One shuffle per determinant brings each key's rows together, in tasks of a bounded number of rows that then count
+    all its dependents. The values of hot keys are counted before they are shuffled instead, one pair at a time.
+    """
+    stored, row_count = materialize_with(rows.select(*dict.fromkeys(chain(*dependencies))), F.count("*"))
+    slots = ValueSlots(stored.schema)
+    determinants = list(dict.fromkeys(key for key, _ in dependencies))
+    measured = find_hot_keys(stored.select("*", source_row()), [[key] for key in determinants], ["source_row"])
 
-def _value_counts(rows: DataFrame, pairs: Sequence[tuple[str, str]], count_null: bool) -> DataFrame:
-    """One `count` per pair of columns, given by its position, `key_value` and dependent value.
+    def spreads(cells: DataFrame) -> DataFrame:
+        values = cells.where(F.lit(count_null) | slots.is_filled()).groupBy("pair_no", "key_value", *slots.names)
+        keys = values.count().groupBy("pair_no", "key_value")
+        figures = "count(1) AS variant_count", "sum(count) AS row_count", "max(count) AS majority_rows"
+        return keys.agg(*map(F.expr, figures))
 
-    A pair and its reverse have the same counts, so only one of them is counted and then read both ways.
-    """
-    numbers = {pair: number for number, pair in enumerate(pairs)}
-    reverses = [numbers.get((value, key), -1) for key, value in pairs]
-    slots = ValueSlots(rows.select(*dict.fromkeys(chain(*pairs))).schema)
-    cells = ", ".join(
-        f"struct({number} AS pair_no, {key} AS key_value, {slots.holding(value)})"
-        for (key, value), number in numbers.items()
-        if number > reverses[number]
-    )
-    counts = (
-        rows.selectExpr(f"inline(array({cells}))")
-        .where(F.lit(count_null) | (F.isnotnull("key_value") & slots.is_filled()))
-        .groupBy("pair_no", "key_value", *slots.names)
-        .count()
-    )
-    reverse = F.lit(reverses)[F.col("pair_no")], slots.slot_of(pairs[0][0])
-    both_ways = F.stack(F.lit(2), "pair_no", "key_value", *reverse).alias("pair_no", "key_value")
-    return counts.select(both_ways, "count").where("pair_no >= 0 AND key_value IS NOT NULL")
+    parts, hot_cells = [], []
+    for key, hot in zip(determinants, measured, strict=True):
+        own = [(number, value) for number, (determinant, value) in enumerate(dependencies) if determinant == key]
+        cells = [f"struct({number} AS pair_no, {slots.holding(value)})" for number, value in own]
+        keyed = stored.where(F.isnotnull(key))
+        if hot.slots is not None:
+            crowded, keyed = (hot.with_tasks(keyed).where(size) for size in ("_tasks > 1", "_tasks = 1"))
+            hot_cells += [crowded.selectExpr(f"{key} AS key_value", f"inline(array({cell}))") for cell in cells]
+        together = keyed.repartition(tasks_for(rows.sparkSession, row_count * len(own) // _VALUES_PER_WIDE_ROW), key)
+        parts.append(spreads(together.selectExpr(f"{key} AS key_value", f"inline(array({', '.join(cells)}))")))
+    if hot_cells:
+        parts.append(spreads(reduce(DataFrame.union, hot_cells)))
+    names = ", ".join(f"struct('{key}' AS determinant, '{value}' AS dependent)" for key, value in dependencies)
+    named = reduce(DataFrame.union, parts).withColumn("pair", F.expr(f"array({names})[pair_no]"))
+    return named.select("pair.*", *parts[0].columns[1:])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from starloft.operators.dimensions import Lookup, build_dimension, build_fact
 from starloft.operators.key_sets import KeySet
 from starloft.operators.merging import newest_wins
+from starloft.operators.normalization import dependent_values
 from starloft.operators.profiling import profile_columns
 from starloft.plans.erasure import erase_from_table
 from starloft.plans.metadata.documentation import _key_counts
@@ -159,3 +160,13 @@ def test_a_profile_counts_rare_values_in_as_many_tasks_as_the_rows_need(spark, c
     profile = profile_columns(cluster.range(1000).selectExpr(*columns))
     assert plan_of(profile).count(", 5), REPARTITION_BY_NUM") == 2
     assert_rows(profile, profile_columns(spark.range(1000).selectExpr(*columns)))
+
+
+def test_dependents_are_counted_in_as_many_tasks_as_the_rows_need_and_hot_keys_apart(cluster, monkeypatch):
+    monkeypatch.setattr("starloft.session._ROWS_IN_MEMORY", 100)
+    cluster.conf.set("spark.starloft.hotKeyRows", "100")
+    rows = cluster.range(1000).selectExpr("least(id DIV 2, 100) AS key", "id % 4 AS number", "'same' AS text")
+    spreads = dependent_values(rows, [("key", "number"), ("key", "text")], count_null=False)
+    assert plan_of(spreads).count(", 5), REPARTITION_BY_NUM") == 1
+    rare = [row for key in range(100) for row in [("key", "number", key, 2, 2, 1), ("key", "text", key, 1, 2, 2)]]
+    assert_rows(spreads, [*rare, ("key", "number", 100, 4, 800, 200), ("key", "text", 100, 1, 800, 800)])
