@@ -24,10 +24,17 @@ def product_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     lines, source = source_lines(warehouse, data_dir)
     counts = metrics("line_count", "units", "revenue", "order_count", buyer_count=SALES_METRICS["customer_count"])
     others = metrics("return_rate", first_sold_on="min(order_date)", last_sold_on="max(order_date)")
-    lines = lines.dropna(subset="product_id")
-    sales = compute_metrics(lines, counts | others, ["product_id"])
+    used = "product_id", "order_id", "customer_id", "quantity", "net", "returned", "order_date"
+    lines = materialize(lines.dropna(subset="product_id").select(*used))
+    # In one aggregate, a task would keep all the other figures beside each of a product's orders and buyers.
+    distinct = "order_count", "buyer_count"
+    additive = {name: definition for name, definition in counts.items() if name not in distinct}
+    sales = compute_metrics(lines, additive | others, ["product_id"])
+    for name in distinct:
+        sales = sales.join(compute_metrics(lines, {name: counts[name]}, ["product_id"]).hint("merge"), "product_id")
     listed = current_products(spark, data_dir).selectExpr("product_id", "true AS in_catalogue", "product_name")
-    mart = listed.join(sales, "product_id", "full").fillna({"in_catalogue": False} | dict.fromkeys(counts, 0))
+    mart = listed.join(sales.select("product_id", *counts, *others), "product_id", "full")
+    mart = mart.fillna({"in_catalogue": False} | dict.fromkeys(counts, 0))
     return warehouse.publish(PRODUCT_MART, mart, [source, "product_snapshots"])
 
 

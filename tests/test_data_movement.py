@@ -11,6 +11,7 @@ from starloft.operators.merging import newest_wins
 from starloft.operators.normalization import dependent_values
 from starloft.operators.profiling import profile_columns
 from starloft.plans.erasure import erase_from_table
+from starloft.plans.marts.sales import product_mart
 from starloft.plans.metadata.documentation import _key_counts
 from starloft.plans.nightly import withdraw_csv_delivery
 from starloft.plans.star.sales_star import DIMENSIONS, Star
@@ -170,3 +171,10 @@ def test_dependents_are_counted_in_as_many_tasks_as_the_rows_need_and_hot_keys_a
     assert plan_of(spreads).count(", 5), REPARTITION_BY_NUM") == 1
     rare = [row for key in range(100) for row in [("key", "number", key, 2, 2, 1), ("key", "text", key, 1, 2, 2)]]
     assert_rows(spreads, [*rare, ("key", "number", 100, 4, 800, 200), ("key", "text", 100, 1, 800, 800)])
+
+
+def test_the_product_mart_makes_no_copy_of_its_lines_per_distinct_count(spark, tmp_path, writes):
+    sales = [sale(n, product_id=7, order_id=n // 2, customer_id=5 if n else None) for n in range(4)]
+    mart = product_mart(spark, write_inputs(tmp_path, sales_flat=[*sales, sale(9, product_id=8)]))
+    assert not any("Expand" in plan for plan in writes.values())
+    assert_rows(mart.select("product_id", "line_count", "order_count", "buyer_count"), [(7, 4, 2, 1), (8, 1, 1, 0)])
