@@ -133,7 +133,7 @@ def refresh_star(warehouse: Warehouse) -> None:
         due = lines.where(in_months("ordered_at", months)) if incremental else lines
         warehouse.publish(
             FACT_SALES,
-            build_fact(due, "line_id", lookups, [*LINE_ATTRIBUTES, *derived, *own_keys], cluster_by="order_month"),
+            build_fact(due, "line_id", lookups, [*LINE_ATTRIBUTES, *derived, *own_keys], "order_month"),
             sources,
             partition_by="order_month",
             clustered=False,
