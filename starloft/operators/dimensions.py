@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloft.functions import ColumnOrName
@@ -11,7 +11,10 @@ from starloft.functions.keys import KEY_DIGITS, UNKNOWN_KEY, surrogate_key
 from starloft.operators.as_of import History
 from starloft.operators.cleaning import deduplicate
 from starloft.operators.ordered import next_row, ordered_groups, previous_row, running_sum
+from starloft.operators.quality import Parent, check_references
 from starloft.operators.skew import HotKeys, find_hot_keys, fits_broadcast, lookup_join
+from starloft.session import tasks_for
+from starloft.sources.scratch import materialize
 
 UNKNOWN = "Unknown"
 
@@ -94,6 +97,33 @@ def _marked_key(lookup: Lookup) -> Column:
     return F.when(F.isnull(lookup.key), UNKNOWN_KEY).otherwise(surrogate_key(lookup.entity, *member))
 
 
+def _unmatched_keys(source: DataFrame, lookup: Lookup) -> DataFrame:
+    """The source's natural keys that the dimension lacks. They tend to fit a broadcast when its members don't."""
+    missing = check_references(source, {lookup.natural_key: Parent(lookup.dimension, lookup.natural_key)})
+    return materialize(missing.select(F.col("missing_id").alias(lookup.natural_key)))
+
+
+def _mark_all_but(rows: DataFrame, row_id: str, lookup: Lookup, unmatched: DataFrame, hot: HotKeys) -> DataFrame:
+    """The `deferred` key of `lookup_keys`, told from the natural keys that have no member."""
+    unmatched = unmatched.withColumn("_unmatched", F.lit(True))
+    found = lookup_join(rows, unmatched, [lookup.natural_key], [row_id], "left", hot=hot)
+    is_member = F.isnotnull(lookup.natural_key) & F.isnull("_unmatched")
+    return found.withColumn(lookup.key, F.when(is_member, True)).drop("_unmatched")
+
+
+def _join_in_ranges(rows: DataFrame, row_id: str, table: DataFrame, value: str, hot: HotKeys, tasks: int) -> DataFrame:
+    """Add the table's `value` to the rows that equal it in all its other columns, leaving them in ranges of those.
+
+    A join would scatter the rows by a hash, and grouping them for a write would take a second shuffle.
+    """
+    if hot.slots is not None:
+        rows, table = hot.dealt(rows, [row_id]), hot.copied(table)
+    keys = table.drop(value).columns
+    both = rows.withColumn("_is_row", F.lit(True)).unionByName(table, allowMissingColumns=True)
+    found = both.repartitionByRange(tasks, *keys).withColumn(value, F.max(value).over(Window.partitionBy(*keys)))
+    return found.where("_is_row").drop("_is_row")
+
+
 def build_fact(
     source: DataFrame,
     row_id: str,
@@ -105,13 +135,30 @@ def build_fact(
 
     The hot keys of all lookups are measured in one pass before the first, so the source is best a stored table.
     `cluster_by` groups the rows for a partitioned write while they are still narrow, before keys are spelled out.
+
+    Large dimensions that name their `entity` are asked only about the distinct keys and times in use. The answers
+    of a type 2 dimension meet the rows in the shuffle that clusters them, which is usually the rows' only one.
     """
-    measured = [None] * len(lookups)
-    if not all(fits_broadcast(lookup.dimension) for lookup in lookups):
-        measured = find_hot_keys(source, [[lookup.natural_key] for lookup in lookups], [row_id])
-    for lookup, hot in zip(lookups, measured, strict=True):
-        source = lookup_keys(source, row_id, lookup, hot, deferred=bool(lookup.entity))
-    if cluster_by:
-        source = source.hint("rebalance", cluster_by)
-    source = source.withColumns({lookup.key: _marked_key(lookup) for lookup in lookups if lookup.entity})
-    return source.select(*columns, *[lookup.key for lookup in lookups])
+    large = {lookup.key for lookup in lookups if not fits_broadcast(lookup.dimension)}
+    asked = {lookup.key: lookup for lookup in lookups if lookup.key in large and lookup.entity}
+    timed = next((lookup for lookup in asked.values() if lookup.at and cluster_by), None)
+    probed = {lookup.key: [lookup.natural_key] for lookup in lookups}
+    if timed:
+        probed["_moment"] = list(dict.fromkeys([cluster_by, timed.natural_key, timed.at]))
+    hot = dict(zip(probed, find_hot_keys(source, list(probed.values()), [row_id]), strict=True)) if large else {}
+
+    rows = source
+    for lookup in lookups:
+        if lookup.key in asked and not lookup.at:
+            rows = _mark_all_but(rows, row_id, lookup, _unmatched_keys(source, lookup), hot[lookup.key])
+        elif lookup is not timed:
+            rows = lookup_keys(rows, row_id, lookup, hot.get(lookup.key), deferred=bool(lookup.entity))
+    if timed:
+        moments = source.select(probed["_moment"]).distinct()
+        versions = lookup_keys(moments, timed.at, timed, hot[timed.key], deferred=True)
+        tasks = tasks_for(source.sparkSession, source.count())
+        rows = _join_in_ranges(rows, row_id, versions, timed.key, hot["_moment"], tasks)
+    elif cluster_by:
+        rows = rows.hint("rebalance", cluster_by)
+    rows = rows.withColumns({lookup.key: _marked_key(lookup) for lookup in lookups if lookup.entity})
+    return rows.select(*columns, *[lookup.key for lookup in lookups])

@@ -7,7 +7,7 @@ from starloft.functions.dates import days_between, period_start
 from starloft.functions.money import money_sum, ratio
 from starloft.operators.as_of import History
 from starloft.operators.metrics import compute_metrics, rank_all
-from starloft.plans.sales import SALES_METRICS, current_products, metrics, source_lines
+from starloft.plans.sales import SALES_LINES, SALES_METRICS, current_products, metrics, source_lines
 from starloft.sources.inputs import read_input
 from starloft.sources.scratch import materialize
 from starloft.sources.warehouse import Warehouse
@@ -25,7 +25,9 @@ def product_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     counts = metrics("line_count", "units", "revenue", "order_count", buyer_count=SALES_METRICS["customer_count"])
     others = metrics("return_rate", first_sold_on="min(order_date)", last_sold_on="max(order_date)")
     used = "product_id", "order_id", "customer_id", "quantity", "net", "returned", "order_date"
-    lines = materialize(lines.dropna(subset="product_id").select(*used))
+    lines = lines.dropna(subset="product_id").select(*used)
+    if source != SALES_LINES:
+        lines = materialize(lines)
     # In one aggregate, a task would keep all the other figures beside each of a product's orders and buyers.
     distinct = "order_count", "buyer_count"
     additive = {name: definition for name, definition in counts.items() if name not in distinct}

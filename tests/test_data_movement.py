@@ -1,6 +1,8 @@
 """What loads and reports shuffle, broadcast and write once their tables count as large."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,8 +15,10 @@ from starloft.operators.profiling import profile_columns
 from starloft.plans.erasure import erase_from_table
 from starloft.plans.marts.sales import product_mart
 from starloft.plans.metadata.documentation import _key_counts
+from starloft.plans.nds.lines import merge_export
 from starloft.plans.nightly import withdraw_csv_delivery
 from starloft.plans.star.sales_star import DIMENSIONS, Star
+from starloft.sources.inputs import read_input
 from starloft.sources.keyed_tables import BUCKET_ROWS_SETTING, Update
 from starloft.sources.privacy import ERASED_CUSTOMERS
 from starloft.sources.warehouse import Warehouse
@@ -47,6 +51,13 @@ def cluster(spark):
     return session
 
 
+def shuffled_columns(rows):
+    """For each shuffle in the plan, its columns as text."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return re.findall(r"\) Exchange\nInput (.*)", plan.getvalue())
+
+
 def revisions(session, start, end, revision):
     return session.range(start, end, numPartitions=2).selectExpr("id", f"{revision} AS revision")
 
@@ -178,3 +189,27 @@ def test_the_product_mart_makes_no_copy_of_its_lines_per_distinct_count(spark, t
     mart = product_mart(spark, write_inputs(tmp_path, sales_flat=[*sales, sale(9, product_id=8)]))
     assert not any("Expand" in plan for plan in writes.values())
     assert_rows(mart.select("product_id", "line_count", "order_count", "buyer_count"), [(7, 4, 2, 1), (8, 1, 1, 0)])
+
+
+@pytest.mark.parametrize("hot_rows", ["250000", "20"])
+def test_a_fact_is_shuffled_once_however_large_its_dimensions_are(cluster, hot_rows):
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    cluster.conf.set("spark.starloft.hotKeyRows", hot_rows)
+    validity = "id % 2 * 10 AS valid_from", "if(id % 2 = 0, 8, NULL) AS valid_to", "id % 2 + 1 AS version_no"
+    versions = cluster.range(4000).selectExpr("id DIV 2 AS buyer_id", *validity)
+    buyers = Lookup(build_dimension(versions, "buyer", ["buyer_id", "valid_from"]), "buyer_key", "buyer_id", "sold_at")
+    items = Lookup(build_dimension(cluster.range(4000).toDF("item_id"), "item", ["item_id"]), "item_key", "item_id")
+    keys = "nullif(n % 6 - 1, 4) buyer_id", "nullif(n % 5 - 1, 3) item_id", "nullif(n % 13, 12) sold_at", "n % 2 month"
+    sales = cluster.range(900).selectExpr("id", "least(id, 600) n").selectExpr("id", *keys, "sqrt(id) amount")
+    named = [buyers._replace(entity="buyer"), items._replace(entity="item")]
+    fact = build_fact(sales, "id", named, ["id", "amount"], cluster_by="month")
+    assert sum("amount#" in columns for columns in shuffled_columns(fact)) == 1
+    assert_rows(fact, build_fact(sales, "id", [buyers, items], ["id", "amount"]))
+
+
+def test_the_product_mart_stores_no_copy_of_the_line_table(spark, warehouse, tmp_path, writes):
+    data_dir = write_inputs(tmp_path, sales_flat=[sale(1, product_id=7), sale(2, product_id=7)])
+    merge_export(warehouse, read_input(spark, data_dir, "sales_flat"))
+    writes.clear()
+    assert_rows(product_mart(spark, data_dir, warehouse.root).select("product_id", "line_count"), [(7, 2)])
+    assert len(writes) == 1
