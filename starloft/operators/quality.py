@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starloft.functions import ColumnOrName
 from starloft.functions.text import names_where
@@ -109,14 +110,28 @@ def require_sound_keys(relations: Mapping[str, tuple[DataFrame, Sequence[DataFra
         return table.selectExpr(f"inline(array({', '.join(keys)}))").where("is_owner OR value IS NOT NULL")
 
     uses = defaultdict(lambda: defaultdict(list))
-    for key, (owner, children) in relations.items():
+    for no, (key, (owner, children)) in enumerate(relations.items()):
         for table, is_owner in [(owner, True), *[(child, False) for child in children]]:
-            uses[owner.schema[key].dataType][table].append(f"('{key}' AS key, {key} AS value, {is_owner} AS is_owner)")
+            uses[owner.schema[key].dataType][table].append(f"({no} AS key, {key} AS value, {is_owner} AS is_owner)")
     of_one_type = [reduce(DataFrame.union, starmap(stacked, tables.items())) for tables in uses.values()]
-    counted = [ids.groupBy("key", "value") for ids in of_one_type]
-    faults = [ids.agg(F.count_if("is_owner").alias("owners")).where("owners != 1") for ids in counted]
-    as_text = [fault.withColumn("value", F.col("value").cast("string")) for fault in faults]
-    require_none(reduce(DataFrame.union, as_text), "Keys don't resolve to exactly one row")
+    faults = reduce(DataFrame.union, map(_without_one_owner, of_one_type))
+    named = faults.withColumn("key", F.lit(list(relations))[F.col("key")])
+    require_none(named, "Keys don't resolve to exactly one row")
+
+
+def _without_one_owner(ids: DataFrame) -> DataFrame:
+    """Each `key` and `value`, as text, whose `owners` aren't exactly one.
+
+    Hashed keys don't compress, so a text of hex digits is shuffled as the bytes that it spells.
+    """
+    if ids.schema["value"].dataType == StringType():
+        # A leading byte tells such bytes from those of any other text.
+        packed = "if(lower(hex(unhex(value))) = value, concat(X'01', unhex(value)), concat(X'00', binary(value)))"
+        text = "if(substr(value, 1, 1) = X'01', lower(hex(substr(value, 2))), string(substr(value, 2)))"
+    else:
+        packed, text = "value", "string(value)"
+    counted = ids.groupBy("key", F.expr(packed).alias("value")).agg(F.count_if("is_owner").alias("owners"))
+    return counted.where("owners != 1").withColumn("value", F.expr(text))
 
 
 def reconcile(source: DataFrame, target: DataFrame, key: str, by: str, measure: str) -> DataFrame:

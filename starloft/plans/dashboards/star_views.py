@@ -47,7 +47,8 @@ def star_view(
     """
     star, view = Star(warehouse), Aggregate(by, metrics(*shown))
     in_range = F.col("order_month").between(*[month_start(F.lit(day)) for day in months]) if months else F.lit(True)
-    return compute_metrics(star.with_attributes(star.fact().where(in_range), view.names()), view.metrics, view.grain)
+    lines = star.with_attributes(star.fact().where(in_range), view.names(), keep_keys=False)
+    return compute_metrics(lines, view.metrics, view.grain)
 
 
 def slice_sales_star(

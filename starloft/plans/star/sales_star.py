@@ -69,24 +69,32 @@ class Star:
     def dimension(self, key: str) -> DataFrame:
         return self._warehouse.table(DIMENSIONS[key]).read(self.built_from(DIMENSIONS[key]))
 
-    def with_attributes(self, fact: DataFrame, names: Iterable[str], unlabelled: Collection[str] = ()) -> DataFrame:
+    def with_attributes(
+        self, fact: DataFrame, names: Iterable[str], unlabelled: Collection[str] = (), keep_keys: bool = True
+    ) -> DataFrame:
         """Add to rows of the fact those of the names that are a dimension's attributes, joining no other dimension.
 
-        The `unlabelled` ones are null for the unknown member, instead of 'Unknown'.
+        The `unlabelled` ones are null for the unknown member, instead of 'Unknown'. Unless `keep_keys`, the keys that
+        aren't named go, and those of small dimensions give way to their attributes before any row is shuffled.
         """
-        wanted, joined = set(names) - set(fact.columns), {}
+        names = set(names)
+        wanted, joined = names - set(fact.columns), {}
         for key in DIMENSIONS:
             dimension = self.dimension(key)
             if attributes := [name for name in dimension.columns if name in wanted]:
                 known = {name: F.when(F.col(key) != UNKNOWN_KEY, F.col(name)) for name in {*attributes} & {*unlabelled}}
                 joined[key] = dimension.select(key, *attributes).withColumns(known)
-        if large := {key: table for key, table in joined.items() if not fits_broadcast(table)}:
-            fact = _join_packed(fact, large)
-        return lookup_all(fact, {key: joined[key] for key in joined if key not in large}, ["line_id"], "left")
+        small = {key: table for key, table in joined.items() if fits_broadcast(table)}
+        large = {key: table for key, table in joined.items() if key not in small}
+        if keep_keys:
+            return lookup_all(_join_packed(fact, large), small, ["line_id"], "left")
+        return _join_packed(lookup_all(fact, small, ["line_id"], "left"), large).drop(*DIMENSIONS.keys() - names)
 
 
 def _join_packed(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Join dimensions that need a shuffle. Hashed keys don't compress, so they travel as bytes, not as hex digits."""
+    if not dimensions:
+        return fact
     hashed = [key for key in DIMENSIONS if (key, "string") in fact.dtypes]
 
     def packed(rows: DataFrame) -> DataFrame:
