@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloft.functions.dates import date_key, month_start, period_start
-from starloft.functions.keys import UNKNOWN_KEY
+from starloft.operators.dimensions import Lookup, lookup_keys
 from starloft.operators.metrics import Metrics, compute_metrics
 from starloft.operators.quality import require_sound_keys
 from starloft.operators.skew import lookup_all, lookup_join
@@ -33,8 +33,11 @@ def build_delivery_fact(spark: SparkSession, data_dir: str, warehouse_dir: str |
     events = order_parcel_events(read_input_spread(spark, data_dir, "api_payloads"))
     delivered = events.where("status = 'delivered' AND event_at IS NOT NULL").groupBy("order_id", "parcel")
     parcels = materialize(delivered.agg(F.min("event_at").alias("delivered_at")))
-    destinations = star.fact().groupBy("order_id").agg(F.min_by("city_key", "line_id").alias("city_key"))
-    located = lookup_join(parcels, destinations, ["order_id"], ["parcel"], "left").fillna({"city_key": UNKNOWN_KEY})
+    # Picking the city's key instead of its id would make Spark sort the whole fact, as for any aggregate of text.
+    destinations = star.fact().groupBy("order_id").agg(F.min_by("city_id", "line_id").alias("city_id"))
+    addressed = lookup_join(parcels, destinations, ["order_id"], ["parcel"], "left")
+    cities = Lookup(star.dimension("city_key"), "city_key", "city_id")
+    located = lookup_keys(addressed, "parcel", cities).select(*parcels.columns, "city_key")
     rows = located.withColumns({"date_key": date_key("delivered_at"), "delivery_month": month_start("delivered_at")})
 
     def check(fact: DataFrame) -> None:

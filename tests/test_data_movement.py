@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starloft.functions.keys import UNKNOWN_KEY
 from starloft.operators.dimensions import Lookup, build_dimension, build_fact
 from starloft.operators.key_sets import KeySet
 from starloft.operators.merging import newest_wins
 from starloft.operators.normalization import dependent_values
 from starloft.operators.profiling import profile_columns
 from starloft.operators.quality import require_sound_keys
+from starloft.plans.dashboards.operations import build_delivery_fact
 from starloft.plans.dashboards.star_views import slice_sales_star
 from starloft.plans.erasure import erase_from_table
 from starloft.plans.marts.sales import product_mart
@@ -236,3 +238,12 @@ def test_a_slice_shuffles_no_keys_of_small_dimensions(spark, cluster, tmp_path,
     view = slice_sales_star(cluster, data_dir, root)
     assert set(re.findall(r"(\w+)_key#", " ".join(shuffled_columns(view)))) == {"customer"}
     assert_rows(view, expected)
+
+
+def test_destinations_of_deliveries_are_found_without_sorting_the_fact(spark, odd_dir, warehouse, writes):
+    deliveries = build_delivery_fact(spark, odd_dir, warehouse.root)
+    [plan] = [plan for path, plan in writes.items() if "fact_deliveries" in path]
+    assert "SortAggregate" not in plan
+    cities = Star(warehouse).fact().groupBy("order_id").agg(F.min_by("city_key", "line_id").alias("city_key"))
+    expected = deliveries.select("order_id").join(cities, "order_id", "left").fillna(UNKNOWN_KEY)
+    assert_rows(deliveries.select("order_id", "city_key"), expected)
