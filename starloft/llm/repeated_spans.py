@@ -7,6 +7,9 @@ sentences are removed.
 A long passage may be pasted into a sentence or wrapped anew, so every window of a fixed number of words is a span too.
 A window's anchor is the least hash among its shorter runs of words, which many windows in a row have in common. Equal
 windows have equal anchors, so comparing only the windows whose anchor occurs more than once misses no repeat.
+
+The windows in a row that have one anchor form a stretch. A stretch that occurred before goes whole, so single windows
+are compared only where the stretches of an anchor differ.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloft.llm.frames import document_key, fields_of, given, only_result, per_text, restore, set_aside
@@ -30,6 +33,8 @@ _WORDS_PER_BREAK = 4
 
 _RANGES = "array<struct<start: int, end: int>>"
 _SPANS = "array<struct<span: long, start: int, end: int, again: boolean>>"
+_STRETCHES = "array<struct<span: long, start: int, end: int, again: boolean, anchor: long, first: int, count: int>>"
+_OWNER = ("doc_id", "digest")
 
 
 def remove_repeated_spans(
@@ -57,15 +62,19 @@ def remove_repeated_spans(
 
 def _find_cuts(docs: DataFrame, span_sentences: int, span_words: int, passage_words: int) -> DataFrame:
     """Per `doc` that has any: the ranges of the sentences and of the windows that occurred before."""
+    # In one `select` with a generator, the key would hash the whole text again for every span.
+    spark, docs = docs.sparkSession, docs.select(document_key(docs), "text")
     find = partial(_spans, span_sentences=span_sentences, span_words=span_words)
-    sentences = docs.select(document_key(docs), F.inline(per_text(find, _SPANS)))
-    by_sentence = only_result(docs.sparkSession, lambda: _repeats(sentences))
-    by_window = only_result(docs.sparkSession, lambda: _repeats(_suspect_windows(docs, passage_words)))
-    return by_sentence.union(by_window).groupBy("doc").agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
+    by_sentence = only_result(spark, lambda: _repeats(docs.select("doc", F.inline(per_text(find, _SPANS)))))
+    judged = only_result(spark, lambda: _judge_stretches(docs, passage_words))
+    by_stretch, suspects = (judged.select("doc", name).where(F.size(name) > 0) for name in ("cuts", "stretches"))
+    by_window = only_result(spark, lambda: _repeats(_suspect_windows(docs, suspects, passage_words)))
+    found = by_sentence.union(by_stretch).union(by_window)
+    return found.groupBy("doc").agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
 
 
-def _suspect_windows(docs: DataFrame, width: int) -> DataFrame:
-    """As spans, the windows of `width` words whose anchor occurs more than once."""
+def _suspect_windows(docs: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
+    """As spans, the windows of `width` words in the suspects' `stretches`."""
 
     def in_small_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch, stretches in batches:
@@ -73,29 +82,56 @@ def _suspect_windows(docs: DataFrame, width: int) -> DataFrame:
                 yield _windows(texts, stretches[: len(texts)], width)
                 stretches = stretches[len(texts) :]
 
-    suspects = only_result(docs.sparkSession, lambda: _suspect_stretches(docs, width))
     windows = F.arrow_udf(in_small_batches, _SPANS)(F.make_valid_utf8("text"), "stretches")
-    return docs.select(document_key(docs), "text").join(suspects, "doc").select("doc", F.inline(windows))
+    return docs.join(suspects, "doc").select("doc", F.inline(windows))
 
 
-def _suspect_stretches(docs: DataFrame, width: int) -> DataFrame:
-    """Per `doc` that has any: the `stretches` of windows whose anchor occurs more than once."""
-    found = per_text(partial(_stretches, width=width), "array<struct<anchor: long, first: int, count: int>>")
-    stretches = materialize(docs.select(document_key(docs), F.inline(found)))
-    shared = materialize(stretches.groupBy("anchor").count().where("count > 1").drop("count"))
-    suspects = lookup_join(stretches, shared, ["anchor"], ["doc", "first"])
-    return suspects.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("first", "count"))).alias("stretches"))
+def _judge_stretches(docs: DataFrame, width: int) -> DataFrame:
+    """Per `doc`: the `cuts` of the stretches that occurred before, and the `stretches` to compare window by window."""
+    stretches = _stored(docs.select("doc", F.inline(per_text(partial(_stretches, width=width), _STRETCHES))))
+    shared = _shared(stretches, "anchor", F.expr("min(span) != max(span) AS varies"))
+    found = shared.where("varies OR NOT doc_id <=> first_id").drop("first_id")
+    found = found.unionByName(stretches.where("again").withColumn("varies", F.lit(False)))
+    suspects = F.expr("sort_array(collect_set(if(varies, struct(first, count), NULL))) AS stretches")
+    return _per_document(found.withColumn("place", F.expr("if(varies, NULL, place)")), docs, suspects)
 
 
 def _repeats(spans: DataFrame) -> DataFrame:
-    """Per `doc` that has any: the ranges of the spans that occurred before."""
-    spans = materialize(spans)
+    """Per `doc` that has any: the ranges covered by spans that occurred before."""
+    stored = _stored(spans)
+    later = _shared(stored, "span").where("NOT doc_id <=> first_id").drop("first_id")
+    return _per_document(later.unionByName(stored.where("again")), spans)
+
+
+def _stored(spans: DataFrame) -> DataFrame:
+    """The spans with `doc` and range as plain numbers, which Spark writes, sorts and collects faster than structs."""
+    flat = materialize(spans.select(*[f"doc.{name}" for name in _OWNER], *spans.drop("doc").columns))
+    return flat.withColumn("place", F.expr("shiftleft(bigint(start), 32) + (end - start)")).drop("start", "end")
+
+
+def _shared(spans: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """Of the spans that are new in their text, those that share their key, with its `first_id` and further figures."""
     once = spans.where("NOT again")
-    holders = once.groupBy("span").agg(F.min("doc.doc_id").alias("first_id"), F.count("*").alias("holders"))
-    shared = materialize(holders.where("holders > 1").drop("holders"))
-    later = lookup_join(once, shared, ["span"], ["doc", "start"]).where("NOT doc.doc_id <=> first_id")
-    repeats = later.drop("first_id").unionByName(spans.where("again"))
-    return repeats.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    holders = once.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"), *figures)
+    return lookup_join(once, materialize(holders.where("holders > 1").drop("holders")), [key], [*_OWNER, "place"])
+
+
+def _per_document(spans: DataFrame, docs: DataFrame, *figures: Column) -> DataFrame:
+    """Per `doc`, typed as in `docs`: the `cuts` that cover the spans' places, and further figures."""
+    doc = F.struct(F.isnull("doc_id"), *_OWNER).cast(docs.schema["doc"].dataType).alias("doc")
+    gathered = spans.groupBy(*_OWNER).agg(F.collect_set("place").alias("cuts"), *figures)
+    return gathered.select(doc, "*").drop(*_OWNER).withColumn("cuts", F.arrow_udf(_covered, _RANGES)("cuts"))
+
+
+def _covered(places: pa.Array) -> pa.Array:
+    """Per list of places, the fewest ranges that cover them. A place is a start and a length, of 32 bits each."""
+    values, owners = places.flatten().to_numpy(), pc.list_parent_indices(places).to_numpy()
+    starts = (owners << 32) + (values >> 32)
+    starts, ends = np.sort(starts), np.sort(starts + (values & 0xFFFFFFFF))
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    ranges = struct_of(start=starts[opens].astype(np.int32), end=ends[np.roll(opens, -1)].astype(np.int32))
+    return lists_of(ranges, owners[opens], len(places))
 
 
 def sentence_borders(words: Words, hashes: np.ndarray) -> np.ndarray:
@@ -126,15 +162,16 @@ def _spans(texts: pa.Array, span_sentences: int, span_words: int) -> pa.Array:
     owners = owners_of(first_sentences)
     past = np.maximum(np.arange(len(owners)) + span_sentences, np.searchsorted(borders, borders[:-1] + span_words))
     whole = np.flatnonzero(past <= first_sentences[owners + 1])
-    return _hashed(words, hashes, owners[whole], borders[whole], borders[past[whole]])
+    return _hashed(words, RunningHash(hashes), owners[whole], borders[whole], borders[past[whole]])
 
 
 def _stretches(texts: pa.Array, width: int) -> pa.Array:
-    """Per text and occurrence of an anchor, the `count` windows that have it, from the one at the word `first`."""
+    """Per text and occurrence of an anchor, one span of the `count` windows that have it, from the word `first` on."""
     words = _words(texts)
     owners, run_words = words.owners(), (width + 2) // 3
     places = np.arange(len(owners) - run_words + 1)
-    runs = RunningHash(words.hashes()).of(places, places + run_words)
+    hashes = RunningHash(words.hashes())
+    runs = hashes.of(places, places + run_words)
     anchors = _sliding_minimum(runs, width - run_words + 1)
     starts = np.flatnonzero(owners[width - 1 :] == owners[: len(anchors)])
 
@@ -143,8 +180,8 @@ def _stretches(texts: pa.Array, width: int) -> pa.Array:
     is_new |= (anchors[starts] != anchors[starts - 1]) | (runs[starts - 1] == anchors[starts - 1])
     firsts, counts = starts[is_new], np.diff(np.flatnonzero(is_new), append=len(starts))
     in_text = firsts - words.offsets[owners[firsts]]
-    found = struct_of(anchor=anchors[firsts], first=in_text.astype(np.int32), count=counts.astype(np.int32))
-    return lists_of(found, owners[firsts], len(texts))
+    found = {"anchor": anchors[firsts], "first": in_text.astype(np.int32), "count": counts.astype(np.int32)}
+    return _hashed(words, hashes, owners[firsts], firsts, firsts + counts - 1 + width, **found)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -160,17 +197,19 @@ def _windows(texts: pa.Array, stretches: pa.Array, width: int) -> pa.Array:
     firsts, counts = (field.to_numpy() for field in stretches.flatten().flatten())
     owners = np.arange(len(texts)).repeat(stretches.value_lengths().to_numpy()).repeat(counts)
     starts = words.offsets[owners] + (firsts - counts.cumsum() + counts).repeat(counts) + np.arange(len(owners))
-    return _hashed(words, words.hashes(), owners, starts, starts + width)
+    return _hashed(words, RunningHash(words.hashes()), owners, starts, starts + width)
 
 
-def _hashed(words: Words, hashes: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def _hashed(
+    words: Words, hashes: RunningHash, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, **fields: np.ndarray
+) -> pa.Array:
     """Per text, these runs of words as spans; `again` marks those that the same text already had."""
-    spans = RunningHash(hashes).of(starts, ends)
+    spans = hashes.of(starts, ends)
     order = np.argsort(spans, kind="stable")
     again = np.zeros(len(spans), bool)
     again[order[1:]] = (np.diff(spans[order]) == 0) & (np.diff(owners[order]) == 0)
     start, end = words.character_ranges(starts, ends - 1)
-    return lists_of(struct_of(span=spans, start=start, end=end, again=again), owners, len(words.offsets) - 1)
+    return lists_of(struct_of(span=spans, start=start, end=end, again=again, **fields), owners, len(words.offsets) - 1)
 
 
 def _cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:

@@ -1,8 +1,9 @@
 import random
 import textwrap
 
-from starloft.llm.repeated_spans import remove_repeated_spans
-from tests.compare import assert_rows
+from starloft.llm.repeated_spans import _find_cuts, remove_repeated_spans
+from starloft.sources.scratch import materialize
+from tests.compare import assert_rows, plan_of
 from tests.llm.texts import ODD_TEXTS, assert_extras_intact, documents, prose, with_extras, with_ids
 
 
@@ -79,3 +80,20 @@ def test_odd_rows(spark):
     assert_rows([row[:2] for row in found], [(doc_id, left) for (doc_id, _), left in changed] + unchanged)
     assert_rows(remove_repeated_spans(documents(spark, [None])), [(0, None, [])])
     assert remove_repeated_spans(documents(spark, [])).isEmpty()
+
+
+def test_a_copy_is_cut_without_a_row_per_window_or_a_hash_of_its_text_per_span(spark, monkeypatch):
+    plans, counts, passage = [], [], prose(1, 500)
+
+    def recorded(rows):
+        stored = materialize(rows)
+        if "again" in rows.columns:
+            plans.append(plan_of(rows))
+            counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("starloft.llm.repeated_spans.materialize", recorded)
+    [copy] = _find_cuts(materialize(documents(spark, [passage, passage])), 3, 20, 50).collect()
+    assert copy.doc.doc_id == 1 and len(copy.cuts) == 2 and (0, len(passage)) in copy.cuts
+    assert 0 < sum(counts) < 500
+    assert not any("xxhash64(text" in plan.partition("Generate")[0] for plan in plans)
